@@ -105,12 +105,13 @@ def committer_class_rollup(docs: DataFrame) -> DataFrame:
         "other": F.lit(True),
     }
     first_match = F.coalesce(*(F.when(condition, name) for name, condition in classes.items()))
+    level = F.when(F.grouping("owner") == 1, "all").when(F.grouping("repo") == 1, "owner").otherwise("repo")
     totals = (
         lookup(commits, entities.accounts(docs, "login", "type"), "id", "left")
         .withColumns({"owner": owner_of(F.col("repo")), "class": first_match})
         .rollup("owner", "repo")
         .agg(
-            F.when(F.grouping("owner") == 1, "all").when(F.grouping("repo") == 1, "owner").otherwise("repo").alias("level"),
+            level.alias("level"),
             F.sum("count").alias("commits"),
             *(F.sum(F.when(F.col("class") == name, F.col("count"))).alias(name) for name in classes),
             F.count_distinct("id").alias("committers"),

@@ -9,7 +9,7 @@ from forgelens.operators.keys import lookup
 from forgelens.session import materialize
 
 
-def shared_commits(docs: DataFrame, tile_size: int = 1000) -> DataFrame:
+def shared_commits(docs: DataFrame, tile_size: int = 100) -> DataFrame:
     """Per pair of repositories with commits in common: how many, their Jaccard index, and who is credited.
 
     Pairs are never formed per commit. Forks share long stretches of history, so commits are first merged
@@ -25,8 +25,11 @@ def shared_commits(docs: DataFrame, tile_size: int = 1000) -> DataFrame:
     left = members.select("family", "shas", *side("a"), F.pmod(F.xxhash64("repo"), "tiles").alias("tile"))
     right = members.select("family", *side("b"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"))
     either = F.max(F.col("size_a") + F.col("size_b")) - F.sum("shas")
+    # A tile is few bytes but many pairs, so adaptive execution must not merge the partitions.
+    tasks = docs.sparkSession.sparkContext.defaultParallelism
     return (
-        left.join(right.hint("merge"), ["family", "tile"])
+        left.repartition(tasks, "family", "tile")
+        .join(right, ["family", "tile"])
         .where(F.col("repo_a") < F.col("repo_b"))
         .groupBy("repo_a", "repo_b")
         .agg(

@@ -63,10 +63,11 @@ def heavy_committers(docs: DataFrame, min_share: float = 0.004) -> DataFrame:
     one column counts just those. So the estimates are exact, and no step holds more accounts than that.
     """
     committers = docs.select(F.col("committer.id").alias("committer_id")).dropna()
-    candidates = committers.freqItems(["committer_id"], min_share / 2).first()[0]
-    candidate = F.when(F.col("committer_id").isin(candidates), F.col("committer_id")).alias("committer_id")
+    summary = committers.freqItems(["committer_id"], min_share / 2)
+    candidates = summary.select(F.explode(summary.columns[0]).alias("candidate"))
     return (
-        committers.groupBy(candidate)
+        committers.join(F.broadcast(candidates), F.col("committer_id") == F.col("candidate"), "left")
+        .groupBy(F.col("candidate").alias("committer_id"))
         .agg(F.count("*").alias("estimate"))
         .withColumn("total_rows", F.sum("estimate").over(Window.partitionBy()))
         .where(F.isnotnull("committer_id") & (F.col("estimate") >= F.col("total_rows") * min_share))

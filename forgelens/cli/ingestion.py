@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from argparse import Namespace
 from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ from forgelens.quality import required_keys
 from forgelens.sources.archive import RESPONSES
 from forgelens.sources.feeds import LOADED_SUFFIX, read_feed
 from forgelens.sources.pages import LivePages, PageSource, RecordedPages
-from forgelens.sources.rest import RestClient
+from forgelens.sources.rest import TOKEN_VARIABLE, RestClient, environment_token
 from forgelens.sources.store import Store
 
 commands = Commands()
@@ -38,7 +39,7 @@ _COLLECTION = (
     option("--until", type=date.fromisoformat, help="the date at whose 00:00 the window ends (default: now)"),
     option("--num-days", type=int, help="this many whole days before today, whatever --since and --until say"),
     option("--now", type=datetime.fromisoformat, help="the time to take as now (default: the clock, in UTC)"),
-    option("--token-variable", default=RestClient.token_variable, help="the executors' variable with the bearer token"),
+    option("--token-variable", default=TOKEN_VARIABLE, help="the executors' variable with the bearer token"),
     option("--headers", type=json.loads, default={}, help="further request headers, as a JSON object"),
     option("--requests-per-hour", type=float, default=RestClient.requests_per_hour, help="the host's rate limit"),
     option("--workers", type=int, default=LivePages.workers, help="the tasks that share that limit"),
@@ -52,6 +53,12 @@ def collect(spark: SparkSession, args: Namespace) -> None:
     collector.collect(FEEDS[args.feed], *_request(spark, args), Store(spark, args.out))
 
 
+@commands.command(*_COLLECTION, option("--raw-zone", required=True, help="the folder that gets a subfolder per feed"))
+def collect_all(spark: SparkSession, args: Namespace) -> None:
+    """Collect commits, issues and repositories, and print what landed."""
+    collector.collect_all(*_request(spark, args), args.raw_zone).show()
+
+
 @commands.command(
     option("result", choices=["leaderboard", "issue-backlog"]),
     *_COLLECTION,
@@ -101,7 +108,8 @@ def _request(spark: SparkSession, args: Namespace) -> tuple[DataFrame, TimeWindo
     if args.recorded:
         source = RecordedPages(args.api_url, spark.read.schema(RESPONSES).parquet(args.recorded))
     else:
-        client = RestClient(args.api_url, args.token_variable, args.headers, args.requests_per_hour)
+        token = partial(environment_token, args.token_variable)
+        client = RestClient(args.api_url, token, args.headers, args.requests_per_hour)
         source = LivePages(client, Store(spark, args.journal), args.workers)
         now = source.started_at(now)
     return repo_list, TimeWindow.resolve(now, args.since, args.until, args.num_days), source

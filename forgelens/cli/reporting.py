@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from argparse import Namespace
 from datetime import UTC, date, datetime
-from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -13,22 +12,20 @@ from forgelens.cli.options import DATA_DIR, OUT, WAREHOUSE, Commands, option
 from forgelens.functions.times import DateRange
 from forgelens.sources.store import Store, Table
 from forgelens.streaming import commits, issues
-from forgelens.streaming.runner import read_inbox, start
 from forgelens.warehouse.models import LEADERBOARD
 
 commands = Commands()
 
-# Each streaming job, and the kind of dataset that it reads.
 _STREAMS = {
-    "land-commits": (commits.land_commits, "commit_docs"),
-    "load-commits": (commits.load_commits, "commit_docs"),
-    "validate-batches": (commits.validate_batches, "commit_lines"),
-    "daily-commit-counts": (commits.count_daily_commits, "commit_docs"),
-    "top-committers": (commits.rank_committers, "commit_docs"),
-    "commit-sessions": (commits.build_sessions, "commit_docs"),
-    "issue-snapshots": (issues.maintain_snapshots, "issue_docs"),
-    "open-issue-counts": (issues.count_open_issues, "issue_docs"),
-    "issue-transitions": (issues.emit_transitions, "issue_docs"),
+    "land-commits": commits.land_commits,
+    "load-commits": commits.load_commits,
+    "validate-batches": commits.validate_batches,
+    "daily-commit-counts": commits.count_daily_commits,
+    "top-committers": commits.rank_committers,
+    "commit-sessions": commits.build_sessions,
+    "issue-snapshots": issues.maintain_snapshots,
+    "open-issue-counts": issues.count_open_issues,
+    "issue-transitions": issues.emit_transitions,
 }
 _SHOW = option("--show", type=int, default=20, metavar="ROWS", help="how many rows to print (default: %(default)s)")
 
@@ -42,10 +39,10 @@ _SHOW = option("--show", type=int, default=20, metavar="ROWS", help="how many ro
 )
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Start a streaming job, or resume it from the progress saved with its output."""
-    job, dataset = _STREAMS[args.name]
+    job = _STREAMS[args.name]
     if job is issues.maintain_snapshots:
-        job = partial(job, dates=DateRange.ending(args.today or datetime.now(UTC).date()))
-    start(job, read_inbox(spark, args.inbox, dataset), Store(spark, args.out)).awaitTermination()
+        job = job.configured(dates=DateRange.ending(args.today or datetime.now(UTC).date()))
+    job.start(args.inbox, Store(spark, args.out), args.every).awaitTermination()
 
 
 @commands.command(

@@ -39,7 +39,7 @@ def init(spark: SparkSession, args: Namespace) -> None:
     WAREHOUSE,
     FEED_FOLDER,
     one_of(
-        option("--transforms", nargs="+", choices=TRANSFORMS, help="the tables to fill, in order"),
+        option("--transforms", nargs="+", choices=TRANSFORMS, help="the tables to fill"),
         option("--scripts", nargs="+", type=Path, metavar="TABLE.sql", help="your own Spark SQL, run in order"),
     ),
     COMMIT,

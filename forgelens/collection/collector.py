@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.collection.endpoints import ISSUE_FEED, Feed, listed_repositories
+from forgelens.collection.endpoints import FEEDS, ISSUE_FEED, Feed, listed_repositories
 from forgelens.collection.paging import COMPLETE, chain_outcomes, visit_pages
 from forgelens.functions.documents import STRICT_JSON, on_one_line, set_members, split_array, text_fields
 from forgelens.functions.times import TimeWindow, leading_date
-from forgelens.sources.feeds import land_feed
+from forgelens.operators.frames import small_frame
+from forgelens.sources.feeds import land_feed, read_landed
 from forgelens.sources.pages import PageSource
 from forgelens.sources.store import Store, Table
 
@@ -74,6 +75,19 @@ def collect(
     return report
 
 
+def collect_all(repo_list: DataFrame, window: TimeWindow, source: PageSource, raw_zone: str) -> DataFrame:
+    """Collect every feed into its subfolder of the raw zone, and return one row of counts per feed.
+
+    The feeds take turns, because a live source has one rate limit for all of them.
+    """
+    spark, rows = repo_list.sparkSession, []
+    for name, feed in FEEDS.items():
+        destination = Store(spark, f"{raw_zone}/{name}")
+        report = collect(feed, repo_list, window, source, destination)
+        rows.append((name, read_landed(spark, destination.root).count(), *astuple(report)))
+    return small_frame(spark, rows, "feed string, documents bigint, failed_repositories bigint, malformed_lines bigint")
+
+
 def _paged_documents(feed: Feed, pages: DataFrame, keep_order: bool) -> DataFrame:
     """The ``day`` and ``data`` of every element of the pages, tagged with its repository.
 

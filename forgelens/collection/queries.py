@@ -15,8 +15,8 @@ from forgelens.collection.endpoints import COMMIT_FEED, ISSUE_FEED, REPOSITORY_F
 from forgelens.collection.paging import chain_outcomes, visit_pages
 from forgelens.functions.documents import STRICT_JSON, text_fields
 from forgelens.functions.times import TimeWindow, moment
-from forgelens.sources.archive import RECORDED_WINDOW, dataset_path, read_dataset
-from forgelens.sources.feeds import LOADED_SUFFIX, read_feed, read_landed
+from forgelens.sources.archive import RECORDED_WINDOW, read_dataset
+from forgelens.sources.feeds import LOADED_SUFFIX, locate_feed, read_feed, read_landed
 from forgelens.sources.pages import RecordedPages
 from forgelens.sources.store import Store
 
@@ -64,7 +64,7 @@ def collection_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def compact_raw_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the raw commit feed without repeats, each line under its own day, and read it back."""
     destination = Store.scratch(spark)
-    compact_commit_feed(read_feed(spark, dataset_path(data_dir, "commit_lines"), LOADED_SUFFIX), destination)
+    compact_commit_feed(read_feed(spark, locate_feed(spark, data_dir, "commits"), LOADED_SUFFIX), destination)
     return _with_fields(read_landed(spark, destination.root), "repo", "sha").select("day", "doc.*", "data")
 
 

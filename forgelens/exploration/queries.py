@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 from forgelens.exploration.fields import field_census
 from forgelens.exploration.inventory import file_inventory
-from forgelens.exploration.wide_tables import combine_documents, exact_names, pick_columns
+from forgelens.exploration.wide_tables import combine_documents, pick_columns, wide_table_settings
 from forgelens.operators.frames import flatten, stack
 from forgelens.session import materialize
-from forgelens.sources.archive import dataset_path, read_dataset
-from forgelens.sources.feeds import LOADED_SUFFIX, read_feed
+from forgelens.sources.archive import read_dataset
+from forgelens.sources.feeds import ARCHIVED_FEEDS, LOADED_SUFFIX, locate_feed, read_feed
 from forgelens.sources.store import Store, Table
 
-RAW_FEEDS = {"commits": "commit_lines", "issues": "issue_lines", "repositories": "repo_lines"}
-
 IDENTIFYING_KEYS = ("sha", "id", "node_id", "url", "repo", "full_name", "state", "created_at")
 
 
@@ -43,7 +41,7 @@ def union_feeds_by_name(spark: SparkSession, data_dir: str, keys: Sequence[str]
     """Store all feeds' documents as one table aligned by key, and return the columns of the given keys."""
     store, origin = Store.scratch(spark), ["feed", "path"]
     stored_origin = combine_documents(store, "documents", _all_feeds(spark, data_dir, LOADED_SUFFIX), origin)
-    with exact_names(spark):
+    with wide_table_settings(spark):
         combined = store.read("documents")
         picked = pick_columns(combined, [*stored_origin, *keys]).toDF(*origin, *keys)
         # Columns that differ only in case can be scanned only while names are exact.
@@ -53,6 +51,6 @@ def union_feeds_by_name(spark: SparkSession, data_dir: str, keys: Sequence[str]
 
 def _all_feeds(spark: SparkSession, data_dir: str, suffix: str = "") -> DataFrame:
     return stack(
-        read_feed(spark, dataset_path(data_dir, dataset), suffix).withColumn("feed", F.lit(feed))
-        for feed, dataset in RAW_FEEDS.items()
+        read_feed(spark, locate_feed(spark, data_dir, feed), suffix).withColumn("feed", F.lit(feed))
+        for feed in ARCHIVED_FEEDS
     )

@@ -13,10 +13,17 @@ from forgelens.operators.frames import distinct_map_keys, spread
 from forgelens.session import cached, sql_settings
 from forgelens.sources.store import Store, Table
 
+_WIDE_TABLE_SETTINGS = {
+    # JSON keys that differ only in case are different columns.
+    "spark.sql.caseSensitive": "true",
+    # One generated method for all the columns would be too long for the JVM to compile in good time.
+    "spark.sql.codegen.wholeStage": "false",
+}
 
-def exact_names(spark: SparkSession) -> AbstractContextManager[None]:
-    """JSON keys that differ only in case are different columns, which Spark accepts only in this mode."""
-    return sql_settings(spark, {"spark.sql.caseSensitive": "true"})
+
+def wide_table_settings(spark: SparkSession) -> AbstractContextManager[None]:
+    """The settings under which tables with a column per JSON key are written and opened."""
+    return sql_settings(spark, _WIDE_TABLE_SETTINGS)
 
 
 def combine_documents(store: Store, table: str, lines: DataFrame, origin: Sequence[str]) -> list[str]:
@@ -26,7 +33,7 @@ def combine_documents(store: Store, table: str, lines: DataFrame, origin: Sequen
     of the same name. Values are text, so a key is one column whatever its JSON types.
     """
     parsed = parse_members(lines).where(F.isnotnull("doc")).select(*origin, "doc")
-    with cached(parsed) as documents, exact_names(store.spark), store.transaction() as changes:
+    with cached(parsed) as documents, wide_table_settings(store.spark), store.transaction() as changes:
         keys = distinct_map_keys(documents, "doc")
         names = [_free_name(name, keys) for name in origin]
         changes.replace(Table(table), documents.select(*origin, *spread("doc", keys)).toDF(*names, *keys))

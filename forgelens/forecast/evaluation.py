@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from forgelens.errors import EmptyInputError
 from forgelens.forecast.features import LAGS, DailySeries
-from forgelens.forecast.model import LONG_FEATURES, SHORT_FEATURES, DailyModel, ModelSettings, fit_all
+from forgelens.forecast.model import LONG_FEATURES, SHORT_FEATURES, DailyModel, ModelSettings
 from forgelens.operators.frames import small_frame, stack
+from forgelens.session import side_by_side
 from forgelens.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
@@ -52,7 +53,8 @@ def backtest(
     day = F.col("commit_date")
     first_day = series.rows.agg(F.min(day)).first()[0]
     usable = [origin for origin in origins if first_day and first_day < origin]
-    models = fit_all([(series.rows.where(day < F.lit(origin)), settings) for origin in usable])
+    histories = [series.rows.where(day < F.lit(origin)) for origin in usable]
+    models = side_by_side(reports.spark, lambda history: DailyModel.fit(history, settings), histories)
     months = [
         model.predict(series.rows.where((day >= F.lit(origin)) & (day < F.add_months(F.lit(origin), 1)))).withColumns(
             {"origin": F.lit(origin), "train_days": F.lit(model.train_days), "baseline": F.lit(model.baseline)}
@@ -85,12 +87,15 @@ def tune(
     before_test, is_training = series.rows.where(~F.col("is_test")), F.col("day_number") <= train_days
     candidates = [(name, depth) for depth in sorted(depths) for name in feature_sets]
     settings = [ModelSettings(feature_sets[name], depth) for name, depth in candidates]
-    models = fit_all([(before_test.where(is_training), choice) for choice in settings])
-    errors = [_mean_errors(model, before_test.where(~is_training)) for model in models]
 
+    def validate(choice: ModelSettings) -> tuple[float, float]:
+        return _mean_errors(DailyModel.fit(before_test.where(is_training), choice), before_test.where(~is_training))
+
+    spark = series.rows.sparkSession
+    errors = side_by_side(spark, validate, settings)
     best = min(range(len(candidates)), key=lambda index: errors[index][1])
     chosen = DailyModel.fit(before_test, settings[best])
-    chosen.save(series.rows.sparkSession, model_dir)
+    chosen.save(spark, model_dir)
     _, test_error = _mean_errors(chosen, series.rows.where("is_test"))
     rows = [
         (*candidate, train_days, *errors[index], index == best, test_error if index == best else None)
@@ -98,7 +103,7 @@ def tune(
     ]
     schema = """features string, max_depth int, train_days bigint, baseline_mae double, validation_mae double,
         chosen boolean, test_mae double"""
-    return small_frame(series.rows.sparkSession, rows, schema)
+    return small_frame(spark, rows, schema)
 
 
 def _mean_errors(model: DailyModel, days: DataFrame) -> tuple[float, float]:

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -27,7 +25,6 @@ SHORT_FEATURES = ("commit_epoch", LAGS[1], LAGS[2], "dow")
 LONG_FEATURES = (*SHORT_FEATURES, LAGS[7], LAGS[30])
 
 _SAVED_AS = "daily_commits_model"
-_CONCURRENT_FITS = 8
 
 
 @dataclass(frozen=True)
@@ -98,15 +95,6 @@ class DailyModel:
         return self.trees.predict(Vectors.dense([features.get(name, MISSING) for name in self.features]))
 
 
-def fit_all(tasks: Sequence[tuple[DataFrame, ModelSettings]]) -> list[DailyModel]:
-    """Fit several models side by side; each fit is a run of small jobs that leaves most cores idle."""
-    if not tasks:
-        return []
-    fit = inheritable_thread_target(tasks[0][0].sparkSession)(lambda task: DailyModel.fit(*task))
-    with ThreadPoolExecutor(_CONCURRENT_FITS) as pool:
-        return list(pool.map(fit, tasks))
-
-
 def feature_values(features: Sequence[str]) -> Column:
     """The features as an array of numbers, with `MISSING` for nulls."""
     return F.array(*(F.coalesce(F.col(name).cast("double"), F.lit(MISSING)) for name in features))

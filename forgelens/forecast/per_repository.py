@@ -11,7 +11,7 @@ from forgelens.forecast.boosting import LEAF, fit_leaves
 from forgelens.forecast.features import with_features, with_holdout
 from forgelens.forecast.model import LEARNING_RATE, MIN_ROWS_PER_LEAF, SHORT_FEATURES, feature_values
 from forgelens.functions.times import day_of
-from forgelens.session import materialize
+from forgelens.session import materialize, on_all_cores
 from forgelens.sources.store import Store, Table
 
 _LEAVES = "leaves array<struct<low: array<double>, high: array<double>, value: double>>"
@@ -53,6 +53,8 @@ def forecast_repositories(
     )
     baselines = training.groupBy("repo").agg(F.avg("commit_count").alias("baseline"))
     with warehouse.transaction() as store:
+        with on_all_cores(warehouse.spark):
+            fitted = store.stage(fitted)
         models = store.replace(REPOSITORY_MODELS, baselines.join(fitted, "repo", "left")).read()
         return store.replace(REPOSITORY_PREDICTIONS, predict_repositories(series.where("is_test"), models)).read()
 

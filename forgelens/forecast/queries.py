@@ -19,7 +19,8 @@ from forgelens.functions.documents import STRICT_JSON, text_fields
 from forgelens.functions.times import DateRange
 from forgelens.operators.frames import stack
 from forgelens.session import scratch_folder
-from forgelens.sources.archive import ACTIVITY, dataset_path, read_dataset
+from forgelens.sources.archive import ACTIVITY, read_dataset
+from forgelens.sources.feeds import locate_feed
 from forgelens.sources.store import Store
 
 BACKTEST_ORIGINS = (date(2024, 4, 1), date(2024, 5, 1), date(2024, 6, 1))
@@ -43,7 +44,7 @@ def baseline_error_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def forecast_daily_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train on the raw commit files and return the published predictions for the latest tenth of days."""
     warehouse = Store.scratch(spark)
-    train(warehouse, dataset_path(data_dir, "commit_lines"), scratch_folder(spark, "model"))
+    train(warehouse, locate_feed(spark, data_dir, "commits"), scratch_folder(spark, "model"))
     return warehouse.read(PREDICTION)
 
 
@@ -80,7 +81,7 @@ def forecast_per_repository(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw commits 80/20 into CSV files, hiding ``repo`` in the test set, and read both back."""
     output = Store.scratch(spark)
-    split_feed(dataset_path(data_dir, "commit_lines"), output, target="repo")
+    split_feed(locate_feed(spark, data_dir, "commits"), output, target="repo")
     both = stack(
         pick_columns(read_split(output, name), ["sha", "node_id", "commit", "repo"]).withColumn("split", F.lit(name))
         for name in ("train", "test")

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from forgelens.errors import EmptyInputError, NotStoredError
-from forgelens.exploration.wide_tables import exact_names
+from forgelens.exploration.wide_tables import wide_table_settings
 from forgelens.functions.documents import parse_members
 from forgelens.operators.frames import distinct_map_keys, spread
 from forgelens.operators.sampling import exact_sample
-from forgelens.session import materialize_measured
+from forgelens.session import cached
 from forgelens.sources.feeds import LOADED_SUFFIX, read_feed
-from forgelens.sources.store import Store
+from forgelens.sources.store import Store, Transaction
 
 log = logging.getLogger(__name__)
 
@@ -56,23 +56,19 @@ def split_feed(
     if not 0 < train_portion < 1:
         raise ValueError(f"the train portion must lie between 0 and 1, not be {train_portion}")
     parsed = parse_members(read_feed(output.spark, folder, suffix)).where(F.isnotnull("doc"))
-    records, measured = materialize_measured(parsed.select("line_id", "doc"), records=F.count("*"))
-    keys = distinct_map_keys(records, "doc")
-    if not keys:
-        raise EmptyInputError(f"{folder} has no documents in files that end in {suffix}")
-    # In decimal arithmetic, since 0.29 * 100 falls just short of 29 in floating point.
-    train_size = math.floor(Fraction(str(train_portion)) * measured["records"])
-    in_train = exact_sample(records, ["line_id"], train_size, seed)
-    sets = {"train": (in_train, keys), "test": (~in_train, [key for key in keys if key != target])}
-    if not sets["test"][1]:
-        raise EmptyInputError(f"the documents in {folder} have no key but the target")
-    with exact_names(output.spark), output.transaction() as store:
-        for name, (member, columns) in sets.items():
-            rows = records.where(member).select(*spread("doc", columns))
-            # A lone null would be a blank line, which readers skip.
-            rows.write.options(**_CSV, quoteAll=len(columns) == 1).csv(store.replace_file_set(name))
-            store.set_note(f"{name}_columns", columns)
-    report = SplitReport(train_size, measured["records"] - train_size)
+    with cached(parsed.select("line_id", "doc")) as records:
+        keys = distinct_map_keys(records, "doc")
+        test_keys = [key for key in keys if key != target]
+        if not test_keys:
+            raise EmptyInputError(f"the files of {folder} that end in {suffix} hold nothing to learn from")
+        total = records.count()
+        # In decimal arithmetic, since 0.29 * 100 falls just short of 29 in floating point.
+        train_size = math.floor(Fraction(str(train_portion)) * total)
+        in_train = exact_sample(records, ["line_id"], train_size, seed)
+        with wide_table_settings(output.spark), output.transaction() as store:
+            _write_set(store, "train", records.where(in_train), keys)
+            _write_set(store, "test", records.where(~in_train), test_keys)
+    report = SplitReport(train_size, total - train_size)
     log.info("split %s: %s", folder, report)
     return report
 
@@ -87,3 +83,10 @@ def read_split(output: Store, name: str) -> DataFrame:
     ambiguous = len({column.lower() for column in columns}) < len(columns)
     schema = by_position if ambiguous else StructType([StructField(column, StringType()) for column in columns])
     return output.spark.read.options(**_CSV, multiLine=True).schema(schema).csv(folder).toDF(*columns)
+
+
+def _write_set(store: Transaction, name: str, records: DataFrame, columns: list[str]) -> None:
+    # A lone null would be a blank line, which readers skip.
+    writer = records.select(*spread("doc", columns)).write.options(**_CSV, quoteAll=len(columns) == 1)
+    writer.csv(store.replace_file_set(name))
+    store.set_note(f"{name}_columns", columns)

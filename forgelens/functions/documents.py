@@ -24,8 +24,10 @@ STRICT_JSON = {
 ANY_OBJECT = StructType()
 ALL_MEMBERS = MapType(StringType(), StringType())
 
-# A member whose number the parser would spell differently, such as 1.50, 1e3 or -0.
-_RESPELLED_NUMBER = r'"\s*+:\s*+(?:-?\d++[.eE]|-0)'
+# The parser respells numbers such as 1.50, 1e3 and -0. These patterns spot where it may have done so.
+_PARSED_FRACTION = r'^(-?\d+\.\d|"-?Infinity")'
+_NEGATIVE_ZERO = r"-0[\s,}]"
+_LONGEST_FRACTION = 26
 # The text up to the next number outside any string, and that number.
 _NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
 
@@ -69,7 +71,9 @@ def parse_members(lines: DataFrame) -> DataFrame:
     as_written = F.map_zip_with(
         "doc", quoted, lambda _, plain, exact: F.when(plain.rlike(r"^[\[{]"), plain).otherwise(exact)
     )
-    respelled = F.col("data").rlike(_RESPELLED_NUMBER)
+    values = F.map_values("doc")
+    respelled = F.exists(values, lambda v: (F.octet_length(v) <= _LONGEST_FRACTION) & v.rlike(_PARSED_FRACTION))
+    respelled |= F.array_contains(values, "0").eqNullSafe(True) & F.col("data").rlike(_NEGATIVE_ZERO)
     return documents.withColumn("doc", F.when(respelled, as_written).otherwise(F.col("doc")))
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from forgelens.errors import JobError
 
@@ -47,6 +47,16 @@ def flatten(rows: DataFrame, separator: str = ".") -> DataFrame:
     return rows.select(*leaves(rows.schema, ()))
 
 
+def narrow(schema: StructType, paths: Sequence[str]) -> StructType:
+    """The part of a nested schema that the dotted paths name."""
+    kept = []
+    for field in schema:
+        below = [path.partition(".")[2] for path in paths if path.partition(".")[0] == field.name]
+        if below:
+            kept.append(field if "" in below else StructField(field.name, narrow(field.dataType, below)))
+    return StructType(kept)
+
+
 def distinct_map_keys(rows: DataFrame, column: str) -> list[str]:
     """The sorted keys that occur in a map column: the header of the table that the maps spread into."""
     keys = rows.select(F.explode(F.map_keys(column))).distinct().limit(MAX_COLUMNS + 1).collect()

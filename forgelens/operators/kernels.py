@@ -66,9 +66,9 @@ def edge_contractor(block_size: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
     def contract(batches):
         held, rows = [], 0
-        for batch in batches:
-            held.append(batch)
-            rows += len(batch)
+        for piece in (batch.slice(at, block_size) for batch in batches for at in range(0, len(batch), block_size)):
+            held.append(piece)
+            rows += len(piece)
             if rows >= block_size:
                 yield _local_roots(pa.Table.from_batches(held))
                 held, rows = [], 0
@@ -95,6 +95,8 @@ def _positions(nodes: pa.Array | pa.ChunkedArray, block: pa.Table) -> np.ndarray
 
 def _spread(size: int, sources: np.ndarray, targets: np.ndarray, seeds: np.ndarray) -> np.ndarray:
     """For each of ``size`` nodes, the index of the first seed that leads to it, or -1."""
+    if not len(seeds):
+        return np.full(size, -1)
     by_source = np.argsort(sources, kind="stable")
     offsets = np.searchsorted(sources[by_source], np.arange(size + 1)).tolist()
     neighbours = targets[by_source].tolist()

@@ -1,37 +1,96 @@
-"""Weighted PageRank with a fixed number of iterations."""
+"""Weighted PageRank with a fixed number of iterations.
+
+In the usual form each iteration waits for a sum over all nodes, because those without outgoing edges
+spread their score evenly. But scores are linear in those even shares: whatever every node was given k
+iterations ago has since flowed k steps along the edges. So one unit per node is sent along the edges,
+many steps to a job, and the scores are a weighted sum of where it was after each step.
+"""
 
 from __future__ import annotations
 
+import operator
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.operators.keys import lookup
+from forgelens.operators.frames import stack
 from forgelens.session import materialize, materialize_measured
 
+_STEPS_PER_JOB = 5
 
-def pagerank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+
+def pagerank(
+    edges: DataFrame, iterations: int = 20, damping: float = 0.85, edges_per_slice: int = 50_000
+) -> DataFrame:
     """The ``score`` and ``in_degree`` of each ``node`` on the distinct edges ``(source, target, weight)``.
 
-    Scores start equal and always sum to 1; a node without outgoing edges spreads its score over all.
-    A score is held as a part that all nodes share plus what the node receives over its edges. So an
-    iteration writes only nodes that receive something, and the shared part follows from their sum.
+    Scores start equal and always sum to 1. A hub's edges are cut into slices that go to different tasks.
     """
     edges = materialize(edges)
-    given = edges.groupBy("source").agg(F.sum("weight").alias("given"))
-    share = (damping * F.col("weight") / F.col("given")).alias("share")
-    shares = materialize(lookup(edges, given, "source").select("source", "target", share))
-    ends = edges.select(F.posexplode(F.array("source", "target")).alias("incoming", "node"))
-    nodes = ends.groupBy("node").agg(F.sum("incoming").alias("in_degree"))
-    nodes, measured = materialize_measured(nodes, nodes=F.count("*"))
-    node_count = max(measured["nodes"], 1)
-
-    common = 1 / node_count
-    received = nodes.select("node", F.lit(0.0).alias("received")).limit(0)
-    own = F.coalesce("received", F.lit(0.0))
-    for _ in range(iterations):
-        flows = shares.join(received.toDF("source", "received"), "source", "left")
-        inflow = F.sum((common + own) * F.col("share")).alias("received")
-        received = flows.groupBy(F.col("target").alias("node")).agg(inflow)
-        received, measured = materialize_measured(received, total=F.sum("received"))
-        common = (1 - (measured["total"] or 0.0)) / node_count
-    return nodes.join(received, "node", "left").select("node", (common + own).alias("score"), "in_degree")
+    nodes, measured = materialize_measured(_nodes(edges, edges_per_slice), nodes=F.count("*"))
+    routes = materialize(_routes(edges, nodes, damping))
+
+    flows = nodes.select("node", "slices", F.lit(1.0).alias(_flow(0)))
+    totals, stored = [measured["nodes"] or 1], [(flows, range(1))]
+    for done in range(0, iterations, _STEPS_PER_JOB):
+        steps = range(done + 1, min(done + _STEPS_PER_JOB, iterations) + 1)
+        for step in steps:
+            flows = _advance(flows, routes, step, keep=range(steps.start, step))
+        flows, measured = materialize_measured(flows, **{_flow(step): F.sum(_flow(step)) for step in steps})
+        totals += [measured[_flow(step)] or 0.0 for step in steps]
+        stored.append((flows, steps))
+
+    # Newest first: each iteration's even share is what brings the sum of the scores back to 1.
+    shares: list[float] = []
+    for _ in totals:
+        shares.insert(0, (1 - sum(map(operator.mul, shares, totals[1:]))) / totals[0])
+    terms = stack(
+        rows.select("node", reduce(operator.add, (F.col(_flow(k)) * shares[k] for k in steps)).alias("score"))
+        for rows, steps in stored
+    )
+    scores = terms.groupBy("node").agg(F.sum("score").alias("score"))
+    return scores.join(nodes.select("node", "in_degree"), "node")
+
+
+def _flow(step: int) -> str:
+    return f"flow{step}"
+
+
+def _nodes(edges: DataFrame, edges_per_slice: int) -> DataFrame:
+    outgoing = F.col("end") == 0
+    return (
+        edges.select("weight", F.posexplode(F.array("source", "target")).alias("end", "node"))
+        .groupBy("node")
+        .agg(
+            F.count_if(~outgoing).alias("in_degree"),
+            F.sum(F.when(outgoing, F.col("weight"))).alias("out_weight"),
+            (F.floor(F.count_if(outgoing) / edges_per_slice) + 1).alias("slices"),
+        )
+    )
+
+
+def _routes(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """The edges with their ``share`` of the source's flow, and a route without one from each node to itself."""
+    sources = nodes.selectExpr("node AS source", "out_weight", "slices AS source_slices")
+    along_edges = (
+        edges.join(sources, "source")
+        .join(nodes.selectExpr("node AS target", "slices AS target_slices"), "target")
+        .select(
+            "source",
+            F.pmod(F.xxhash64("target"), "source_slices").alias("slice"),
+            "target",
+            "target_slices",
+            (damping * F.col("weight") / F.col("out_weight")).alias("share"),
+        )
+    )
+    return along_edges.union(nodes.select("node", F.lit(0), "node", "slices", F.lit(None)))
+
+
+def _advance(flows: DataFrame, routes: DataFrame, step: int, keep: range) -> DataFrame:
+    """Add the next step's flow. The flows to keep stay where they are, on each node's route to itself."""
+    sliced = flows.selectExpr("*", "node AS source", "explode(sequence(0L, slices - 1)) AS slice")
+    sums = [f"sum(if(share IS NULL, {_flow(k)}, 0)) AS {_flow(k)}" for k in keep]
+    sums.append(f"sum({_flow(step - 1)} * coalesce(share, 0)) AS {_flow(step)}")
+    arrived = sliced.join(routes, ["source", "slice"]).groupBy("target", "target_slices").agg(*map(F.expr, sums))
+    return arrived.withColumnsRenamed({"target": "node", "target_slices": "slices"})

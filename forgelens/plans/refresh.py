@@ -31,6 +31,8 @@ from forgelens.warehouse.transforms import LOAD_COMMITS, LOAD_ISSUES, LOAD_USERS
 
 log = logging.getLogger(__name__)
 
+Stage = Callable[[Transaction], object]
+
 ISSUE_BACKLOG = Table(
     "issue_backlog",
     "date date, repo string, open_issues bigint, closed_issues bigint",
@@ -77,7 +79,7 @@ class Refresh:
         }
         return self._run("issue_backlog", stages, stop_after)
 
-    def _run(self, name: str, stages: Mapping[str, Callable[[Transaction], object]], stop_after: str | None) -> list[str]:
+    def _run(self, name: str, stages: Mapping[str, Stage], stop_after: str | None) -> list[str]:
         if stop_after is not None and stop_after not in stages:
             raise ValueError(f"the stages are {', '.join(stages)}, not {stop_after}")
         note = f"refresh_{name}"

@@ -13,8 +13,8 @@ from forgelens.functions.times import LOOKBACK_DAYS, day_of, month_of
 from forgelens.operators.frames import stack
 from forgelens.quality.constraints import completeness, key_violations
 from forgelens.quality.required_keys import Suite, validate_feed, validate_files
-from forgelens.sources.archive import dataset_path, read_dataset
-from forgelens.sources.feeds import LOADED_SUFFIX, read_feed
+from forgelens.sources.archive import read_dataset
+from forgelens.sources.feeds import LOADED_SUFFIX, locate_feed, read_feed
 from forgelens.sources.store import Store
 
 # The commit fields from which the warehouse, the leaderboard and the forecast are filled.
@@ -33,7 +33,7 @@ WATCHED_FIELDS = (
 
 def validate_commit_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every daily commit file for the required keys; the report is returned even if the gate fails."""
-    feed = dataset_path(data_dir, "commit_lines")
+    feed = locate_feed(spark, data_dir, "commits")
     return validate_feed(spark, feed, Suite.load("commits"), Store.scratch(spark)).report
 
 
@@ -44,27 +44,27 @@ def validate_changed_files(spark: SparkSession, data_dir: str, prefix: str = "da
     # Only daily files are kept, so the list has at most one entry per day.
     listed = read_dataset(spark, data_dir, "changed_files").where(suite.covers(in_feed)).select(in_feed)
     changed = [path for (path,) in listed.distinct().collect()]
-    feed = dataset_path(data_dir, "commit_lines")
+    feed = locate_feed(spark, data_dir, "commits")
     validation = validate_files(spark, feed, suite, Store.scratch(spark), changed, prefix)
     return validation.report.drop("records", "with_key")
 
 
 def validate_repositories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the repository file for the required keys."""
-    feed = dataset_path(data_dir, "repo_lines")
+    feed = locate_feed(spark, data_dir, "repositories")
     return validate_feed(spark, feed, Suite.load("repositories"), Store.scratch(spark)).report.drop("path")
 
 
 def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report null and repeated keys among the raw commits and issues, as text, before they are loaded."""
 
-    def violations(table: str, dataset: str, *key: str) -> DataFrame:
-        lines = read_feed(spark, dataset_path(data_dir, dataset), LOADED_SUFFIX)
+    def violations(table: str, *key: str) -> DataFrame:
+        lines = read_feed(spark, locate_feed(spark, data_dir, table), LOADED_SUFFIX)
         parts = {f"key_{number}": F.col("doc")[name] for number, name in enumerate(key, start=1)}
         documents = parse_documents(lines, text_fields(key)).where(F.isnotnull("doc")).withColumns(parts)
         return key_violations(documents, list(parts)).withColumn("table_name", F.lit(table))
 
-    both = [violations("commits", "commit_lines", "sha"), violations("issues", "issue_lines", "id", "updated_at")]
+    both = [violations("commits", "sha"), violations("issues", "id", "updated_at")]
     return stack(both).select("table_name", "key_1", "key_2", "problem", "documents", "files")
 
 

@@ -4,16 +4,23 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from typing import Any
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import AbstractContextManager, contextmanager
+from typing import Any, TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from forgelens.errors import JobError
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_CONCURRENT_JOBS = 8
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(app_name: str = "forgelens", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Cluster size and memory are left to spark-submit."""
@@ -42,6 +49,18 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[N
                 spark.conf.set(name, value)
 
 
+def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
+    """Keep small shuffles spread out, for work whose cost lies in its files or fits and not in its bytes."""
+    return sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Run independent Spark jobs at the same time, so that one fills the cores that another leaves idle."""
+    with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        return [job.result() for job in running]
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new path under ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -13,17 +13,25 @@ from pyspark.sql import functions as F
 
 from forgelens.errors import NotStoredError
 from forgelens.operators.frames import small_frame
-from forgelens.sources.archive import LINES
+from forgelens.sources.archive import LINES, dataset_path
 from forgelens.sources.files import Files, by_partition, load_folders, write_partitioned
 from forgelens.sources.store import Store, Transaction
 
 # Without a dot, so that .ndjson files count and .jsonl files do not.
 LOADED_SUFFIX = "json"
 
+ARCHIVED_FEEDS = {"commits": "commit_lines", "issues": "issue_lines", "repositories": "repo_lines"}
+
 _LANDED = "lines"
 _UNDATED = "undated"
 
 
+def locate_feed(spark: SparkSession, data_dir: str, feed: str) -> str:
+    """Where a data folder keeps a feed: in a subfolder of the feed's name, or else as archived lines."""
+    folder = f"{str(data_dir).rstrip('/')}/{feed}"
+    return folder if Files(spark, folder).exists(folder) else dataset_path(data_dir, ARCHIVED_FEEDS[feed])
+
+
 def read_feed(
     spark: SparkSession, location: str, suffix: str = "", only: Collection[str] | None = None
 ) -> DataFrame:
@@ -46,7 +54,8 @@ def read_feed(
     if only is not None:
         lines = lines.where(F.col("path").isin(list(only)))
     if "line_id" not in lines.columns:
-        # Numbered after the filters, which could not reach the scan through a generated id.
+        # Spark hands out a file's splits in order, so the ids rise through each file. They are added
+        # last because filters cannot reach the scan through a generated id.
         lines = lines.withColumn("line_id", F.monotonically_increasing_id())
     return lines.select("line_id", "path", "data")
 
@@ -96,7 +105,7 @@ def _as_daily_files(landed: DataFrame) -> DataFrame:
 def _read_files(
     spark: SparkSession, files: Files, root: str, suffix: str, only: Collection[str] | None
 ) -> DataFrame:
-    paths = [root] if only is None else [f"{root}/{p}" for p in set(only) if files.exists(f"{root}/{p}")]
+    paths = [root] if only is None else [f"{root}/{p}" for p in set(only) if files.is_file(f"{root}/{p}")]
     if not paths:
         return small_frame(spark, [], LINES)
     reader = spark.read.format("text").options(

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from forgelens.session import sql_settings
+from forgelens.session import on_all_cores, sql_settings
+
+_LISTING = Lock()
 
 
 class Files:
@@ -18,6 +22,10 @@ class Files:
         """Whether there is a file or folder at the path."""
         return self._fs.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a file, and not a folder, at the path."""
+        return self._fs.isFile(self._path(path))
+
     def absolute(self, path: str) -> str:
         """The path from the root of its file system, without scheme or host."""
         return self._fs.makeQualified(self._path(path)).toUri().getPath()
@@ -54,7 +62,7 @@ class Files:
 def load_folders(spark: SparkSession, reader: DataFrameReader, paths: list[str]) -> DataFrame:
     """Open many folders, listing them with one task per core instead of one per folder."""
     cores = spark.sparkContext.defaultParallelism
-    with sql_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
+    with _LISTING, sql_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}):
         return reader.load(paths)
 
 
@@ -65,6 +73,5 @@ def by_partition(rows: DataFrame, column: str) -> DataFrame:
 
 def write_partitioned(rows: DataFrame, folder: str, column: str, file_format: str) -> None:
     """Write rows arranged by `by_partition` to a new folder, in one subfolder per value."""
-    # Creating a file takes time however small it is, so even a small write should use every core.
-    with sql_settings(rows.sparkSession, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}):
+    with on_all_cores(rows.sparkSession):
         rows.write.partitionBy(column).format(file_format).save(folder)

@@ -13,10 +13,13 @@ from urllib.parse import urlsplit
 import pyarrow as pa
 import requests
 from pyspark import TaskContext, cloudpickle
+from requests.adapters import BaseAdapter, HTTPAdapter
 
 # The classes travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+TOKEN_VARIABLE = "FORGE_TOKEN"
+
 # The status logged for a request that got no answer, or that was not sent.
 NO_ANSWER = 0
 
@@ -27,32 +30,35 @@ _LOG = pa.schema(
 )
 
 
+def environment_token(variable: str = TOKEN_VARIABLE) -> str:
+    """The bearer token in an environment variable of the process that asks."""
+    if not os.environ.get(variable):
+        raise PermissionError(f"set {variable} in the executors' environment")
+    return os.environ[variable]
+
+
 @dataclass(frozen=True)
 class RestClient:
     """How to talk to the host.
 
-    The bearer token is read on the executors from the environment variable ``token_variable``, so it
-    is never part of a plan or a log. It is sent to the host of ``api_url`` only, whatever a page links to.
+    ``token`` is called on the executors, so the token itself is never part of a plan or a log. It is
+    sent to the host of ``api_url`` only, whatever a page links to. ``transport`` makes the connections.
     """
 
     api_url: str
-    token_variable: str = "FORGE_TOKEN"
+    token: Callable[[], str] = environment_token
     headers: Mapping[str, str] = field(default_factory=dict)
     requests_per_hour: float = 5000
     attempts: int = 5
     timeout_seconds: float = 30
-    open_session: Callable[[RestClient], requests.Session] | None = None
+    transport: Callable[[], BaseAdapter] = HTTPAdapter
     sleep: Callable[[float], None] = time.sleep
 
     def session(self) -> requests.Session:
-        """A session that carries the token; ``open_session`` replaces it, for other ways to connect."""
-        if self.open_session:
-            return self.open_session(self)
-        token = os.environ.get(self.token_variable)
-        if not token:
-            raise RuntimeError(f"set {self.token_variable} in the executors' environment")
+        """A session that carries the token."""
         session = requests.Session()
-        session.headers.update({**self.headers, "Authorization": f"Bearer {token}"})
+        session.mount(self.api_url, self.transport())
+        session.headers.update({**self.headers, "Authorization": f"Bearer {self.token()}"})
         return session
 
 
@@ -84,7 +90,7 @@ class Requester:
         except requests.RequestException as error:
             return {"url": url, "status": NO_ANSWER, "body": type(error).__name__}
         if response.status_code == 401:
-            raise PermissionError(f"the host refused the token in {self._client.token_variable}")
+            raise PermissionError("the host refused the token")
         self._pause = max(self._interval, _requested_pause(response.headers))
         next_url = response.links.get("next", {}).get("url")
         body = response.content.decode(errors="replace")

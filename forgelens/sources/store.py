@@ -8,7 +8,7 @@ Here every write goes to a new folder, and a small numbered JSON file says which
     <root>/daily_issues/write=91c0…/date=2024-06-30/part-….parquet
 
 A job that stops before it publishes that file has changed nothing. No folder is ever removed;
-`Store.unused_folders` lists those that a retention policy may expire. A store takes one writer at a time.
+`Store.unused_folders` lists those that a retention policy may expire. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ import json
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import dataclass
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,6 +32,7 @@ from forgelens.operators.keys import any_null, first_per_key, lookup
 from forgelens.session import observe, scratch_folder
 from forgelens.sources.files import Files, by_partition, load_folders, write_partitioned
 
+_PUBLISHING = Lock()
 _MAX_UPSERTS_BETWEEN_COMPACTIONS = 32
 _UPSERT_COLUMNS = "_upsert int, _removed boolean"
 
@@ -113,13 +116,27 @@ class Store:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Publish all changes made in the block together, if it ends without an error."""
-        state = self._state()
-        yield Transaction(self, state)
-        state["version"] += 1
+        before = self._state()
+        after = deepcopy(before)
+        yield Transaction(self, after)
+        with _PUBLISHING:
+            self._publish(before, after)
+
+    def _publish(self, before: dict[str, Any], after: dict[str, Any]) -> None:
+        """Apply a transaction's changes to the latest version, keeping what other jobs did to other tables."""
+        latest = self._state()
+        for kind in ("tables", "file_sets", "notes"):
+            for name, value in after[kind].items():
+                if value == before[kind].get(name):
+                    continue
+                if latest[kind].get(name) != before[kind].get(name):
+                    raise ConcurrentWriteError(f"another job changed {name} in {self.root} in the meantime")
+                latest[kind][name] = value
+        latest["version"] += 1
         draft = f"{self.root}/_versions/draft-{uuid.uuid4().hex}"
-        self._files.write_text(draft, json.dumps(state))
-        if not self._files.rename_if_free(draft, self._version_file(state["version"])):
-            raise ConcurrentWriteError(f"another job changed {self.root} in the meantime")
+        self._files.write_text(draft, json.dumps(latest))
+        if not self._files.rename_if_free(draft, self._version_file(latest["version"])):
+            raise ConcurrentWriteError(f"another job published to {self.root} at the same moment")
 
     def _version_file(self, version: int) -> str:
         return f"{self.root}/_versions/{version:09d}.json"
@@ -145,8 +162,8 @@ class Store:
         if entry["partition_by"]:
             reader = reader.option("basePath", f"{self.root}/{name}")
         rows = load_folders(self.spark, reader, [f"{self.root}/{name}/{part}" for part in entry["folders"]])
-        rows = _last_writes(rows, entry["key"], among) if entry["upserts"] else _matching(rows, among)
-        return rows.select(*map(quoted, schema.names))
+        current = _last_writes if entry["upserts"] else _matching
+        return current(rows, entry["key"], among).select(*map(quoted, schema.names))
 
 
 class Transaction(Store):
@@ -169,6 +186,8 @@ class Transaction(Store):
         """Add rows without touching the stored ones."""
         rows = _conform(table, rows)
         entry = self._draft["tables"].setdefault(table.name, _new_entry(table, rows.schema))
+        if entry["upserts"]:
+            rows = rows.withColumn("_upsert", F.lit(entry["upserts"]))
         return self._write(table.name, entry, rows, measures)
 
     def replace(self, table: Table, rows: DataFrame, **measures: Column) -> Written:
@@ -186,13 +205,9 @@ class Transaction(Store):
         entry["folders"] = [folder for folder in before if folder.partition("/")[2] not in replaced] + added
         return written
 
-    def insert_new(self, table: Table, rows: DataFrame, within: Column | None = None) -> Written:
-        """Add those rows, one per key, whose key is not stored yet. Stored rows are never updated.
-
-        ``within`` is a condition that all the rows meet; it spares reading the other partitions.
-        """
-        stored = self.read(table) if within is None else self.read(table).where(within)
-        return self.append(table, new_rows(table, rows, stored))
+    def insert_new(self, table: Table, rows: DataFrame) -> Written:
+        """Add those rows, one per key, whose key is not stored yet. Stored rows are never updated."""
+        return self.append(table, new_rows(table, rows, self.read(table)))
 
     def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> Written:
         """Take out the ``removed`` keys, then store the rows, one per key, over any with the same key.
@@ -261,15 +276,19 @@ def new_rows(table: Table, rows: DataFrame, stored: DataFrame) -> DataFrame:
     return _conform(table, rows).join(stored.select(*table.key), list(table.key), "left_anti")
 
 
-def _matching(rows: DataFrame, among: DataFrame | None) -> DataFrame:
-    return rows if among is None else lookup(rows, among.distinct(), among.columns, "left_semi")
+def _matching(rows: DataFrame, key: list[str], among: DataFrame | None) -> DataFrame:
+    if among is None:
+        return rows
+    if set(key) <= set(among.columns):
+        return rows.join(among.distinct(), among.columns, "left_semi")
+    return lookup(rows, among.distinct(), among.columns, "left_semi")
 
 
 def _last_writes(writes: DataFrame, key: list[str], among: DataFrame | None) -> DataFrame:
     """Each key's last write, unless that removed it. Only the keys that can match are shuffled."""
     if among is not None and not set(among.columns) <= set(key):
-        return _matching(_last_writes(writes, key, _matching(writes, among).select(*key)), among)
-    writes = _matching(writes, among).fillna({"_upsert": 0, "_removed": False})
+        return _matching(_last_writes(writes, key, _matching(writes, key, among).select(*key)), key, among)
+    writes = _matching(writes, key, among).fillna({"_upsert": 0, "_removed": False})
     return first_per_key(writes, key, [-F.col("_upsert"), "_removed"]).where("NOT _removed")
 
 

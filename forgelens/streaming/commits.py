@@ -18,7 +18,7 @@ from forgelens.quality.required_keys import Suite, batch_verdicts
 from forgelens.sources.feeds import day_folder
 from forgelens.sources.files import by_partition
 from forgelens.sources.store import Store, Table, Transaction
-from forgelens.streaming.runner import first_arrivals, progress_folder, write_batches
+from forgelens.streaming.runner import first_arrivals, progress_folder, stream_job, write_batches
 from forgelens.warehouse.deliveries import load_documents
 from forgelens.warehouse.models import LEADERBOARD, count_human_commits
 from forgelens.warehouse.tables import COMMITS, USERS
@@ -34,15 +34,18 @@ DAILY_COMMIT_COUNTS = Table(
 COMMITS_SET_ASIDE = Table(
     "commits_set_aside", "repo string, sha string, day date, fetched_at timestamp_ntz, reason string"
 )
+LIVE_LEADERBOARD = Table("live_top_committers", LEADERBOARD.table.schema, LEADERBOARD.table.key)
 COMMIT_SESSIONS = Table(
     "commit_sessions",
     "repo string, committer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, commits bigint",
     key=("repo", "committer_id", "session_start"),
 )
 
+_DELIVERY = ("sha", "repo", "fetched_at")
 _EXACT_JSON = {**KEEP_NULLS, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+@stream_job("commit_docs")
 def land_commits(docs: DataFrame, feed: Store) -> DataStreamWriter:
     """Append every document as a JSON line to its committer day's folder; the sink's log makes it once."""
     day = day_folder(day_of("commit.committer.date"))
@@ -51,14 +54,15 @@ def land_commits(docs: DataFrame, feed: Store) -> DataStreamWriter:
     return writer.options(path=feed.root, checkpointLocation=progress_folder(feed, "land_commits"))
 
 
+@stream_job("commit_docs", *_DELIVERY, "node_id", "commit.author.date", "author", "committer")
 def load_commits(docs: DataFrame, warehouse: Store) -> DataStreamWriter:
     """Insert unknown commits and accounts, into both tables at once."""
-    loaded = docs.withColumn("commit", F.col("commit").dropFields("message", "committer")).drop("parents")
     return write_batches(
-        loaded, warehouse, "load_commits", lambda store, batch, _: load_documents(store, batch, [COMMITS, USERS])
+        docs, warehouse, "load_commits", lambda store, batch, _: load_documents(store, batch, [COMMITS, USERS])
     )
 
 
+@stream_job("commit_lines")
 def validate_batches(lines: DataFrame, reports: Store) -> DataStreamWriter:
     """Keep each daily file's required-key verdict current. A late line can mend a failing day."""
     suite = Suite.load("commits")
@@ -68,6 +72,7 @@ def validate_batches(lines: DataFrame, reports: Store) -> DataStreamWriter:
     )
 
 
+@stream_job("commit_docs", *_DELIVERY, "commit.committer.date")
 def count_daily_commits(docs: DataFrame, warehouse: Store, lookback_days: int = LOOKBACK_DAYS) -> DataStreamWriter:
     """Count each repository's commits per day, once each, and apart if they came after the look-back.
 
@@ -84,20 +89,23 @@ def count_daily_commits(docs: DataFrame, warehouse: Store, lookback_days: int =
         _add_counts(store, DAILY_COMMIT_COUNTS, added, ["commits", "late_commits"])
 
     dated = docs.select("repo", "sha", "fetched_at", day_of("commit.committer.date").alias("day"))
-    return write_batches(first_arrivals(dated, ["sha", "repo"], ["fetched_at"]), warehouse, "count_daily_commits", apply)
+    new = first_arrivals(dated, ["sha", "repo"], ["fetched_at"])
+    return write_batches(new, warehouse, "count_daily_commits", apply)
 
 
+@stream_job("commit_docs", *_DELIVERY, "committer.id")
 def rank_committers(docs: DataFrame, warehouse: Store) -> DataStreamWriter:
     """Add each new commit to the leaderboard, under its committer's login in the stored users table."""
 
     def apply(store: Transaction, batch: DataFrame, _: int) -> None:
         added = count_human_commits(store.stage(batch), store.read(USERS.name))
-        _add_counts(store, LEADERBOARD.table, added, ["count"])
+        _add_counts(store, LIVE_LEADERBOARD, added, ["count"])
 
     credited = docs.select("sha", "repo", "fetched_at", F.col("committer.id").cast("string").alias("committer_id"))
     return write_batches(first_arrivals(credited, ["sha"], ["fetched_at", "repo"]), warehouse, "rank_committers", apply)
 
 
+@stream_job("commit_docs", *_DELIVERY, "committer.id", "commit.committer.date")
 def build_sessions(docs: DataFrame, warehouse: Store, gap_minutes: int = 30) -> DataStreamWriter:
     """Keep each committer's working sessions per repository; a longer gap starts a new one.
 

@@ -12,15 +12,19 @@ from forgelens.operators.frames import stack
 from forgelens.operators.keys import first_per_key
 from forgelens.operators.ordered import ChunkedWindow
 from forgelens.sources.store import Store, Table, Transaction
-from forgelens.streaming.runner import write_batches
+from forgelens.streaming.runner import stream_job, write_batches
 from forgelens.warehouse.deliveries import load_documents
-from forgelens.warehouse.merges import CURRENT_ISSUES, issue_changes
 from forgelens.warehouse.snapshots import daily_snapshots, snapshot_corrections
 from forgelens.warehouse.tables import DAILY_ISSUES, ISSUES
 
 # Like daily_issues, but a late revision replaces the row that it supersedes.
 LIVE_DAILY_ISSUES = Table("live_daily_issues", DAILY_ISSUES.schema, key=("id", "date"))
 
+COUNTED_ISSUES = Table(
+    "counted_issues",
+    "id bigint, updated_at timestamp_ntz, fetched_at timestamp_ntz, repo string, state string",
+    key=("id",),
+)
 ISSUE_COUNTS = Table(
     "issue_counts",
     "repo string, issues bigint, open_issues bigint, closed_issues bigint, last_update timestamp_ntz",
@@ -38,32 +42,48 @@ LAST_ACCEPTED = Table(
     key=("id",),
 )
 
+_REVISION = ("id", "updated_at", "fetched_at", "repo", "state")
+
 
+@stream_job("issue_docs")
 def maintain_snapshots(docs: DataFrame, warehouse: Store, dates: DateRange) -> DataStreamWriter:
     """Log new revisions, and keep one right snapshot row per issue and date.
 
     Only a batch's new revisions are turned into snapshot rows; they replace stored rows that are older.
+    If the job is resumed with other dates, its first batch fills those from the whole log.
     """
 
     def apply(store: Transaction, batch: DataFrame, _: int) -> None:
-        new = load_documents(store, batch, [ISSUES])[ISSUES].read()
-        stored = store.read(LIVE_DAILY_ISSUES, among=new.select("id"))
-        store.upsert(LIVE_DAILY_ISSUES, snapshot_corrections(stored, daily_snapshots(new, dates)))
+        inserted = load_documents(store, batch, [ISSUES])[ISSUES]
+        covered = f"{dates.first}/{dates.last}"
+        revisions = inserted.read() if store.note("live_dates") == covered else store.read(ISSUES)
+        stored = store.read(LIVE_DAILY_ISSUES, among=revisions.select("id")).where(dates.contains(F.col("date")))
+        store.upsert(LIVE_DAILY_ISSUES, snapshot_corrections(stored, daily_snapshots(revisions, dates)))
+        store.set_note("live_dates", covered)
 
     return write_batches(docs, warehouse, "maintain_snapshots", apply)
 
 
+@stream_job("issue_docs", *_REVISION)
 def count_open_issues(docs: DataFrame, warehouse: Store) -> DataStreamWriter:
     """Keep each issue's current row, and each repository's counts as its issues close, reopen and move."""
 
-    def apply(store: Transaction, batch: DataFrame, number: int) -> None:
-        changes = store.stage(issue_changes(store, batch, number))
-        store.upsert(CURRENT_ISSUES, changes)
+    def apply(store: Transaction, batch: DataFrame, _: int) -> None:
+        changes = store.stage(_issue_changes(store, batch))
+        store.upsert(COUNTED_ISSUES, changes)
         counts = store.stage(_adjusted_counts(store, changes))
         store.upsert(ISSUE_COUNTS, counts.where("issues > 0"), removed=counts.where("issues = 0"))
 
-    merged = [name for name in docs.columns if name in (*CURRENT_ISSUES.columns, "fetched_at")]
-    return write_batches(docs.select(*merged), warehouse, "count_open_issues", apply)
+    return write_batches(docs, warehouse, "count_open_issues", apply)
+
+
+def _issue_changes(store: Store, batch: DataFrame) -> DataFrame:
+    """The batch's rows that become their issue's current one, each with the ``old`` row it replaces, if any."""
+    precedence = F.struct(newest_first("updated_at"), "fetched_at")
+    stored = store.read(COUNTED_ISSUES, among=batch.select("id"))
+    old = stored.select("id", F.struct("repo", "state", "updated_at", precedence.alias("precedence")).alias("old"))
+    offered = entities.latest_revisions(batch, "repo", "state").join(old, "id", "left")
+    return offered.where(F.isnull("old") | (precedence < F.col("old.precedence")))
 
 
 def _adjusted_counts(store: Store, changes: DataFrame) -> DataFrame:
@@ -92,10 +112,11 @@ def _adjusted_counts(store: Store, changes: DataFrame) -> DataFrame:
     )
     # A maximum cannot be taken back. It is looked up again only where the issue that set it moved away.
     doubtful = counts.where(F.col("moved_out") == F.col("last_update")).select("repo")
-    remaining = store.read(CURRENT_ISSUES, among=doubtful).groupBy("repo").agg(F.max("updated_at").alias("found"))
+    remaining = store.read(COUNTED_ISSUES, among=doubtful).groupBy("repo").agg(F.max("updated_at").alias("found"))
     return counts.join(remaining, "repo", "left").withColumn("last_update", F.coalesce("found", "last_update"))
 
 
+@stream_job("issue_docs", *_REVISION)
 def emit_transitions(docs: DataFrame, warehouse: Store) -> DataStreamWriter:
     """Append an event whenever an issue appears or a newer revision shows it in another state.
 
@@ -115,4 +136,4 @@ def emit_transitions(docs: DataFrame, warehouse: Store) -> DataStreamWriter:
         store.append(ISSUE_TRANSITIONS, steps.where(~F.col("to_state").eqNullSafe(F.col("from_state"))))
         store.upsert(LAST_ACCEPTED, steps.where(F.isnull("following")))
 
-    return write_batches(docs.select("id", "updated_at", "fetched_at", "repo", "state"), warehouse, "emit_transitions", apply)
+    return write_batches(docs, warehouse, "emit_transitions", apply)

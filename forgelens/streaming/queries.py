@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +17,12 @@ from forgelens.streaming import commits, issues
 from forgelens.streaming.replay import replay
 from forgelens.streaming.runner import StreamJob
 from forgelens.warehouse.deliveries import load_documents
-from forgelens.warehouse.models import LEADERBOARD
 from forgelens.warehouse.tables import COMMITS, USERS
 
 
 def stream_land_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land streamed commits as JSON lines in daily folders, and read the lines back."""
-    feed = _replayed(spark, data_dir, "commit_docs", commits.land_commits)
+    feed = _replayed(spark, data_dir, commits.land_commits)
     doc = F.from_json("data", text_fields(["repo", "sha", "fetched_at", "commit.message"]), STRICT_JSON)
     fetched_at = F.col("doc.fetched_at").cast("timestamp_ntz").alias("fetched_at")
     landed = read_landed(spark, feed.root).withColumn("doc", doc)
@@ -33,7 +31,7 @@ def stream_land_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the commits and users tables current from a stream, and show each commit with both logins."""
-    warehouse = _replayed(spark, data_dir, "commit_docs", commits.load_commits)
+    warehouse = _replayed(spark, data_dir, commits.load_commits)
     named, users = warehouse.read(COMMITS), warehouse.read(USERS)
     for role in ROLES:
         named = named.join(users.selectExpr(f"id AS {role}_id", f"login AS {role}_login"), f"{role}_id", "left")
@@ -42,44 +40,44 @@ def stream_load_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge each daily commit file's required keys while its lines are still coming in."""
-    return _replayed(spark, data_dir, "commit_lines", commits.validate_batches).read(commits.BATCH_VERDICTS)
+    return _replayed(spark, data_dir, commits.validate_batches).read(commits.BATCH_VERDICTS)
 
 
 def stream_daily_commit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count streamed commits per repository and day, without repeats and with late arrivals apart."""
-    return _replayed(spark, data_dir, "commit_docs", commits.count_daily_commits).read(commits.DAILY_COMMIT_COUNTS)
+    return _replayed(spark, data_dir, commits.count_daily_commits).read(commits.DAILY_COMMIT_COUNTS)
 
 
 def stream_top_committers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the accounts, then keep the leaderboard current from a stream of commits."""
     warehouse = Store.scratch(spark)
     load_documents(warehouse, read_dataset(spark, data_dir, "commit_docs"), [USERS])
-    replay(commits.rank_committers, warehouse, data_dir, "commit_docs")
-    return warehouse.read(LEADERBOARD.table)
+    replay(commits.rank_committers, warehouse, data_dir)
+    return warehouse.read(commits.LIVE_LEADERBOARD)
 
 
 def stream_commit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group streamed commits into each committer's working sessions."""
-    return _replayed(spark, data_dir, "commit_docs", commits.build_sessions).read(commits.COMMIT_SESSIONS)
+    return _replayed(spark, data_dir, commits.build_sessions).read(commits.COMMIT_SESSIONS)
 
 
 def stream_daily_issue_snapshots(spark: SparkSession, data_dir: str, today: date = ACTIVITY.last) -> DataFrame:
     """Keep the recent daily snapshots right while revisions stream in late and out of order."""
-    job = partial(issues.maintain_snapshots, dates=DateRange.ending(today))
-    return _replayed(spark, data_dir, "issue_docs", job).read(issues.LIVE_DAILY_ISSUES)
+    job = issues.maintain_snapshots.configured(dates=DateRange.ending(today))
+    return _replayed(spark, data_dir, job).read(issues.LIVE_DAILY_ISSUES)
 
 
 def stream_open_issue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live counts of each repository's open and closed issues."""
-    return _replayed(spark, data_dir, "issue_docs", issues.count_open_issues).read(issues.ISSUE_COUNTS)
+    return _replayed(spark, data_dir, issues.count_open_issues).read(issues.ISSUE_COUNTS)
 
 
 def stream_issue_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record, once each, when an issue appears in the stream or changes state."""
-    return _replayed(spark, data_dir, "issue_docs", issues.emit_transitions).read(issues.ISSUE_TRANSITIONS)
+    return _replayed(spark, data_dir, issues.emit_transitions).read(issues.ISSUE_TRANSITIONS)
 
 
-def _replayed(spark: SparkSession, data_dir: str, dataset: str, job: StreamJob) -> Store:
+def _replayed(spark: SparkSession, data_dir: str, job: StreamJob) -> Store:
     store = Store.scratch(spark)
-    replay(job, store, data_dir, dataset)
+    replay(job, store, data_dir)
     return store

@@ -2,34 +2,41 @@
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.session import scratch_folder
-from forgelens.sources.archive import read_dataset
+from forgelens.sources.archive import dataset_path
 from forgelens.sources.files import Files
 from forgelens.sources.store import Store
-from forgelens.streaming.runner import StreamJob, read_inbox, start
+from forgelens.streaming.runner import StreamJob
 
 
-def replay(job: StreamJob, store: Store, data_dir: str, dataset: str, batches: int = 3) -> None:
-    """Deliver the dataset to the job in batches of about equal size, keeping equal arrival times together.
+def replay(job: StreamJob, store: Store, data_dir: str, batches: int = 3) -> None:
+    """Deliver the job's dataset in batches of about equal size, keeping equal arrival times together.
 
     The job is stopped after each batch and resumes from its saved progress, as it would on a schedule.
     """
     spark = store.spark
-    rows = read_dataset(spark, data_dir, dataset)
-    arrival = rows.schema["fetched_at" if "fetched_at" in rows.columns else "line_id"]
-    fractions = [number / batches for number in range(1, batches + 1)]
-    ends = rows.agg(F.percentile_approx(arrival.name, fractions).cast("array<string>")).first()[0]
-    if ends is None:
-        return
-    later = [(F.col(arrival.name) > F.lit(end).cast(arrival.dataType)).cast("int") for end in ends[:-1]]
     folder = scratch_folder(spark, "replay")
-    rows.withColumn("batch", sum(later, F.lit(0))).write.partitionBy("batch").parquet(f"{folder}/pending")
+    rows = spark.read.schema(job.schema).parquet(dataset_path(data_dir, job.dataset))
+    _write_in_batches(rows, f"{folder}/pending", batches)
     files = Files(spark, folder)
     for number in range(batches):
         pending = f"{folder}/pending/batch={number}"
         if files.exists(pending):
             if not files.rename_if_free(pending, f"{folder}/inbox/{number}"):
                 raise OSError(f"could not deliver {pending}")
-            start(job, read_inbox(spark, f"{folder}/inbox", dataset), store).awaitTermination()
+            job.start(f"{folder}/inbox", store).awaitTermination()
+
+
+def _write_in_batches(rows: DataFrame, folder: str, batches: int) -> None:
+    arrival = rows.schema["fetched_at" if "fetched_at" in rows.columns else "line_id"]
+    fractions = [number / batches for number in range(1, batches + 1)]
+    ends = rows.agg(F.percentile_approx(arrival.name, fractions).cast("array<string>")).first()[0]
+    if ends is None:
+        # One empty batch, so that the job still creates its output.
+        rows.write.parquet(f"{folder}/batch=0")
+        return
+    later = [(F.col(arrival.name) > F.lit(end).cast(arrival.dataType)).cast("int") for end in ends[:-1]]
+    rows.withColumn("batch", sum(later, F.lit(0))).write.partitionBy("batch").parquet(folder)

@@ -1,44 +1,69 @@
 """What all streaming jobs share: the file source, exactly-once writes, and state that never expires.
 
-A job is a function from a stream and a store to a configured writer, so its caller picks the trigger.
 No job uses a watermark: a repeat or a late row may come months afterwards and must still be handled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from forgelens.operators.frames import narrow
 from forgelens.session import sql_settings
 from forgelens.sources.archive import SCHEMAS
 from forgelens.sources.store import Store, Transaction
 
-StreamJob = Callable[[DataFrame, Store], DataStreamWriter]
-
 # State that is never dropped outgrows the heap. These apply unless the session has made its own choice.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state costs an extra read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
-def read_inbox(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
-    """The Parquet files that arrive under a folder, as a stream with the declared schema of an archive dataset."""
-    return spark.readStream.schema(SCHEMAS[dataset]).option("recursiveFileLookup", True).parquet(folder)
+@dataclass(frozen=True)
+class StreamJob:
+    """A job over the documents of one archive ``dataset``, of which it reads only ``fields`` if any are given."""
+
+    dataset: str
+    fields: Sequence[str]
+    build: Callable[..., DataStreamWriter]
+
+    @property
+    def schema(self) -> StructType:
+        """The declared schema of the job's stream."""
+        whole = StructType.fromDDL(SCHEMAS[self.dataset])
+        return narrow(whole, self.fields) if self.fields else whole
+
+    def configured(self, **options: Any) -> StreamJob:
+        """The same job with keyword arguments for its function."""
+        return replace(self, build=partial(self.build, **options))
+
+    def start(self, inbox: str, store: Store, every: str | None = None) -> StreamingQuery:
+        """Start or resume the job on the Parquet files that arrive under a folder.
+
+        It runs at the interval ``every``, or else until it has caught up.
+        """
+        spark = store.spark
+        stream = spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(inbox)
+        writer = self.build(stream, store)
+        defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+        with sql_settings(spark, {name: spark.conf.get(name, None) or value for name, value in defaults.items()}):
+            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 
-def start(job: StreamJob, stream: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Start or resume a job. It runs at the interval ``every``, or else until it has caught up."""
-    spark = store.spark
-    defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    with sql_settings(spark, {name: spark.conf.get(name, None) or value for name, value in defaults.items()}):
-        writer = job(stream, store)
-        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+def stream_job(dataset: str, *fields: str) -> Callable[[Callable[..., DataStreamWriter]], StreamJob]:
+    """Declare a function from a stream and a store to a configured writer as a job."""
+    return partial(StreamJob, dataset, fields)
 
 
 def progress_folder(store: Store, name: str) -> str:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from forgelens import entities
 from forgelens.functions.names import or_unlabelled
 from forgelens.operators.frames import small_frame
+from forgelens.session import side_by_side
 from forgelens.sources.store import Store, Table, Written
 from forgelens.warehouse.tables import COMMITS, ISSUES, USERS
 
@@ -43,7 +44,8 @@ _ROWS = {COMMITS: commit_rows, USERS: user_rows, ISSUES: issue_rows}
 def load_documents(warehouse: Store, docs: DataFrame, tables: Sequence[Table]) -> dict[Table, Written]:
     """Add the documents' unknown keys to the tables, which change together or not at all."""
     with warehouse.transaction() as store:
-        written = {table: store.insert_new(table, _ROWS[table](docs)) for table in tables}
+        results = side_by_side(store.spark, lambda table: store.insert_new(table, _ROWS[table](docs)), tables)
+    written = dict(zip(tables, results, strict=True))
     log.info("inserted %s", {table.name: result.rows for table, result in written.items()})
     return written
 

@@ -15,7 +15,7 @@ from forgelens.functions.documents import parse_documents, text_fields
 from forgelens.operators.keys import first_per_key
 from forgelens.quality.quarantine import UNREADABLE, quarantine
 from forgelens.quality.required_keys import batch_verdicts
-from forgelens.session import cached, materialize
+from forgelens.session import cached, materialize, side_by_side
 from forgelens.sources.feeds import LOADED_SUFFIX, read_feed
 from forgelens.sources.store import Store, Table, new_rows
 from forgelens.warehouse.transforms import Transform
@@ -100,6 +100,8 @@ def stage(
     lines: DataFrame, transforms: Sequence[Transform], precedence: Precedence = FILE_ORDER, strict: bool = True
 ) -> Iterator[Staging]:
     """Read and parse the lines once, however many targets and counts are drawn from them."""
+    if len({transform.table.name for transform in transforms}) < len(transforms):
+        raise ValueError("a load takes one transform per table")
     shape = text_fields([*precedence.paths, *(path for transform in transforms for path in transform.paths)])
     offers = {_offers(transform): transform.offers(strict) for transform in transforms}
     unreadable = F.array(F.when(F.isnotnull("data") & F.isnull("doc"), UNREADABLE))
@@ -131,11 +133,15 @@ def load_feed(
     lines = read_feed(warehouse.spark, location, LOADED_SUFFIX)
     changes = warehouse.transaction() if commit else nullcontext(warehouse)
     with stage(lines, transforms, precedence, strict) as staging, changes as store:
-        counts, targets = staging.counts(), {}
-        for transform in transforms:
-            started, table, rows = time.perf_counter(), transform.table, staging.winners(transform)
-            inserted = store.insert_new(table, rows).rows if commit else new_rows(table, rows, store.read(table)).count()
-            targets[table.name] = TargetReport(inserted, round(time.perf_counter() - started, 3))
+
+        def load_target(transform: Transform) -> tuple[str, TargetReport]:
+            started, table = time.perf_counter(), transform.table
+            rows = new_rows(table, staging.winners(transform), store.read(table))
+            inserted = store.append(table, rows).rows if commit else rows.count()
+            return table.name, TargetReport(inserted, round(time.perf_counter() - started, 3))
+
+        counts = staging.counts()
+        targets = dict(side_by_side(store.spark, load_target, transforms))
         if commit and counts["rejected"]:
             quarantine(store, staging.rejected())
     report = LoadReport(commit, targets=targets, **counts)
@@ -163,8 +169,7 @@ def load_passing_batches(
     with stage(passing, transforms, precedence, strict) as staging, warehouse.transaction() as store:
         first = transforms[0]
         stored_keys = store.read(first.table).select(*first.table.key)
-        for transform in transforms:
-            store.insert_new(transform.table, staging.winners(transform))
+        side_by_side(store.spark, lambda target: store.insert_new(target.table, staging.winners(target)), transforms)
         quarantine(store, staging.rejected().unionByName(lines.where(F.isnotnull("data")).join(held, "path")))
         added = staging.winners(first).join(stored_keys, list(first.table.key), "left_anti")
         inserted = added.groupBy("path").agg(F.count("*").alias("inserted"))

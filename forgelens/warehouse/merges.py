@@ -23,25 +23,20 @@ REPOSITORIES = Table(
 )
 
 
-def issue_changes(store: Store, docs: DataFrame, batch: int) -> DataFrame:
-    """The rows that a batch brings to `CURRENT_ISSUES`, each with the ``old`` row it replaces, if any.
+def merge_current_issues(warehouse: Store, docs: DataFrame, batch: int) -> int:
+    """Merge a numbered batch of issue documents, and return how many issues it added or changed.
 
     Only a strictly newer revision replaces a stored one, so an old revision that comes late is ignored.
     """
     offered = entities.latest_revisions(docs, "repo", "number", "title", "state", "comments", "closed_at")
-    stored = store.read(CURRENT_ISSUES, among=docs.select("id"))
-    old = stored.select("id", F.struct("repo", "state", "updated_at", "first_batch").alias("old"))
-    return (
-        offered.join(old, "id", "left")
-        .where(F.isnull("old") | (F.col("updated_at") > F.col("old.updated_at")))
-        .withColumns({"first_batch": F.coalesce("old.first_batch", F.lit(batch)), "last_batch": F.lit(batch)})
-    )
-
-
-def merge_current_issues(warehouse: Store, docs: DataFrame, batch: int) -> int:
-    """Merge a numbered batch of issue documents, and return how many issues it added or changed."""
     with warehouse.transaction() as store:
-        return store.upsert(CURRENT_ISSUES, issue_changes(store, docs, batch)).rows
+        stored = store.read(CURRENT_ISSUES, among=docs.select("id"))
+        changes = (
+            offered.join(stored.selectExpr("id", "updated_at AS stored_at", "first_batch"), "id", "left")
+            .where(F.isnull("stored_at") | (F.col("updated_at") > F.col("stored_at")))
+            .withColumns({"first_batch": F.coalesce("first_batch", F.lit(batch)), "last_batch": F.lit(batch)})
+        )
+        return store.upsert(CURRENT_ISSUES, changes).rows
 
 
 def merge_repositories(warehouse: Store, docs: DataFrame) -> int:

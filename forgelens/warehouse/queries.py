@@ -15,8 +15,8 @@ from forgelens.functions.names import or_unlabelled
 from forgelens.functions.times import LOOKBACK_DAYS, DateRange, moment
 from forgelens.operators.frames import small_frame, stack
 from forgelens.quality.required_keys import Suite
-from forgelens.sources.archive import ACTIVITY, dataset_path, read_dataset
-from forgelens.sources.feeds import LOADED_SUFFIX, read_feed
+from forgelens.sources.archive import ACTIVITY, read_dataset
+from forgelens.sources.feeds import LOADED_SUFFIX, locate_feed, read_feed
 from forgelens.sources.store import Store, Table
 from forgelens.warehouse.deliveries import completed_batches, load_batches, load_documents
 from forgelens.warehouse.loader import load_feed, load_passing_batches
@@ -58,24 +58,24 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str, today: date = TODAY) -
 
 def load_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw commit files and return the commits table."""
-    return _load(spark, dataset_path(data_dir, "commit_lines"), LOAD_COMMITS)
+    return _load(spark, locate_feed(spark, data_dir, "commits"), LOAD_COMMITS)
 
 
 def load_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the accounts in the raw commit files and return the users table."""
-    return _load(spark, dataset_path(data_dir, "commit_lines"), LOAD_USERS)
+    return _load(spark, locate_feed(spark, data_dir, "commits"), LOAD_USERS)
 
 
 def load_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw issue files and return the table of revisions."""
-    return _load(spark, dataset_path(data_dir, "issue_lines"), LOAD_ISSUES)
+    return _load(spark, locate_feed(spark, data_dir, "issues"), LOAD_ISSUES)
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load commits and users as a dry run, for real and once more, and report the counts of each run."""
     warehouse, rows = Store.scratch(spark), []
     for run, commit in enumerate([False, True, True], start=1):
-        report = load_feed(warehouse, dataset_path(data_dir, "commit_lines"), [LOAD_COMMITS, LOAD_USERS], commit)
+        report = load_feed(warehouse, locate_feed(spark, data_dir, "commits"), [LOAD_COMMITS, LOAD_USERS], commit)
         for name, target in report.targets.items():
             stored = warehouse.read(TABLES[name]).count()
             rows.append((run, name, report.files, report.staged, target.inserted, stored))
@@ -87,20 +87,20 @@ def load_custom_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each repository's commits and merges with the two example SQL scripts."""
     warehouse = Store.scratch(spark)
     scripts = [Script.read(files(__package__) / "scripts" / name) for name in ("commit_parents.sql", "repo_merges.sql")]
-    load_with_scripts(warehouse, dataset_path(data_dir, "commit_lines"), scripts, commit=True)
+    load_with_scripts(warehouse, locate_feed(spark, data_dir, "commits"), scripts, commit=True)
     return warehouse.read("repo_merges")
 
 
 def gated_commit_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the daily commit files that pass the required-key check, and report on every file."""
     suite = Suite.load("commits")
-    batches = read_feed(spark, dataset_path(data_dir, "commit_lines")).where(suite.covers(F.col("path")))
+    batches = read_feed(spark, locate_feed(spark, data_dir, "commits")).where(suite.covers(F.col("path")))
     return load_passing_batches(Store.scratch(spark), batches, suite.required_keys, [LOAD_COMMITS])
 
 
 def issue_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every raw issue value that a load would reject, with its file, line and field."""
-    return cast_failures(read_feed(spark, dataset_path(data_dir, "issue_lines"), LOADED_SUFFIX), LOAD_ISSUES)
+    return cast_failures(read_feed(spark, locate_feed(spark, data_dir, "issues"), LOADED_SUFFIX), LOAD_ISSUES)
 
 
 def insert_new_commits(spark: SparkSession, data_dir: str, filled_until: date = date(2024, 6, 1)) -> DataFrame:

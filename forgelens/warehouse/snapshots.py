@@ -42,11 +42,22 @@ def daily_spans(revisions: DataFrame, dates: DateRange) -> DataFrame:
     return validity_spans(known, F.greatest(first_midnight(F.col("updated_at")), F.lit(dates.first)))
 
 
-def daily_snapshots(revisions: DataFrame, dates: DateRange) -> DataFrame:
-    """The rows of the daily_issues table for all the dates, from one pass over the revisions."""
+def daily_snapshots(revisions: DataFrame, dates: DateRange, stored: DataFrame | None = None) -> DataFrame:
+    """The rows of the daily_issues table for all the dates, from one pass over the revisions.
+
+    Rows whose key is among the ``stored`` ones are left out. That is settled per revision, before it
+    becomes one row per date.
+    """
     spans = daily_spans(revisions.select(*(name for name in DAILY_ISSUES.columns if name != "date")), dates)
-    days = F.sequence("valid_from", F.coalesce(F.date_sub("valid_to", 1), F.lit(dates.last)))
-    return spans.withColumn("date", F.explode(days)).select(*DAILY_ISSUES.columns)
+    last = F.coalesce(F.date_sub("valid_to", 1), F.lit(dates.last))
+    days = F.sequence(F.unix_date("valid_from"), F.unix_date(last))
+    if stored is not None:
+        in_range = stored.where(dates.contains(F.col("date"))).groupBy("id", "updated_at")
+        present = in_range.agg(F.collect_list(F.unix_date("date")).alias("present"))
+        spans = spans.join(present, ["id", "updated_at"], "left")
+        days = F.when(F.isnull("present"), days).otherwise(F.array_except(days, "present"))
+    rows = spans.withColumn("day", F.explode(days)).withColumn("date", F.date_from_unix_date("day"))
+    return rows.select(*DAILY_ISSUES.columns)
 
 
 def store_daily_snapshots(warehouse: Store, today: date, num_days: int = LOOKBACK_DAYS) -> dict[date, int]:
@@ -57,8 +68,7 @@ def store_daily_snapshots(warehouse: Store, today: date, num_days: int = LOOKBAC
     """
     dates = DateRange.ending(today, num_days)
     with warehouse.transaction() as store:
-        snapshots = daily_snapshots(store.read(ISSUES), dates)
-        written = store.insert_new(DAILY_ISSUES, snapshots, within=dates.contains(F.col("date")))
+        written = store.append(DAILY_ISSUES, daily_snapshots(store.read(ISSUES), dates, store.read(DAILY_ISSUES)))
     inserted = {dates.first + timedelta(days=offset): 0 for offset in range(num_days + 1)}
     inserted.update(written.read().groupBy("date").count().collect())
     for day, rows in inserted.items():
@@ -69,7 +79,8 @@ def store_daily_snapshots(warehouse: Store, today: date, num_days: int = LOOKBAC
 def count_issue_states(snapshots: DataFrame) -> DataFrame:
     """Open and closed issues per date and repository, leaving out rows that late revisions superseded."""
     rows = snapshots.select("id", "date", "updated_at", "repo", "state")
-    return first_per_key(rows, ["id", "date"], [newest_first("updated_at")]).groupBy("date", "repo").agg(*state_counts())
+    current = first_per_key(rows, ["id", "date"], [newest_first("updated_at")])
+    return current.groupBy("date", "repo").agg(*state_counts())
 
 
 def snapshot_corrections(stored: DataFrame, offered: DataFrame) -> DataFrame:
@@ -80,11 +91,9 @@ def snapshot_corrections(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """
     old = stored.selectExpr("id", "date", "updated_at AS old_updated_at", "state AS old_state")
     unseen = F.isnull("old_updated_at")
-    return (
-        offered.join(first_per_key(old, ["id", "date"], ["old_updated_at"]), ["id", "date"], "left")
-        .where(unseen | (F.col("updated_at") > F.col("old_updated_at")))
-        .withColumn("action", F.when(unseen, "insert").otherwise("replace"))
-    )
+    newer = offered.join(old, ["id", "date"], "left").where(unseen | (F.col("updated_at") > F.col("old_updated_at")))
+    corrections = first_per_key(newer, ["id", "date"], ["old_updated_at"])
+    return corrections.withColumn("action", F.when(unseen, "insert").otherwise("replace"))
 
 
 def repair_daily_snapshots(warehouse: Store, dates: DateRange) -> DataFrame:

@@ -208,7 +208,9 @@ class _Maker(Random):
             for feed, make in (("commits", self.raw_commit), ("issues", self.raw_issue)):
                 ending = self.choice(["complete", "complete", "loop", "missing", "bad_body", "bad_body"])
                 length = self.choice([1, 2, 7, 8, 9])
-                rows += self.chain(f"{API}/{name}{FIRST_PAGES[feed]}", make, *((length, ending) if index else (70, "complete")))
+                if index == 0:
+                    length, ending = 70, "complete"
+                rows += self.chain(f"{API}/{name}{FIRST_PAGES[feed]}", make, length, ending)
             body = self.encode(self.raw_repository(), indent=1).replace("\n", "\r\n")
             rows += self.responses(f"{API}/{name}", self.choice([body] * 6 + ["[]", body[:-2], None]), "ignored")
         # One repository's first pages lead into another's.

@@ -56,21 +56,22 @@ def reachability_from_head(docs: DataFrame, block_size: int = BLOCK_SIZE) -> Dat
     """
     commits = _numbered_commits(docs, parents=F.col("parents.sha"))
     links = (
-        commits.select("repo", "node", F.posexplode("parents").alias("position", "sha"))
-        .join(commits.selectExpr("repo", "sha", "node AS parent"), ["repo", "sha"])
+        commits.select("repo", "node", F.posexplode_outer("parents").alias("position", "sha"))
+        .join(commits.selectExpr("repo", "sha", "node AS parent"), ["repo", "sha"], "left")
         .groupBy("node")
         .agg(
             F.max(F.when(F.col("position") == 0, F.col("parent"))).alias("first_parent"),
             F.collect_list("parent").alias("all_parents"),
         )
     )
-    heads = commits.groupBy("repo").agg(F.max_by("sha", "node").alias("head_sha"))
-    graph = materialize(lookup(commits.select("repo", "sha", "node"), heads, "repo").join(links, "node", "left"))
-    is_head = F.col("sha") == F.col("head_sha")
-    graph = mark_reachable(graph, "mainline", F.array("first_parent"), is_head, block_size)
+    heads = commits.groupBy("repo").agg(F.max("node").alias("head"), F.max_by("sha", "node").alias("head_sha"))
+    # The searches carry only numbers; names are joined back at the end.
+    graph = materialize(links.join(heads.select("head"), F.col("node") == F.col("head"), "left"))
+    graph = mark_reachable(graph, "mainline", F.array("first_parent"), F.isnotnull("head"), block_size)
     graph = mark_reachable(graph, "reached", F.col("all_parents"), F.col("mainline"), block_size)
     status = F.when(F.col("mainline"), "mainline").when(F.col("reached"), "merged").otherwise("unreached")
-    return graph.select("repo", "sha", "head_sha", status.alias("status"))
+    marked = commits.join(graph.where("reached").select("node", "mainline", "reached"), "node", "left")
+    return lookup(marked, heads, "repo").select("repo", "sha", "head_sha", status.alias("status"))
 
 
 def _numbered_commits(docs: DataFrame, **columns: Column) -> DataFrame:

@@ -35,6 +35,7 @@ _SHOW = option("--show", type=int, default=20, metavar="ROWS", help="how many ro
     option("--inbox", required=True, help="the folder in which Parquet files of documents arrive"),
     OUT,
     option("--every", metavar="INTERVAL", help="keep running, such as every '1 minute' (default: catch up and stop)"),
+    option("--partitions", type=int, default=0, help="the partitions of a new job's state (default: one per core)"),
     option("--today", type=date.fromisoformat, help="the last date of issue-snapshots (default: the clock's, in UTC)"),
 )
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -42,7 +43,7 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     job = _STREAMS[args.name]
     if job is issues.maintain_snapshots:
         job = job.configured(dates=DateRange.ending(args.today or datetime.now(UTC).date()))
-    job.start(args.inbox, Store(spark, args.out), args.every).awaitTermination()
+    job.start(args.inbox, Store(spark, args.out), args.every, args.partitions).awaitTermination()
 
 
 @commands.command(

@@ -37,12 +37,16 @@ def repository_commits(docs: DataFrame, *names: str, **columns: Column | str) ->
 
 
 def sightings(docs: DataFrame, *fields: str) -> DataFrame:
-    """One row per commit delivery and ``role`` (0 author, 1 committer) that has an account ``id``."""
-    both = [
-        F.struct(F.lit(number).alias("role"), *(F.col(f"{role}.{name}").alias(name) for name in ("id", *fields)))
-        for number, role in enumerate(ROLES)
-    ]
-    return docs.select("fetched_at", "repo", "sha", F.inline(F.array(*both))).where(F.col("id").isNotNull())
+    """One row per commit delivery and ``role`` (0 author, 1 committer) that has an account ``id``.
+
+    Most commits are applied by their author. Such a committer shows nothing new and is left out.
+    """
+    author, committer = ([f"{role}.{name}" for name in ("id", *fields)] for role in ROLES)
+    seen = F.array(
+        F.struct(F.lit(0).alias("role"), *author),
+        F.when(F.struct(*committer) != F.struct(*author), F.struct(F.lit(1).alias("role"), *committer)),
+    )
+    return docs.select("fetched_at", "repo", "sha", F.inline(seen)).where(F.isnotnull("id"))
 
 
 def accounts(docs: DataFrame, *fields: str) -> DataFrame:

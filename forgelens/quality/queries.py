@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgelens import entities
+from forgelens.collection.endpoints import COMMIT_FEED, ISSUE_FEED, Feed
 from forgelens.functions.documents import parse_documents, text_fields
-from forgelens.functions.times import LOOKBACK_DAYS, day_of, month_of
+from forgelens.functions.names import batch_date
+from forgelens.functions.times import LOOKBACK_DAYS, day_of, leading_date, month_of
 from forgelens.operators.frames import stack
 from forgelens.quality.constraints import completeness, key_violations
 from forgelens.quality.required_keys import Suite, validate_feed, validate_files
@@ -68,6 +70,33 @@ def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack(both).select("table_name", "key_1", "key_2", "problem", "documents", "files")
 
 
+def misfiled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the loaded documents that lie outside their own day's file, where that day's check misses them."""
+
+    def misfiled(feed: Feed) -> DataFrame:
+        lines = read_feed(spark, locate_feed(spark, data_dir, feed.name), LOADED_SUFFIX)
+        day = leading_date(F.col(f"doc.{feed.dated_by}")).alias("day")
+        documents = parse_documents(lines, text_fields([feed.dated_by])).where(F.isnotnull("doc"))
+        counts = documents.groupBy(F.lit(feed.name).alias("feed"), "path", day).agg(F.count("*").alias("documents"))
+        return counts.where(~F.col("day").eqNullSafe(batch_date(F.col("path"))))
+
+    return misfiled(COMMIT_FEED).union(misfiled(ISSUE_FEED))
+
+
+def pull_request_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell per repository how much of the issue feed is pull requests, which the issue tables count as issues."""
+    lines = read_feed(spark, locate_feed(spark, data_dir, "issues"), LOADED_SUFFIX)
+    return (
+        parse_documents(lines, text_fields(["repo", "id", "pull_request"]))
+        .where(F.isnotnull("doc.id"))
+        .groupBy("doc.repo", "doc.id")
+        .agg(F.bool_or(F.isnotnull("doc.pull_request")).alias("is_pull_request"))
+        .groupBy("repo")
+        .agg(F.count("*").alias("issues"), F.count_if("is_pull_request").alias("pull_requests"))
+        .withColumn("share", F.col("pull_requests") / F.col("issues"))
+    )
+
+
 def field_completeness(spark: SparkSession, data_dir: str, fields: Sequence[str] = WATCHED_FIELDS) -> DataFrame:
     """Count nulls per commit field and month of arrival."""
     return completeness(read_dataset(spark, data_dir, "commit_docs"), fields, month=month_of("fetched_at"))

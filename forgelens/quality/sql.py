@@ -1,7 +1,7 @@
 """The quality reports stated in plain DuckDB SQL, for the tests to compare with."""
 
 from forgelens.quality.queries import WATCHED_FIELDS
-from forgelens.sources.sql import COMMITS, LINES, REVISIONS
+from forgelens.sources.sql import COMMITS, LINES, REVISIONS, leading_date
 
 KEY_CHECKS = f"""{LINES},
 checks AS (
@@ -40,6 +40,21 @@ SELECT table_name, key_1, key_2,
     count(*) AS documents, count(DISTINCT path) AS files
 FROM keys GROUP BY table_name, key_1, key_2 HAVING problem = 'null_key' OR count(*) > 1"""
 
+MISFILED_DOCUMENTS = f"""WITH {LINES}
+SELECT feed, path,
+    {leading_date("doc ->> if(feed = 'commits', '$.commit.committer.date', '$.updated_at')")} AS day,
+    count(*) AS documents
+FROM documents
+WHERE feed <> 'repositories' AND day IS DISTINCT FROM if(daily, {leading_date("replace(path, '/', '-')")}, NULL)
+GROUP BY ALL"""
+
+PULL_REQUEST_SHARE = f"""WITH {LINES}
+SELECT repo, count(DISTINCT id) AS issues, count(DISTINCT id) FILTER (marker IS NOT NULL) AS pull_requests,
+    pull_requests / issues AS share
+FROM (SELECT doc ->> 'repo' AS repo, doc ->> 'id' AS id, doc ->> 'pull_request' AS marker
+      FROM documents WHERE feed = 'issues')
+WHERE id IS NOT NULL GROUP BY repo"""
+
 NULLS_PER_FIELD = "\nUNION ALL\n".join(
     f"""SELECT date_trunc('month', fetched_at)::DATE AS month, '{field}' AS field, count(*) AS documents,
         count(*) - count({field}) AS null_count, null_count / count(*) AS null_share, null_count = 0 AS passed

@@ -37,8 +37,8 @@ def read_feed(
 ) -> DataFrame:
     """The lines of a feed's files whose path ends in ``suffix`` and, if given, is one of ``only``.
 
-    The location is a folder of files at any depth, a feed that this library landed, or a ``.parquet``
-    archive of lines. The part files of a landed day read as the one file ``YYYY/MM/DD/data.json``.
+    The location is a file, a folder of files at any depth, a feed that this library landed, or a
+    ``.parquet`` archive of lines. The part files of a landed day read as the one file ``YYYY/MM/DD/data.json``.
     """
     location = str(location).rstrip("/")
     files = Files(spark, location)
@@ -46,6 +46,9 @@ def read_feed(
         raise NotStoredError(f"there is no feed at {location}")
     if location.endswith(".parquet"):
         lines = spark.read.schema(LINES).parquet(location)
+    elif files.is_file(location):
+        folder, _, name = location.rpartition("/")
+        lines = _read_files(spark, files, folder or ".", suffix, [name])
     elif _landed_folder(spark, location):
         lines = _as_daily_files(read_landed(spark, location))
     else:

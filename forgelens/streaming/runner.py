@@ -48,16 +48,18 @@ class StreamJob:
         """The same job with keyword arguments for its function."""
         return replace(self, build=partial(self.build, **options))
 
-    def start(self, inbox: str, store: Store, every: str | None = None) -> StreamingQuery:
+    def start(self, inbox: str, store: Store, every: str | None = None, partitions: int = 0) -> StreamingQuery:
         """Start or resume the job on the Parquet files that arrive under a folder.
 
-        It runs at the interval ``every``, or else until it has caught up.
+        It runs at the interval ``every``, or else until it has caught up. Its first start fixes the
+        number of ``partitions`` of its state, by default one per core, each of which costs time per batch.
         """
         spark = store.spark
         stream = spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(inbox)
         writer = self.build(stream, store)
-        defaults = {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-        with sql_settings(spark, {name: spark.conf.get(name, None) or value for name, value in defaults.items()}):
+        settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
+        settings["spark.sql.shuffle.partitions"] = partitions or spark.sparkContext.defaultParallelism
+        with sql_settings(spark, settings):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
 

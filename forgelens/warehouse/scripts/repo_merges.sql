@@ -1,7 +1,7 @@
 -- Per repository, its commits and how many of them are merges. Run commit_parents.sql first.
 WITH held AS (
     SELECT DISTINCT doc['repo'] AS repo, doc['sha'] AS sha
-    FROM (SELECT json_documents(data) AS docs FROM staging) LATERAL VIEW explode(docs) AS doc
+    FROM (SELECT json_documents(data) AS docs FROM staging) LATERAL VIEW OUTER explode(docs) AS doc
     WHERE doc['sha'] IS NOT NULL
 ),
 merges AS (

@@ -5,14 +5,16 @@ A script is a file ``<table>.sql`` that holds one query. It can read ``staging``
 becomes the content of its table, except that the four declared tables only ever gain new keys.
 
 Scripts may call ``json_documents(data)``. It gives an array with one map of a line's top-level members,
-or with none if the line is not a JSON object, so exploding it both parses and filters.
+or with none if the line is not a JSON object. Unnested with ``LATERAL VIEW OUTER explode``, as in the
+examples in ``scripts/``, each line is parsed once however many filters use its members.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
-from contextlib import nullcontext
+import uuid
+from collections.abc import Iterable
+from contextlib import closing, nullcontext
 from dataclasses import dataclass
 from importlib.resources.abc import Traversable
 
@@ -42,8 +44,28 @@ class Script:
         return cls(file.name.removesuffix(".sql"), file.read_text(encoding="utf-8"))
 
 
+class _Scope:
+    """The relations that scripts can name. Their views have private names, so no view of the session is replaced."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._prefix = f"load_{uuid.uuid4().hex}"
+        self._views: dict[str, str] = {}
+
+    def bind(self, name: str, rows: DataFrame) -> None:
+        rows.createOrReplaceTempView(self._views.setdefault(name, f"{self._prefix}_{len(self._views)}"))
+
+    def run(self, query: str) -> DataFrame:
+        bindings = ", ".join(f"{quoted(name)} AS (TABLE {view})" for name, view in self._views.items())
+        return self._spark.sql(f"WITH {bindings} ({query.strip().removesuffix(';')}\n)")
+
+    def close(self) -> None:
+        for view in self._views.values():
+            self._spark.catalog.dropTempView(view)
+
+
 def load_with_scripts(
-    warehouse: Store, location: str, scripts: Sequence[Script], commit: bool = False
+    warehouse: Store, location: str, scripts: Iterable[Script], commit: bool = False
 ) -> dict[str, int]:
     """Run the scripts in order over a feed that is read once, and return the rows each one wrote.
 
@@ -54,25 +76,20 @@ def load_with_scripts(
     lines = read_feed(spark, location, LOADED_SUFFIX).select("data").dropna()
     changes = warehouse.transaction() if commit else nullcontext(warehouse)
     written = {}
-    with cached(lines) as staging, changes as store:
-        relations = {name: store.read(name) for name in store.table_names()} | {"staging": staging}
+    with cached(lines) as staging, closing(_Scope(spark)) as scope, changes as store:
+        for name in {*TABLES, *store.table_names()}:
+            scope.bind(name, store.read(TABLES.get(name, name)))
+        scope.bind("staging", staging)
         for script in scripts:
-            rows, declared = _run(spark, script.query, relations), TABLES.get(script.table)
+            rows, declared = scope.run(script.query), TABLES.get(script.table)
             if declared:
-                stored = relations.get(script.table, store.read(declared))
+                stored = scope.run(f"TABLE {declared.name}")
                 rows = first_per_key(new_rows(declared, rows, stored), declared.key, [])
             if commit:
                 result = store.append(declared, rows) if declared else store.replace(Table(script.table), rows)
                 written[script.table], rows = result.rows, result.read()
             else:
                 written[script.table] = rows.count()
-            relations[script.table] = stored.union(rows) if declared else rows
+            scope.bind(script.table, stored.union(rows) if declared else rows)
     log.info("%s %s", "wrote" if commit else "would write", written)
     return written
-
-
-def _run(spark: SparkSession, query: str, relations: Mapping[str, DataFrame]) -> DataFrame:
-    """Run a query with the relations in its scope alone, so that no view of the session is replaced."""
-    bindings = ", ".join(f"{quoted(name)} AS (TABLE {{r{i}}})" for i, name in enumerate(relations))
-    body = query.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
-    return spark.sql(f"WITH {bindings} ({body}\n)", **{f"r{i}": rows for i, rows in enumerate(relations.values())})

@@ -68,6 +68,11 @@ def test_only_listed_files_are_opened(spark, tmp_path):
     assert read_feed(spark, folder, only=["gone/data.json"]).count() == 0
 
 
+def test_a_single_file_is_a_feed(spark, tmp_path):
+    write_files(tmp_path, {"data.json": [1], "other.json": [2]})
+    assert tuples(read_feed(spark, str(tmp_path / "data.json")).dropna(), "path", "data") == [("data.json", "1")]
+
+
 def test_a_missing_feed_is_an_error(spark, tmp_path):
     with pytest.raises(NotStoredError):
         read_feed(spark, str(tmp_path / "missing"))

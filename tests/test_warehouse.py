@@ -89,6 +89,16 @@ def test_scripts_see_each_other_and_fail_together(spark, store, feed):
     assert not spark.catalog.tableExists("staging")
 
 
+def test_all_scripts_share_one_reading_of_the_feed(store, feed):
+    def scripts():
+        yield Script("before", "SELECT data FROM staging")
+        Path(feed, "a.json").write_text("changed in the meantime")
+        yield Script("after", "SELECT data FROM staging")
+
+    load_with_scripts(store, feed, scripts(), commit=True)
+    assert tuples(store.read("after")) == tuples(store.read("before"))
+
+
 def test_a_script_for_a_declared_table_only_adds_new_keys(store, feed):
     others = ", ".join(f"NULL AS {name}" for name in COMMITS.columns[1:])
     documents = "(SELECT json_documents(data) AS docs FROM staging) LATERAL VIEW explode(docs) AS doc"

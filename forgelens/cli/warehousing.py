@@ -121,6 +121,17 @@ def test_models(spark: SparkSession, args: Namespace) -> None:
     run_tests(Store(spark, args.warehouse), LEADERBOARD_TESTS).require()
 
 
+@commands.command(
+    WAREHOUSE,
+    option("table"),
+    option("--to", required=True, help="a folder that does not exist yet"),
+    option("--format", default="parquet", choices=["parquet", "orc", "json"]),
+)
+def export(spark: SparkSession, args: Namespace) -> None:
+    """Copy a table's current rows to plain files, for tools that do not read the store."""
+    Store(spark, args.warehouse).read(args.table).write.format(args.format).save(args.to)
+
+
 @commands.command(WAREHOUSE, option("tables", nargs="+"))
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite tables that many small loads have built as few large files."""

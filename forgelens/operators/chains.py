@@ -54,14 +54,18 @@ def follow_links(links: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def _hop(visited: DataFrame, jumps: DataFrame, stride: int) -> DataFrame:
-    """The visited nodes and those that the next few jumps lead to. A walk without a jump stays put."""
-    trail = visited.withColumn("_trail", F.array("node"))
-    for _ in range(_HOPS_PER_PASS - 1):
-        moved = {"_trail": F.array_append("_trail", F.col("next")), "node": F.coalesce("next", "node")}
-        trail = trail.join(jumps, "node", "left").withColumns(moved).drop("next")
-    stops = trail.drop("node").select("*", F.posexplode("_trail").alias("_hops", "node"))
-    step = F.col("step") + F.col("_hops").cast("bigint") * stride
-    return stops.where(F.col("node").isNotNull()).withColumn("step", step)
+    """The visited nodes and those that the next few jumps lead to.
+
+    Only nodes with a first jump go on to the other joins. One that then runs out of jumps stays put,
+    because null keys would all meet in one task.
+    """
+    trail = visited.withColumn("_trail", F.array())
+    for hop in range(1, _HOPS_PER_PASS):
+        moved = {"_trail": F.concat("_trail", F.array("next")), "node": F.coalesce("next", "node")}
+        trail = trail.join(jumps, "node", "inner" if hop == 1 else "left").withColumns(moved).drop("next")
+    stops = trail.drop("node").select("*", F.posexplode("_trail").alias("_index", "node"))
+    step = F.col("step") + (F.col("_index").cast("bigint") + 1) * stride
+    return visited.union(stops.where(F.isnotnull("node")).withColumn("step", step).select(*visited.columns))
 
 
 def _lengthen(jumps: DataFrame) -> DataFrame:

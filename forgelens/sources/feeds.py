@@ -63,6 +63,16 @@ def read_feed(
     return lines.select("line_id", "path", "data")
 
 
+def read_inferred(spark: SparkSession, folder: str, suffix: str = LOADED_SUFFIX) -> DataFrame:
+    """The documents of a folder or landed feed, nested and typed as Spark infers from all of them.
+
+    This takes an extra scan and passes over broken lines, so it suits exploration and not loads.
+    """
+    landed = _landed_folder(spark, folder)
+    reader = spark.read.options(mode="DROPMALFORMED", recursiveFileLookup=True)
+    return reader.json(landed) if landed else reader.json(folder, pathGlobFilter=f"*{suffix}")
+
+
 def land_feed(feed: Transaction, lines: DataFrame) -> None:
     """Replace a feed with the lines in ``data``, in one folder per ``day`` if they have that column."""
     folder = feed.replace_file_set(_LANDED)

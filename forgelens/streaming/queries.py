@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from forgelens.entities import ROLES
 from forgelens.functions.documents import STRICT_JSON, text_fields
 from forgelens.functions.times import DateRange
+from forgelens.session import on_all_cores
 from forgelens.sources.archive import ACTIVITY, read_dataset
 from forgelens.sources.feeds import read_landed
 from forgelens.sources.store import Store
@@ -22,7 +23,8 @@ from forgelens.warehouse.tables import COMMITS, USERS
 
 def stream_land_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land streamed commits as JSON lines in daily folders, and read the lines back."""
-    feed = _replayed(spark, data_dir, commits.land_commits)
+    with on_all_cores(spark):
+        feed = _replayed(spark, data_dir, commits.land_commits)
     doc = F.from_json("data", text_fields(["repo", "sha", "fetched_at", "commit.message"]), STRICT_JSON)
     fetched_at = F.col("doc.fetched_at").cast("timestamp_ntz").alias("fetched_at")
     landed = read_landed(spark, feed.root).withColumn("doc", doc)

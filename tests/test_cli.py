@@ -24,7 +24,7 @@ def collection(sample_archive, tmp_path):
     return "--repo-file {tmp}/repos.txt --recorded {data}/api_pages.parquet " + window
 
 
-def test_from_responses_to_forecast(run, collection, store, capsys):
+def test_from_responses_to_forecast(run, collection, store, tmp_path, capsys):
     feed, warehouse = "--folder {tmp}/raw", "--warehouse {tmp}/store"
     for line in [
         f"collect --feed commits {collection} --out {{tmp}}/raw",
@@ -39,11 +39,15 @@ def test_from_responses_to_forecast(run, collection, store, capsys):
         f"score {feed} --model-dir {{tmp}}/model --out {{tmp}}/store",
         f"forecast {feed} {warehouse} --cutoff 2024-07-01 --days 7 --trees 2",
         f"sql {warehouse} TABLE`top_committers`",
+        f"export {warehouse} top_committers --to {{tmp}}/exported",
+        f"flatten-feed {feed} --out {{tmp}}/store",
         "unused-folders {tmp}/raw",
     ]:
         assert run(line) == 0, line
     assert all(store.read(name).count() for name in ("commits", "users", "top_committers", "prediction", "scores"))
     assert store.read("forecast").count() == 7
+    assert {"commit.author.date", "parents"} < set(store.read("flat_documents").columns)
+    assert tuples(store.spark.read.parquet(str(tmp_path / "exported"))) == tuples(store.read("top_committers"))
     printed = capsys.readouterr().out
     assert all(part in printed for part in ("/split/train/write=", "|login", "/raw/lines/write="))
 

@@ -16,7 +16,7 @@ from forgelens.quality import queries as quality
 from forgelens.quality import sql as quality_sql
 from forgelens.quality.quarantine import QUARANTINE
 from forgelens.session import sql_settings
-from forgelens.sources.feeds import ARCHIVED_FEEDS, land_feed, read_feed, read_landed
+from forgelens.sources.feeds import ARCHIVED_FEEDS, land_feed, read_feed, read_inferred, read_landed
 from forgelens.warehouse import queries as warehouse
 from forgelens.warehouse import sql as warehouse_sql
 from tests.support import assert_matches_sql, read_archive, tuples, write_archive, write_files
@@ -73,6 +73,11 @@ def test_a_single_file_is_a_feed(spark, tmp_path):
     assert tuples(read_feed(spark, str(tmp_path / "data.json")).dropna(), "path", "data") == [("data.json", "1")]
 
 
+def test_inferred_columns_are_aligned_over_all_files(spark, tmp_path):
+    files = {"a.json": [{"n": 1}, '{"cut'], "b/c.ndjson": [{"m": {"k": True}, "n": 2}], "d.jsonl": [{"z": 3}]}
+    assert tuples(read_inferred(spark, write_files(tmp_path, files))) == [(None, 1), ({"k": True}, 2)]
+
+
 def test_a_missing_feed_is_an_error(spark, tmp_path):
     with pytest.raises(NotStoredError):
         read_feed(spark, str(tmp_path / "missing"))

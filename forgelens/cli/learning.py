@@ -7,11 +7,12 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from forgelens.cli.options import FEED_FOLDER, MODEL_DIR, OUT, WAREHOUSE, Commands, option
-from forgelens.forecast import jobs
+from forgelens.cli.options import DOCUMENTS, FEED_FOLDER, MODEL_DIR, OUT, WAREHOUSE, Commands, option
+from forgelens.forecast import evaluation, jobs, per_repository
 from forgelens.forecast.features import DailySeries
 from forgelens.forecast.model import ModelSettings
 from forgelens.forecast.splits import split_feed
+from forgelens.sources.archive import SCHEMAS
 from forgelens.sources.feeds import LOADED_SUFFIX, read_feed
 from forgelens.sources.store import Store, Table
 
@@ -69,6 +70,30 @@ def forecast(spark: SparkSession, args: Namespace) -> None:
     jobs.forecast_ahead(Store(spark, args.warehouse), _series(spark, args), args.cutoff, args.days, _settings(args))
 
 
+@commands.command(
+    FEED_FOLDER,
+    OUT,
+    option("--origins", nargs="+", type=date.fromisoformat, required=True, help="the first day of each tested month"),
+    *_MODEL_SIZE,
+)
+def backtest(spark: SparkSession, args: Namespace) -> None:
+    """Predict each origin's month from the days before it, and store the predictions and their errors."""
+    evaluation.backtest(Store(spark, args.out), _series(spark, args), args.origins, _settings(args))
+
+
+@commands.command(FEED_FOLDER, MODEL_DIR, option("--depths", nargs="+", type=int, default=evaluation.TUNED_DEPTHS))
+def tune(spark: SparkSession, args: Namespace) -> None:
+    """Compare depths and feature sets on validation days, print the comparison, and save the best model."""
+    evaluation.tune(_series(spark, args), args.model_dir, args.depths).show()
+
+
+@commands.command(DOCUMENTS, WAREHOUSE)
+def forecast_repositories(spark: SparkSession, args: Namespace) -> None:
+    """Fit and store a model per repository from typed commit documents, with its predictions for the holdout."""
+    docs = spark.read.schema(SCHEMAS["commit_docs"]).parquet(args.documents)
+    per_repository.forecast_repositories(Store(spark, args.warehouse), docs)
+
+
 def _series(spark: SparkSession, args: Namespace) -> DailySeries:
     return DailySeries.of_lines(read_feed(spark, args.folder, LOADED_SUFFIX)).require_days()
 

@@ -54,6 +54,7 @@ class Commands:
 
 WAREHOUSE = option("--warehouse", required=True, help="the warehouse's folder")
 FEED_FOLDER = option("--folder", required=True, help="a folder of JSON lines, a landed feed or a .parquet of lines")
+DOCUMENTS = option("--documents", required=True, help="a Parquet dataset of typed documents")
 DATA_DIR = option("--data-dir", required=True, help="the archive's folder")
 MODEL_DIR = option("--model-dir", required=True, help="the model's folder")
 OUT = option("--out", required=True, help="the folder to publish the result in")

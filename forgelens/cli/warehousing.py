@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from forgelens.cli.options import COMMIT, FEED_FOLDER, WAREHOUSE, Commands, one_of, option
+from forgelens.cli.options import COMMIT, DOCUMENTS, FEED_FOLDER, WAREHOUSE, Commands, one_of, option
 from forgelens.functions.times import LOOKBACK_DAYS, DateRange
 from forgelens.quality.required_keys import Suite
 from forgelens.sources.archive import SCHEMAS
@@ -26,8 +26,6 @@ from forgelens.warehouse.transforms import TRANSFORMS
 
 commands = Commands()
 
-_DOCUMENTS = option("--documents", required=True, help="a Parquet dataset of typed documents")
-
 
 @commands.command(WAREHOUSE, COMMIT)
 def init(spark: SparkSession, args: Namespace) -> None:
@@ -69,7 +67,7 @@ def gated_load(spark: SparkSession, args: Namespace) -> None:
 @commands.command(
     option("kind", choices=["commits", "issues"]),
     WAREHOUSE,
-    _DOCUMENTS,
+    DOCUMENTS,
     option("--batch", type=int, required=True, help="the batch's number; a completed one is skipped"),
 )
 def load_batch(spark: SparkSession, args: Namespace) -> None:
@@ -82,7 +80,7 @@ def load_batch(spark: SparkSession, args: Namespace) -> None:
 @commands.command(
     option("kind", choices=["issues", "repositories"]),
     WAREHOUSE,
-    _DOCUMENTS,
+    DOCUMENTS,
     option("--batch", type=int, default=0, help="the number to record with the issues that the batch changes"),
 )
 def merge(spark: SparkSession, args: Namespace) -> None:

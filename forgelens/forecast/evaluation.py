@@ -24,6 +24,7 @@ BACKTEST = Table(
 )
 BACKTEST_ERRORS = Table("backtest_errors", "origin date, p10 double, p50 double, p90 double")
 
+TUNED_DEPTHS = (2, 5)
 FEATURE_SETS = {"short": SHORT_FEATURES, "long": LONG_FEATURES}
 
 
@@ -73,7 +74,7 @@ def backtest(
 def tune(
     series: DailySeries,
     model_dir: str,
-    depths: Sequence[int] = (2, 5),
+    depths: Sequence[int] = TUNED_DEPTHS,
     feature_sets: Mapping[str, Sequence[str]] = FEATURE_SETS,
 ) -> DataFrame:
     """Choose depth and features on validation days, then refit, test once and save the chosen model.

@@ -123,7 +123,7 @@ def reconcile_daily_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_arrival_lag(spark: SparkSession, data_dir: str, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Measure how many days late commits and revisions first arrive, to judge the collector's look-back."""
+    """Measure how many days late commits and revisions first arrive, to size the collector's look-back."""
     commits = entities.commits(read_dataset(spark, data_dir, "commit_docs"), at="commit.committer.date")
     revisions = entities.revisions(read_dataset(spark, data_dir, "issue_docs"))
 

@@ -29,6 +29,8 @@ def build_session(app_name: str = "forgelens", settings: Mapping[str, str] | Non
         "spark.sql.session.timeZone": "UTC",
         # Recording a Python call site for every column expression costs more than planning the query.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Jobs that repeat their plans per batch or pass would keep recompiling with the default of 100.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     return SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})}).getOrCreate()
 

@@ -8,11 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forgelens.errors import NotStoredError
 from forgelens.operators.frames import small_frame
+from forgelens.operators.keys import lookup
 from forgelens.sources.archive import LINES, dataset_path
 from forgelens.sources.files import Files, by_partition, load_folders, write_partitioned
 from forgelens.sources.store import Store, Transaction
@@ -25,6 +26,9 @@ ARCHIVED_FEEDS = {"commits": "commit_lines", "issues": "issue_lines", "repositor
 _LANDED = "lines"
 _UNDATED = "undated"
 
+# A monotonically increasing id has its row in these low bits, and its partition above them.
+_ROW_BITS_OF_ID = 33
+
 
 def locate_feed(spark: SparkSession, data_dir: str, feed: str) -> str:
     """Where a data folder keeps a feed: in a subfolder of the feed's name, or else as archived lines."""
@@ -32,6 +36,11 @@ def locate_feed(spark: SparkSession, data_dir: str, feed: str) -> str:
     return folder if Files(spark, folder).exists(folder) else dataset_path(data_dir, ARCHIVED_FEEDS[feed])
 
 
+def is_archived(location: str) -> bool:
+    """Whether a feed is a Parquet archive of lines, which brings its own line ids."""
+    return location.endswith(".parquet")
+
+
 def read_feed(
     spark: SparkSession, location: str, suffix: str = "", only: Collection[str] | None = None
 ) -> DataFrame:
@@ -44,7 +53,7 @@ def read_feed(
     files = Files(spark, location)
     if not files.exists(location):
         raise NotStoredError(f"there is no feed at {location}")
-    if location.endswith(".parquet"):
+    if is_archived(location):
         lines = spark.read.schema(LINES).parquet(location)
     elif files.is_file(location):
         folder, _, name = location.rpartition("/")
@@ -63,6 +72,19 @@ def read_feed(
     return lines.select("line_id", "path", "data")
 
 
+def with_line_numbers(findings: DataFrame, lines: DataFrame) -> DataFrame:
+    """Turn the ``line_id`` of findings about lines that were read from files into line numbers from 1.
+
+    Ids are consecutive within the part of a file that one task reads, so only those parts are counted.
+    """
+    part = F.shiftright("line_id", _ROW_BITS_OF_ID).alias("part")
+    parts = lines.dropna().groupBy("path", part).agg(F.min("line_id").alias("first"), F.count("*").alias("size"))
+    lines_before = F.sum("size").over(Window.partitionBy("path").orderBy("first")) - F.col("size")
+    shifts = parts.select("path", "part", (lines_before + 1 - F.col("first")).alias("shift"))
+    shifted = lookup(findings.select("*", part), shifts, ["path", "part"])
+    return shifted.withColumn("line_id", F.col("line_id") + F.col("shift")).select(*findings.columns)
+
+
 def read_inferred(spark: SparkSession, folder: str, suffix: str = LOADED_SUFFIX) -> DataFrame:
     """The documents of a folder or landed feed, nested and typed as Spark infers from all of them.
 

@@ -41,7 +41,7 @@ def stream_load_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_validate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each daily commit file's required keys while its lines are still coming in."""
+    """Check each daily commit file's required keys while its lines are still coming in."""
     return _replayed(spark, data_dir, commits.validate_batches).read(commits.BATCH_VERDICTS)
 
 

@@ -16,7 +16,7 @@ from forgelens.functions.times import LOOKBACK_DAYS, DateRange, moment
 from forgelens.operators.frames import small_frame, stack
 from forgelens.quality.required_keys import Suite
 from forgelens.sources.archive import ACTIVITY, read_dataset
-from forgelens.sources.feeds import LOADED_SUFFIX, locate_feed, read_feed
+from forgelens.sources.feeds import LOADED_SUFFIX, is_archived, locate_feed, read_feed, with_line_numbers
 from forgelens.sources.store import Store, Table
 from forgelens.warehouse.deliveries import completed_batches, load_batches, load_documents
 from forgelens.warehouse.loader import load_feed, load_passing_batches
@@ -100,7 +100,10 @@ def gated_commit_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def issue_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every raw issue value that a load would reject, with its file, line and field."""
-    return cast_failures(read_feed(spark, locate_feed(spark, data_dir, "issues"), LOADED_SUFFIX), LOAD_ISSUES)
+    feed = locate_feed(spark, data_dir, "issues")
+    lines = read_feed(spark, feed, LOADED_SUFFIX)
+    failures = cast_failures(lines, LOAD_ISSUES)
+    return failures if is_archived(feed) else with_line_numbers(failures, lines)
 
 
 def insert_new_commits(spark: SparkSession, data_dir: str, filled_until: date = date(2024, 6, 1)) -> DataFrame:

@@ -14,7 +14,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--archive",
         default="awkward",
-        help="the archive that whole queries are checked on: 'awkward', or a folder of TEST_DATA_DIR",
+        help="what whole queries are checked on: 'awkward', a seed for another such archive, or a sample's name",
     )
 
 
@@ -26,6 +26,9 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # The tests run many tiny jobs, which end before the optimizing compiler could help them.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.default.parallelism": "4",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/Los_Angeles",
             "spark.ui.showConsoleProgress": "false",
@@ -53,10 +56,12 @@ def awkward_archive(tmp_path_factory) -> str:
 
 
 @pytest.fixture(scope="session")
-def archive(request) -> str:
+def archive(request, tmp_path_factory) -> str:
     name = request.config.getoption("--archive", "awkward")
     if name == "awkward":
         return request.getfixturevalue("awkward_archive")
+    if name.isdecimal():
+        return build_awkward_archive(tmp_path_factory.mktemp("awkward"), seed=int(name))
     return str(request.getfixturevalue("data_root") / name)
 
 

@@ -38,6 +38,8 @@ def test_from_responses_to_forecast(run, collection, store, tmp_path, capsys):
         f"train {feed} {warehouse} --model-dir {{tmp}}/model --trees 2",
         f"score {feed} --model-dir {{tmp}}/model --out {{tmp}}/store",
         f"forecast {feed} {warehouse} --cutoff 2024-07-01 --days 7 --trees 2",
+        f"backtest {feed} --origins 2024-06-01 --trees 1 --out {{tmp}}/store",
+        f"tune {feed} --model-dir {{tmp}}/model --depths 1",
         f"sql {warehouse} TABLE`top_committers`",
         f"export {warehouse} top_committers --to {{tmp}}/exported",
         f"flatten-feed {feed} --out {{tmp}}/store",
@@ -45,11 +47,11 @@ def test_from_responses_to_forecast(run, collection, store, tmp_path, capsys):
     ]:
         assert run(line) == 0, line
     assert all(store.read(name).count() for name in ("commits", "users", "top_committers", "prediction", "scores"))
-    assert store.read("forecast").count() == 7
+    assert store.read("forecast").count() == 7 and store.read("backtest_errors").count() == 1
     assert {"commit.author.date", "parents"} < set(store.read("flat_documents").columns)
     assert tuples(store.spark.read.parquet(str(tmp_path / "exported"))) == tuples(store.read("top_committers"))
     printed = capsys.readouterr().out
-    assert all(part in printed for part in ("/split/train/write=", "|login", "/raw/lines/write="))
+    assert all(part in printed for part in ("/split/train/write=", "|login", "validation_mae", "/raw/lines/write="))
 
 
 def test_gates_fail_after_storing_their_report(run, store, tmp_path):
@@ -87,6 +89,7 @@ def test_jobs_on_typed_documents(run, store, sample_archive):
         f"daily {warehouse} --today 2024-06-30 --repair",
         f"merge repositories {warehouse} --documents {{data}}/repo_docs.parquet",
         f"leaderboard {warehouse}",
+        f"forecast-repositories {warehouse} --documents {{data}}/commit_docs.parquet",
         "stream open-issue-counts --inbox {data}/issue_docs* --out {tmp}/store",
         "query issues_as_of --data-dir {data} --out {tmp}/store",
     ]:

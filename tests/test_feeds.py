@@ -61,6 +61,14 @@ def test_line_ids_rise_through_files_that_are_split(spark, tmp_path):
     assert found == [(path, number) for path, numbers in files.items() for number in numbers]
 
 
+def test_failures_in_files_come_with_their_line_numbers(spark, tmp_path):
+    lines = [{"id": n, "updated_at": "2024-03-01T10:00:00Z", "number": n if n % 7 else f"#{n}"} for n in range(1, 99)]
+    write_files(tmp_path / "issues", {"a.json": lines, "b.json": lines[:7], "c.json": lines[:7]})
+    with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": 1500, "spark.sql.files.openCostInBytes": 1}):
+        found = tuples(warehouse.issue_cast_failures(spark, str(tmp_path)), "line_id", "raw_value")
+    assert found == [(n, f"#{n}") for n in [7, 7, *range(7, 99, 7)]]
+
+
 def test_only_listed_files_are_opened(spark, tmp_path):
     folder = write_files(tmp_path, {"a/data.json": [1], "b/data.json": [2]})
     (opened,) = read_feed(spark, folder, only=["a/data.json", "gone/data.json", "b", ""]).inputFiles()

@@ -1,0 +1,61 @@
+"""The in-task steps for repositories small enough to fit in one block, which needs no joins or passes.
+
+A block holds whole repositories, sorted by repository, time and sha.
+"""
+
+from __future__ import annotations
+
+import sys
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+
+from forgelens.operators.kernels import last_on_chain, spread
+
+# The functions travel with the tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+DEPTHS = "repo string, sha string, root_sha string, depth bigint, truncated boolean"
+STATUSES = "repo string, sha string, head_sha string, mainline boolean, reached boolean"
+
+
+def depths(block: pa.Table) -> pa.Table:
+    """Each commit's root and depth along its first ``parent``."""
+    last, distance, looping = last_on_chain(_rows_of(block, block["parent"], np.arange(len(block))))
+    roots = block.take(pa.array(last, mask=looping))
+    return (
+        block.select(["repo", "sha"])
+        .append_column("root_sha", roots["sha"])
+        .append_column("depth", pa.array(distance, mask=looping))
+        .append_column("truncated", pc.if_else(looping, None, roots["parent"].is_valid()))
+    )
+
+
+def statuses(block: pa.Table) -> pa.Table:
+    """Each commit's head, and whether that leads to it by first ``parents`` and by any."""
+    parents, heads = block["parents"].combine_chunks(), _head_rows(block)
+    children = pc.list_parent_indices(parents).to_numpy()
+    targets = _rows_of(block, parents.flatten(), children)
+    is_first = np.diff(children, prepend=-1) > 0
+    result = block.select(["repo", "sha"]).append_column("head_sha", block["sha"].take(heads))
+    for name, followed in {"mainline": (targets >= 0) & is_first, "reached": targets >= 0}.items():
+        origins = spread(len(block), children[followed], targets[followed], np.unique(heads))
+        result = result.append_column(name, pa.array(origins >= 0))
+    return result
+
+
+def _head_rows(block: pa.Table) -> np.ndarray:
+    """For each row, the last row of its repository."""
+    repos = block["repo"].combine_chunks().dictionary_encode().indices.to_numpy()
+    return np.searchsorted(repos, repos, side="right") - 1
+
+
+def _rows_of(block: pa.Table, shas: pa.Array | pa.ChunkedArray, named_by: np.ndarray) -> np.ndarray:
+    """The row of each sha in the repository of the row that names it, or -1."""
+    text = block["sha"].type
+    repos, separator = pa.array(_head_rows(block)).cast(text), pa.scalar(":", text)
+    held = pc.binary_join_element_wise(repos, block["sha"].combine_chunks(), separator)
+    wanted = pc.binary_join_element_wise(repos.take(named_by), shas, separator)
+    return pc.index_in(wanted, value_set=held).fill_null(-1).to_numpy()

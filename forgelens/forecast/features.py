@@ -102,11 +102,28 @@ def with_holdout(counts: DataFrame, series: Sequence[str] = ()) -> DataFrame:
 
 
 def calendar_features(docs: DataFrame, dates: DateRange) -> DataFrame:
-    """Features per repository for every day from its first commit on, so that lags are calendar days."""
+    """Features per repository for every day from its first commit on, so that lags are calendar days.
+
+    Most days are quiet. A repository's calendar is therefore built as one array, from which the lags
+    are read by position, and the many filled-in rows are never sorted.
+    """
     counts = commits_per_day(docs).where(dates.contains(F.col("day")))
     next_active = F.lead("day").over(Window.partitionBy("repo").orderBy("day"))
-    stretches = counts.withColumn("until", F.coalesce(F.date_sub(next_active, 1), F.lit(dates.last)))
-    count = F.when(F.col("commit_date") == F.col("day"), F.col("commits")).otherwise(0)
-    calendar = stretches.withColumn("commit_date", F.explode(F.sequence("day", "until")))
-    filled = calendar.select("repo", "commit_date", count.alias("commit_count"))
-    return with_features(filled, ["repo"]).drop("commit_epoch")
+    quiet_days = F.datediff(F.coalesce(F.date_sub(next_active, 1), F.lit(dates.last)), "day")
+    stretch = F.concat(F.array("commits"), F.array_repeat(F.lit(0).cast("bigint"), quiet_days))
+    calendars = (
+        counts.withColumn("stretch", stretch)
+        .groupBy("repo")
+        .agg(
+            F.min("day").alias("first_day"),
+            F.flatten(F.sort_array(F.collect_list(F.struct("day", "stretch")))["stretch"]).alias("calendar"),
+        )
+    )
+    offset = F.col("offset")
+    return calendars.select("*", F.posexplode("calendar").alias("offset", "commit_count")).select(
+        "repo",
+        F.date_add("first_day", offset).alias("commit_date"),
+        "commit_count",
+        F.weekday(F.date_add("first_day", offset)).alias("dow"),
+        *(F.get("calendar", offset - lag).cast("double").alias(name) for lag, name in LAGS.items()),
+    )

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from forgelens.operators import kernels
 from forgelens.session import materialize, materialize_measured, sql_settings
 
-BLOCK_SIZE = 2**18
+BLOCK_SIZE = 2**16
 
 _HOPS_PER_PASS = 8
 

@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.operators import kernels
-from forgelens.operators.chains import BLOCK_SIZE
 from forgelens.operators.keys import lookup
 from forgelens.session import materialize, materialize_measured
 
 
-def connected_components(edges: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+def connected_components(edges: DataFrame, block_size: int = 2**19) -> DataFrame:
     """For each ``node`` on an edge ``(a, b)``, its ``component``, named after one of its nodes.
 
     In a pass, each task collapses whatever a block of its edges connects into one root. A node that got

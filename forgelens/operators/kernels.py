@@ -13,22 +13,63 @@ from pyspark import cloudpickle
 # The functions travel with the tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+def last_on_chain(ahead: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Given each row's next row or -1: the last row of its chain, the distance, and whether it loops instead."""
+    is_last = ahead < 0
+    ahead, distance = np.where(is_last, np.arange(len(ahead)), ahead), (~is_last).astype(np.int64)
+    for _ in range(len(ahead).bit_length()):
+        distance, ahead = distance + distance[ahead], ahead[ahead]
+    return ahead, distance, ~is_last[ahead]
+
+
+def spread(size: int, sources: np.ndarray, targets: np.ndarray, seeds: np.ndarray) -> np.ndarray:
+    """For each of ``size`` nodes, the index of the first seed that leads to it, or -1."""
+    if not len(seeds):
+        return np.full(size, -1)
+    by_source = np.argsort(sources, kind="stable")
+    offsets = np.searchsorted(sources[by_source], np.arange(size + 1)).tolist()
+    neighbours = targets[by_source].tolist()
+    origin = [-1] * size
+    for index, seed in enumerate(seeds.tolist()):
+        stack = [seed]
+        while stack:
+            node = stack.pop()
+            if origin[node] < 0:
+                origin[node] = index
+                stack += neighbours[offsets[node] : offsets[node + 1]]
+    return np.array(origin, np.int64)
+
+
+def in_whole_groups(solve: Callable[[pa.Table], pa.Table], key: str, block_size: int) -> BatchFunction:
+    """Apply ``solve`` to blocks of whole groups. Rows come sorted by key, and no group exceeds a block."""
+
+    def run(batches):
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) > block_size:
+                rows = pa.Table.from_batches(held)
+                last_group = pc.index(rows[key], rows[key][-1]).as_py()
+                yield from solve(rows[:last_group]).to_batches()
+                held = rows[last_group:].to_batches()
+        if sum(map(len, held)):
+            yield from solve(pa.Table.from_batches(held)).to_batches()
+
+    return run
+
 
 def chain_tracer(label: str) -> Callable[[pa.Table], pa.Table]:
     """Follow ``next`` to the last node inside the block, adding ``end``, ``distance`` and ``exit``."""
 
     def trace(block):
-        ahead = _positions(block["next"], block)
-        is_last = ahead < 0
-        ahead = np.where(is_last, np.arange(len(block)), ahead)
-        distance = (~is_last).astype(np.int64)
-        for _ in range(len(block).bit_length()):
-            distance, ahead = distance + distance[ahead], ahead[ahead]
-        looping = ~is_last[ahead]
-        exits = block["next"].take(pa.array(ahead, mask=looping))
+        last, distance, looping = last_on_chain(_positions(block["next"], block))
+        exits = block["next"].take(pa.array(last, mask=looping))
         leaving = exits.is_valid().to_numpy()
         return (
-            block.append_column("end", block[label].take(pa.array(ahead, mask=looping | leaving)))
+            block.append_column("end", block[label].take(pa.array(last, mask=looping | leaving)))
             .append_column("distance", pa.array(distance + leaving, mask=looping))
             .append_column("exit", exits)
         )
@@ -43,17 +84,18 @@ def flood_block(block: pa.Table) -> pa.Table:
     ``_exit``, the nearest node outside the block that a node leads to.
     """
     links = block["_links"].combine_chunks()
-    sources, linked = pc.list_parent_indices(links).to_numpy(), links.flatten()
+    sources = pc.list_parent_indices(links).filter(links.flatten().is_valid()).to_numpy()
+    linked = links.flatten().drop_null()
     targets = _positions(linked, block)
     inside = targets >= 0
     forward = (len(block), sources[inside], targets[inside])
-    reached = _spread(*forward, np.flatnonzero(block["_reached"].to_numpy())) >= 0
-    waiting = ~reached & (_spread(*forward, np.flatnonzero(block["_entry"].to_numpy() & ~reached)) >= 0)
+    reached = spread(*forward, np.flatnonzero(block["_reached"].to_numpy())) >= 0
+    waiting = ~reached & (spread(*forward, np.flatnonzero(block["_entry"].to_numpy() & ~reached)) >= 0)
 
     leaving = ~inside & waiting[sources]
     doors, exits = sources[leaving], linked.to_numpy()[leaving]
     nearest_first = np.argsort(np.abs(exits - block["node"].to_numpy()[doors]), kind="stable")
-    via = _spread(len(block), targets[inside], sources[inside], doors[nearest_first])
+    via = spread(len(block), targets[inside], sources[inside], doors[nearest_first])
     return (
         block.set_column(block.column_names.index("_reached"), "_reached", pa.array(reached))
         .append_column("_waiting", pa.array(waiting))
@@ -61,7 +103,7 @@ def flood_block(block: pa.Table) -> pa.Table:
     )
 
 
-def edge_contractor(block_size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def edge_contractor(block_size: int) -> BatchFunction:
     """Map each node to the lowest-ranked node that one block of edges connects it with."""
 
     def contract(batches):
@@ -84,28 +126,10 @@ def _local_roots(edges: pa.Table) -> pa.RecordBatch:
     rank = np.empty(len(nodes), np.int64)
     rank[index] = np.concatenate([edges["a_rank"].to_numpy(), edges["b_rank"].to_numpy()])
     by_rank = np.argsort(rank)
-    roots = by_rank[_spread(len(nodes), index, np.roll(index, len(edges)), by_rank)]
+    roots = by_rank[spread(len(nodes), index, np.roll(index, len(edges)), by_rank)]
     return pa.record_batch([nodes, nodes.take(roots)], names=["node", "root"])
 
 
 def _positions(nodes: pa.Array | pa.ChunkedArray, block: pa.Table) -> np.ndarray:
     """The row of the block that holds each node; -1 for null and for nodes of other blocks."""
     return pc.index_in(nodes, value_set=block["node"].combine_chunks()).fill_null(-1).to_numpy()
-
-
-def _spread(size: int, sources: np.ndarray, targets: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """For each of ``size`` nodes, the index of the first seed that leads to it, or -1."""
-    if not len(seeds):
-        return np.full(size, -1)
-    by_source = np.argsort(sources, kind="stable")
-    offsets = np.searchsorted(sources[by_source], np.arange(size + 1)).tolist()
-    neighbours = targets[by_source].tolist()
-    origin = [-1] * size
-    for index, seed in enumerate(seeds.tolist()):
-        stack = [seed]
-        while stack:
-            node = stack.pop()
-            if origin[node] < 0:
-                origin[node] = index
-                stack += neighbours[offsets[node] : offsets[node + 1]]
-    return np.array(origin, np.int64)

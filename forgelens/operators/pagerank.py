@@ -71,7 +71,7 @@ def _nodes(edges: DataFrame, edges_per_slice: int) -> DataFrame:
 
 
 def _routes(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
-    """The edges with their ``share`` of the source's flow, and a route without one from each node to itself."""
+    """The edges with their ``share`` of the source's flow, and a route without one from each target to itself."""
     sources = nodes.selectExpr("node AS source", "out_weight", "slices AS source_slices")
     along_edges = (
         edges.join(sources, "source")
@@ -84,7 +84,7 @@ def _routes(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
             (damping * F.col("weight") / F.col("out_weight")).alias("share"),
         )
     )
-    return along_edges.union(nodes.select("node", F.lit(0), "node", "slices", F.lit(None)))
+    return along_edges.union(nodes.where("in_degree > 0").select("node", F.lit(0), "node", "slices", F.lit(None)))
 
 
 def _advance(flows: DataFrame, routes: DataFrame, step: int, keep: range) -> DataFrame:

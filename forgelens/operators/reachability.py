@@ -17,20 +17,20 @@ def mark_reachable(
 ) -> DataFrame:
     """Add a boolean column ``name``: whether the node is a start, or some start leads to it.
 
-    ``nodes`` is numbered by `number_nodes` and stored, and ``links`` is an array of node numbers.
+    ``nodes`` is numbered by `number_nodes` and stored, and ``links`` is an array of node numbers or nulls.
 
     Each pass floods all blocks at once. To save a pass per block on a long history, the flood leaves a
     shortcut from each way into a block to one way out of it, and the next pass starts from everything
     along these shortcuts. Nodes whose answer is final take no part in later passes.
     """
     own_block = block_of(F.col("node"), block_size)
-    outward = F.filter("_links", lambda target: block_of(target, block_size) != own_block)
 
     def linked_from_outside(sources: DataFrame) -> DataFrame:
-        return sources.select(F.explode(outward).alias("node")).distinct()
+        edges = sources.select(own_block.alias("block"), F.explode("_links").alias("node"))
+        return edges.where(block_of(F.col("node"), block_size) != F.col("block")).select("node").distinct()
 
-    graph = nodes.withColumns({"_links": F.array_compact(links), "_reached": start})
-    pending, settled = _flag(graph, linked_from_outside(graph), "_entry"), []
+    graph = nodes.withColumns({"_links": links, "_reached": start})
+    pending, settled = _flag(graph, materialize(linked_from_outside(graph)), "_entry"), []
     while True:
         schema = StructType([*pending.schema, *StructType.fromDDL("_waiting boolean, _exit long")])
         flooded = pending.groupBy(own_block.alias("_block")).applyInArrow(kernels.flood_block, schema)

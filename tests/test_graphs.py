@@ -13,8 +13,9 @@ from forgelens.operators.chains import follow_links
 from forgelens.operators.components import connected_components
 from forgelens.operators.frames import small_frame
 from forgelens.operators.pagerank import pagerank
+from forgelens.session import sql_settings
 from forgelens.sources.archive import read_dataset
-from tests.support import assert_matches_sql, assert_same_rows, commit, read_archive, tuples, write_archive
+from tests.support import assert_matches_sql, assert_same_rows, commit, frame, read_archive, tuples, write_archive
 
 
 def brute_force_components(edges):
@@ -72,6 +73,23 @@ def test_reachability_across_blocks(spark, tangled_history):
     assert_matches_sql(statuses, tangled_history, sql.REACHABILITY)
 
 
+@pytest.mark.parametrize(
+    ("report", "statement"),
+    [(first_parent_depths, sql.FIRST_PARENT_DEPTHS), (reachability_from_head, sql.REACHABILITY)],
+    ids=["depths", "reachability"],
+)
+def test_small_repositories_that_span_batches_beside_a_large_one(spark, awkward_archive, report, statement):
+    with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 37}):
+        result = report(read_dataset(spark, awkward_archive, "commit_docs"), block_size=200)
+        assert_matches_sql(result, awkward_archive, statement)
+
+
+def test_a_block_without_any_parents(spark):
+    docs = frame(spark, "commit_docs", [commit("a"), commit("b")])
+    assert tuples(reachability_from_head(docs), "sha", "status") == [("a", "unreached"), ("b", "mainline")]
+    assert tuples(first_parent_depths(docs), "root_sha", "depth", "truncated") == [("a", 0, False), ("b", 0, False)]
+
+
 def test_walks_that_merge_and_loop_stay_apart(spark):
     links = small_frame(spark, [(n, n + 1) for n in range(99)] + [(99, 30), (-1, 95)], "node int, next int")
     starts = small_frame(spark, [("long", 0), ("joining", -1), ("alone", 500)], "walk string, node int")

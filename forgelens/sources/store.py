@@ -212,8 +212,8 @@ class Transaction(Store):
     def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> Written:
         """Take out the ``removed`` keys, then store the rows, one per key, over any with the same key.
 
-        Only the change is written, and readers take each key's last write, so the cost follows the
-        batch and not the table. The table is compacted now and then to keep reading cheap.
+        Only the change is written, and readers take each key's last write. The table is compacted now
+        and then to keep reading cheap.
         """
         entry = self._draft["tables"].get(table.name)
         if not entry or not entry["folders"]:

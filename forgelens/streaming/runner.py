@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from forgelens.errors import JobError
 from forgelens.operators.frames import narrow
 from forgelens.session import sql_settings
 from forgelens.sources.archive import SCHEMAS
@@ -84,7 +85,10 @@ def write_batches(
     note = f"stream_{name}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        if number <= store.note(note, -1):
+        last_applied = store.note(note, -1)
+        if number < last_applied:
+            raise JobError(f"{store.root} holds batch {last_applied} of {name}, but the job's progress was lost")
+        if number == last_applied:
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return

@@ -13,12 +13,10 @@ from forgelens.functions.names import or_unlabelled
 from forgelens.operators.frames import small_frame
 from forgelens.session import side_by_side
 from forgelens.sources.store import Store, Table, Written
-from forgelens.warehouse.tables import COMMITS, ISSUES, USERS
+from forgelens.warehouse.tables import COMMITS, COMPLETED_BATCHES, ISSUES, USERS
 
 log = logging.getLogger(__name__)
 
-_COMPLETED_BATCHES = "completed_batches"
-
 
 def commit_rows(docs: DataFrame) -> DataFrame:
     """Rows for the commits table."""
@@ -63,7 +61,7 @@ def load_batches(
     """
     loaded = {}
     for number, docs in sorted(batches.items()):
-        counts = warehouse.note(_COMPLETED_BATCHES, {}).get(str(number), {})
+        counts = warehouse.note(COMPLETED_BATCHES, {}).get(str(number), {})
         if all(table.name in counts for table in tables):
             log.info("batch %d is already loaded", number)
             continue
@@ -75,7 +73,7 @@ def load_batches(
                 counts[table.name] = {"staged": staged, "inserted": inserted, "stored": stored}
                 if on_written:
                     on_written(number, table)
-            store.set_note(_COMPLETED_BATCHES, {**store.note(_COMPLETED_BATCHES, {}), str(number): counts})
+            store.set_note(COMPLETED_BATCHES, {**store.note(COMPLETED_BATCHES, {}), str(number): counts})
         log.info("loaded batch %d: %s", number, counts)
     return loaded
 
@@ -84,7 +82,7 @@ def completed_batches(warehouse: Store) -> DataFrame:
     """Per completed batch and table: documents ``staged``, rows ``inserted``, and rows ``stored`` after it."""
     rows = [
         (int(number), target, counts["staged"], counts["inserted"], counts["stored"])
-        for number, targets in warehouse.note(_COMPLETED_BATCHES, {}).items()
+        for number, targets in warehouse.note(COMPLETED_BATCHES, {}).items()
         for target, counts in targets.items()
     ]
     schema = "batch int, target string, staged bigint, inserted bigint, stored bigint"

@@ -42,6 +42,9 @@ DAILY_ISSUES = Table(
 
 TABLES = {table.name: table for table in (COMMITS, USERS, ISSUES, DAILY_ISSUES)}
 
+# The note that records which numbered batches the tables hold.
+COMPLETED_BATCHES = "completed_batches"
+
 
 def init_warehouse(warehouse: Store, commit: bool = False) -> list[str]:
     """Recreate the four tables, empty, and return their names. Nothing changes unless ``commit`` is set."""
@@ -49,5 +52,6 @@ def init_warehouse(warehouse: Store, commit: bool = False) -> list[str]:
         with warehouse.transaction() as store:
             for table in TABLES.values():
                 store.create(table)
+            store.set_note(COMPLETED_BATCHES, {})
     log.info("%s %s", "recreated" if commit else "would recreate", ", ".join(TABLES))
     return list(TABLES)

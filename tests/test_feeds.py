@@ -11,6 +11,7 @@ from forgelens.collection.compaction import compact_commit_feed
 from forgelens.errors import NotStoredError
 from forgelens.exploration import queries as exploration
 from forgelens.exploration import sql as exploration_sql
+from forgelens.exploration.wide_tables import combine_documents, wide_table_settings
 from forgelens.operators.frames import small_frame
 from forgelens.quality import queries as quality
 from forgelens.quality import sql as quality_sql
@@ -86,6 +87,15 @@ def test_inferred_columns_are_aligned_over_all_files(spark, tmp_path):
     assert tuples(read_inferred(spark, write_files(tmp_path, files))) == [(None, 1), ({"k": True}, 2)]
 
 
+def test_the_combined_table_has_a_column_for_every_exact_key(spark, store, tmp_path):
+    files = {"a.json": [{"id": 1, "ID": 2, "path": "own"}], "b.json": [{"a.b": [1], "id": "x"}, "[]"]}
+    assert combine_documents(store, "all", read_feed(spark, write_files(tmp_path / "f", files)), ["path"]) == ["_path"]
+    with wide_table_settings(spark):
+        combined = store.read("all")
+        assert combined.columns == ["_path", "ID", "a.b", "id", "path"]
+        assert tuples(combined) == [("a.json", "2", None, "1", "own"), ("b.json", None, "[1]", "x", None)]
+
+
 def test_a_missing_feed_is_an_error(spark, tmp_path):
     with pytest.raises(NotStoredError):
         read_feed(spark, str(tmp_path / "missing"))

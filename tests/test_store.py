@@ -2,12 +2,13 @@
 
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
-from forgelens.errors import ConcurrentWriteError, NotStoredError, NullKeyError
+from forgelens.errors import ConcurrentWriteError, JobError, NotStoredError, NullKeyError
 from forgelens.operators.frames import small_frame
-from forgelens.session import CHECKPOINT_DIR, materialize, sql_settings
+from forgelens.session import CHECKPOINT_DIR, materialize, scratch_folder, sql_settings
 from forgelens.sources import store as store_module
 from forgelens.sources.store import Table
 from tests.support import tuples
@@ -103,6 +104,12 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert shared.removeprefix("file:") in file
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(JobError, match=CHECKPOINT_DIR):
+        scratch_folder(SimpleNamespace(sparkContext=context, conf={}), "step")
+
+
 def test_settings_are_given_back(spark):
     names = ["spark.sql.shuffle.partitions", "spark.sql.caseSensitive"]
     before = [spark.conf.get(name, None) for name in names]

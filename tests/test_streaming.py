@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from forgelens.functions.times import DateRange
 from forgelens.sources.feeds import read_feed
@@ -42,6 +43,13 @@ def test_a_replayed_batch_is_counted_once(store, deliver):
     assert tuples(store.read(commits.COMMITS_SET_ASIDE), "sha", "reason") == [("b", "late"), ("c", "undated")]
 
 
+def test_lost_progress_is_an_error_and_not_a_silent_skip(store, deliver):
+    with store.transaction() as changes:
+        changes.set_note("stream_load_commits", 5)
+    with pytest.raises(StreamingQueryException, match="progress was lost"):
+        deliver(commits.load_commits, commit("a"))
+
+
 def test_a_replayed_batch_lands_once(spark, store, deliver):
     deliver(commits.land_commits, commit("a"), commit("a"))
     deliver(commits.land_commits, commit("b"))

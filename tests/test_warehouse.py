@@ -118,6 +118,8 @@ def test_a_stopped_batch_is_in_neither_table(spark, store):
     assert (tuples(store.read(COMMITS), "sha"), tuples(store.read(USERS), "id")) == ([("c1",)], [("1",)])
     assert list(load_batches(Store(spark, store.root), batches, [COMMITS, USERS])) == [2]
     assert tuples(completed_batches(store), "batch", "inserted", "stored") == [(1, 1, 1)] * 2 + [(2, 1, 2)] * 2
+    init_warehouse(store, commit=True)
+    assert list(load_batches(store, {1: batches[1]}, [COMMITS])) == [1]
 
 
 def test_a_repair_removes_second_rows_and_leaves_other_dates_alone(spark, store):

@@ -10,8 +10,9 @@ from forgelens.analytics import small_histories
 from forgelens.functions.names import distinct_names
 from forgelens.operators.chains import BLOCK_SIZE, chain_ends, number_nodes
 from forgelens.operators.kernels import in_whole_groups
+from forgelens.operators.keys import counted_keys, first_per_key
 from forgelens.operators.reachability import mark_reachable
-from forgelens.session import materialize, materialize_measured
+from forgelens.session import materialize
 
 
 def missing_parents(docs: DataFrame) -> DataFrame:
@@ -70,15 +71,17 @@ def _split_by_size(docs: DataFrame, block_size: int, **columns: Column) -> tuple
     deliveries = docs.withColumns({"committed_at": F.col("commit.committer.date"), **columns})
     deliveries = deliveries.select(*order, "fetched_at", *columns)
 
-    def commits(rows: DataFrame) -> DataFrame:
-        return entities.repository_commits(rows, "committed_at", *columns).drop("fetched_at")
+    def commits(rows: DataFrame, *partitioning: str) -> DataFrame:
+        first = first_per_key(rows, ["sha", "repo", *partitioning], ["fetched_at"])
+        return first.select(*order, *columns)
 
-    oversized = docs.groupBy("repo").count().where(F.col("count") > block_size)
-    oversized, measured = materialize_measured(oversized, repositories=F.count("*"))
-    small = commits(deliveries.join(oversized, "repo", "left_anti").repartition("repo")).sortWithinPartitions(*order)
-    if not measured["repositories"]:
+    oversized, count = counted_keys(docs.groupBy("repo").count().where(F.col("count") > block_size))
+    # Gathering by the name itself would be merged with the join, which could then not split a hot repository.
+    gathered = deliveries.join(oversized, "repo", "left_anti").withColumn("home", F.xxhash64("repo"))
+    small = commits(gathered.repartition("home"), "home").sortWithinPartitions(*order)
+    if not count:
         return small, None
-    return small, number_nodes(commits(deliveries.join(oversized, "repo", "left_semi")), order)
+    return small, number_nodes(commits(deliveries).join(oversized, "repo", "left_semi"), order)
 
 
 def _depths_across_blocks(commits: DataFrame, block_size: int) -> DataFrame:

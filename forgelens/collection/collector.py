@@ -12,24 +12,33 @@ from forgelens.collection.endpoints import FEEDS, ISSUE_FEED, Feed, listed_repos
 from forgelens.collection.paging import COMPLETE, chain_outcomes, visit_pages
 from forgelens.functions.documents import STRICT_JSON, on_one_line, set_members, split_array, text_fields
 from forgelens.functions.times import TimeWindow, leading_date
-from forgelens.operators.frames import small_frame
+from forgelens.operators.frames import small_frame, stack
 from forgelens.sources.feeds import land_feed, read_landed
 from forgelens.sources.pages import PageSource
 from forgelens.sources.store import Store, Table
 
 log = logging.getLogger(__name__)
 
-PROBLEMS = Table("problems", "repo string, problem string, stop_url string", key=("repo",))
+# Stored with each feed: how collection went for every distinct line of the list.
+OUTCOMES = Table(
+    "outcomes",
+    "repo string, outcome string, stop_url string, page_count bigint, documents bigint, failed_attempts bigint",
+    key=("repo",),
+)
 
 MALFORMED = "malformed"
 
 
 @dataclass(frozen=True)
 class CollectionReport:
-    """What a collection left out. The feed's `PROBLEMS` table names each case."""
+    """What went wrong in a collection. The feed's `OUTCOMES` table names each case.
+
+    ``failed_attempts`` includes the requests that a retry made good.
+    """
 
     failed_repositories: int
     malformed_lines: int
+    failed_attempts: int
 
 
 def collect(
@@ -57,21 +66,27 @@ def collect(
     responses = source.responses(starts, follow=paged)
     visits = visit_pages(responses, starts, paged)
 
-    failed = chain_outcomes(visits).where(F.col("outcome") != COMPLETE)
-    problems = failed.selectExpr("repo", "outcome AS problem", "stop_url").union(
-        listed.where(~asked).select("repo", F.lit(MALFORMED), F.lit(None))
-    )
+    outcome = F.col("outcome")
+    malformed = listed.where(~asked).select("repo", F.lit(MALFORMED).alias("outcome"))
     with destination.transaction() as landing:
-        reported = landing.replace(PROBLEMS, problems, malformed=F.count_if(F.col("problem") == MALFORMED))
-        wanted = visits.join(reported.read(), "repo", "left_anti").select("repo", "step", "response_id")
+        outcomes = landing.replace(
+            OUTCOMES,
+            stack([chain_outcomes(visits), malformed]),
+            failed_repositories=F.count_if(~outcome.isin(COMPLETE, MALFORMED)),
+            malformed_lines=F.count_if(outcome == MALFORMED),
+            failed_attempts=F.coalesce(F.sum("failed_attempts"), F.lit(0)),
+        )
+        failed = outcomes.read().where(outcome != COMPLETE)
+        wanted = visits.join(failed, "repo", "left_anti").select("repo", "step", "response_id")
         pages = responses.select("response_id", "body").join(wanted, "response_id")
         if paged:
             land_feed(landing, _paged_documents(feed, pages, keep_order))
         else:
             land_feed(landing, pages.select(on_one_line(F.col("body")).alias("data")))
 
-    report = CollectionReport(reported.rows - reported.measures["malformed"], reported.measures["malformed"])
-    log.log(logging.WARNING if reported.rows else logging.INFO, "collected %s: %s", feed.name, report)
+    report = CollectionReport(**outcomes.measures)
+    left_out = report.failed_repositories or report.malformed_lines
+    log.log(logging.WARNING if left_out else logging.INFO, "collected %s: %s", feed.name, report)
     return report
 
 
@@ -85,7 +100,8 @@ def collect_all(repo_list: DataFrame, window: TimeWindow, source: PageSource, ra
         destination = Store(spark, f"{raw_zone}/{name}")
         report = collect(feed, repo_list, window, source, destination)
         rows.append((name, read_landed(spark, destination.root).count(), *astuple(report)))
-    return small_frame(spark, rows, "feed string, documents bigint, failed_repositories bigint, malformed_lines bigint")
+    schema = "feed string, documents bigint, failed_repositories bigint, malformed_lines bigint, failed_attempts bigint"
+    return small_frame(spark, rows, schema)
 
 
 def _paged_documents(feed: Feed, pages: DataFrame, keep_order: bool) -> DataFrame:

@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgelens.session import materialize_measured
+
+MAX_BROADCAST_KEYS = 200_000
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
     """Keep, whole, the row of each key that sorts first. The remaining columns break ties.
@@ -31,6 +35,15 @@ def lookup(rows: DataFrame, details: DataFrame, key: str | list[str], how: str =
     return rows.join(details.hint("rebalance"), key, how)
 
 
+def counted_keys(keys: DataFrame) -> tuple[DataFrame, int]:
+    """Store and count a narrow table of keys by which much larger rows are to be filtered.
+
+    It comes back marked for broadcast if the count proves it small, and otherwise for an ordinary join.
+    """
+    stored, measured = materialize_measured(keys, keys=F.count("*"))
+    return (F.broadcast(stored) if measured["keys"] <= MAX_BROADCAST_KEYS else stored), measured["keys"]
+
+
 def any_null(names: Sequence[str]) -> Column:
     """Whether any of the columns is null."""
     return F.array_max(F.array(F.lit(False), *(F.isnull(name) for name in names)))

@@ -96,7 +96,9 @@ class LivePages:
         with self.journal.transaction() as journal:
             first_id = journal.note("next_response_id", 0)
             fetch = chain_fetcher(self.client, self.workers, self.pages_per_pass, follow, first_id)
-            responses = urls.repartition(self.workers, "url").mapInArrow(fetch, RESPONSES)
+            # By the url itself Spark would reuse the last join's partitions, and then change their number.
+            shares = urls.repartition(self.workers, F.xxhash64("url")).sortWithinPartitions("url")
+            responses = shares.mapInArrow(fetch, RESPONSES)
             written = journal.append(JOURNAL, responses, last_id=F.max("response_id"))
             if written.rows:
                 journal.set_note("next_response_id", written.measures["last_id"] + 1)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.functions.documents import parse_documents, text_fields
-from forgelens.operators.keys import first_per_key
+from forgelens.operators.keys import counted_keys, first_per_key
 from forgelens.quality.quarantine import UNREADABLE, quarantine
 from forgelens.quality.required_keys import batch_verdicts
 from forgelens.session import cached, materialize, side_by_side
@@ -164,7 +164,7 @@ def load_passing_batches(
     """
     verdicts = materialize(batch_verdicts(lines, required_keys))
     reason = F.concat(F.lit("batch held: lacks "), F.array_join("missing_keys", ", "))
-    held = verdicts.where(~F.col("passed")).select("path", reason.alias("reason"))
+    held, _ = counted_keys(verdicts.where(~F.col("passed")).select("path", reason.alias("reason")))
     passing = lines.join(held, "path", "left_anti")
     with stage(passing, transforms, precedence, strict) as staging, warehouse.transaction() as store:
         first = transforms[0]

@@ -78,8 +78,10 @@ def test_reachability_across_blocks(spark, tangled_history):
     [(first_parent_depths, sql.FIRST_PARENT_DEPTHS), (reachability_from_head, sql.REACHABILITY)],
     ids=["depths", "reachability"],
 )
-def test_small_repositories_that_span_batches_beside_a_large_one(spark, awkward_archive, report, statement):
-    with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 37}):
+def test_small_repositories_beside_a_large_one(spark, awkward_archive, monkeypatch, report, statement):
+    monkeypatch.setattr("forgelens.operators.keys.MAX_BROADCAST_KEYS", 0)
+    as_if_large = {"spark.sql.execution.arrow.maxRecordsPerBatch": 37, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with sql_settings(spark, as_if_large):
         result = report(read_dataset(spark, awkward_archive, "commit_docs"), block_size=200)
         assert_matches_sql(result, awkward_archive, statement)
 

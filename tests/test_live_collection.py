@@ -13,7 +13,7 @@ import requests
 from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
-from forgelens.collection.collector import PROBLEMS, CollectionReport, collect, collect_all
+from forgelens.collection.collector import OUTCOMES, CollectionReport, collect, collect_all
 from forgelens.collection.endpoints import COMMIT_FEED
 from forgelens.functions.times import TimeWindow
 from forgelens.operators.frames import small_frame
@@ -99,7 +99,7 @@ def test_a_stopped_collection_asks_only_for_what_it_lacks(spark, store, tmp_path
         run((401, None, {}), "first")
     assert store.table_names() == []
 
-    assert run(page("e"), "second") == CollectionReport(failed_repositories=0, malformed_lines=1)
+    assert run(page("e"), "second") == CollectionReport(failed_repositories=0, malformed_lines=1, failed_attempts=1)
     assert (tmp_path / "second").read_text().split() == [f"{API}/3"]
     landed = [json.loads(data) for (data,) in tuples(read_landed(spark, store.root), "data")]
     assert landed == [{"sha": sha, "repo": "acme/api"} for sha in "acdeé"]
@@ -116,9 +116,9 @@ def test_loops_and_lasting_failures_end_and_are_reported(spark, store, tmp_path)
     source = LivePages(client_for(script, tmp_path / "log"), store, workers=2, pages_per_pass=1)
     repos = small_frame(spark, [("acme/api",), ("acme/web",)], "line string")
     summary = collect_all(repos, WINDOW, source, str(tmp_path / "raw"))
-    assert tuples(summary) == [("commits", 0, 2, 0), ("issues", 0, 2, 0), ("repositories", 1, 1, 0)]
-    problems = Store(spark, str(tmp_path / "raw/commits")).read(PROBLEMS)
-    assert tuples(problems, "repo", "problem") == [("acme/api", "loop"), ("acme/web", "missing")]
+    assert tuples(summary) == [("commits", 0, 2, 0, 5), ("issues", 0, 2, 0, 2), ("repositories", 1, 1, 0, 1)]
+    outcomes = Store(spark, str(tmp_path / "raw/commits")).read(OUTCOMES)
+    assert tuples(outcomes, "repo", "outcome") == [("acme/api", "loop"), ("acme/web", "missing")]
     assert "unwanted" not in (tmp_path / "log").read_text()
 
 

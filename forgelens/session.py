@@ -56,6 +56,11 @@ def on_all_cores(spark: SparkSession) -> AbstractContextManager[None]:
     return sql_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"})
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark drop a step's shuffle files once the step is stored, and not at some later garbage collection."""
+    return sql_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark jobs at the same time, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:

@@ -10,11 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.llm import chat_template, url_filter
+from forgelens.llm.decontamination import contamination_report
 from forgelens.llm.documents import named_texts
 from forgelens.llm.exact_dedup import duplicate_groups, normalised
+from forgelens.llm.language_id import identified_language, train_identifier
 from forgelens.llm.mixing import cyclic_weights, plan_mixture
+from forgelens.llm.near_dedup import Similarity, near_duplicate_groups
 from forgelens.llm.personal_data import KINDS, find_personal_data
 from forgelens.llm.reply_trees import as_reply_chains, format_reply_trees
+from forgelens.llm.substring_dedup import remove_repeated_windows
+from forgelens.llm.suffix_dedup import remove_repeated_bytes
 from forgelens.sources.archive import dataset_path
 
 # The weights that the sources get in turn.
@@ -56,6 +61,43 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicate_groups(texts).join(digests, "doc_id")
 
 
+def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its component under links of 85% similarity between sets of three-word shingles."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(3, 0.85))
+
+
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what goes with all repeated strings of 200 bytes, and the digest of what is left."""
+    return remove_repeated_bytes(read_table(spark, data_dir, "documents"), min_length=200).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what goes with the 13-word windows of earlier documents, and the digest of what is left."""
+    cut = remove_repeated_windows(read_table(spark, data_dir, "documents"), window=13)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, whether it holds passages of the benchmark, and how many."""
+    return contamination_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its predicted language. A quarter of the ids is ``held_out`` of training, to measure accuracy."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    found = identified_language(spark, train_identifier(docs.where(~held_out)))
+    return docs.select("doc_id", held_out.alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.rejected", "found.bits"
+    )
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words taken into a mix half again as large as the corpus, with no source read thrice."""
     docs = read_table(spark, data_dir, "documents")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.operators.keys import lookup
@@ -12,52 +12,89 @@ from forgelens.session import materialize
 def shared_commits(docs: DataFrame, tile_size: int = 100) -> DataFrame:
     """Per pair of repositories with commits in common: how many, their Jaccard index, and who is credited.
 
-    Pairs are never formed per commit. Forks share long stretches of history, so commits are first merged
-    into families that exactly the same repositories hold, and a family adds to each of its pairs once.
-    Every such pair is a row of the result. A large family is joined in tiles, so it spreads over tasks.
+    Pairs are never formed per commit. A project's shared commits are lined up from the most widely held to the
+    least, so that a fork holds one run of the line, and what two repositories share is the overlap of their runs.
+    """
+    overlaps = overlapping_runs(commit_runs(docs), tile_size).where(F.col("a.repo") != F.col("b.repo"))
+
+    def total(counts: Column) -> Column:
+        return F.sum(F.when(counts, F.col("length")).otherwise(0))
+
+    shared = total(~F.col("a.credit") & ~F.col("b.credit"))
+    return overlaps.groupBy(F.col("a.repo").alias("repo_a"), F.col("b.repo").alias("repo_b")).agg(
+        shared.alias("shared"),
+        (shared / (F.max(F.col("a.size") + F.col("b.size")) - shared)).alias("jaccard"),
+        total(F.col("a.credit")).alias("credited_a"),
+        total(F.col("b.credit")).alias("credited_b"),
+    )
+
+
+def commit_runs(docs: DataFrame) -> DataFrame:
+    """The runs from ``start`` to ``stop`` of each ``project``'s line that a ``repo`` holds, or has the ``credit`` for.
+
+    ``size`` is the number of all commits that the repository holds.
     """
     holdings = materialize(docs.groupBy("sha", "repo").agg(F.min("fetched_at").alias("fetched_at")))
-    members = materialize(_family_members(holdings).withColumn("tiles", F.ceil(F.col("holders") / tile_size)))
+    # Any one commit of a family tells which repositories are in it.
+    members = materialize(lookup(holdings.drop("fetched_at"), _families(holdings), "sha"))
 
-    def side(suffix: str) -> list:
-        return [F.col(name).alias(f"{name}_{suffix}") for name in ("repo", "size", "credited")]
+    # A project is named after the holder that shares the most, which is the same one all along a history.
+    sharing = members.groupBy("repo").agg(F.sum("shas").alias("sharing"))
+    families = lookup(members, sharing, "repo").groupBy("sha", "family", "holders", "credited", "shas")
+    families = families.agg(F.max(F.struct("sharing", "repo"))["repo"].alias("project"))
+    line = Window.partitionBy("project").orderBy(F.desc("holders"), "family", "credited")
+    placed = families.select("sha", "project", F.sum("shas").over(line).alias("stop"))
 
-    left = members.select("family", "shas", *side("a"), F.pmod(F.xxhash64("repo"), "tiles").alias("tile"))
-    right = members.select("family", *side("b"), F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"))
-    either = F.max(F.col("size_a") + F.col("size_b")) - F.sum("shas")
+    roles = F.when(F.col("repo") == F.col("credited"), F.lit([False, True])).otherwise(F.lit([False]))
+    pieces = members.join(placed, "sha").withColumn("credit", F.explode(roles))
+    owner = ["project", "repo", "credit"]
+    skipped = F.col("stop") - F.sum("shas").over(Window.partitionBy(*owner).orderBy("stop"))
+    runs = pieces.withColumn("skipped", skipped).groupBy(*owner, "skipped")
+    runs = runs.agg(F.min(F.col("stop") - F.col("shas")).alias("start"), F.max("stop").alias("stop"))
+    return lookup(runs.drop("skipped"), holdings.groupBy("repo").agg(F.count("*").alias("size")), "repo")
+
+
+def overlapping_runs(runs: DataFrame, tile_size: int) -> DataFrame:
+    """One row for any two runs that overlap: their owners ``a`` and ``b``, in order, and the common ``length``.
+
+    With runs numbered by their starts, each overlaps exactly the next ones up to the last that starts before its
+    stop. It is joined only to the tiles of numbers that those lie in, which spreads a large project over tasks.
+    """
+    ends = runs.select("*", F.posexplode(F.array("stop", "start")).alias("opens", "at"))
+    in_line = Window.partitionBy("project").orderBy("at", "opens", "repo", "credit")
+    counted = ends.withColumn("opened", F.sum("opens").over(in_line)).groupBy(*runs.columns)
+    numbered = counted.agg(F.min("opened").alias("number"), F.max("opened").alias("last"))
+    run = F.struct(F.struct("repo", "size", "credit").alias("owner"), "start", "stop", "number", "last")
+    numbered = materialize(numbered.select("project", run.alias("run")))
+
+    first_tile, last_tile = (F.floor(F.col(f"run.{name}") / tile_size) for name in ("number", "last"))
+    earlier = numbered.select("project", F.explode(F.sequence(first_tile, last_tile)).alias("tile"), "run")
+    later = numbered.select("project", first_tile.alias("tile"), F.col("run").alias("other"))
     # A tile is few bytes but many pairs, so adaptive execution must not merge the partitions.
-    tasks = docs.sparkSession.sparkContext.defaultParallelism
+    tiles = later.repartition(runs.sparkSession.sparkContext.defaultParallelism, "project", "tile")
     return (
-        left.repartition(tasks, "family", "tile")
-        .join(right, ["family", "tile"])
-        .where(F.col("repo_a") < F.col("repo_b"))
-        .groupBy("repo_a", "repo_b")
-        .agg(
-            F.sum("shas").alias("shared"),
-            (F.sum("shas") / either).alias("jaccard"),
-            F.sum("credited_a").alias("credited_a"),
-            F.sum("credited_b").alias("credited_b"),
+        tiles.join(earlier, ["project", "tile"])
+        .where(F.col("other.number").between(F.col("run.number") + 1, F.col("run.last")))
+        .select(
+            F.least("run.owner", "other.owner").alias("a"),
+            F.greatest("run.owner", "other.owner").alias("b"),
+            (F.least("run.stop", "other.stop") - F.col("other.start")).alias("length"),
         )
     )
 
 
-def _family_members(holdings: DataFrame) -> DataFrame:
-    """Per family and repository in it: the family's ``shas``, those ``credited`` to it, and its own ``size``."""
+def _families(holdings: DataFrame) -> DataFrame:
+    """Commits with the same several holders and the same ``credited`` one: their number, ``shas``, and one ``sha``."""
     # 192 bits that do not depend on order stand for the set of holders, which is never gathered in a row.
     fingerprint = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "repo")) for seed in range(3)))
-    credit = materialize(
+    return (
         holdings.groupBy("sha")
         .agg(
             fingerprint.alias("family"),
             F.count("*").alias("holders"),
-            F.min(F.struct("fetched_at", "repo"))["repo"].alias("repo"),
+            F.min(F.struct("fetched_at", "repo"))["repo"].alias("credited"),
         )
         .where(F.col("holders") > 1)
-        .groupBy("family", "holders", "repo")
-        .agg(F.count("*").alias("credited"), F.min("sha").alias("sha"))
+        .groupBy("family", "holders", "credited")
+        .agg(F.count("*").alias("shas"), F.min("sha").alias("sha"))
     )
-    # Any one commit of a family tells which repositories are in it.
-    families = credit.groupBy("family", "holders").agg(F.sum("credited").alias("shas"), F.min("sha").alias("sha"))
-    sizes = holdings.groupBy("repo").agg(F.count("*").alias("size"))
-    members = lookup(lookup(holdings.drop("fetched_at"), families, "sha"), sizes, "repo")
-    return members.join(credit.select("family", "repo", "credited"), ["family", "repo"], "left").fillna({"credited": 0})

@@ -6,11 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgelens import entities
-from forgelens.analytics import small_histories
 from forgelens.functions.names import distinct_names
 from forgelens.operators.chains import BLOCK_SIZE, chain_ends, number_nodes
-from forgelens.operators.kernels import in_whole_groups
-from forgelens.operators.keys import counted_keys, first_per_key
 from forgelens.operators.reachability import mark_reachable
 from forgelens.session import materialize
 
@@ -43,48 +40,7 @@ def first_parent_depths(docs: DataFrame, block_size: int = BLOCK_SIZE) -> DataFr
 
     The line is ``truncated`` if its root names a first parent that the repository lacks.
     """
-    small, large = _split_by_size(docs, block_size, parent=F.get("parents.sha", 0))
-    depths = small.mapInArrow(in_whole_groups(small_histories.depths, "repo", block_size), small_histories.DEPTHS)
-    return depths if large is None else depths.unionByName(_depths_across_blocks(large, block_size))
-
-
-def reachability_from_head(docs: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Each commit's ``status`` as seen from its repository's newest commit, ``head_sha``.
-
-    It is ``mainline`` if first parents lead to it, ``merged`` if any parents do, and else ``unreached``.
-    """
-    small, large = _split_by_size(docs, block_size, parents=F.col("parents.sha"))
-    marked = small.mapInArrow(in_whole_groups(small_histories.statuses, "repo", block_size), small_histories.STATUSES)
-    if large is not None:
-        marked = marked.unionByName(_statuses_across_blocks(large, block_size))
-    status = F.when(F.col("mainline"), "mainline").when(F.col("reached"), "merged").otherwise("unreached")
-    return marked.select("repo", "sha", "head_sha", status.alias("status"))
-
-
-def _split_by_size(docs: DataFrame, block_size: int, **columns: Column) -> tuple[DataFrame, DataFrame | None]:
-    """The commits of the repositories that fit in a block, and those of the larger ones if there are any.
-
-    The first are gathered by repository, in one shuffle. The others are numbered in time order, which
-    spreads a repository over many blocks but keeps most commits in the same block as their parents.
-    """
-    order = ["repo", "committed_at", "sha"]
-    deliveries = docs.withColumns({"committed_at": F.col("commit.committer.date"), **columns})
-    deliveries = deliveries.select(*order, "fetched_at", *columns)
-
-    def commits(rows: DataFrame, *partitioning: str) -> DataFrame:
-        first = first_per_key(rows, ["sha", "repo", *partitioning], ["fetched_at"])
-        return first.select(*order, *columns)
-
-    oversized, count = counted_keys(docs.groupBy("repo").count().where(F.col("count") > block_size))
-    # Gathering by the name itself would be merged with the join, which could then not split a hot repository.
-    gathered = deliveries.join(oversized, "repo", "left_anti").withColumn("home", F.xxhash64("repo"))
-    small = commits(gathered.repartition("home"), "home").sortWithinPartitions(*order)
-    if not count:
-        return small, None
-    return small, number_nodes(commits(deliveries).join(oversized, "repo", "left_semi"), order)
-
-
-def _depths_across_blocks(commits: DataFrame, block_size: int) -> DataFrame:
+    commits = _numbered_commits(docs, parent=F.get("parents.sha", 0))
     linked = commits.join(commits.selectExpr("repo", "sha AS parent", "node AS next"), ["repo", "parent"], "left")
     as_root = F.when(F.isnull("next"), F.struct("sha", F.isnotnull("parent").alias("truncated")))
     nodes = linked.select("repo", "sha", "node", "next", as_root.alias("root"))
@@ -93,7 +49,12 @@ def _depths_across_blocks(commits: DataFrame, block_size: int) -> DataFrame:
     )
 
 
-def _statuses_across_blocks(commits: DataFrame, block_size: int) -> DataFrame:
+def reachability_from_head(docs: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Each commit's ``status`` as seen from its repository's newest commit, ``head_sha``.
+
+    It is ``mainline`` if first parents lead to it, ``merged`` if any parents do, and else ``unreached``.
+    """
+    commits = _numbered_commits(docs, parents=F.col("parents.sha"))
     links = (
         commits.select("repo", "node", F.posexplode_outer("parents").alias("position", "sha"))
         .join(commits.selectExpr("repo", "sha", "node AS parent"), ["repo", "sha"], "left")
@@ -109,4 +70,11 @@ def _statuses_across_blocks(commits: DataFrame, block_size: int) -> DataFrame:
     graph = materialize(links.join(heads.select("head"), F.col("node") == F.col("head"), "left"))
     graph = mark_reachable(graph, "mainline", F.array("first_parent"), F.isnotnull("head"), block_size)
     graph = mark_reachable(graph, "reached", F.col("all_parents"), F.col("mainline"), block_size)
-    return commits.join(graph, "node").join(heads, "repo").select("repo", "sha", "head_sha", "mainline", "reached")
+    status = F.when(F.col("mainline"), "mainline").when(F.col("reached"), "merged").otherwise("unreached")
+    return commits.join(graph, "node").join(heads, "repo").select("repo", "sha", "head_sha", status.alias("status"))
+
+
+def _numbered_commits(docs: DataFrame, **columns: Column) -> DataFrame:
+    """Commits numbered in time order, which spreads a repository over blocks but keeps most near their parents."""
+    commits = entities.repository_commits(docs, committed_at="commit.committer.date", **columns)
+    return number_nodes(commits.select("repo", "committed_at", "sha", *columns), ["repo", "committed_at", "sha"])

@@ -43,24 +43,6 @@ def spread(size: int, sources: np.ndarray, targets: np.ndarray, seeds: np.ndarra
     return np.array(origin, np.int64)
 
 
-def in_whole_groups(solve: Callable[[pa.Table], pa.Table], key: str, block_size: int) -> BatchFunction:
-    """Apply ``solve`` to blocks of whole groups. Rows come sorted by key, and no group exceeds a block."""
-
-    def run(batches):
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) > block_size:
-                rows = pa.Table.from_batches(held)
-                last_group = pc.index(rows[key], rows[key][-1]).as_py()
-                yield from solve(rows[:last_group]).to_batches()
-                held = rows[last_group:].to_batches()
-        if sum(map(len, held)):
-            yield from solve(pa.Table.from_batches(held)).to_batches()
-
-    return run
-
-
 def chain_tracer(label: str) -> Callable[[pa.Table], pa.Table]:
     """Follow ``next`` to the last node inside the block, adding ``end``, ``distance`` and ``exit``."""
 

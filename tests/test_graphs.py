@@ -2,12 +2,13 @@
 
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
+from itertools import combinations
 from random import Random
 
 import pytest
 
 from forgelens.analytics import queries, sql
-from forgelens.analytics.forks import shared_commits
+from forgelens.analytics.forks import commit_runs, overlapping_runs, shared_commits
 from forgelens.analytics.history import first_parent_depths, reachability_from_head
 from forgelens.operators.chains import follow_links
 from forgelens.operators.components import connected_components
@@ -123,6 +124,29 @@ def test_shared_commits_in_tiles(spark, awkward_archive):
     assert_matches_sql(pairs, awkward_archive, sql.SHARED_COMMITS)
 
 
+def test_shared_commits_of_tangled_holdings(spark):
+    random = Random(5)
+    held = {f"r{n}": set(random.sample(range(40), random.randint(1, 25))) for n in range(12)}
+    fetches = sorted((random.randint(1, 3), repo, sha) for repo in held for sha in held[repo])
+    credited = {sha: repo for _, repo, sha in reversed(fetches)}
+    expected = []
+    for a, b in combinations(sorted(held), 2):
+        if credits := [credited[sha] for sha in held[a] & held[b]]:
+            jaccard = len(credits) / len(held[a] | held[b])
+            expected.append((a, b, len(credits), jaccard, credits.count(a), credits.count(b)))
+    docs = frame(spark, "commit_docs", [commit(str(sha), repo, f"2024-03-0{day}") for day, repo, sha in fetches])
+    assert_same_rows(tuples(shared_commits(docs, tile_size=5)), sorted(expected))
+
+
+def test_nested_forks_form_about_one_row_per_pair(spark):
+    forks = 300
+    history = "explode(transform(sequence(0, id), n -> string(n))) AS sha"
+    docs = spark.range(forks).selectExpr("string(id) AS repo", history, f"{forks} - id AS fetched_at")
+    pairs = forks * (forks - 1) // 2
+    assert overlapping_runs(commit_runs(docs), tile_size=100).count() == pairs + forks
+    assert shared_commits(docs).where("shared = 1 + least(int(repo_a), int(repo_b))").count() == pairs
+
+
 def test_committer_influence(spark, archive):
     deliveries = sorted(read_archive(archive, "commit_docs"), key=lambda row: (row["fetched_at"], row["repo"]))
     weights = Counter()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forgelens.collection.endpoints import FEEDS, ISSUE_FEED, Feed, listed_repositories
 from forgelens.collection.paging import COMPLETE, chain_outcomes, visit_pages
-from forgelens.functions.documents import STRICT_JSON, on_one_line, set_members, split_array, text_fields
+from forgelens.functions import documents
 from forgelens.functions.times import TimeWindow, leading_date
 from forgelens.operators.frames import small_frame, stack
 from forgelens.sources.feeds import land_feed, read_landed
@@ -48,19 +48,18 @@ def collect(
     source: PageSource,
     destination: Store,
     *,
-    check_names: bool = True,
     keep_order: bool = False,
 ) -> CollectionReport:
     """Replace the feed at ``destination`` with the documents of the repositories in ``repo_list``.
 
     A repository lands all of its documents or, if its chain of pages breaks, none. The new feed takes
-    the old one's place only when it is complete. Lines that are no ``owner/name`` are not asked for
-    unless ``check_names`` is off. With ``keep_order`` each document records where in the collection it
-    came, in a ``collected`` member, because filing by day loses that order.
+    the old one's place only when it is complete. Lines that are no ``owner/name`` are not asked for.
+    With ``keep_order`` each document records where in the collection it came,
+    in a ``collected`` member, because filing by day loses that order.
     """
     paged = feed.dated_by is not None
     listed = listed_repositories(repo_list)
-    asked = F.col("well_formed") | F.lit(not check_names)
+    asked = F.col("well_formed")
     first_url = feed.first_url(source.api_url, F.col("repo"), window)
     starts = listed.where(asked).select("repo", F.lit(feed.name).alias("feed"), first_url.alias("url"))
     responses = source.responses(starts, follow=paged)
@@ -82,7 +81,7 @@ def collect(
         if paged:
             land_feed(landing, _paged_documents(feed, pages, keep_order))
         else:
-            land_feed(landing, pages.select(on_one_line(F.col("body")).alias("data")))
+            land_feed(landing, pages.select(documents.on_one_line(F.col("body")).alias("data")))
 
     report = CollectionReport(**outcomes.measures)
     left_out = report.failed_repositories or report.malformed_lines
@@ -111,15 +110,15 @@ def _paged_documents(feed: Feed, pages: DataFrame, keep_order: bool) -> DataFram
     lands a second time as an opening: state ``open`` as of its creation, and otherwise unchanged.
     """
     element = F.col("element")
-    shape = text_fields([feed.dated_by, "state", "created_at"])
-    elements = pages.select(
-        "repo", F.col("step").alias("page"), F.posexplode(split_array(F.col("body"))).alias("position", "element")
-    ).withColumn("doc", F.from_json(element, shape, STRICT_JSON))
+    shape = documents.text_fields([feed.dated_by, "state", "created_at"])
+    in_page = F.posexplode(documents.split_array(documents.protect_numbers(F.col("body"))))
+    elements = pages.select("repo", F.col("step").alias("page"), in_page.alias("position", "element"))
+    elements = elements.withColumn("doc", F.from_json(element, shape, documents.STRICT_JSON))
 
     def line(copy: int, dated_by: str, **members: Column) -> Column:
         if keep_order:
             members["collected"] = F.struct(F.lit(copy).alias("copy"), "page", "position")
-        data = set_members(element, repo=F.col("repo"), **members)
+        data = documents.set_members(element, repo=F.col("repo"), **members)
         return F.struct(leading_date(F.col(f"doc.{dated_by}")).alias("day"), data.alias("data"))
 
     lines = [line(0, feed.dated_by)]
@@ -128,4 +127,5 @@ def _paged_documents(feed: Feed, pages: DataFrame, keep_order: bool) -> DataFram
         created_at = F.coalesce(as_sent, F.col("doc.created_at").cast("variant"))
         opening = line(1, "created_at", state=F.lit("open"), updated_at=created_at)
         lines.append(F.when(F.col("doc.state") == "closed", opening))
-    return elements.select(F.inline(F.array(*lines))).where(F.isnotnull("data"))
+    edited = elements.select(F.inline(F.array(*lines))).where(F.isnotnull("data"))
+    return edited.withColumn("data", documents.restore_numbers(F.col("data")))

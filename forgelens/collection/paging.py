@@ -1,8 +1,8 @@
-"""Walking the chains of pages in a log of responses. Only urls take part; bodies are never shuffled here."""
+"""Walking the chains of pages in a log of responses. The walk needs only urls, and only its pages are parsed."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.functions.documents import count_objects, is_object
@@ -20,22 +20,27 @@ def visit_pages(responses: DataFrame, starts: DataFrame, paged: bool = True) ->
     Rows have the ``step`` from the start, the page's ``response_id``, its number of ``documents`` (null
     unless it is sound), its ``next_url``, and the url's ``failed_attempts``.
     """
-    body, good = F.col("body"), F.col("status") == 200
-    documents = count_objects(body) if paged else F.when(is_object(body), 1)
     link = F.when(F.lit(paged), F.col("next_url"))
-    page = F.when(good, F.struct("response_id", documents.alias("documents"), link.alias("next_url")))
+    page = F.when(F.col("status") == 200, F.struct("response_id", link.alias("next_url")))
     pages = (
-        responses.select("url", F.explode(F.array(page)).alias("page"))
-        .groupBy("url")
-        .agg(F.min("page").alias("page"), F.count_if(F.isnull("page")).alias("failed_attempts"))
+        responses.groupBy("url")
+        .agg(F.min(page).alias("page"), F.count_if(page.isNull()).alias("failed_attempts"))
         .select("url", "page.*", "failed_attempts")
     )
-    if not paged:
-        return materialize(starts.withColumn("step", F.lit(0)).join(pages, "url", "left"))
-    pages = materialize(pages)
-    links = pages.where(F.isnotnull("documents")).selectExpr("url AS node", "next_url AS next")
-    visited = follow_links(links, starts.withColumnRenamed("url", "node"))
-    return visited.withColumnRenamed("node", "url").join(pages, "url", "left")
+    walked = starts.withColumn("step", F.lit(0))
+    if paged:
+        pages = materialize(pages)
+        links = pages.selectExpr("url AS node", "next_url AS next")
+        walked = follow_links(links, starts.withColumnRenamed("url", "node")).withColumnRenamed("node", "url")
+    reached = materialize(walked.join(pages, "url", "left"))
+
+    body = F.col("body")
+    documents = count_objects(body) if paged else F.when(is_object(body), 1)
+    wanted = responses.join(reached.select("response_id"), "response_id", "left_semi")
+    judged = reached.join(wanted.select("response_id", documents.alias("documents")), "response_id", "left")
+    broken_at = F.min(F.when(F.isnull("documents"), F.col("step"))).over(Window.partitionBy("repo", "feed"))
+    followed = judged.withColumn("last_step", F.coalesce(broken_at, "step")).where("step <= last_step")
+    return materialize(followed.drop("last_step"))
 
 
 def chain_outcomes(visits: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ value that does not cast can be reported instead of silently becoming null.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,12 +25,15 @@ STRICT_JSON = {
 ANY_OBJECT = StructType()
 ALL_MEMBERS = MapType(StringType(), StringType())
 
-# The parser respells numbers such as 1.50, 1e3 and -0. These patterns spot where it may have done so.
-_PARSED_FRACTION = r'^(-?\d+\.\d|"-?Infinity")'
-_NEGATIVE_ZERO = r"-0[\s,}]"
-_LONGEST_FRACTION = 26
-# The text up to the next number outside any string, and that number.
-_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)'
+# The parser respells numbers such as 1.50, 1e3 and -0, and rounds long ones. They pass it as marked strings.
+_FRAGILE = r"(?:-?\d++[.eE]|-0|-?\d{19})"
+_MAYBE_FRAGILE = rf"[:,\[]\s*+{_FRAGILE}"
+# The text up to the next such number outside any string, and that number.
+_NEXT_FRAGILE = (
+    rf'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++|(?!{_FRAGILE})-?\d++)*+)'
+    r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,\]}])"
+)
+_NUMBER_MARK = f"number-{uuid.uuid4().hex}:"
 
 
 def text_fields(paths: Iterable[str]) -> StructType:
@@ -47,34 +51,40 @@ def text_fields(paths: Iterable[str]) -> StructType:
     return StructType([field(name) for name in below])
 
 
-def parse_documents(lines: DataFrame, shape: StructType | MapType = ANY_OBJECT) -> DataFrame:
+def parse_documents(lines: DataFrame, shape: StructType | MapType = ANY_OBJECT, verbatim: bool = False) -> DataFrame:
     """Parse the ``data`` column once into ``doc``, which is null unless the text is one JSON object.
 
     A field whose JSON type does not fit the shape, such as text in place of an object, is null, and
-    the row is flagged in the added ``misfit`` column.
+    the row is flagged in the added ``misfit`` column. With ``verbatim``, numbers keep their spelling.
     """
+    text = protect_numbers(F.col("data")) if verbatim else F.col("data")
+    lines = lines.withColumn("_text", text)
     # A generator keeps the optimizer from copying the parse into every filter on its result.
-    parsed = lines.withColumn("_parsed", F.explode(F.array(_parse(F.col("data"), shape))))
+    parsed = lines.withColumn("_parsed", F.explode(F.array(_parse(F.col("_text"), shape))))
     flawed = F.col("_parsed.error").isNotNull()
     sound = F.when(flawed, is_object(F.col("data"))).otherwise(_holds_one_value(F.col("_parsed")))
     doc = F.when(sound, F.get("_parsed.values", 0))
-    return parsed.withColumns({"doc": doc, "misfit": flawed}).drop("_parsed")
+    if verbatim:
+        marked = F.octet_length("_text") != F.octet_length("data")
+        doc = F.when(marked, F.transform(F.array(doc), lambda value: _restored(value, shape))[0]).otherwise(doc)
+    return parsed.withColumns({"doc": doc, "misfit": flawed}).drop("_parsed", "_text")
 
 
 def parse_members(lines: DataFrame) -> DataFrame:
-    """Like `parse_documents`, with ``doc`` mapping each top-level key to its value as it was written.
+    """Like `parse_documents`, with ``doc`` mapping each top-level key to its value. Nested values are JSON text."""
+    return parse_documents(lines, ALL_MEMBERS, verbatim=True).drop("misfit")
+
+
+def protect_numbers(text: Column) -> Column:
+    """JSON in which the numbers that parsing would respell are strings, which `restore_numbers` turns back."""
+    marked = F.regexp_replace(text, _NEXT_FRAGILE, f'$1"{_NUMBER_MARK}$2"')
+    return F.when(text.rlike(_MAYBE_FRAGILE), marked).otherwise(text)
 
-    Nested values are JSON text. Only lines with a number that the parser would respell are read twice.
-    """
-    documents = parse_documents(lines, ALL_MEMBERS).drop("misfit")
-    quoted = F.from_json(F.regexp_replace("data", _NEXT_NUMBER, '$1"$2"'), ALL_MEMBERS, STRICT_JSON)
-    as_written = F.map_zip_with(
-        "doc", quoted, lambda _, plain, exact: F.when(plain.rlike(r"^[\[{]"), plain).otherwise(exact)
-    )
-    values = F.map_values("doc")
-    respelled = F.exists(values, lambda v: (F.octet_length(v) <= _LONGEST_FRACTION) & v.rlike(_PARSED_FRACTION))
-    respelled |= F.array_contains(values, "0").eqNullSafe(True) & F.col("data").rlike(_NEGATIVE_ZERO)
-    return documents.withColumn("doc", F.when(respelled, as_written).otherwise(F.col("doc")))
+
+def restore_numbers(text: Column) -> Column:
+    """Protected JSON, or one value of it as text, with its numbers as they were written."""
+    unmarked = F.regexp_replace(text, rf'"?{_NUMBER_MARK}([^"]++)"?', "$1")
+    return F.when(text.contains(_NUMBER_MARK), unmarked).otherwise(text)
 
 
 def is_object(text: Column) -> Column:
@@ -147,3 +157,15 @@ def _parse(text: Column, shape: DataType) -> Column:
 
 def _holds_one_value(parsed: Column) -> Column:
     return (F.size(parsed["values"]) == 2) & F.get(parsed["values"], 1).isNull()
+
+
+def _restored(value: Column, shape: DataType) -> Column:
+    """`restore_numbers` on every text inside a parsed value."""
+    if isinstance(shape, StructType):
+        fields = (_restored(value[field.name], field.dataType).alias(field.name) for field in shape)
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(shape, MapType):
+        return F.transform_values(value, lambda _, member: _restored(member, shape.valueType))
+    if isinstance(shape, ArrayType):
+        return F.transform(value, lambda element: _restored(element, shape.elementType))
+    return restore_numbers(value)

@@ -16,7 +16,8 @@ from forgelens.session import materialize, materialize_measured, sql_settings
 
 BLOCK_SIZE = 2**16
 
-_HOPS_PER_PASS = 8
+_DOUBLINGS_PER_PASS = 3
+_HOPS_PER_PASS = 2**_DOUBLINGS_PER_PASS
 
 
 def number_nodes(rows: DataFrame, order: Sequence[str | Column]) -> DataFrame:
@@ -70,10 +71,10 @@ def _hop(visited: DataFrame, jumps: DataFrame, stride: int) -> DataFrame:
 
 def _lengthen(jumps: DataFrame) -> DataFrame:
     """Jumps that are `_HOPS_PER_PASS` times as long, less those that would run off their chain's end."""
-    longer, onward = jumps, jumps.toDF("next", "_beyond")
-    for _ in range(_HOPS_PER_PASS - 1):
-        longer = longer.join(onward, "next").select("node", F.col("_beyond").alias("next"))
-    return materialize(longer)
+    for _ in range(_DOUBLINGS_PER_PASS):
+        doubled = jumps.join(jumps.toDF("next", "_beyond"), "next")
+        jumps = materialize(doubled.select("node", F.col("_beyond").alias("next")))
+    return jumps
 
 
 def chain_ends(nodes: DataFrame, label: str, block_size: int = BLOCK_SIZE) -> DataFrame:

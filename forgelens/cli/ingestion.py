@@ -13,15 +13,16 @@ from forgelens.cli.options import FEED_FOLDER, OUT, Commands, one_of, option
 from forgelens.collection import collector
 from forgelens.collection.compaction import compact_commit_feed
 from forgelens.collection.endpoints import FEEDS
+from forgelens.exploration import flat_tables
 from forgelens.functions.times import TimeWindow
-from forgelens.operators.frames import flatten, small_frame
+from forgelens.operators.frames import small_frame
 from forgelens.plans.refresh import Refresh
 from forgelens.quality import required_keys
 from forgelens.sources.archive import RESPONSES
-from forgelens.sources.feeds import LOADED_SUFFIX, read_feed, read_inferred
+from forgelens.sources.feeds import LOADED_SUFFIX, read_feed
 from forgelens.sources.pages import LivePages, PageSource, RecordedPages
 from forgelens.sources.rest import TOKEN_VARIABLE, RestClient, environment_token
-from forgelens.sources.store import Store, Table
+from forgelens.sources.store import Store
 
 commands = Commands()
 
@@ -98,11 +99,10 @@ def compact_feed(spark: SparkSession, args: Namespace) -> None:
     compact_commit_feed(read_feed(spark, args.folder, LOADED_SUFFIX), Store(spark, args.out))
 
 
-@commands.command(option("--folder", required=True, help="a folder of JSON lines, or a landed feed"), OUT)
+@commands.command(FEED_FOLDER, option("--suffix", default=LOADED_SUFFIX, help="how the files' names end"), OUT)
 def flatten_feed(spark: SparkSession, args: Namespace) -> None:
     """Store a feed as the table flat_documents, with inferred types and a dotted column per nested field."""
-    with Store(spark, args.out).transaction() as store:
-        store.replace(Table("flat_documents"), flatten(read_inferred(spark, args.folder)))
+    flat_tables.flatten_feed(Store(spark, args.out), args.folder, args.suffix)
 
 
 def _request(spark: SparkSession, args: Namespace) -> tuple[DataFrame, TimeWindow, PageSource]:

@@ -33,11 +33,8 @@ _MODEL_SIZE = (
     OUT,
 )
 def split(spark: SparkSession, args: Namespace) -> None:
-    """Split a folder of documents at random into train and test CSV files, and print where they are."""
-    output = Store(spark, args.out)
-    split_feed(args.folder, output, args.target, args.train_portion, args.suffix, args.seed)
-    for name in ("train", "test"):
-        print(name, output.file_set(name))
+    """Split a folder of documents at random, replacing the train and test folders of CSV files."""
+    split_feed(spark, args.folder, args.out, args.target, args.train_portion, args.suffix, args.seed)
 
 
 @commands.command(FEED_FOLDER, MODEL_DIR, WAREHOUSE, *_MODEL_SIZE)

@@ -14,6 +14,7 @@ from forgelens.functions.times import LOOKBACK_DAYS, DateRange
 from forgelens.quality.required_keys import Suite
 from forgelens.sources.archive import SCHEMAS
 from forgelens.sources.feeds import read_feed
+from forgelens.sources.publishing import publish_table
 from forgelens.sources.store import Store
 from forgelens.warehouse.deliveries import load_batches
 from forgelens.warehouse.loader import load_feed, load_passing_batches
@@ -40,13 +41,15 @@ def init(spark: SparkSession, args: Namespace) -> None:
         option("--transforms", nargs="+", choices=TRANSFORMS, help="the tables to fill"),
         option("--scripts", nargs="+", type=Path, metavar="TABLE.sql", help="your own Spark SQL, run in order"),
     ),
+    option("--parameters", nargs="+", default=[], metavar="NAME=VALUE", help="what :NAME stands for in the scripts"),
     COMMIT,
 )
 def load(spark: SparkSession, args: Namespace) -> None:
     """Stage a raw feed once and load it into tables, all or nothing."""
     warehouse = Store(spark, args.warehouse)
     if args.scripts:
-        load_with_scripts(warehouse, args.folder, [Script.read(file) for file in args.scripts], args.commit)
+        parameters = dict(pair.partition("=")[::2] for pair in args.parameters)
+        load_with_scripts(warehouse, args.folder, [Script.read(file) for file in args.scripts], args.commit, parameters)
     else:
         load_feed(warehouse, args.folder, [TRANSFORMS[name] for name in args.transforms], args.commit)
 
@@ -122,12 +125,12 @@ def test_models(spark: SparkSession, args: Namespace) -> None:
 @commands.command(
     WAREHOUSE,
     option("table"),
-    option("--to", required=True, help="a folder that does not exist yet"),
+    option("--to", required=True, help="a new folder, or one that an earlier export made"),
     option("--format", default="parquet", choices=["parquet", "orc", "json"]),
 )
 def export(spark: SparkSession, args: Namespace) -> None:
-    """Copy a table's current rows to plain files, for tools that do not read the store."""
-    Store(spark, args.warehouse).read(args.table).write.format(args.format).save(args.to)
+    """Make a folder of plain files hold a table's current rows, for tools that do not read the store."""
+    publish_table(Store(spark, args.warehouse), args.table, args.to, args.format)
 
 
 @commands.command(WAREHOUSE, option("tables", nargs="+"))
@@ -138,7 +141,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
             store.compact(name)
 
 
-@commands.command(option("store", help="the folder of a warehouse, landed feed, model or split"))
+@commands.command(option("store", help="the folder of a warehouse, landed feed or model"))
 def unused_folders(spark: SparkSession, args: Namespace) -> None:
     """Print the folders that hold only replaced or unpublished data. Nothing is removed."""
     for folder in Store(spark, args.store).unused_folders():

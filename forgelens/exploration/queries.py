@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.exploration.fields import field_census
+from forgelens.exploration.flat_tables import FLAT_DOCUMENTS, flatten_feed
 from forgelens.exploration.inventory import file_inventory
 from forgelens.exploration.wide_tables import combine_documents, pick_columns, wide_table_settings
-from forgelens.operators.frames import flatten, stack
+from forgelens.operators.frames import flatten, quoted, stack
 from forgelens.session import materialize
 from forgelens.sources.archive import read_dataset
 from forgelens.sources.feeds import ARCHIVED_FEEDS, LOADED_SUFFIX, locate_feed, read_feed
 from forgelens.sources.store import Store, Table
 
 IDENTIFYING_KEYS = ("sha", "id", "node_id", "url", "repo", "full_name", "state", "created_at")
+SHOWN_CELLS = {
+    "sha": "sha",
+    "repo": "repo",
+    "author_id": "author.id",
+    "committer_date": "commit.committer.date",
+    "message": "commit.message",
+    "comment_count": "commit.comment_count",
+    "verified": "commit.verification.verified",
+}
 
 
 def raw_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,6 +60,29 @@ def union_feeds_by_name(spark: SparkSession, data_dir: str, keys: Sequence[str]
         return materialize(picked) if ambiguous else picked
 
 
+def scan_inferred_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw commits as a flat table of inferred types, and show some cells and all that each row fills."""
+    store = Store.scratch(spark)
+    line_id, path = flatten_feed(store, locate_feed(spark, data_dir, "commits")).origin
+    with wide_table_settings(spark):
+        flat = store.read(FLAT_DOCUMENTS)
+        types = {name: kind.partition("<")[0] for name, kind in flat.dtypes if name not in (line_id, path)}
+        cells = defaultdict(lambda: F.lit(None), {name: F.col(quoted(name)) for name in flat.columns})
+        parents = cells["parents"]
+        is_array = types.get("parents") == "array"
+        length = F.array_size(parents) if is_array else F.json_array_length(parents.cast("string"))
+        filled = F.array(*(F.when(cells[name].isNotNull(), f"{name}:{kind}") for name, kind in types.items()))
+        return materialize(
+            flat.select(
+                cells[line_id].alias("line_id"),
+                cells[path].alias("path"),
+                *(cells[name].cast("string").alias(alias) for alias, name in SHOWN_CELLS.items()),
+                length.alias("parent_count"),
+                F.sort_array(F.array_compact(filled.cast("array<string>"))).alias("filled"),
+            )
+        )
+
+
 def _all_feeds(spark: SparkSession, data_dir: str, suffix: str = "") -> DataFrame:
     return stack(
         read_feed(spark, locate_feed(spark, data_dir, feed), suffix).withColumn("feed", F.lit(feed))

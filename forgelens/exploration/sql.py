@@ -1,6 +1,6 @@
 """The exploration results stated in plain DuckDB SQL, for the tests to compare with."""
 
-from forgelens.exploration.queries import IDENTIFYING_KEYS
+from forgelens.exploration.queries import IDENTIFYING_KEYS, SHOWN_CELLS
 from forgelens.sources.sql import LINES, leading_date
 
 _ROLES = ("author", "committer")
@@ -22,13 +22,15 @@ SELECT feed, path, loaded, batch_date,
     line_count, documents, bytes::BIGINT AS byte_count
 FROM files f"""
 
-FIELD_CENSUS = f"""WITH RECURSIVE {LINES},
+_MEMBERS = f"""{LINES},
 members AS (
     SELECT feed, path, line_id, NULL::VARCHAR AS field, doc AS value FROM documents
     UNION ALL
     SELECT feed, path, line_id, concat_ws('.', field, member.key), member.value
     FROM (SELECT *, unnest(map_entries(value::MAP(VARCHAR, JSON))) AS member
-          FROM members WHERE json_type(value) = 'OBJECT'))
+          FROM members WHERE json_type(value) = 'OBJECT'))"""
+
+FIELD_CENSUS = f"""WITH RECURSIVE {_MEMBERS}
 SELECT feed, field,
     CASE coalesce(json_type(value), 'NULL') WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array'
         WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
@@ -43,3 +45,21 @@ FROM commit_docs"""
 
 COMBINED_FEEDS = f"""WITH {LINES}
 SELECT feed, path, {", ".join(f"doc ->> '{key}' AS {key}" for key in IDENTIFYING_KEYS)} FROM documents"""
+
+_SHOWN = ", ".join(f"max(value ->> '$') FILTER (field = '{name}') AS {alias}" for alias, name in SHOWN_CELLS.items())
+
+INFERRED_CELLS = f"""WITH RECURSIVE {_MEMBERS},
+cells AS (
+    SELECT line_id, field, value, json_type(value) AS kind FROM members
+    WHERE feed = 'commits' AND kind NOT IN ('OBJECT', 'NULL')),
+types AS (
+    SELECT field, CASE
+        WHEN bool_and(kind LIKE '%BIGINT' AND try_cast(value::VARCHAR AS BIGINT) IS NOT NULL) THEN 'bigint'
+        WHEN bool_and(kind LIKE '%BIGINT' OR kind = 'DOUBLE') THEN 'double'
+        WHEN bool_and(kind = 'BOOLEAN') THEN 'boolean' WHEN bool_and(kind = 'ARRAY') THEN 'array'
+        ELSE 'string' END AS type
+    FROM cells GROUP BY field)
+SELECT line_id, path, {_SHOWN},
+    max(json_array_length(value)) FILTER (field = 'parents' AND kind = 'ARRAY')::INT AS parent_count,
+    coalesce(list_sort(list(DISTINCT field || ':' || type) FILTER (field IS NOT NULL)), []) AS filled
+FROM documents LEFT JOIN (cells JOIN types USING (field)) USING (line_id) WHERE feed = 'commits' GROUP BY ALL"""

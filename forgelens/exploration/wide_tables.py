@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.functions.documents import parse_members
-from forgelens.operators.frames import distinct_map_keys, spread
+from forgelens.operators.frames import map_keys_and_rows, spread
 from forgelens.session import cached, sql_settings
 from forgelens.sources.store import Store, Table
 
@@ -34,8 +34,8 @@ def combine_documents(store: Store, table: str, lines: DataFrame, origin: Sequen
     """
     parsed = parse_members(lines).where(F.isnotnull("doc")).select(*origin, "doc")
     with cached(parsed) as documents, wide_table_settings(store.spark), store.transaction() as changes:
-        keys = distinct_map_keys(documents, "doc")
-        names = [_free_name(name, keys) for name in origin]
+        keys, _ = map_keys_and_rows(documents, "doc")
+        names = [free_name(name, keys) for name in origin]
         changes.replace(Table(table), documents.select(*origin, *spread("doc", keys)).toDF(*names, *keys))
     return names
 
@@ -50,5 +50,6 @@ def pick_columns(wide: DataFrame, names: Sequence[str]) -> DataFrame:
     return numbered.select(*(column(name).alias(name) for name in names))
 
 
-def _free_name(name: str, taken: Sequence[str]) -> str:
-    return _free_name(f"_{name}", taken) if name in taken else name
+def free_name(name: str, taken: Sequence[str]) -> str:
+    """The name, with as many underscores in front as it takes to differ from those taken."""
+    return free_name(f"_{name}", taken) if name in taken else name

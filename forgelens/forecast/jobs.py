@@ -46,17 +46,15 @@ def train(
     warehouse: Store, feed_dir: str, model_dir: str, settings: ModelSettings = ModelSettings()
 ) -> TrainingReport:
     """Fit on a raw commit feed's earlier days, save the model, and publish its predictions for the rest."""
-    spark = warehouse.spark
-    series = DailySeries.of_lines(read_feed(spark, feed_dir, LOADED_SUFFIX)).require_days()
+    series = DailySeries.of_lines(read_feed(warehouse.spark, feed_dir, LOADED_SUFFIX)).require_days()
     model = DailyModel.fit(series.rows.where(~F.col("is_test")), settings)
-    model.save(spark, model_dir)
-    predictions = model.predict(series.rows.where("is_test")).withColumns(
-        {
-            "value": F.col("commit_count"),
-            "diff": F.col("commit_count") - F.col("prediction"),
-            "date": F.col("commit_date"),
-        }
-    )
+    model.save(warehouse.spark, model_dir)
+    return predict_holdout(warehouse, series, model)
+
+
+def predict_holdout(warehouse: Store, series: DailySeries, model: DailyModel) -> TrainingReport:
+    """Replace the prediction table with the model's predictions for the held-out days, and their errors."""
+    predictions = with_errors(model.predict(series.rows.where("is_test")))
     with warehouse.transaction() as store:
         written = store.replace(PREDICTION, predictions, **error_percentiles(F.abs("diff")))
     report = TrainingReport(model.train_days, written.rows, series.skipped, written.measures)
@@ -64,6 +62,12 @@ def train(
     return report
 
 
+def with_errors(predicted: DataFrame) -> DataFrame:
+    """Add to predicted days what `PREDICTION` has besides: the ``date``, the true ``value`` and their ``diff``."""
+    count = F.col("commit_count")
+    return predicted.withColumns({"value": count, "diff": count - F.col("prediction"), "date": F.col("commit_date")})
+
+
 def score(model_dir: str, series: DailySeries) -> DataFrame:
     """Every day's count and the saved model's ``prediction`` of it. Nothing is fitted."""
     model = DailyModel.load(series.rows.sparkSession, model_dir)

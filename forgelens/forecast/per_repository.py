@@ -52,9 +52,9 @@ def forecast_repositories(
         .applyInArrow(fit, f"repo string, {_LEAVES}")
     )
     baselines = training.groupBy("repo").agg(F.avg("commit_count").alias("baseline"))
+    with on_all_cores(warehouse.spark):
+        fitted = materialize(fitted)
     with warehouse.transaction() as store:
-        with on_all_cores(warehouse.spark):
-            fitted = store.stage(fitted)
         models = store.replace(REPOSITORY_MODELS, baselines.join(fitted, "repo", "left")).read()
         return store.replace(REPOSITORY_PREDICTIONS, predict_repositories(series.where("is_test"), models)).read()
 

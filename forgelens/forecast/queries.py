@@ -80,10 +80,10 @@ def forecast_per_repository(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_train_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the raw commits 80/20 into CSV files, hiding ``repo`` in the test set, and read both back."""
-    output = Store.scratch(spark)
-    split_feed(locate_feed(spark, data_dir, "commits"), output, target="repo")
+    output, shown = scratch_folder(spark, "split"), ["sha", "node_id", "commit", "repo"]
+    split_feed(spark, locate_feed(spark, data_dir, "commits"), output, target="repo")
     both = stack(
-        pick_columns(read_split(output, name), ["sha", "node_id", "commit", "repo"]).withColumn("split", F.lit(name))
+        pick_columns(read_split(spark, output, name), shown).withColumn("split", F.lit(name))
         for name in ("train", "test")
     )
     message = F.from_json("commit", text_fields(["message"]), STRICT_JSON)["message"]

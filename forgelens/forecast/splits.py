@@ -2,23 +2,25 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from forgelens.errors import EmptyInputError, NotStoredError
 from forgelens.exploration.wide_tables import wide_table_settings
 from forgelens.functions.documents import parse_members
-from forgelens.operators.frames import distinct_map_keys, spread
+from forgelens.operators.frames import map_keys_and_rows, spread
 from forgelens.operators.sampling import exact_sample
-from forgelens.session import cached
-from forgelens.sources.feeds import LOADED_SUFFIX, read_feed
-from forgelens.sources.store import Store, Transaction
+from forgelens.session import cached, side_by_side
+from forgelens.sources.feeds import LOADED_SUFFIX, read_numbered_feed
+from forgelens.sources.files import Files
+from forgelens.sources.publishing import replacing
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +32,8 @@ _CSV = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Beside the CSV files, since Spark's reader would rename columns that differ only in case.
+_HEADER_FILE = "_columns.json"
 
 
 @dataclass(frozen=True)
@@ -41,52 +45,54 @@ class SplitReport:
 
 
 def split_feed(
+    spark: SparkSession,
     folder: str,
-    output: Store,
+    output: str,
     target: str | None = None,
     train_portion: float = 0.8,
     suffix: str = LOADED_SUFFIX,
     seed: int = 0,
 ) -> SplitReport:
-    """Replace the output's ``train`` and ``test`` files with a random split of the folder's documents.
+    """Replace the output's ``train`` and ``test`` folders with a random split of the folder's documents.
 
     Train gets its portion rounded down, and test the rest. Both have a column per top-level key, with
     nested values as JSON, but test lacks the ``target`` column if there is one of that name.
+    The seed, a line's file and its number decide where it goes, so the split is the same on any cluster.
     """
     if not 0 < train_portion < 1:
         raise ValueError(f"the train portion must lie between 0 and 1, not be {train_portion}")
-    parsed = parse_members(read_feed(output.spark, folder, suffix)).where(F.isnotnull("doc"))
-    with cached(parsed.select("line_id", "doc")) as records:
-        keys = distinct_map_keys(records, "doc")
+    parsed = parse_members(read_numbered_feed(spark, folder, suffix)).where(F.isnotnull("doc"))
+    with cached(parsed.select("path", "line_id", "doc")) as records:
+        keys, total = map_keys_and_rows(records, "doc")
         test_keys = [key for key in keys if key != target]
         if not test_keys:
             raise EmptyInputError(f"the files of {folder} that end in {suffix} hold nothing to learn from")
-        total = records.count()
         # In decimal arithmetic, since 0.29 * 100 falls just short of 29 in floating point.
         train_size = math.floor(Fraction(str(train_portion)) * total)
-        in_train = exact_sample(records, ["line_id"], train_size, seed)
-        with wide_table_settings(output.spark), output.transaction() as store:
-            _write_set(store, "train", records.where(in_train), keys)
-            _write_set(store, "test", records.where(~in_train), test_keys)
+        in_train = exact_sample(records, ["path", "line_id"], train_size, seed)
+        with replacing(spark, f"{output}/train") as train, replacing(spark, f"{output}/test") as test:
+            sets = [(records.where(in_train), keys, train), (records.where(~in_train), test_keys, test)]
+            with wide_table_settings(spark):
+                side_by_side(spark, lambda arguments: _write_set(*arguments), sets)
     report = SplitReport(train_size, total - train_size)
     log.info("split %s: %s", folder, report)
     return report
 
 
-def read_split(output: Store, name: str) -> DataFrame:
+def read_split(spark: SparkSession, output: str, name: str) -> DataFrame:
     """The ``train`` or ``test`` set, with every column as text. An empty value reads as null."""
-    folder = output.file_set(name)
-    if folder is None:
-        raise NotStoredError(f"there is no {name} set in {output.root}")
-    columns = output.note(f"{name}_columns")
+    folder, files = f"{output}/{name}", Files(spark, output)
+    if not files.exists(f"{folder}/{_HEADER_FILE}"):
+        raise NotStoredError(f"there is no {name} set in {output}")
+    columns = json.loads(files.read_text(f"{folder}/{_HEADER_FILE}"))
     by_position = StructType([StructField(f"c{position}", StringType()) for position in range(len(columns))])
     ambiguous = len({column.lower() for column in columns}) < len(columns)
     schema = by_position if ambiguous else StructType([StructField(column, StringType()) for column in columns])
-    return output.spark.read.options(**_CSV, multiLine=True).schema(schema).csv(folder).toDF(*columns)
+    return spark.read.options(**_CSV, multiLine=True).schema(schema).csv(folder).toDF(*columns)
 
 
-def _write_set(store: Transaction, name: str, records: DataFrame, columns: list[str]) -> None:
+def _write_set(records: DataFrame, columns: list[str], folder: str) -> None:
     # A lone null would be a blank line, which readers skip.
     writer = records.select(*spread("doc", columns)).write.options(**_CSV, quoteAll=len(columns) == 1)
-    writer.csv(store.replace_file_set(name))
-    store.set_note(f"{name}_columns", columns)
+    writer.csv(folder)
+    Files(records.sparkSession, folder).write_text(f"{folder}/{_HEADER_FILE}", json.dumps(columns))

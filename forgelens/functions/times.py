@@ -110,3 +110,7 @@ class DateRange:
     def contains(self, day: Column) -> Column:
         """Whether a date lies in the range."""
         return day.between(F.lit(self.first), F.lit(self.last))
+
+    def days(self) -> list[date]:
+        """Every date of the range."""
+        return [self.first + timedelta(days=offset) for offset in range((self.last - self.first).days + 1)]

@@ -11,10 +11,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
-from forgelens.errors import JobError
-
-MAX_COLUMNS = 10_000
-
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
     """A few report rows, or none, as a DataFrame that needs no Python worker to be read."""
@@ -57,12 +53,12 @@ def narrow(schema: StructType, paths: Sequence[str]) -> StructType:
     return StructType(kept)
 
 
-def distinct_map_keys(rows: DataFrame, column: str) -> list[str]:
-    """The sorted keys that occur in a map column: the header of the table that the maps spread into."""
-    keys = rows.select(F.explode(F.map_keys(column))).distinct().limit(MAX_COLUMNS + 1).collect()
-    if len(keys) > MAX_COLUMNS:
-        raise JobError(f"the documents have over {MAX_COLUMNS} different keys, too many for one table")
-    return sorted(key for (key,) in keys)
+def map_keys_and_rows(rows: DataFrame, column: str) -> tuple[list[str], int]:
+    """The sorted keys of a map column, which are the header of the table that it spreads into, and the row count."""
+    keys_and_null = F.array_append(F.map_keys(column), F.lit(None).cast("string"))
+    counts = dict(rows.select(F.explode(keys_and_null).alias("key")).groupBy("key").count().collect())
+    total = counts.pop(None, 0)
+    return sorted(counts), total
 
 
 def spread(column: str, keys: Sequence[str]) -> list[Column]:

@@ -1,13 +1,20 @@
-"""The refreshes run on the archive's recorded responses, each stopped once on the way and resumed."""
+"""Whole runs on the archive: the two refreshes, each stopped once on the way and resumed, and publishing."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forgelens.functions.times import moment
+from forgelens.operators.frames import stack
+from forgelens.plans.publication import PUBLISHED, load_and_publish
 from forgelens.plans.refresh import ISSUE_BACKLOG, Refresh
-from forgelens.session import scratch_folder
+from forgelens.session import materialize, scratch_folder
 from forgelens.sources.archive import RECORDED_WINDOW, read_dataset
 from forgelens.sources.pages import RecordedPages
+from forgelens.sources.store import Store
 from forgelens.warehouse.models import read_leaderboard
 
 
@@ -27,6 +34,24 @@ def refresh_issue_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.warehouse.read(ISSUE_BACKLOG)
 
 
+def publish_tables(spark: SparkSession, data_dir: str, first_run: date = date(2024, 6, 1)) -> DataFrame:
+    """Publish the leaderboard and the predictions twice, and show what a plain reader finds then and found before."""
+    docs = read_dataset(spark, data_dir, "commit_docs")
+    warehouse, destination = Store.scratch(spark), scratch_folder(spark, "published")
+
+    def read_back(name: str) -> DataFrame:
+        rows = spark.read.parquet(f"{destination}/{name}").withColumnRenamed("count", "value")
+        return rows.withColumn("table_name", F.lit(name))
+
+    def run(known: DataFrame) -> DataFrame:
+        load_and_publish(warehouse, known, destination)
+        key = F.struct("table_name", "login", "repo", "date").alias("key")
+        return stack(map(read_back, PUBLISHED)).select(key, "value")
+
+    before = materialize(run(docs.where(F.col("fetched_at") < moment(first_run)))).toDF("key", "previous_value")
+    return run(docs).join(before, "key", "left").select("key.*", "value", "previous_value")
+
+
 def _refresh(spark: SparkSession, data_dir: str) -> Refresh:
     return Refresh(
         project_dir=scratch_folder(spark, "project"),

@@ -42,11 +42,7 @@ ISSUE_BACKLOG = Table(
 
 @dataclass(frozen=True)
 class Refresh:
-    """One run over a project folder. ``run_id`` tells a restart from the next run.
-
-    The loads are lenient: a value that does not cast becomes null, because dropping the whole commit or
-    revision would falsify counts that never use that value.
-    """
+    """One run over a project folder. ``run_id`` tells a restart from the next run."""
 
     project_dir: str
     run_id: str
@@ -103,7 +99,7 @@ class Refresh:
         landed = Store(self.repo_list.sparkSession, self._raw(feed))
         if landed.note("run_id") != self.run_id:
             with landed.transaction() as landing:
-                collect(feed, self.repo_list, self.window, self.source, landing, check_names=False, keep_order=True)
+                collect(feed, self.repo_list, self.window, self.source, landing, keep_order=True)
                 landing.set_note("run_id", self.run_id)
 
     def _load_commits(self, store: Transaction) -> None:
@@ -113,12 +109,12 @@ class Refresh:
         batch = F.when(F.col("path").rlike(DAILY_FILE), F.col("path")).otherwise(undated_batch)
         lines = read_feed(store.spark, self._raw(COMMIT_FEED)).withColumn("path", batch)
         keys, transforms = Suite.load("commits").required_keys, [LOAD_COMMITS, LOAD_USERS]
-        load_passing_batches(store, lines, keys, transforms, precedence=COLLECTION_ORDER, strict=False)
+        load_passing_batches(store, lines, keys, transforms, precedence=COLLECTION_ORDER)
 
     def _load_issues(self, store: Transaction) -> None:
-        load_feed(store, self._raw(ISSUE_FEED), [LOAD_ISSUES], commit=True, precedence=COLLECTION_ORDER, strict=False)
+        load_feed(store, self._raw(ISSUE_FEED), [LOAD_ISSUES], commit=True, precedence=COLLECTION_ORDER)
 
 
 def _count_issues(store: Transaction, dates: DateRange) -> None:
-    snapshots = store.read(DAILY_ISSUES).where(dates.contains(F.col("date")))
+    snapshots = store.read(DAILY_ISSUES, partitions=dates.days())
     store.replace_partitions(ISSUE_BACKLOG, count_issue_states(snapshots))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forgelens.errors import NotStoredError
 from forgelens.operators.frames import small_frame
-from forgelens.operators.keys import lookup
+from forgelens.operators.keys import counted_keys
 from forgelens.sources.archive import LINES, dataset_path
 from forgelens.sources.files import Files, by_partition, load_folders, write_partitioned
 from forgelens.sources.store import Store, Transaction
@@ -80,19 +80,15 @@ def with_line_numbers(findings: DataFrame, lines: DataFrame) -> DataFrame:
     part = F.shiftright("line_id", _ROW_BITS_OF_ID).alias("part")
     parts = lines.dropna().groupBy("path", part).agg(F.min("line_id").alias("first"), F.count("*").alias("size"))
     lines_before = F.sum("size").over(Window.partitionBy("path").orderBy("first")) - F.col("size")
-    shifts = parts.select("path", "part", (lines_before + 1 - F.col("first")).alias("shift"))
-    shifted = lookup(findings.select("*", part), shifts, ["path", "part"])
+    shifts, _ = counted_keys(parts.select("path", "part", (lines_before + 1 - F.col("first")).alias("shift")))
+    shifted = findings.select("*", part).join(shifts, ["path", "part"])
     return shifted.withColumn("line_id", F.col("line_id") + F.col("shift")).select(*findings.columns)
 
 
-def read_inferred(spark: SparkSession, folder: str, suffix: str = LOADED_SUFFIX) -> DataFrame:
-    """The documents of a folder or landed feed, nested and typed as Spark infers from all of them.
-
-    This takes an extra scan and passes over broken lines, so it suits exploration and not loads.
-    """
-    landed = _landed_folder(spark, folder)
-    reader = spark.read.options(mode="DROPMALFORMED", recursiveFileLookup=True)
-    return reader.json(landed) if landed else reader.json(folder, pathGlobFilter=f"*{suffix}")
+def read_numbered_feed(spark: SparkSession, location: str, suffix: str = "") -> DataFrame:
+    """A feed's lines, with ids that do not depend on how it is read: their numbers in their files, or an archive's."""
+    lines = read_feed(spark, location, suffix)
+    return lines.where(F.isnotnull("data")) if is_archived(str(location)) else with_line_numbers(lines.dropna(), lines)
 
 
 def land_feed(feed: Transaction, lines: DataFrame) -> None:

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import dataclass
@@ -29,11 +29,12 @@ from pyspark.sql.types import StructType
 from forgelens.errors import ConcurrentWriteError, NotStoredError, NullKeyError
 from forgelens.operators.frames import quoted, small_frame, stack
 from forgelens.operators.keys import any_null, first_per_key, lookup
-from forgelens.session import observe, scratch_folder
+from forgelens.session import materialize_measured, observe, scratch_folder
 from forgelens.sources.files import Files, by_partition, load_folders, write_partitioned
 
 _PUBLISHING = Lock()
-_MAX_UPSERTS_BETWEEN_COMPACTIONS = 32
+# By session and name of a view: the root of its store, and how to bind it to that store's current folders.
+_VIEWS: dict[tuple[SparkSession, str], tuple[str, Callable[[], DataFrame]]] = {}
 _UPSERT_COLUMNS = "_upsert int, _removed boolean"
 
 
@@ -78,13 +79,19 @@ class Store:
         """The names of the stored tables."""
         return sorted(self._state()["tables"])
 
-    def read(self, table: Table | str, among: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, table: Table | str, among: DataFrame | None = None, partitions: Iterable[object] | None = None
+    ) -> DataFrame:
         """A table's rows. A declared table that was never written is empty.
 
-        ``among`` holds values of some of the columns; only rows that match one of them are read.
+        ``among`` holds values of some of the columns, and rows that match none of them go no further than the scan.
+        ``partitions`` are values of the partition column; the folders of other values are not even listed.
         """
         table = Table(table) if isinstance(table, str) else table
         entry = self._state()["tables"].get(table.name)
+        if entry and partitions is not None:
+            wanted = {f"{entry['partition_by']}={value}" for value in partitions}
+            entry = {**entry, "folders": [part for part in entry["folders"] if part.partition("/")[2] in wanted]}
         if entry:
             return self._scan(table.name, entry, among)
         if table.schema is None:
@@ -121,6 +128,17 @@ class Store:
         yield Transaction(self, after)
         with _PUBLISHING:
             self._publish(before, after)
+            self._rebind_views()
+
+    def create_view(self, name: str, query: Callable[[], DataFrame]) -> None:
+        """Offer a query on this store to the session's SQL. It follows whatever this process publishes later."""
+        query().createOrReplaceTempView(name)
+        _VIEWS[self.spark, name] = self.root, query
+
+    def _rebind_views(self) -> None:
+        for (spark, name), (root, query) in list(_VIEWS.items()):
+            if root == self.root and spark.sparkContext is self.spark.sparkContext and spark.catalog.tableExists(name):
+                query().createOrReplaceTempView(name)
 
     def _publish(self, before: dict[str, Any], after: dict[str, Any]) -> None:
         """Apply a transaction's changes to the latest version, keeping what other jobs did to other tables."""
@@ -195,13 +213,15 @@ class Transaction(Store):
         self._draft["tables"].pop(table.name, None)
         return self.append(table, rows, **measures)
 
-    def replace_partitions(self, table: Table, rows: DataFrame) -> Written:
-        """Replace the partitions that have any of the rows, and leave the others as they are."""
+    def replace_partitions(
+        self, table: Table, rows: DataFrame, also: Iterable[object] = (), **measures: Column
+    ) -> Written:
+        """Replace the partitions that have any of the rows and ``also`` those named, and leave the others alone."""
         before = list(self._draft["tables"].get(table.name, {}).get("folders", []))
-        written = self.append(table, rows)
+        written = self.append(table, rows, **measures)
         entry = self._draft["tables"][table.name]
         added = entry["folders"][len(before) :]
-        replaced = {folder.partition("/")[2] for folder in added}
+        replaced = {folder.partition("/")[2] for folder in added} | {f"{table.partition_by}={value}" for value in also}
         entry["folders"] = [folder for folder in before if folder.partition("/")[2] not in replaced] + added
         return written
 
@@ -212,7 +232,7 @@ class Transaction(Store):
     def upsert(self, table: Table, rows: DataFrame, removed: DataFrame | None = None) -> Written:
         """Take out the ``removed`` keys, then store the rows, one per key, over any with the same key.
 
-        Only the change is written, and readers take each key's last write. The table is compacted now
+        Only the change is written, and readers take each key's last write. Call `compact` now
         and then to keep reading cheap.
         """
         entry = self._draft["tables"].get(table.name)
@@ -222,10 +242,7 @@ class Transaction(Store):
         if removed is not None:
             changes.append(removed.select(*table.key, F.lit(True).alias("_removed")))
         entry["upserts"] += 1
-        written = self._write(table.name, entry, stack(changes).withColumn("_upsert", F.lit(entry["upserts"])))
-        if entry["upserts"] >= _MAX_UPSERTS_BETWEEN_COMPACTIONS:
-            self.compact(table.name)
-        return written
+        return self._write(table.name, entry, stack(changes).withColumn("_upsert", F.lit(entry["upserts"])))
 
     def compact(self, name: str) -> Written:
         """Rewrite a table that many small writes have built as few large files."""
@@ -233,10 +250,6 @@ class Transaction(Store):
         entry.update(folders=[], upserts=0)
         return self._write(name, entry, rows if entry["partition_by"] else rows.hint("rebalance"))
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Compute rows once for several of this transaction's writes. No version will use their folder."""
-        return self._write("staging", _new_entry(Table("staging"), rows.schema), rows).read()
-
     def replace_file_set(self, name: str) -> str:
         """A new folder for the caller to fill. It takes the place of the named file set."""
         self._draft["file_sets"][name] = _new_folder()
@@ -272,8 +285,21 @@ class Transaction(Store):
 
 
 def new_rows(table: Table, rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows whose key is not among the stored ones, of which only the key columns are read."""
-    return _conform(table, rows).join(stored.select(*table.key), list(table.key), "left_anti")
+    """The rows whose key is not among the stored ones, of which only the key columns are read.
+
+    An anti-join alone would move every stored key. So the batch is written first, which tells Spark its size, and
+    its keys go to the stored ones and bring back the hits. The range of any time in the key also reaches the scan.
+    """
+    rows, key = _conform(table, rows), list(table.key)
+    stored = stored.select(*key)
+    if stored.isEmpty():
+        return rows
+    times = {name: kind for name, kind in stored.dtypes if kind in ("date", "timestamp_ntz")}
+    ranges = {name: F.array(F.min(name), F.max(name)).cast("array<string>") for name in times}
+    batch, measured = materialize_measured(rows, _rows=F.count("*"), **ranges)
+    for name, kind in times.items():
+        stored = stored.where(F.col(name).between(*(F.lit(end).cast(kind) for end in measured[name])))
+    return batch.join(stored.join(batch.select(*key), key, "left_semi"), key, "left_anti").select(*rows.columns)
 
 
 def _matching(rows: DataFrame, key: list[str], among: DataFrame | None) -> DataFrame:

@@ -96,18 +96,16 @@ class Staging:
 
 
 @contextmanager
-def stage(
-    lines: DataFrame, transforms: Sequence[Transform], precedence: Precedence = FILE_ORDER, strict: bool = True
-) -> Iterator[Staging]:
+def stage(lines: DataFrame, transforms: Sequence[Transform], precedence: Precedence = FILE_ORDER) -> Iterator[Staging]:
     """Read and parse the lines once, however many targets and counts are drawn from them."""
     if len({transform.table.name for transform in transforms}) < len(transforms):
         raise ValueError("a load takes one transform per table")
     shape = text_fields([*precedence.paths, *(path for transform in transforms for path in transform.paths)])
-    offers = {_offers(transform): transform.offers(strict) for transform in transforms}
+    offers = {_offers(transform): transform.offers() for transform in transforms}
     unreadable = F.array(F.when(F.isnotnull("data") & F.isnull("doc"), UNREADABLE))
     reasons = F.array_compact(F.concat(unreadable, *(F.col(name)["reason"] for name in offers)))
     staged = (
-        parse_documents(lines, shape)
+        parse_documents(lines, shape, verbatim=True)
         .withColumns({**offers, "rank": precedence.rank(), "is_line": F.isnotnull("data")})
         .withColumn("reasons", reasons)
         .withColumn("data", F.when(F.size("reasons") > 0, F.col("data")))
@@ -124,7 +122,6 @@ def load_feed(
     commit: bool = False,
     *,
     precedence: Precedence = FILE_ORDER,
-    strict: bool = True,
 ) -> LoadReport:
     """Add the unknown keys of a feed to each transform's table, and quarantine what is rejected.
 
@@ -132,7 +129,7 @@ def load_feed(
     """
     lines = read_feed(warehouse.spark, location, LOADED_SUFFIX)
     changes = warehouse.transaction() if commit else nullcontext(warehouse)
-    with stage(lines, transforms, precedence, strict) as staging, changes as store:
+    with stage(lines, transforms, precedence) as staging, changes as store:
 
         def load_target(transform: Transform) -> tuple[str, TargetReport]:
             started, table = time.perf_counter(), transform.table
@@ -156,7 +153,6 @@ def load_passing_batches(
     transforms: Sequence[Transform],
     *,
     precedence: Precedence = FILE_ORDER,
-    strict: bool = True,
 ) -> DataFrame:
     """Load the files that pass the required-key check, and hold the others back in the quarantine.
 
@@ -166,12 +162,12 @@ def load_passing_batches(
     reason = F.concat(F.lit("batch held: lacks "), F.array_join("missing_keys", ", "))
     held, _ = counted_keys(verdicts.where(~F.col("passed")).select("path", reason.alias("reason")))
     passing = lines.join(held, "path", "left_anti")
-    with stage(passing, transforms, precedence, strict) as staging, warehouse.transaction() as store:
+    with stage(passing, transforms, precedence) as staging, warehouse.transaction() as store:
         first = transforms[0]
-        stored_keys = store.read(first.table).select(*first.table.key)
+        before = store.read(first.table)
         side_by_side(store.spark, lambda target: store.insert_new(target.table, staging.winners(target)), transforms)
         quarantine(store, staging.rejected().unionByName(lines.where(F.isnotnull("data")).join(held, "path")))
-        added = staging.winners(first).join(stored_keys, list(first.table.key), "left_anti")
+        added = new_rows(Table(first.table.name, key=first.table.key), staging.winners(first), before)
         inserted = added.groupBy("path").agg(F.count("*").alias("inserted"))
         report = verdicts.join(inserted, "path", "left").fillna({"inserted": 0})
         written = store.replace(GATE_REPORT, report, held=F.count_if(~F.col("passed")))

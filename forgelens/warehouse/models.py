@@ -57,8 +57,8 @@ class Model:
             return store.replace(self.table, self.query(store)).rows
 
     def create_view(self, warehouse: Store) -> None:
-        """Offer the model to the session's SQL under its name, without storing it."""
-        self.query(warehouse).createOrReplaceTempView(self.table.name)
+        """Offer the model to the session's SQL under its name, without storing it. Later loads show in it."""
+        warehouse.create_view(self.table.name, lambda: self.query(warehouse))
 
 
 @dataclass(frozen=True)

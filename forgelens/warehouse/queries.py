@@ -14,7 +14,9 @@ from forgelens import entities
 from forgelens.functions.names import or_unlabelled
 from forgelens.functions.times import LOOKBACK_DAYS, DateRange, moment
 from forgelens.operators.frames import small_frame, stack
+from forgelens.quality.quarantine import QUARANTINE, rejections_by_reason
 from forgelens.quality.required_keys import Suite
+from forgelens.session import side_by_side
 from forgelens.sources.archive import ACTIVITY, read_dataset
 from forgelens.sources.feeds import LOADED_SUFFIX, is_archived, locate_feed, read_feed, with_line_numbers
 from forgelens.sources.store import Store, Table
@@ -91,6 +93,33 @@ def load_custom_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.read("repo_merges")
 
 
+def accumulate_custom_tables(
+    spark: SparkSession, data_dir: str, first_until: str = "2024/04/01", next_from: str = "2024/03/29"
+) -> DataFrame:
+    """Build up the commit graph's edges with SQL scripts over two overlapping windows of files, the second twice."""
+    warehouse, folder = Store.scratch(spark), files(__package__) / "scripts" / "history"
+    scripts = [Script.read(folder / name) for name in ("commit_parents.sql", "repo_links.sql")]
+    lines, path = read_feed(spark, locate_feed(spark, data_dir, "commits"), LOADED_SUFFIX), F.col("path")
+    for load, window in enumerate([path < first_until, path >= next_from, path >= next_from], start=1):
+        load_with_scripts(warehouse, lines.where(window), scripts, commit=True, parameters={"load": load})
+    edges, links = warehouse.read("commit_parents"), warehouse.read("repo_links")
+    counted = edges.join(links, edges["repo"].eqNullSafe(links["repo"]))
+    return counted.select(edges["*"], links["pairs"].alias("repo_pairs"))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the commits, users and issues loads, and count what each quarantines by the kind of reason."""
+
+    def summary(load: tuple[str, Transform]) -> DataFrame:
+        (feed, transform), warehouse = load, Store.scratch(spark)
+        load_feed(warehouse, locate_feed(spark, data_dir, feed), [transform], commit=True)
+        names = F.lit(feed).alias("feed"), F.lit(transform.table.name).alias("target")
+        return rejections_by_reason(warehouse.read(QUARANTINE)).select(*names, "*")
+
+    loads = [("commits", LOAD_COMMITS), ("commits", LOAD_USERS), ("issues", LOAD_ISSUES)]
+    return stack(side_by_side(spark, summary, loads))
+
+
 def gated_commit_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the daily commit files that pass the required-key check, and report on every file."""
     suite = Suite.load("commits")

@@ -1,4 +1,5 @@
 -- The edges of the commit graph: one row per commit and distinct parent.
+-- key: sha, parent_sha
 SELECT DISTINCT doc['sha'] AS sha, parent['sha'] AS parent_sha
 FROM (SELECT json_documents(data) AS docs FROM staging)
     LATERAL VIEW OUTER explode(docs) AS doc

@@ -7,7 +7,7 @@ shows from the next day, and a closed issue stays in every later snapshot.
 from __future__ import annotations
 
 import logging
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,8 +68,9 @@ def store_daily_snapshots(warehouse: Store, today: date, num_days: int = LOOKBAC
     """
     dates = DateRange.ending(today, num_days)
     with warehouse.transaction() as store:
-        written = store.append(DAILY_ISSUES, daily_snapshots(store.read(ISSUES), dates, store.read(DAILY_ISSUES)))
-    inserted = {dates.first + timedelta(days=offset): 0 for offset in range(num_days + 1)}
+        stored = store.read(DAILY_ISSUES, partitions=dates.days())
+        written = store.append(DAILY_ISSUES, daily_snapshots(store.read(ISSUES), dates, stored))
+    inserted = dict.fromkeys(dates.days(), 0)
     inserted.update(written.read().groupBy("date").count().collect())
     for day, rows in inserted.items():
         log.info("inserted %d snapshot rows for %s", rows, day)
@@ -102,7 +103,7 @@ def repair_daily_snapshots(warehouse: Store, dates: DateRange) -> DataFrame:
     Only the dates that need a correction are rewritten.
     """
     with warehouse.transaction() as store:
-        stored = store.read(DAILY_ISSUES).where(dates.contains(F.col("date")))
+        stored = store.read(DAILY_ISSUES, partitions=dates.days())
         needed = snapshot_corrections(stored, daily_snapshots(store.read(ISSUES), dates))
         written = store.replace(CORRECTIONS, needed, dates=F.collect_set(F.col("date").cast("string")))
         corrections = written.read()

@@ -99,6 +99,35 @@ merges AS (
 SELECT repo, count(DISTINCT sha) AS commits, count(DISTINCT sha) FILTER (sha IN (FROM merges)) AS merges
 FROM staged GROUP BY repo"""
 
+ACCUMULATED_PARENTS = f"""WITH {LINES},
+offers AS (
+    SELECT doc ->> 'sha' AS sha, unnest(json_extract_string(doc, '$.parents[*].sha')) AS parent_sha,
+        doc ->> 'repo' AS repo, added_in
+    FROM (SELECT *, 1 AS added_in FROM documents WHERE path < '2024/04/01'
+          UNION ALL SELECT *, 2 FROM documents WHERE path >= '2024/03/29')
+    WHERE feed = 'commits'),
+pairs AS (
+    SELECT sha, parent_sha, min(repo) AS repo, added_in FROM offers WHERE sha IS NOT NULL AND parent_sha IS NOT NULL
+    GROUP BY sha, parent_sha, added_in
+    QUALIFY row_number() OVER (PARTITION BY sha, parent_sha ORDER BY added_in) = 1)
+SELECT *, count(*) OVER (PARTITION BY repo) AS repo_pairs FROM pairs"""
+
+REJECTIONS_BY_REASON = f"""WITH {LINES}, {_ACCEPTED_COMMITS}, {_ISSUE_FAILURES},
+judged AS (
+    SELECT feed, target, path, CASE
+        WHEN doc IS NULL THEN 'unreadable'
+        WHEN target = 'commits' AND (doc ->> 'sha') IS NULL THEN 'missing_key'
+        WHEN target = 'commits' AND line_id NOT IN (SELECT line_id FROM accepted_commits) THEN 'bad_value'
+        WHEN target = 'users' AND len(list_filter([doc -> 'author', doc -> 'committer'], lambda a:
+            (a ->> 'id') IS NOT NULL AND (a ->> 'site_admin') NOT IN ('true', 'false'))) > 0 THEN 'bad_value'
+        WHEN target = 'issues' AND ((doc ->> 'id') IS NULL OR (doc ->> 'updated_at') IS NULL) THEN 'missing_key'
+        WHEN target = 'issues' AND (line_id IN (SELECT line_id FROM failures)
+            OR json_type(doc, '$.labels') NOT IN ('ARRAY', 'NULL')) THEN 'bad_value' END AS reason
+    FROM (SELECT *, unnest(if(feed = 'commits', ['commits', 'users'], ['issues'])) AS target FROM lines
+          WHERE loaded AND data IS NOT NULL AND feed <> 'repositories'))
+SELECT feed, target, reason, count(*) AS rejected_lines, count(DISTINCT path) AS files
+FROM judged WHERE reason IS NOT NULL GROUP BY feed, target, reason"""
+
 GATED_BATCHES = f"""WITH {KEY_CHECKS}, {_ACCEPTED_COMMITS},
 winners AS (SELECT min(path) AS path FROM accepted_commits JOIN verdicts USING (path) WHERE passed GROUP BY sha)
 SELECT path, passed, missing_keys, records, (SELECT count(*) FROM winners w WHERE w.path = v.path) AS inserted

@@ -1,8 +1,10 @@
 """Loading with the caller's own Spark SQL, into tables that the library knows nothing about.
 
 A script is a file ``<table>.sql`` that holds one query. It can read ``staging``, whose one column
-``data`` has the feed's lines, and every table of the warehouse as earlier scripts left it. Its result
-becomes the content of its table, except that the four declared tables only ever gain new keys.
+``data`` has the feed's lines, and every table of the warehouse as earlier scripts left it. A script with a
+line such as ``-- key: sha, parent_sha`` builds up history: its table only gains the rows whose key it lacks,
+as the four declared tables always do. The result of any other script replaces its table. ``:name`` stands
+for a parameter of the load.
 
 Scripts may call ``json_documents(data)``. It gives an array with one map of a line's top-level members,
 or with none if the line is not a JSON object. Unnested with ``LATERAL VIEW OUTER explode``, as in the
@@ -12,14 +14,16 @@ examples in ``scripts/``, each line is parsed once however many filters use its
 from __future__ import annotations
 
 import logging
+import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from contextlib import closing, nullcontext
 from dataclasses import dataclass
 from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from forgelens.errors import JobError
 from forgelens.functions.documents import register_sql_functions
 from forgelens.operators.frames import quoted
 from forgelens.operators.keys import first_per_key
@@ -33,15 +37,18 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Script:
-    """A query, and the table that it fills."""
+    """A query, the table that it fills, and that table's key unless it is to be replaced."""
 
     table: str
     query: str
+    key: tuple[str, ...] = ()
 
     @classmethod
     def read(cls, file: Traversable) -> Script:
         """The script in a file that is named after its table."""
-        return cls(file.name.removesuffix(".sql"), file.read_text(encoding="utf-8"))
+        query = file.read_text(encoding="utf-8")
+        declared = re.search(r"^--\s*key:(.*)$", query, re.MULTILINE)
+        return cls(file.name.removesuffix(".sql"), query, tuple(re.findall(r"\w+", declared[1])) if declared else ())
 
 
 class _Scope:
@@ -55,9 +62,9 @@ class _Scope:
     def bind(self, name: str, rows: DataFrame) -> None:
         rows.createOrReplaceTempView(self._views.setdefault(name, f"{self._prefix}_{len(self._views)}"))
 
-    def run(self, query: str) -> DataFrame:
+    def run(self, query: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
         bindings = ", ".join(f"{quoted(name)} AS (TABLE {view})" for name, view in self._views.items())
-        return self._spark.sql(f"WITH {bindings} ({query.strip().removesuffix(';')}\n)")
+        return self._spark.sql(f"WITH {bindings} ({query.strip().removesuffix(';')}\n)", parameters)
 
     def close(self) -> None:
         for view in self._views.values():
@@ -65,31 +72,45 @@ class _Scope:
 
 
 def load_with_scripts(
-    warehouse: Store, location: str, scripts: Iterable[Script], commit: bool = False
+    warehouse: Store,
+    feed: str | DataFrame,
+    scripts: Iterable[Script],
+    commit: bool = False,
+    parameters: Mapping[str, object] | None = None,
 ) -> dict[str, int]:
-    """Run the scripts in order over a feed that is read once, and return the rows each one wrote.
+    """Run the scripts in order over a feed, given as its location or its lines, and return the rows each one wrote.
 
-    If any script fails, no table changes. Without ``commit`` the scripts run but nothing is written.
+    The feed is read once. If any script fails, no table changes. Without ``commit`` the scripts run but nothing is
+    written.
     """
     spark = warehouse.spark
     register_sql_functions(spark)
-    lines = read_feed(spark, location, LOADED_SUFFIX).select("data").dropna()
+    lines = feed if isinstance(feed, DataFrame) else read_feed(spark, feed, LOADED_SUFFIX)
     changes = warehouse.transaction() if commit else nullcontext(warehouse)
     written = {}
-    with cached(lines) as staging, closing(_Scope(spark)) as scope, changes as store:
-        for name in {*TABLES, *store.table_names()}:
-            scope.bind(name, store.read(TABLES.get(name, name)))
-        scope.bind("staging", staging)
+    with cached(lines.select("data").dropna()) as staging, closing(_Scope(spark)) as scope, changes as store:
+        tables = {name: store.read(TABLES.get(name, name)) for name in {*TABLES, *store.table_names()}}
+        for name, rows in {**tables, "staging": staging}.items():
+            scope.bind(name, rows)
         for script in scripts:
-            rows, declared = scope.run(script.query), TABLES.get(script.table)
-            if declared:
-                stored = scope.run(f"TABLE {declared.name}")
-                rows = first_per_key(new_rows(declared, rows, stored), declared.key, [])
+            table = TABLES.get(script.table, Table(script.table, key=script.key))
+            rows, stored = scope.run(script.query, parameters), tables.get(table.name) if table.key else None
+            if stored is not None:
+                rows = new_rows(table, _shaped_like(stored, rows, table.name), stored)
+            if table.key:
+                rows = first_per_key(rows, table.key, [])
             if commit:
-                result = store.append(declared, rows) if declared else store.replace(Table(script.table), rows)
-                written[script.table], rows = result.rows, result.read()
+                result = store.append(table, rows) if table.key else store.replace(table, rows)
+                written[table.name], rows = result.rows, result.read()
             else:
-                written[script.table] = rows.count()
-            scope.bind(script.table, stored.union(rows) if declared else rows)
+                written[table.name] = rows.count()
+            tables[table.name] = rows if stored is None else stored.unionByName(rows)
+            scope.bind(table.name, tables[table.name])
     log.info("%s %s", "wrote" if commit else "would write", written)
     return written
+
+
+def _shaped_like(stored: DataFrame, rows: DataFrame, table: str) -> DataFrame:
+    if sorted(rows.columns) != sorted(stored.columns):
+        raise JobError(f"{table} has the columns {stored.columns}, but its script gives {rows.columns}")
+    return rows.select(*(rows[quoted(field.name)].cast(field.dataType).alias(field.name) for field in stored.schema))

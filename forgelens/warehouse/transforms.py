@@ -8,7 +8,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forgelens.functions.documents import parse_members, text_fields, to_bigint, to_boolean
+from forgelens.functions.documents import (
+    parse_members,
+    protect_numbers,
+    restore_numbers,
+    text_fields,
+    to_bigint,
+    to_boolean,
+)
 from forgelens.functions.names import or_unlabelled
 from forgelens.functions.times import leading_timestamp
 from forgelens.sources.store import Table
@@ -58,34 +65,35 @@ class Transform:
         """Every path that must be parsed."""
         return [root + field.source for root in self._roots() for field in self.fields]
 
-    def offers(self, strict: bool) -> Column:
+    def offers(self) -> Column:
         """For parsed documents, an array of ``row`` and the ``reason``, if any, to reject it.
 
-        A row needs a key. If ``strict``, any other value that does not cast rejects it as well;
-        otherwise that value is loaded as null.
+        A missing key is the first reason, and any value that does not cast the next.
         """
-        return F.array(*(self._offer(root, strict) for root in self._roots()))
+        return F.array(*map(self._offer, self._roots()))
 
     def _roots(self) -> list[str]:
         return [f"{name}." for name in self.embedded] or [""]
 
-    def _offer(self, root: str, strict: bool) -> Column:
-        values, reasons, offered = [], [], F.col("doc").isNotNull()
+    def _offer(self, root: str) -> Column:
+        values, missing, bad, offered = [], [], [], F.col("doc").isNotNull()
         for field in self.fields:
             path = root + field.source.removesuffix("[]")
-            text, in_key = F.col(f"doc.{path}"), field.column in self.table.key
+            text = F.col(f"doc.{path}")
             values.append(field.value(text).alias(field.column))
-            if in_key and self.embedded:
-                offered &= text.isNotNull()
-            if strict and field.source.endswith("[]"):
-                reasons.append(F.when(F.col("misfit") & text.isNull(), f"{path}: bad_value"))
-            elif in_key or (strict and field.cast):
-                reasons.append(F.concat(F.lit(f"{path}: "), field.problem(text, in_key)))
-        return F.when(offered, F.struct(F.struct(*values).alias("row"), F.coalesce(*reasons).alias("reason")))
+            if field.column in self.table.key:
+                missing.append(F.when(text.isNull(), f"{path}: missing"))
+                offered &= text.isNotNull() | F.lit(not self.embedded)
+            if field.source.endswith("[]"):
+                bad.append(F.when(F.col("misfit") & text.isNull(), f"{path}: bad_value"))
+            elif field.cast:
+                bad.append(F.concat(F.lit(f"{path}: "), field.problem(text, required=False)))
+        return F.when(offered, F.struct(F.struct(*values).alias("row"), F.coalesce(*missing, *bad).alias("reason")))
 
 
 def _label_names(labels: Column) -> Column:
-    return or_unlabelled(F.transform(labels, lambda label: F.from_json(label, text_fields(["name"]))["name"]))
+    names = F.transform(labels, lambda label: F.from_json(protect_numbers(label), text_fields(["name"]))["name"])
+    return or_unlabelled(F.transform(names, restore_numbers))
 
 
 LOAD_COMMITS = Transform(
@@ -131,7 +139,7 @@ TRANSFORMS = {transform.table.name: transform for transform in (LOAD_COMMITS, LO
 
 
 def cast_failures(lines: DataFrame, transform: Transform) -> DataFrame:
-    """One row per unreadable line, and per top-level value for which a strict load would reject its line."""
+    """One row per unreadable line, and per top-level value for which a load would reject its line."""
 
     def failure(field: str, problem: Column, raw_value: Column) -> Column:
         return F.struct(F.lit(field).alias("field"), problem.alias("problem"), raw_value.alias("raw_value"))

@@ -50,8 +50,9 @@ def test_from_responses_to_forecast(run, collection, store, tmp_path, capsys):
     assert store.read("forecast").count() == 7 and store.read("backtest_errors").count() == 1
     assert {"commit.author.date", "parents"} < set(store.read("flat_documents").columns)
     assert tuples(store.spark.read.parquet(str(tmp_path / "exported"))) == tuples(store.read("top_committers"))
+    assert all(list((tmp_path / "split" / name).glob("*.csv")) for name in ("train", "test"))
     printed = capsys.readouterr().out
-    assert all(part in printed for part in ("/split/train/write=", "|login", "validation_mae", "/raw/lines/write="))
+    assert all(part in printed for part in ("|login", "validation_mae", "/raw/lines/write="))
 
 
 def test_gates_fail_after_storing_their_report(run, store, tmp_path):

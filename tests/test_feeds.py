@@ -8,19 +8,24 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from forgelens.collection.compaction import compact_commit_feed
+from forgelens.collection.collector import collect
+from forgelens.collection.endpoints import COMMIT_FEED
 from forgelens.errors import NotStoredError
 from forgelens.exploration import queries as exploration
 from forgelens.exploration import sql as exploration_sql
+from forgelens.exploration.flat_tables import FLAT_DOCUMENTS, ScanReport, flatten_feed
 from forgelens.exploration.wide_tables import combine_documents, wide_table_settings
 from forgelens.operators.frames import small_frame
 from forgelens.quality import queries as quality
 from forgelens.quality import sql as quality_sql
 from forgelens.quality.quarantine import QUARANTINE
-from forgelens.session import sql_settings
-from forgelens.sources.feeds import ARCHIVED_FEEDS, land_feed, read_feed, read_inferred, read_landed
+from forgelens.session import materialize, sql_settings
+from forgelens.sources.archive import RECORDED_API_URL, RECORDED_WINDOW
+from forgelens.sources.feeds import ARCHIVED_FEEDS, land_feed, read_feed, read_landed
+from forgelens.sources.pages import RecordedPages
 from forgelens.warehouse import queries as warehouse
 from forgelens.warehouse import sql as warehouse_sql
-from tests.support import assert_matches_sql, read_archive, tuples, write_archive, write_files
+from tests.support import assert_matches_sql, frame, read_archive, tuples, write_archive, write_files
 
 DATED = "day date, data string"
 
@@ -82,9 +87,34 @@ def test_a_single_file_is_a_feed(spark, tmp_path):
     assert tuples(read_feed(spark, str(tmp_path / "data.json")).dropna(), "path", "data") == [("data.json", "1")]
 
 
-def test_inferred_columns_are_aligned_over_all_files(spark, tmp_path):
-    files = {"a.json": [{"n": 1}, '{"cut'], "b/c.ndjson": [{"m": {"k": True}, "n": 2}], "d.jsonl": [{"z": 3}]}
-    assert tuples(read_inferred(spark, write_files(tmp_path, files))) == [(None, 1), ({"k": True}, 2)]
+def test_inferred_columns_take_the_first_type_that_fits_all_files(spark, store, tmp_path):
+    # The third and fourth lines are deliberately no JSON objects.
+    first = ['{"n": 1, "x": 1, "t": 1.50, "m": 7, "n": 3}', {"path": [1, "a"]}, '{"cut', '[{"n": 5}, {"n": 6}]']
+    second = [{"n": 2, "x": 2**63, "t": "1", "m": {"k": True, "K": None}}]
+    feed = write_files(tmp_path / "feed", {"a.json": first, "b/c.ndjson": second, "d.jsonl": [{"z": 3}]})
+    assert flatten_feed(store, feed) == ScanReport(documents=3, unreadable=2, origin=["line_id", "_path"])
+    assert tuples(store.read(QUARANTINE), "path", "first_line_id") == [("a.json", 3), ("a.json", 4)]
+    with wide_table_settings(spark):
+        flat = store.read(FLAT_DOCUMENTS)
+        inferred = "struct<m:bigint,m.K:bigint,m.k:boolean,n:bigint,path:array<string>,t:string,x:double>"
+        assert flat.schema[2:].simpleString() == inferred
+        assert tuples(flat) == [
+            (1, "a.json", 7, None, None, 3, None, "1.50", 1.0),
+            (1, "b/c.ndjson", None, None, True, 2, None, "1", 2.0**63),
+            (2, "a.json", None, None, None, None, ["1", '"a"'], None, None),
+        ]
+
+
+def test_collection_keeps_numbers_as_written_and_parses_no_other_pages(spark, store):
+    numbers = '"a":12345678901234567.25,"b":1e400,"c":[1.50,-0],"d":"x: 1.50"'
+    url = f"{RECORDED_API_URL}/repos/acme/api/commits?since=2024-04-01&until=2024-06-30&per_page=100"
+    body = f'[{{{numbers}}},{{{numbers},"repo":0.5}}]'
+    pages = [{"response_id": 1, "url": url, "body": body}, {"response_id": 2, "url": "other"}]
+    log = materialize(frame(spark, "api_pages", [page | {"status": 200} for page in pages]))
+    booby_trapped = log.withColumn("body", F.coalesce("body", F.raise_error(F.concat("url", F.lit(" was read")))))
+    listed = frame(spark, "repo_list", [{"line": "acme/api"}])
+    collect(COMMIT_FEED, listed, RECORDED_WINDOW, RecordedPages(RECORDED_API_URL, booby_trapped), store)
+    assert tuples(read_landed(spark, store.root), "data") == [(f'{{{numbers},"repo":"acme/api"}}',)] * 2
 
 
 def test_the_combined_table_has_a_column_for_every_exact_key(spark, store, tmp_path):

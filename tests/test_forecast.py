@@ -17,6 +17,7 @@ from forgelens.forecast.boosting import fit_leaves
 from forgelens.forecast.jobs import PREDICTION, train
 from forgelens.forecast.model import DailyModel
 from forgelens.forecast.splits import SplitReport, read_split, split_feed
+from forgelens.session import sql_settings
 from tests.support import commit, read_archive, records, tuples, write_archive, write_files
 
 
@@ -149,20 +150,31 @@ def test_a_split_loses_and_changes_no_record(spark, archive):
     assert {row[4] for row in rows if row[0] == "test"} == {None}
 
 
-def test_any_csv_reader_gets_the_values_back(store, tmp_path):
+def test_any_csv_reader_gets_each_record_back_once_after_two_runs(spark, tmp_path):
     docs = [{"n": n, "text": f' "{n}",\r\n\\ é ', "nested": {"a": [n, None]}} for n in range(100)]
     feed = write_files(tmp_path / "feed", {"a.txt": docs[:50], "b/c.txt": docs[50:], "other.json": docs})
-    split_feed(feed, store, target="n", suffix="txt")
-    assert read_split(store, "test").columns == ["nested", "text"]
-    assert split_feed(feed, store, target="no such", train_portion=0.29, suffix="txt") == SplitReport(29, 71)
+    out = str(tmp_path / "out")
+    split_feed(spark, feed, out, target="n", suffix="txt", seed=1)
+    assert read_split(spark, out, "test").columns == ["nested", "text"]
+    assert split_feed(spark, feed, out, target="no such", train_portion=0.29, suffix="txt") == SplitReport(29, 71)
     found = []
-    for file in (file for name in ("train", "test") for file in Path(store.file_set(name)).glob("*.csv")):
+    for file in (file for name in ("train", "test") for file in Path(out, name).rglob("*.csv")):
         with file.open(newline="", encoding="utf-8") as handle:
             found += csv.DictReader(handle)
     decoded = [{**row, "n": int(row["n"]), "nested": json.loads(row["nested"])} for row in found]
     assert sorted(decoded, key=lambda doc: doc["n"]) == docs
 
 
+def test_a_seed_gives_one_split_however_the_files_are_cut(spark, tmp_path):
+    feed = write_files(tmp_path / "feed", {f"{name}.json": [{"n": f"{name}{n}"} for n in range(50)] for name in "ab"})
+    held_out = []
+    for split_size in ("100", "1m"):
+        with sql_settings(spark, {"spark.sql.files.maxPartitionBytes": split_size}):
+            split_feed(spark, feed, str(tmp_path / "out"), seed=3)
+        held_out.append(tuples(read_split(spark, str(tmp_path / "out"), "test")))
+    assert held_out[0] == held_out[1] and len(held_out[0]) == 20
+
+
 def test_tuning_needs_a_training_day(spark, tmp_path):
     with pytest.raises(EmptyInputError):
         queries.forecast_tuning(spark, archive_of(tmp_path, {date(2024, 5, 1): 1, date(2024, 5, 2): 1}))

@@ -9,8 +9,8 @@ import pytest
 from forgelens.errors import ConcurrentWriteError, JobError, NotStoredError, NullKeyError
 from forgelens.operators.frames import small_frame
 from forgelens.session import CHECKPOINT_DIR, materialize, scratch_folder, sql_settings
-from forgelens.sources import store as store_module
-from forgelens.sources.store import Table
+from forgelens.sources.publishing import publish_table
+from forgelens.sources.store import Table, new_rows
 from tests.support import tuples
 
 ITEMS = Table("items", "id int, name string", key=("id",))
@@ -54,12 +54,13 @@ def test_a_reader_outlives_a_replacement(store, items):
     assert [Path(folder).parent.name for folder in store.unused_folders()] == ["items"]
 
 
-@pytest.mark.parametrize("compact_after", [2, 32])
-def test_upserts_and_removals(store, items, monkeypatch, compact_after):
-    monkeypatch.setattr(store_module, "_MAX_UPSERTS_BETWEEN_COMPACTIONS", compact_after)
+@pytest.mark.parametrize("compacted", [False, True])
+def test_upserts_and_removals(store, items, compacted):
     with store.transaction() as changes:
         changes.upsert(ITEMS, items((1, "a"), (2, "a"), (3, "a"), (4, "a")))
         changes.upsert(ITEMS, items((1, None), (2, "b")), removed=items((2, None), (3, None), (4, None)))
+        if compacted:
+            changes.compact(ITEMS.name)
         changes.upsert(ITEMS, items((4, "a")))
     assert tuples(store.read(ITEMS)) == [(1, None), (2, "b"), (4, "a")]
     assert tuples(store.read(ITEMS, among=items((2, ""), (2, ""), (3, "")).select("id"))) == [(2, "b")]
@@ -85,6 +86,33 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(spark, store):
     assert [Path(file).parent.name for file in before & set(store.read(DAYS).inputFiles())] == [f"day={first}"]
 
 
+def test_a_small_batch_moves_none_of_the_stored_keys(spark, store, capsys):
+    log = Table("log", "stored_id bigint, at timestamp_ntz", key=("stored_id", "at"))
+    at = "TIMESTAMP_NTZ '2024-01-01' + make_dt_interval(0, 0, id) AS at"
+    rows = spark.range(200_010).selectExpr("xxhash64(id) AS stored_id", at)
+    with store.transaction() as changes:
+        changes.append(log, rows.limit(200_000))
+    with sql_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k", "spark.sql.maxMetadataStringLength": 999}):
+        unknown = new_rows(log, rows.offset(199_995), store.read(log))
+        assert len(unknown.collect()) == 10
+        unknown.explain()
+    plan = capsys.readouterr().out.partition("Initial Plan")[0].splitlines()
+    (scan,) = (number for number, line in enumerate(plan) if "/log/write=" in line)
+    above_scan = [line for line in plan[:scan] if "Join" in line or "Exchange" in line][-1]
+    assert "BroadcastHashJoin" in above_scan and "LeftSemi" in above_scan
+    assert "GreaterThanOrEqual(at,2024-05-18T21:15)" in plan[scan]
+
+
+def test_publishing_again_leaves_only_the_current_rows(spark, store, items, tmp_path):
+    for rows in ([(1, "a"), (2, "b")], [(3, "c")], []):
+        with store.transaction() as changes:
+            changes.replace(ITEMS, items(*rows))
+        publish_table(store, ITEMS.name, str(tmp_path / "out" / "items"))
+        assert tuples(spark.read.parquet(str(tmp_path / "out" / "items"))) == rows
+    with pytest.raises(JobError, match="other files"):
+        publish_table(store, ITEMS.name, store.root)
+
+
 def test_writers_conflict_only_over_the_same_table(store, items):
     with store.transaction() as slow:
         slow.append(ITEMS, items((1, "slow")))

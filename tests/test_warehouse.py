@@ -4,12 +4,13 @@ All documents are made up, and some lines are deliberately corrupt.
 """
 
 from datetime import date
+from importlib.resources import files
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from forgelens.errors import ChecksFailedError, NotStoredError
+from forgelens.errors import ChecksFailedError, JobError, NotStoredError
 from forgelens.functions.times import DateRange
 from forgelens.operators.frames import small_frame
 from forgelens.quality.quarantine import QUARANTINE
@@ -22,7 +23,7 @@ from forgelens.warehouse.models import LEADERBOARD, ColumnTest, read_leaderboard
 from forgelens.warehouse.snapshots import count_issue_states, repair_daily_snapshots, store_daily_snapshots
 from forgelens.warehouse.sql_loader import Script, load_with_scripts
 from forgelens.warehouse.tables import COMMITS, DAILY_ISSUES, ISSUES, USERS, init_warehouse
-from forgelens.warehouse.transforms import LOAD_COMMITS, LOAD_USERS
+from forgelens.warehouse.transforms import LOAD_COMMITS, LOAD_ISSUES, LOAD_USERS
 from tests.support import account, at, commit, frame, issue, tuples, write_files
 
 
@@ -106,6 +107,28 @@ def test_a_script_for_a_declared_table_only_adds_new_keys(store, feed):
     assert [load_with_scripts(store, feed, [script], commit=True)["commits"] for _ in range(2)] == [1, 0]
 
 
+def test_a_script_with_a_key_builds_up_history(store, tmp_path):
+    example = Script.read(files("forgelens.warehouse") / "scripts" / "commit_parents.sql")
+    scripts = [example, Script("edges", "SELECT count(*) AS n FROM commit_parents")]
+    docs = [{"sha": f"c{n}", "parents": [{"sha": f"c{n - 1}"}]} for n in (1, 2, 3)]
+    first, second = write_files(tmp_path / "1", {"a.json": docs[:2]}), write_files(tmp_path / "2", {"a.json": docs[1:]})
+    written = [load_with_scripts(store, feed, scripts, commit=True) for feed in (first, second, second)]
+    inserted = [counts["commit_parents"] for counts in written]
+    assert inserted == [2, 1, 0]
+    assert tuples(store.read("commit_parents")) == [("c1", "c0"), ("c2", "c1"), ("c3", "c2")]
+    assert tuples(store.read("edges")) == [(3,)]
+    with pytest.raises(JobError, match="columns"):
+        load_with_scripts(store, first, [Script("commit_parents", "SELECT 'x' AS sha", key=("sha",))], commit=True)
+
+
+def test_numbers_in_place_of_text_are_loaded_as_written(store, tmp_path):
+    line = '{"id": 1, "updated_at": "2024-03-01T00:00:00", "title": 1.50, "url": [1e3], "labels": [{"name": 1.10}], %s}'
+    feed = write_files(tmp_path / "feed", {"a.json": [line % '"author": {"id": 2, "login": -0}']})
+    load_feed(store, feed, [LOAD_ISSUES, LOAD_USERS], commit=True)
+    assert tuples(store.read(ISSUES), "title", "url", "labels") == [("1.50", "[1e3]", ["1.10"])]
+    assert tuples(store.read(USERS), "login") == [("-0",)]
+
+
 def test_a_stopped_batch_is_in_neither_table(spark, store):
     batches = {n: frame(spark, "commit_docs", [commit(f"c{n}", by=account(n))]) for n in (1, 2)}
 
@@ -165,6 +188,8 @@ def test_the_leaderboard_is_sorted_and_equals_its_view(spark, store):
     LEADERBOARD.create_view(store)
     assert read_leaderboard(store).collect() == [("kai", "acme/api", 2), ("ash", "acme/api", 1)]
     assert tuples(spark.table("top_committers")) == tuples(read_leaderboard(store))
+    load_documents(Store(spark, store.root), frame(spark, "commit_docs", [commit("later", by=people[0])]), [COMMITS])
+    assert tuples(spark.table("top_committers"), "login", "count") == [("ash", 2), ("kai", 2)]
 
 
 def test_column_tests_report_each_verdict(spark, store):

@@ -1,24 +1,27 @@
 """Streaming jobs over commit documents and raw commit lines.
 
-Jobs in which the first delivery wins take the stream's order for the order of delivery.
+Jobs in which the first delivery wins take the stream's order for the order of delivery. No batch reads a whole
+output table: running counts live in Spark's state store, and dated tables are read and replaced by the day.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forgelens.functions.documents import KEEP_NULLS
-from forgelens.functions.times import LOOKBACK_DAYS, day_of, time_slot
+from forgelens.functions.times import LOOKBACK_DAYS, DateRange, day_of, time_slot
 from forgelens.operators.frames import stack
 from forgelens.quality.required_keys import Suite, batch_verdicts
+from forgelens.session import materialize, materialize_measured
 from forgelens.sources.feeds import day_folder
 from forgelens.sources.files import by_partition
 from forgelens.sources.store import Store, Table, Transaction
-from forgelens.streaming.runner import first_arrivals, progress_folder, stream_job, write_batches
+from forgelens.streaming.runner import Totals, first_arrivals, progress_folder, stream_job, write_batches
 from forgelens.warehouse.deliveries import load_documents
 from forgelens.warehouse.models import LEADERBOARD, count_human_commits
 from forgelens.warehouse.tables import COMMITS, USERS
@@ -29,18 +32,25 @@ BATCH_VERDICTS = Table(
     key=("path",),
 )
 DAILY_COMMIT_COUNTS = Table(
-    "daily_commit_counts", "repo string, day date, commits bigint, late_commits bigint", key=("repo", "day")
+    "daily_commit_counts",
+    "repo string, day date, commits bigint, late_commits bigint",
+    key=("repo", "day"),
+    partition_by="day",
 )
 COMMITS_SET_ASIDE = Table(
     "commits_set_aside", "repo string, sha string, day date, fetched_at timestamp_ntz, reason string"
 )
 LIVE_LEADERBOARD = Table("live_top_committers", LEADERBOARD.table.schema, LEADERBOARD.table.key)
+# day is the date on which a session starts.
 COMMIT_SESSIONS = Table(
     "commit_sessions",
-    "repo string, committer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, commits bigint",
+    """repo string, committer_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, commits bigint,
+    day date""",
     key=("repo", "committer_id", "session_start"),
+    partition_by="day",
 )
 
+_LONGEST_SESSION = "most_midnights_in_a_session"
 _DELIVERY = ("sha", "repo", "fetched_at")
 _EXACT_JSON = {**KEEP_NULLS, "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -81,12 +91,14 @@ def count_daily_commits(docs: DataFrame, warehouse: Store, lookback_days: int =
     late = F.datediff(day_of("fetched_at"), "day") > lookback_days
 
     def apply(store: Transaction, batch: DataFrame, _: int) -> None:
-        commits = store.stage(batch)
+        commits, measured = materialize_measured(batch, days=F.collect_set(F.col("day").cast("string")))
         reason = F.when(F.isnull("day"), "undated").when(late, "late")
         store.append(COMMITS_SET_ASIDE, commits.withColumn("reason", reason).where(F.isnotnull("reason")))
         counts = commits.dropna().groupBy("repo", "day")
         added = counts.agg(F.count_if(~late).alias("commits"), F.count_if(late).alias("late_commits"))
-        _add_counts(store, DAILY_COMMIT_COUNTS, added, ["commits", "late_commits"])
+        both = added.unionByName(store.read(DAILY_COMMIT_COUNTS, partitions=measured["days"]))
+        sums = (F.sum(name).alias(name) for name in ("commits", "late_commits"))
+        store.replace_partitions(DAILY_COMMIT_COUNTS, both.groupBy("repo", "day").agg(*sums))
 
     dated = docs.select("repo", "sha", "fetched_at", day_of("commit.committer.date").alias("day"))
     new = first_arrivals(dated, ["sha", "repo"], ["fetched_at"])
@@ -97,12 +109,17 @@ def count_daily_commits(docs: DataFrame, warehouse: Store, lookback_days: int =
 def rank_committers(docs: DataFrame, warehouse: Store) -> DataStreamWriter:
     """Add each new commit to the leaderboard, under its committer's login in the stored users table."""
 
-    def apply(store: Transaction, batch: DataFrame, _: int) -> None:
-        added = count_human_commits(store.stage(batch), store.read(USERS.name))
-        _add_counts(store, LIVE_LEADERBOARD, added, ["count"])
+    def apply(store: Transaction, batch: DataFrame, _: int) -> DataFrame:
+        commits = materialize(batch)
+        return count_human_commits(commits, store.read(USERS.name, among=commits.selectExpr("committer_id AS id")))
+
+    def add_up(added: DataFrame, store: Store) -> DataStreamWriter:
+        counts = added.groupBy(*LIVE_LEADERBOARD.key).agg(F.sum("count").alias("count"))
+        return write_batches(counts, store, "leaderboard", lambda out, batch, _: out.upsert(LIVE_LEADERBOARD, batch))
 
     credited = docs.select("sha", "repo", "fetched_at", F.col("committer.id").cast("string").alias("committer_id"))
-    return write_batches(first_arrivals(credited, ["sha"], ["fetched_at", "repo"]), warehouse, "rank_committers", apply)
+    new = first_arrivals(credited, ["sha"], ["fetched_at", "repo"])
+    return write_batches(new, warehouse, "rank_committers", apply, Totals(LIVE_LEADERBOARD.schema, add_up))
 
 
 @stream_job("commit_docs", *_DELIVERY, "committer.id", "commit.committer.date")
@@ -123,12 +140,19 @@ def build_sessions(docs: DataFrame, warehouse: Store, gap_minutes: int = 30) ->
         # below at most one new row per slot, however busy the committer is.
         events = batch.withColumns({"session_start": F.col("at"), "session_end": F.col("at"), "commits": F.lit(1)})
         slots = events.groupBy(*owner, time_slot(F.col("at"), gap_minutes * 60).alias("slot")).agg(*totals)
-        slots = store.stage(slots)
-        pieces = stack([slots, store.read(COMMIT_SESSIONS, among=slots.select(*owner))])
-        touched = F.bool_or(F.isnotnull("slot")).over(Window.partitionBy(*owner, "session"))
-        changed = _number_sessions(pieces, owner, gap_minutes).withColumn("touched", touched).where("touched")
-        merged = changed.groupBy(*owner, "session").agg(*totals)
-        store.upsert(COMMIT_SESSIONS, merged, removed=changed.where(F.isnull("slot")))
+        gap = F.make_dt_interval(mins=F.lit(gap_minutes))
+        reach = F.array(F.col("session_start") - gap, F.col("session_end") + gap).cast("array<date>")
+        slots, measured = materialize_measured(slots, reaches=F.collect_set(reach.cast("array<string>")))
+
+        # A stored session that a slot touches starts no earlier than the longest session so far allows.
+        longest, days = store.note(_LONGEST_SESSION, 0), set()
+        for first, last in (map(date.fromisoformat, pair) for pair in measured["reaches"]):
+            days.update(DateRange(first - timedelta(days=longest), last).days())
+        pieces = _number_sessions(stack([slots, store.read(COMMIT_SESSIONS, partitions=days)]), owner, gap_minutes)
+        merged = pieces.groupBy(*owner, "session").agg(*totals).withColumn("day", day_of("session_start"))
+        midnights = F.max(F.datediff(day_of("session_end"), "day"))
+        written = store.replace_partitions(COMMIT_SESSIONS, merged, also=days, midnights=midnights)
+        store.set_note(_LONGEST_SESSION, max(longest, written.measures["midnights"] or 0))
 
     events = docs.selectExpr("sha", "repo", "committer.id AS committer_id", "commit.committer.date AS at").dropna()
     return write_batches(first_arrivals(events, events.columns), warehouse, "build_sessions", apply)
@@ -140,9 +164,3 @@ def _number_sessions(pieces: DataFrame, owner: Sequence[str], gap_minutes: int)
     busy_until = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     after_gap = F.col("session_start") - busy_until > F.make_dt_interval(mins=F.lit(gap_minutes))
     return pieces.withColumn("after_gap", after_gap).withColumn("session", F.count_if("after_gap").over(in_time))
-
-
-def _add_counts(store: Transaction, table: Table, added: DataFrame, counts: Sequence[str]) -> None:
-    """Raise the stored counts of the keys in ``added``, and write no others."""
-    both = added.unionByName(store.read(table, among=added.select(*table.key)))
-    store.upsert(table, both.groupBy(*table.key).agg(*(F.sum(name).alias(name) for name in counts)))

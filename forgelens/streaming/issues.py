@@ -1,20 +1,24 @@
-"""Streaming jobs over issue documents, whose revisions may come late, twice and out of order."""
+"""Streaming jobs over issue documents, whose revisions may come late, twice and out of order.
+
+What a job must know of an issue's past lives in Spark's state store, so a batch does not read the output tables.
+"""
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forgelens import entities
-from forgelens.functions.times import DateRange, newest_first, time_slot
-from forgelens.operators.frames import stack
+from forgelens.functions.times import DateRange, moment, newest_first, time_slot
 from forgelens.operators.keys import first_per_key
 from forgelens.operators.ordered import ChunkedWindow
+from forgelens.session import materialize, materialize_measured
 from forgelens.sources.store import Store, Table, Transaction
-from forgelens.streaming.runner import stream_job, write_batches
+from forgelens.streaming.runner import Totals, stream_job, write_batches
 from forgelens.warehouse.deliveries import load_documents
-from forgelens.warehouse.snapshots import daily_snapshots, snapshot_corrections
+from forgelens.warehouse.snapshots import daily_snapshots
 from forgelens.warehouse.tables import DAILY_ISSUES, ISSUES
 
 # Like daily_issues, but a late revision replaces the row that it supersedes.
@@ -36,11 +40,6 @@ ISSUE_TRANSITIONS = Table(
     to_state string""",
     key=("id", "updated_at"),
 )
-LAST_ACCEPTED = Table(
-    "last_accepted_revisions",
-    "id bigint, updated_at timestamp_ntz, fetched_at timestamp_ntz, state string",
-    key=("id",),
-)
 
 _REVISION = ("id", "updated_at", "fetched_at", "repo", "state")
 
@@ -49,16 +48,20 @@ _REVISION = ("id", "updated_at", "fetched_at", "repo", "state")
 def maintain_snapshots(docs: DataFrame, warehouse: Store, dates: DateRange) -> DataStreamWriter:
     """Log new revisions, and keep one right snapshot row per issue and date.
 
-    Only a batch's new revisions are turned into snapshot rows; they replace stored rows that are older.
+    Only newer revisions can hide a new one, so a batch reads the log from its own oldest revision on.
     If the job is resumed with other dates, its first batch fills those from the whole log.
     """
 
     def apply(store: Transaction, batch: DataFrame, _: int) -> None:
         inserted = load_documents(store, batch, [ISSUES])[ISSUES]
         covered = f"{dates.first}/{dates.last}"
-        revisions = inserted.read() if store.note("live_dates") == covered else store.read(ISSUES)
-        stored = store.read(LIVE_DAILY_ISSUES, among=revisions.select("id")).where(dates.contains(F.col("date")))
-        store.upsert(LIVE_DAILY_ISSUES, snapshot_corrections(stored, daily_snapshots(revisions, dates)))
+        revisions = store.read(ISSUES)
+        if store.note("live_dates") == covered:
+            if not inserted.rows:
+                return
+            since = F.col("updated_at") >= moment(inserted.read().agg(F.min("updated_at")).first()[0])
+            revisions = store.read(ISSUES, among=inserted.read().select("id")).where(since)
+        store.upsert(LIVE_DAILY_ISSUES, daily_snapshots(revisions, dates))
         store.set_note("live_dates", covered)
 
     return write_batches(docs, warehouse, "maintain_snapshots", apply)
@@ -68,26 +71,49 @@ def maintain_snapshots(docs: DataFrame, warehouse: Store, dates: DateRange) -> D
 def count_open_issues(docs: DataFrame, warehouse: Store) -> DataStreamWriter:
     """Keep each issue's current row, and each repository's counts as its issues close, reopen and move."""
 
-    def apply(store: Transaction, batch: DataFrame, _: int) -> None:
-        changes = store.stage(_issue_changes(store, batch))
+    def apply(store: Transaction, batch: DataFrame, _: int) -> DataFrame:
+        changes = materialize(_issue_changes(batch))
         store.upsert(COUNTED_ISSUES, changes)
-        counts = store.stage(_adjusted_counts(store, changes))
-        store.upsert(ISSUE_COUNTS, counts.where("issues > 0"), removed=counts.where("issues = 0"))
+        return _count_steps(changes)
+
+    steps = Totals(f"{ISSUE_COUNTS.schema}, moved_out timestamp_ntz", _add_up_counts)
+    return write_batches(_with_remembered(docs), warehouse, "count_open_issues", apply, steps)
 
-    return write_batches(docs, warehouse, "count_open_issues", apply)
 
+def _with_remembered(docs: DataFrame) -> DataFrame:
+    """Each batch's rows, marked ``new``, and for each of its issues the row that was current before the batch.
 
-def _issue_changes(store: Store, batch: DataFrame) -> DataFrame:
+    An issue's rows stream through in chunks, and its state is that one row.
+    """
+    columns = [*_REVISION, "new"]
+
+    def remember(_, chunks, state):
+        known = [(*state.get, False)] if state.exists else []
+        current = list(known)
+        for chunk in chunks:
+            rows = [(*row, True) for row in chunk.to_numpy().tolist()]
+            current = [max(sorted(current + rows, key=lambda row: row[2]), key=lambda row: row[1])]
+            yield pd.DataFrame(known + rows, columns=columns)
+            known = []
+        state.update(current[0][:-1])
+
+    # Times travel as text, which sorts alike and has no zone that could be applied to it.
+    as_text = "id bigint, updated_at string, fetched_at string, repo string, state string"
+    times = ("updated_at", "fetched_at")
+    by_issue = docs.withColumns({name: F.col(name).cast("string") for name in times}).select(*_REVISION).groupBy("id")
+    rows = by_issue.applyInPandasWithState(remember, f"{as_text}, new boolean", as_text, "update", "NoTimeout")
+    return rows.withColumns({name: F.col(name).cast("timestamp_ntz") for name in times})
+
+
+def _issue_changes(batch: DataFrame) -> DataFrame:
     """The batch's rows that become their issue's current one, each with the ``old`` row it replaces, if any."""
-    precedence = F.struct(newest_first("updated_at"), "fetched_at")
-    stored = store.read(COUNTED_ISSUES, among=batch.select("id"))
-    old = stored.select("id", F.struct("repo", "state", "updated_at", precedence.alias("precedence")).alias("old"))
-    offered = entities.latest_revisions(batch, "repo", "state").join(old, "id", "left")
-    return offered.where(F.isnull("old") | (precedence < F.col("old.precedence")))
+    row = F.struct(newest_first("updated_at"), "fetched_at", "new", "updated_at", "repo", "state")
+    issues = batch.groupBy("id").agg(F.min(row).alias("current"), F.min(F.when(~F.col("new"), row)).alias("old"))
+    return issues.select("id", "current.*", "old").where("new")
 
 
-def _adjusted_counts(store: Store, changes: DataFrame) -> DataFrame:
-    """The new counts of the repositories that the changed issues enter or leave."""
+def _count_steps(changes: DataFrame) -> DataFrame:
+    """By how much the counts change in the repositories that the changed issues enter or leave."""
 
     def step(row: Column, sign: int, moved: Column) -> Column:
         fields = [row[name].alias(name) for name in ("repo", "state", "updated_at")]
@@ -96,24 +122,30 @@ def _adjusted_counts(store: Store, changes: DataFrame) -> DataFrame:
     entering = step(F.struct("repo", "state", "updated_at"), 1, F.lit(False))
     leaving = step(F.col("old"), -1, F.col("old.repo") != F.col("repo"))
     steps = changes.select(F.inline(F.array(entering, leaving))).where(F.isnotnull("repo"))
-    deltas = steps.groupBy("repo").agg(
+    return steps.groupBy("repo").agg(
         F.sum("step").alias("issues"),
         *entities.state_counts(F.col("step")),
         F.max("updated_at").alias("last_update"),
         F.max("moved_out").alias("moved_out"),
     )
-    counts = (
-        stack([deltas, store.read(ISSUE_COUNTS, among=steps.select("repo"))])
-        .groupBy("repo")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("issues", "open_issues", "closed_issues")),
-            *(F.max(name).alias(name) for name in ("last_update", "moved_out")),
-        )
+
+
+def _add_up_counts(steps: DataFrame, warehouse: Store) -> DataStreamWriter:
+    def apply(store: Transaction, batch: DataFrame, _: int) -> None:
+        # A maximum cannot be taken back. It is looked up again only where the issue that set it moved away.
+        in_doubt = (F.col("moved_out") == F.col("last_update")) & (F.col("issues") > 0)
+        counts, measured = materialize_measured(batch, doubtful=F.count_if(in_doubt))
+        if measured["doubtful"]:
+            remaining = store.read(COUNTED_ISSUES, among=counts.where(in_doubt).select("repo"))
+            found = remaining.groupBy("repo").agg(F.max("updated_at").alias("found"))
+            counts = counts.join(found, "repo", "left").withColumn("last_update", F.coalesce("found", "last_update"))
+        store.upsert(ISSUE_COUNTS, counts.where("issues > 0"), removed=counts.where("issues = 0"))
+
+    totals = steps.groupBy("repo").agg(
+        *(F.sum(name).alias(name) for name in ("issues", "open_issues", "closed_issues")),
+        *(F.max(name).alias(name) for name in ("last_update", "moved_out")),
     )
-    # A maximum cannot be taken back. It is looked up again only where the issue that set it moved away.
-    doubtful = counts.where(F.col("moved_out") == F.col("last_update")).select("repo")
-    remaining = store.read(COUNTED_ISSUES, among=doubtful).groupBy("repo").agg(F.max("updated_at").alias("found"))
-    return counts.join(remaining, "repo", "left").withColumn("last_update", F.coalesce("found", "last_update"))
+    return write_batches(totals, warehouse, "issue_counts", apply)
 
 
 @stream_job("issue_docs", *_REVISION)
@@ -125,15 +157,12 @@ def emit_transitions(docs: DataFrame, warehouse: Store) -> DataStreamWriter:
     newer_first = ChunkedWindow(["id"], [newest_first("updated_at")], -time_slot(F.col("updated_at")))
 
     def apply(store: Transaction, batch: DataFrame, _: int) -> None:
-        known = store.read(LAST_ACCEPTED, among=batch.select("id")).withColumn("new", F.lit(False))
-        both = stack([batch.withColumn("new", F.lit(True)), known])
         arrival = F.struct("new", "fetched_at")
-        revisions = first_per_key(both, ["id", "updated_at"], ["new", "fetched_at"])
+        revisions = first_per_key(materialize(batch), ["id", "updated_at"], ["new", "fetched_at"])
         # A revision is accepted unless a newer one arrived before it.
         accepted = newer_first.with_running_min(revisions, earliest=arrival).where(F.col("earliest") == arrival)
         steps = entities.issue_history().with_neighbours(accepted, "state").where("new")
-        steps = store.stage(steps.withColumns({"from_state": F.col("previous.state"), "to_state": F.col("state")}))
+        steps = steps.withColumns({"from_state": F.col("previous.state"), "to_state": F.col("state")})
         store.append(ISSUE_TRANSITIONS, steps.where(~F.col("to_state").eqNullSafe(F.col("from_state"))))
-        store.upsert(LAST_ACCEPTED, steps.where(F.isnull("following")))
 
-    return write_batches(docs, warehouse, "emit_transitions", apply)
+    return write_batches(_with_remembered(docs), warehouse, "emit_transitions", apply)

@@ -60,7 +60,7 @@ def stream_top_committers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_commit_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group streamed commits into each committer's working sessions."""
-    return _replayed(spark, data_dir, commits.build_sessions).read(commits.COMMIT_SESSIONS)
+    return _replayed(spark, data_dir, commits.build_sessions).read(commits.COMMIT_SESSIONS).drop("day")
 
 
 def stream_daily_issue_snapshots(spark: SparkSession, data_dir: str, today: date = ACTIVITY.last) -> DataFrame:

@@ -5,12 +5,13 @@ No job uses a watermark: a repeat or a late row may come months afterwards and m
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
@@ -19,6 +20,7 @@ from forgelens.errors import JobError
 from forgelens.operators.frames import narrow
 from forgelens.session import sql_settings
 from forgelens.sources.archive import SCHEMAS
+from forgelens.sources.files import Files
 from forgelens.sources.store import Store, Transaction
 
 # State that is never dropped outgrows the heap. These apply unless the session has made its own choice.
@@ -58,10 +60,19 @@ class StreamJob:
         spark = store.spark
         stream = spark.readStream.schema(self.schema).option("recursiveFileLookup", True).parquet(inbox)
         writer = self.build(stream, store)
-        settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
-        settings["spark.sql.shuffle.partitions"] = partitions or spark.sparkContext.defaultParallelism
-        with sql_settings(spark, settings):
-            return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+        return _start(spark, writer, every, partitions)
+
+
+@dataclass(frozen=True)
+class Totals:
+    """A second aggregation over what a job's batches add, which one streaming query cannot have.
+
+    ``build`` aggregates the stream of additions, whose ``schema`` is declared, and returns its writer. The totals then
+    live in Spark's state store, so a batch touches only its own keys.
+    """
+
+    schema: str
+    build: Callable[[DataFrame, Store], DataStreamWriter]
 
 
 def stream_job(dataset: str, *fields: str) -> Callable[[Callable[..., DataStreamWriter]], StreamJob]:
@@ -75,13 +86,19 @@ def progress_folder(store: Store, name: str) -> str:
 
 
 def write_batches(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[Transaction, DataFrame, int], object]
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[Transaction, DataFrame, int], Any],
+    totals: Totals | None = None,
 ) -> DataStreamWriter:
     """Apply each micro-batch to the store exactly once.
 
     The batch's number is published with its changes. If the job dies before Spark has recorded the
-    batch as done, Spark replays it, and it is recognized and skipped.
+    batch as done, Spark replays it, and it is recognized and skipped. With ``totals``, ``apply`` returns
+    the batch's additions, and the batch is done only when the totals have caught up with them.
     """
+    inbox = progress_folder(store, f"{name}_additions")
     note = f"stream_{name}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
@@ -91,10 +108,15 @@ def write_batches(
         if number == last_applied:
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
-            return
-        with store.transaction() as changes:
-            apply(changes, batch, number)
-            changes.set_note(note, number)
+        else:
+            with store.transaction() as changes:
+                additions = apply(changes, batch, number)
+                if totals:
+                    _deliver_once(additions, inbox, number)
+                changes.set_note(note, number)
+        if totals:
+            additions = store.spark.readStream.schema(totals.schema).option("recursiveFileLookup", True).parquet(inbox)
+            _start(store.spark, totals.build(additions, store)).awaitTermination()
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress_folder(store, name))
     return writer.foreachBatch(apply_once)
@@ -115,3 +137,21 @@ def first_arrivals(stream: DataFrame, key: Sequence[str], order: Sequence[str] =
     )
     new = seen.where(F.col("_first._batch") == F.col("_latest"))
     return new.select(*(name if name in key else f"_first.{name}" for name in stream.columns))
+
+
+def _start(
+    spark: SparkSession, writer: DataStreamWriter, every: str | None = None, partitions: int = 0
+) -> StreamingQuery:
+    settings = {name: spark.conf.get(name, None) or value for name, value in _STATE_DEFAULTS.items()}
+    settings["spark.sql.shuffle.partitions"] = partitions or spark.sparkContext.defaultParallelism
+    with sql_settings(spark, settings):
+        return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+
+
+def _deliver_once(rows: DataFrame, inbox: str, number: int) -> None:
+    """Let a batch's rows appear in an inbox all at once, unless an earlier attempt at the batch has."""
+    files, draft = Files(rows.sparkSession, inbox), f"{inbox}/_draft-{uuid.uuid4().hex}"
+    if not files.exists(f"{inbox}/{number}"):
+        rows.write.parquet(draft)
+        if not files.rename_if_free(draft, f"{inbox}/{number}"):
+            raise OSError(f"could not deliver {draft}")

@@ -1,5 +1,6 @@
 """Streaming jobs on made-up batches that arrive out of order, and after a crash that makes Spark replay one."""
 
+from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
 
@@ -10,7 +11,9 @@ from pyspark.errors import StreamingQueryException
 from forgelens.functions.times import DateRange
 from forgelens.sources.feeds import read_feed
 from forgelens.streaming import commits, issues
-from tests.support import account, arrow_table, at, commit, issue, tuples
+from forgelens.warehouse.deliveries import load_documents
+from forgelens.warehouse.tables import USERS
+from tests.support import account, arrow_table, at, commit, frame, issue, tuples
 
 
 @pytest.fixture
@@ -26,13 +29,76 @@ def deliver(store, tmp_path):
     return run
 
 
-def forget_that_the_last_batch_finished(store):
+def forget_that_the_last_batch_finished(store, job="*"):
     """Leave the progress as a crash would just after the batch's output was published."""
-    finished = max(Path(store.root).glob("_progress/*/commits/[0-9]*"))
+    finished = max(Path(store.root).glob(f"_progress/{job}/commits/[0-9]*"))
     finished.with_name(f".{finished.name}.crc").unlink(missing_ok=True)
     finished.unlink()
 
 
+@contextmanager
+def unreadable(store, *patterns):
+    """Deliberately corrupt stored files for a while, so that a batch fails if it reads them."""
+    files = [file for pattern in patterns for file in Path(store.root).glob(f"{pattern}/*.parquet")]
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [(commits.count_daily_commits, commits.DAILY_COMMIT_COUNTS), (commits.build_sessions, commits.COMMIT_SESSIONS)],
+)
+def test_a_batch_reads_no_untouched_day(store, deliver, job, table):
+    deliver(job, commit("a", by=account(1)), commit("b", when="2024-03-09 10:00", by=account(1)))
+    with unreadable(store, f"{table.name}/*/day=2024-03-01"):
+        deliver(job, commit("c", when="2024-03-09 10:05", by=account(1)))
+    assert tuples(store.read(table), "day", "commits") == [(date(2024, 3, 1), 1), (date(2024, 3, 9), 2)]
+
+
+def test_the_leaderboard_grows_without_being_read_and_survives_replays(spark, store, deliver):
+    load_documents(store, frame(spark, "commit_docs", [commit("a", by=account(1, "ash"))]), [USERS])
+    deliver(commits.rank_committers, commit("a", by=account(1)))
+    forget_that_the_last_batch_finished(store, "rank_committers")
+    forget_that_the_last_batch_finished(store, "leaderboard")
+    with unreadable(store, f"{commits.LIVE_LEADERBOARD.name}/*"):
+        deliver(commits.rank_committers, commit("b", by=account(1)), commit("a", by=account(1)))
+    assert tuples(store.read(commits.LIVE_LEADERBOARD)) == [("ash", "acme/api", 2)]
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "column", "expected"),
+    [
+        (issues.count_open_issues, issues.ISSUE_COUNTS, "closed_issues", [1]),
+        (issues.emit_transitions, issues.ISSUE_TRANSITIONS, "from_state", [None, None, "open"]),
+        (
+            issues.maintain_snapshots.configured(dates=DateRange.ending(date(2024, 3, 5), 0)),
+            issues.LIVE_DAILY_ISSUES,
+            "state",
+            ["closed", "open"],
+        ),
+    ],
+)
+def test_an_issue_batch_reads_no_output_table(store, deliver, job, table, column, expected):
+    deliver(job, issue(1, "2024-03-01"), issue(2, "2024-03-01"))
+    with unreadable(store, f"{table.name}/*", f"{issues.COUNTED_ISSUES.name}/*"):
+        deliver(job, issue(1, "2024-03-04", "closed"))
+        deliver(job, issue(1, "2024-03-02", fetched="2024-03-05"))
+    assert [value for (value,) in tuples(store.read(table), column)] == expected
+
+
+def test_a_session_of_several_days_grows_at_both_ends(store, deliver):
+    job = commits.build_sessions.configured(gap_minutes=20 * 60)
+    for times in (["03-02 12:00", "03-03 06:00", "03-04 01:00", "03-04 20:00"], ["03-05 15:00"], ["03-01 23:00"]):
+        deliver(job, *(commit(time, when=f"2024-{time}", by=account(1)) for time in times))
+    sessions = tuples(store.read(commits.COMMIT_SESSIONS), "session_start", "session_end", "commits")
+    assert sessions == [(at("2024-03-01 23:00"), at("2024-03-05 15:00"), 6)]
+
+
 def test_a_replayed_batch_is_counted_once(store, deliver):
     job = commits.count_daily_commits
     deliver(job, commit("a"), commit("a", when="2024-03-02", fetched="2024-03-03"))

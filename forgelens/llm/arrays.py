@@ -159,7 +159,8 @@ def eight_bytes_at(data: np.ndarray) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, seed: int = 0) -> np.ndarray:
     """A 64-bit hash of each ``data[start:stop]``. Different seeds give independent hashes."""
-    lanes_at, starts, lengths = eight_bytes_at(data.view(np.uint8)), starts * data.itemsize, (stops - starts) * data.itemsize
+    lanes_at = eight_bytes_at(data.view(np.uint8))
+    starts, lengths = starts * data.itemsize, (stops - starts) * data.itemsize
     hashes, counts = np.empty(len(starts), np.uint64), (lengths >> 3) + 1
     for part in slices(counts, 2**15):
         lane, bounds = ranges(0, counts[part]), bounds_of(counts[part])

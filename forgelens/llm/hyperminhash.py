@@ -25,7 +25,8 @@ def shingle_sets(texts: Ragged, words_per_shingle: int) -> Ragged:
     bounds, of_short = arrays.bounds_of(counts), np.repeat(is_short, counts)
     hashes = np.empty(bounds[-1], np.uint64)
     hashes[of_short] = arrays.span_hashes(words.values, words.bounds[:-1][is_short], words.bounds[1:][is_short])
-    hashes[~of_short] = arrays.window_hashes(words.values, arrays.window_starts(words, words_per_shingle), words_per_shingle)
+    starts = arrays.window_starts(words, words_per_shingle)
+    hashes[~of_short] = arrays.window_hashes(words.values, starts, words_per_shingle)
     for start, stop in pairwise(bounds.tolist()):
         hashes[start:stop].sort()
     return arrays.select(Ragged(hashes, bounds), _begins_run(hashes, bounds))
@@ -69,7 +70,9 @@ def band_keys(registers: np.ndarray, width: int) -> np.ndarray:
     return keys.view(np.int64)
 
 
-def estimate_jaccard(own: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def estimate_jaccard(
+    own: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """The estimated similarity of one sketch to each of the others, and the number of buckets that it rests on.
 
     Registers of different minima can be equal by chance. The number of those expected for unrelated sets of these

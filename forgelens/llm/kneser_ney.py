@@ -68,7 +68,8 @@ def character_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, Ragged]:
 def count_grams(texts: DataFrame, order: int) -> DataFrame:
     """The ``count`` of each ``gram`` for each value of ``label``, summed inside the tasks before the shuffle."""
     schema = texts.select("label", F.col("text").alias("gram"), F.lit(0).cast("long").alias("count")).schema
-    counts = texts.select("label", "text", F.xxhash64("label").alias("code")).mapInArrow(partial(_count, order=order), schema)
+    coded = texts.select("label", "text", F.xxhash64("label").alias("code"))
+    counts = coded.mapInArrow(partial(_count, order=order), schema)
     return counts.groupBy("label", "gram").agg(F.sum("count").alias("count"))
 
 
@@ -88,7 +89,8 @@ def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, Charact
     labels = grams.groupBy("label").agg(F.sum("count").alias("in_label"))
     weighed = lookup(lookup(grams, histories, ["label", "history"]), labels, "label")
     kept = weighed.orderBy(F.length("gram"), -F.col("count") / F.col("in_label"), "label", "gram").limit(max_grams)
-    table = kept.select("label", "gram", ((F.col("count") - DISCOUNT) / F.col("after_history")).alias("share")).toArrow()
+    share = (F.col("count") - DISCOUNT) / F.col("after_history")
+    table = kept.select("label", "gram", share.alias("share")).toArrow()
     names = sorted(pc.unique(table["label"]).to_pylist())
     return {name: _model(table.filter(pc.field("label") == name), order) for name in names}
 

@@ -85,7 +85,9 @@ def drop_rejected(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     return docs.where(~identified_language(docs.sparkSession, identifier)["rejected"])
 
 
-def _calibrate(texts: DataFrame, models: dict[str, CharacterModel], training: Training) -> dict[str, tuple[float, float]]:
+def _calibrate(
+    texts: DataFrame, models: dict[str, CharacterModel], training: Training
+) -> dict[str, tuple[float, float]]:
     """The typical bits and the limit of each language that has held-back texts; the others reject nothing."""
     shared = texts.sparkSession.sparkContext.broadcast(list(models.values()))
 

@@ -136,7 +136,8 @@ def _own_blocks(members: DataFrame) -> DataFrame:
 def _block_pairs(members: DataFrame, components: DataFrame, block_size: int) -> DataFrame:
     """Tiles in which the strays, who are outside their neighbourhood's largest component, meet all its members."""
     labelled = members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    labelled = materialize(labelled.select("pivot", "doc_id", "weight", F.coalesce("component", "doc_id").alias("label")))
+    label = F.coalesce("component", "doc_id").alias("label")
+    labelled = materialize(labelled.select("pivot", "doc_id", "weight", label))
     counts = labelled.groupBy("pivot", "label").count()
     largest = counts.groupBy("pivot").agg(F.max(F.struct("count", "label"))["label"].alias("largest"))
     stray = F.col("label") != F.col("largest")

@@ -68,7 +68,8 @@ def suffix_order(contexts: Ragged, leads: np.ndarray, depth: int) -> tuple[np.nd
 
     _, entries, entry_of = _ranked(data, starts, cuts + width)
     sizes = leads[entries] + 1
-    _, _, dictionary_rank = _ranked(data, arrays.ranges(starts[entries], sizes), np.repeat(cuts[entries] + width, sizes))
+    phrase_ends = arrays.ranges(starts[entries], sizes), np.repeat(cuts[entries] + width, sizes)
+    _, _, dictionary_rank = _ranked(data, *phrase_ends)
     continuations, _, parse_rank = _ranked(data, cuts, contexts.bounds[1:])
     letters = continuations.view(np.uint8).reshape(len(continuations), -1)
     common = (letters[1:] != letters[:-1]).argmax(axis=1)

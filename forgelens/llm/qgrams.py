@@ -62,7 +62,8 @@ class PassageIndex:
             # Parts overlap by the longest match, so that each match has all its q-grams in one of them.
             part = slice(part.start, np.searchsorted(positions, positions[part.stop - 1] + self.longest + self.step))
             bands = self._full_bands(texts.bounds, positions[part], slots[part], counts[part])
-            found += [self._align(texts, bands[at : at + _BANDS_AT_ONCE]) for at in range(0, len(bands), _BANDS_AT_ONCE)]
+            for at in range(0, len(bands), _BANDS_AT_ONCE):
+                found.append(self._align(texts, bands[at : at + _BANDS_AT_ONCE]))
         return np.unique(np.concatenate(found), axis=0)
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
@@ -73,7 +74,9 @@ class PassageIndex:
             hashes, covered = (hashes ^ hashes >> 15)[:-covered] + hashes[covered:], 2 * covered
         return (hashes * np.uint32(0x9E3779B1) >> (32 - self.slot_bits)).astype(np.intp)
 
-    def _full_bands(self, bounds: np.ndarray, positions: np.ndarray, slots: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    def _full_bands(
+        self, bounds: np.ndarray, positions: np.ndarray, slots: np.ndarray, counts: np.ndarray
+    ) -> np.ndarray:
         """Rows of text, passage and first diagonal for the bands, two steps wide, that hold enough shared q-grams."""
         gap = self.longest + 2 * self.step
         bins = arrays.bounds_of((np.diff(bounds) + gap) // self.step + 1)
@@ -93,7 +96,8 @@ class PassageIndex:
         at = diagonal - self.step + np.arange(self.longest + len(width))[:, None]
         inside = (at >= 0) & (at < texts.lengths[text])
         region = np.where(inside, texts.values.take(at + texts.bounds[text], mode="clip"), 0)
-        costs, edits, lengths = np.zeros((len(width), len(bands)), np.int32), np.zeros(len(bands), np.int64), self.lengths[passage]
+        costs = np.zeros((len(width), len(bands)), np.int32)
+        edits, lengths = np.zeros(len(bands), np.int64), self.lengths[passage]
         for row, wanted in enumerate(self.rows[passage].T):
             skipped = costs[1:] + 1
             costs += region[row : row + len(width)] != wanted

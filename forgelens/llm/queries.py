@@ -25,7 +25,12 @@ from forgelens.sources.archive import dataset_path
 # The weights that the sources get in turn.
 SOURCE_WEIGHTS = (5, 2, 1)
 # Host, path and verdict of the sites that have a rule of their own.
-SITES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+SITES = [
+    ("net", "/", "block"),
+    ("example.net", "/en/", "allow"),
+    ("example.com", "/de/", "block"),
+    ("org", "/fr/", "allow"),
+]
 # Words that mark gambling, pill-selling and adult pages wherever no site rule fits.
 BLOCKED_PATTERNS = ["^casino^", "^poker^", "^free^bets^", "^cheap^pills^", "^buy^*^viagra^", "^porn^", "^xxx^"]
 

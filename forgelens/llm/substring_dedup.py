@@ -77,7 +77,8 @@ def _fingerprints(batches: Iterator[pa.RecordBatch], length: int, exact: bool) -
         key = arrays.window_hashes(words.values, starts, length)
         route = arrays.window_hashes(words.values, starts, length, seed=1) if exact else key
         counts = np.diff(np.searchsorted(starts, words.bounds))
-        yield places(route, key, np.repeat(chunk["doc_id"].to_numpy(), counts), starts - np.repeat(words.bounds[:-1], counts))
+        positions = starts - np.repeat(words.bounds[:-1], counts)
+        yield places(route, key, np.repeat(chunk["doc_id"].to_numpy(), counts), positions)
 
 
 def _cut_words(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

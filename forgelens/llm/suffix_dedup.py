@@ -73,7 +73,8 @@ def _tied_suffixes(sites: DataFrame, count: int, depth: int, sites_per_task: int
     if not any_crowded:
         return found
     expected = crowded.agg(F.sum("count")).first()[0] * prefix_free.trigger_width(depth) // 2
-    rest = repeated_places(sites.join(crowded, "phrase", "left_semi"), partial(_suffix_fingerprints, depth=depth), expected)
+    crowded_sites = sites.join(crowded, "phrase", "left_semi")
+    rest = repeated_places(crowded_sites, partial(_suffix_fingerprints, depth=depth), expected)
     return found.union(rest.select("doc_id", F.inline("repeated")))
 
 
@@ -93,7 +94,8 @@ def _cut_sites(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.Rec
         texts = arrays.bytes_of(chunk["text"])
         sites = prefix_free.parse(texts, depth)
         counts, both = np.diff(sites.bounds), 2 * sites.bounds
-        repeated, later = (arrays.cover(both[-1], *arrays.run_ends(chunk[name], both)) for name in ("repeated", "later"))
+        repeated = arrays.cover(both[-1], *arrays.run_ends(chunk["repeated"], both))
+        later = arrays.cover(both[-1], *arrays.run_ends(chunk["later"], both))
         phrase, stretch = arrays.ranges(both[:-1], counts), arrays.ranges(both[:-1] + counts, counts)
 
         chosen, tied = np.flatnonzero(repeated[phrase] & ~later[stretch]), repeated[stretch]

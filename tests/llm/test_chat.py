@@ -55,9 +55,12 @@ def test_any_turns_come_back_from_the_output(spark):
     rng = random.Random(2)
     pieces = [*chat_template.CONTROL_STRINGS, *"\\\\<[]>/\n$😀 ", "s>", "/s>", "INST]", r"<\/s>", r"[\\INST]"]
     roles = ["user", "assistant", "assistant", "system", "tool", "[TEXT]", "", None]
+
+    def said():
+        return "".join(rng.choices(pieces, k=rng.randint(0, 8))) or None
+
     talks = {
-        conv_id: [(rng.choice(roles), "".join(rng.choices(pieces, k=rng.randint(0, 8))) or None) for _ in range(rng.randint(1, 6))]
-        for conv_id in [None, *range(200)]
+        conv_id: [(rng.choice(roles), said()) for _ in range(rng.randint(1, 6))] for conv_id in [None, *range(200)]
     }
     talks[-1] = [("assistant", "long [INST] " * 200_000)]
     rows = [(conv_id, 10 * at, *turn) for conv_id, turns in talks.items() for at, turn in enumerate(turns)]

@@ -1,6 +1,7 @@
 """The q-gram filter loses no match that a full alignment finds, and clean documents stay."""
 
 import random
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -30,10 +31,13 @@ def test_the_search_matches_full_alignment(monkeypatch, seed, hits_at_once):
     passages = [letters(length) for length in (8, 32, 40, 50, 64, 64)] + ["ab" * 32]
     texts = ["", "x", "ab" * 200, passages[4][:32], passages[4][32:]]
     for _ in range(120):
-        texts.append(letters(rng.choice([0, 25])) + misspelt(rng, rng.choice(passages[1:]), rng.randint(0, 9)) + letters(rng.choice([0, 9])))
+        before, leak = letters(rng.choice([0, 25])), misspelt(rng, rng.choice(passages[1:]), rng.randint(0, 9))
+        texts.append(before + leak + letters(rng.choice([0, 9])))
     index = qgrams.PassageIndex(qgrams.letters(pa.array(passages)), 0.1)
-    found = {(text, passage): edits for text, passage, edits in index.search(qgrams.letters(pa.array(texts)))[::-1].tolist()}
-    distances = {(t, p): brute_force.edits_to_find(passage, text) for t, text in enumerate(texts) for p, passage in enumerate(passages)}
+    matches = index.search(qgrams.letters(pa.array(texts))).tolist()
+    found = {(text, passage): edits for text, passage, edits in reversed(matches)}
+    pairs = product(enumerate(texts), enumerate(passages))
+    distances = {(t, p): brute_force.edits_to_find(passage, text) for (t, text), (p, passage) in pairs}
     assert found == {pair: edits for pair, edits in distances.items() if edits <= len(passages[pair[1]]) // 10}
     assert 40 < len(found) < 120
 

@@ -58,7 +58,8 @@ def test_a_pruned_model_still_sums_to_one(spark):
     model = fitted(spark, prose(random.Random(2), 300), max_grams=130)
     assert len(model.gram_keys) == 130
     for history in ("ka", "n ", "zz"):
-        assert chances(model, [history + chr(point + 1) for point in range(kneser_ney.ALPHABET)]).sum() == pytest.approx(1)
+        continued = [history + chr(point + 1) for point in range(kneser_ney.ALPHABET)]
+        assert chances(model, continued).sum() == pytest.approx(1)
 
 
 def test_held_out_texts_get_their_language_and_stay(spark, identifier):

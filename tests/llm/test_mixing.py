@@ -13,7 +13,8 @@ MANY_RANGES = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.
 
 
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
-    docs = documents(spark, [(i, "w", None, source) for i, source in enumerate(["b", None, "é", "B", "a10", "a2", "b"])])
+    sources = ["b", None, "é", "B", "a10", "a2", "b"]
+    docs = documents(spark, [(i, "w", None, source) for i, source in enumerate(sources)])
     with sql_settings(spark, MANY_RANGES):
         weights = dict(cyclic_weights(docs, (5, 2, 1)).collect())
     assert weights == {"B": 5, "a10": 2, "a2": 1, "b": 5, "é": 2, None: 1}
@@ -30,7 +31,8 @@ def test_the_excess_of_full_sources_is_reshared_until_none_is_above(spark):
 def test_copies_follow_the_targets_under_any_partitioning(spark):
     rng = random.Random(1)
     rows = [(i, "w " * int(rng.paretovariate(1.2) * 5), None, rng.choice([*"aaaabcd", None])) for i in range(900)]
-    weights = spark.createDataFrame([("a", 1.0), ("b", 9.0), ("c", 0.5), ("c", 0.5), (None, 0.2)], "source string, weight double")
+    listed = [("a", 1.0), ("b", 9.0), ("c", 0.5), ("c", 0.5), (None, 0.2)]
+    weights = spark.createDataFrame(listed, "source string, weight double")
     plan = plan_mixture(documents(spark, rows), weights, Mixture(volume=0.7)).collect()
     for source in [*"abcd", None]:
         own = [row for row in plan if row.source == source]
@@ -40,5 +42,6 @@ def test_copies_follow_the_targets_under_any_partitioning(spark):
         assert abs(sum(row.copies * row.size for row in own) - own[0].target) <= max(row.size for row in own)
 
     with sql_settings(spark, MANY_RANGES):
-        mixed = mix_sources(documents(spark, rows[::-1], 5), weights, Mixture(volume=0.7)).select("doc_id", "copy").collect()
+        reordered = documents(spark, rows[::-1], 5)
+        mixed = mix_sources(reordered, weights, Mixture(volume=0.7)).select("doc_id", "copy").collect()
     assert Counter(map(tuple, mixed)) == Counter((row.doc_id, n + 1) for row in plan for n in range(row.copies))

@@ -59,8 +59,7 @@ def test_estimates_and_bands_follow_the_similarity(size):
 def test_the_correction_takes_chance_collisions_off():
     size = 2000
     registers = sketches(*(range(start, start + size) for start in range(1, 400 * size, size)))
-    estimates = np.concatenate(
-        [hyperminhash.estimate_jaccard(own, size, registers[:at], np.full(at, size))[0] for at, own in enumerate(registers)]
-    )
+    against_earlier = ((own, size, registers[:at], np.full(at, size)) for at, own in enumerate(registers))
+    estimates = np.concatenate([hyperminhash.estimate_jaccard(*arguments)[0] for arguments in against_earlier])
     by_chance = -estimates.min()
     assert by_chance > 0 and abs(estimates.mean()) < by_chance / 10

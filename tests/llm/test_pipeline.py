@@ -25,7 +25,8 @@ ONE_ROW_PER_DOCUMENT = [
 def write_tables(spark, folder, rows, item):
     docs = documents(spark, rows).withColumns({name: F.create_map(F.lit(name), F.lit(1)) for name in CLASHING})
     docs.write.parquet(str(folder / "documents.parquet"))
-    spark.createDataFrame([(1, item), (None, None)], "item_id long, text string").write.parquet(str(folder / "benchmark.parquet"))
+    benchmark = spark.createDataFrame([(1, item), (None, None)], "item_id long, text string")
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
     return str(folder)
 
 
@@ -33,7 +34,8 @@ def write_tables(spark, folder, rows, item):
 def corpus(spark, tmp_path_factory):
     """Ids below 300 are clean; the others are planted for one stage each."""
     rng = random.Random(1)
-    rows = [(at, prose(rng, 150, lang), lang, rng.choice(["a", "b", None])) for at, lang in enumerate(["aa", "bb"] * 150)]
+    languages = enumerate(["aa", "bb"] * 150)
+    rows = [(at, prose(rng, 150, lang), lang, rng.choice(["a", "b", None])) for at, lang in languages]
     item = prose(rng, 30)
     rows += [rows[0], (1000, prose(rng, 80, "dd"), None, "a"), (1001, None, None, None), (1002, "", "aa", "a")]
     rows += [(2000, rows[2][1].replace(" ", "\n"), "aa", "b"), (3000, reworded(rng, rows[4][1], 1), "aa", "b")]
@@ -48,7 +50,7 @@ def empty_corpus(spark, tmp_path_factory):
 
 def test_each_stage_drops_its_own_cases_and_nothing_else(spark, corpus):
     docs = queries.read_table(spark, corpus, "documents")
-    planted = {"language_id": {1000, 1001, 1002}, "exact_dedup": {2000}, "near_dedup": {3000}, "decontamination": {4000}}
+    planted = dict(language_id={1000, 1001, 1002}, exact_dedup={2000}, near_dedup={3000}, decontamination={4000})
     *filters, (_, mix) = corpus_pipeline.STAGES
     assert [name for name, _ in filters] == list(planted)
     for name, stage in filters:

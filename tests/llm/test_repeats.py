@@ -65,7 +65,10 @@ def test_texts_longer_than_a_chunk(spark):
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from([b"a", b"b", b"\0", b"abba" * 3]), max_size=40), min_size=1), st.integers(10, 40))
+@given(
+    pieces=st.lists(st.lists(st.sampled_from([b"a", b"b", b"\0", b"abba" * 3]), max_size=40), min_size=1),
+    depth=st.integers(10, 40),
+)
 def test_the_parse_covers_all_suffixes_and_gives_their_order(pieces, depth):
     texts = arrays.bytes_of(pa.array([b"".join(text) for text in pieces], pa.binary()))
     sites = prefix_free.parse(texts, depth)

@@ -40,7 +40,8 @@ def test_hosts_paths_and_precedence(spark):
     pages = spark.createDataFrame([*enumerate(expected), (None, None), (None, None)], PAGES)
     found = url_filter.judge_urls(pages.withColumns({"host": F.lit(1), "rule": F.lit(2)}), rules).collect()
     assert len(found) == len(expected) + 2
-    assert {row[0]: tuple(row[1:4]) + (row.verdict,) for row in found} == {**dict(enumerate(expected.values())), None: expected[None]}
+    by_page = {row.page_id: (row.host, row.path, row.rule, row.verdict) for row in found}
+    assert by_page == {**dict(enumerate(expected.values())), None: expected[None]}
     assert url_filter.judge_urls(pages.limit(0), rules).collect() == []
     assert {row.verdict for row in url_filter.judge_urls(pages, rules.limit(0), "block").collect()} == {"block"}
 
@@ -48,7 +49,8 @@ def test_hosts_paths_and_precedence(spark):
 def test_the_index_agrees_with_trying_every_pattern(spark):
     rng = random.Random(1)
     pieces = ["ad", "ads", "Shop", "x1", *"/.-=/"]
-    rules = {"".join(rng.choices([*pieces, *"*^^"], k=rng.randint(3, 6))): rng.choice(["allow", "block"]) for _ in range(150)}
+    drawn = ("".join(rng.choices([*pieces, *"*^^"], k=rng.randint(3, 6))) for _ in range(150))
+    rules = {pattern: rng.choice(["allow", "block"]) for pattern in drawn}
     addresses = ["host/" + "".join(rng.choices(pieces, k=rng.randint(0, 12))) for _ in range(400)]
 
     def winner(address):

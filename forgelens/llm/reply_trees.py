@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgelens.llm.chat_template import format_turns
+from forgelens.operators.frames import stack
 from forgelens.operators.keys import first_per_key
 from forgelens.session import materialize, materialize_measured
 
@@ -54,28 +55,36 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     leaves = climbed.join(parents, _NODE, "left_anti").withColumn("score", F.col("points") / F.col("length"))
     ranking = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "node")
     chosen = leaves.withColumn("branch", F.row_number().over(ranking)).where(F.col("branch") <= branches)
-
-    steps = chosen.select("tree", "branch", "score", "node", (F.col("length") - 1).alias("turn"))
-    for level, jump in reversed(list(enumerate(jumps))):
-        ancestor = F.struct(F.col("above").alias("node"), (F.col("turn") - 2**level).alias("turn"))
-        both = F.inline(F.array(F.struct("node", "turn"), ancestor))
-        steps = steps.join(jump, _NODE, "left").select("tree", "branch", "score", both).where(F.col("turn") >= 0)
-    return steps.join(nodes, _NODE).select("tree.conv_id", "branch", "score", "turn", "role", "text")
+    ends = materialize(chosen.select("tree", "branch", "score", "node", (F.col("length") - 1).alias("turn")))
+    return _unfold(ends, jumps).join(nodes, _NODE).select("tree.conv_id", "branch", "score", "turn", "role", "text")
 
 
 def _climb(nodes: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
-    """Each rooted node with the ``length`` and ``points`` of its path, and who is 1, 2, 4, ... steps above whom."""
-    paths, jumps, climbing = nodes.withColumn("length", F.lit(1).cast("long")), [], None
+    """Each rooted node with the ``length`` and ``points`` of its path, and who is 1, 2, 4, ... steps above whom.
+
+    A path that has reached its root is not extended or written again, so one deep tree costs the others little.
+    """
+    paths, rooted, jumps, left_before = nodes.withColumn("length", F.lit(1).cast("long")), [], [], None
     while True:
-        jumps.append(paths.where(F.isnotnull("above")).select(*_NODE, "above"))
-        upper = paths.select("tree", F.col("node").alias("meet"), F.struct("above", "points", "length").alias("upper"))
-        # A finished path looks up its own node and ignores the answer, so null does not become a hot key.
-        joined = paths.withColumn("meet", F.coalesce("above", "node")).join(upper, ["tree", "meet"], "left")
-        gained = F.when(F.isnotnull("above"), F.col("upper"))
-        sums = ((F.col(name) + F.coalesce(gained[name], F.lit(0))).alias(name) for name in ("points", "length"))
-        longer = joined.select(*_NODE, gained["above"].alias("above"), *sums)
-        paths, measured = materialize_measured(longer, climbing=F.count("above"))
+        climbing = paths.where(F.isnotnull("above"))
+        jumps.append(climbing.select(*_NODE, "above"))
+        upper = stack([*rooted, paths]).selectExpr("tree", "node AS above", "struct(above, points, length) AS upper")
+        sums = ((F.col(name) + F.zeroifnull(f"upper.{name}")).alias(name) for name in ("points", "length"))
+        longer = climbing.join(upper, ["tree", "above"], "left").select(*_NODE, "upper.above", *sums)
+        rooted.append(paths.where(F.isnull("above")))
+        paths, measured = materialize_measured(longer, left=F.count("above"))
         # Every pass brings some path to its root, unless only cycles are left.
-        if measured["climbing"] in (0, climbing):
-            return paths.where(F.isnull("above")), jumps
-        climbing = measured["climbing"]
+        if measured["left"] in (0, left_before):
+            return stack([*rooted, paths.where(F.isnull("above"))]), jumps
+        left_before = measured["left"]
+
+
+def _unfold(ends: DataFrame, jumps: list[DataFrame]) -> DataFrame:
+    """All nodes of the paths that end at the given ones. A path joins in at the longest jump that fits into it."""
+    turn, steps = F.col("turn"), ends.limit(0)
+    for level, jump in reversed(list(enumerate(jumps))):
+        steps = steps.union(ends.where(F.shiftright(turn, level) == 1))
+        ancestor = F.struct(F.col("above").alias("node"), (turn - 2**level).alias("turn"))
+        both = F.inline(F.array(F.struct("node", "turn"), ancestor))
+        steps = steps.join(jump, _NODE, "left").select("tree", "branch", "score", both).where(turn >= 0)
+    return steps.union(ends.where(turn == 0))

@@ -8,6 +8,7 @@ lies between ASCII white space, unchanged, and windows never cross documents.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -20,7 +21,8 @@ from forgelens.llm import arrays
 from forgelens.llm.arrays import RUNS, Ragged
 from forgelens.llm.documents import named_texts, only
 from forgelens.llm.repeats import places, repeated_places
-from forgelens.session import freeing_shuffles, materialize, materialize_measured
+from forgelens.operators.frames import stack
+from forgelens.session import freeing_shuffles, materialize_measured
 
 _BYTES_PER_WORD = 6
 
@@ -32,31 +34,53 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13, first_length: int
     words joined by one space. Windows are judged on the input. Repeats within one document alone are kept, and so
     is all of a text shorter than the window.
     """
-    if min(window, first_length) < 1:
-        raise ValueError("windows have at least one word")
     texts = named_texts(docs)
     with freeing_shuffles(docs.sparkSession):
-        later = _later_windows(texts, window, first_length)
+        *_, (length, found) = _levels(texts, first_length, window)
+    if length == window:
+        marked = texts.join(found.drop("candidates"), "doc_id", "left")
+    else:
+        marked = texts.withColumn("later", F.lit(None).cast(RUNS))
     schema = f"doc_id long, n_words long, n_removed long, removed {RUNS}, text binary"
-    cut = texts.join(later, "doc_id", "left").mapInArrow(partial(_cut_words, window=window), schema)
+    cut = marked.mapInArrow(partial(_cut_words, window=window), schema)
     return cut.withColumn("text", F.col("text").cast("string"))
 
 
-def _later_windows(texts: DataFrame, window: int, first_length: int) -> DataFrame:
-    """Per document, the runs of positions where a window begins that is not the first of its kind."""
-    length, rows = min(first_length, window), texts
+def longest_repeats(docs: DataFrame, first_length: int = 4) -> DataFrame:
+    """Per document, the ``words`` of its longest window that occurs anywhere else, which helps to choose a window.
+
+    The length doubles from ``first_length`` until no candidate survives, so the true repeat is less than twice as
+    long. It is 0 without a repeat of the first length.
+    """
+    texts = named_texts(docs)
+    reached = [texts.select("doc_id", F.lit(0).alias("words"))]
+    with freeing_shuffles(docs.sparkSession):
+        for length, found in _levels(texts, first_length):
+            reached.append(found.select("doc_id", F.lit(length).alias("words")))
+    return stack(reached).groupBy("doc_id").agg(F.max("words").alias("words"))
+
+
+def _levels(texts: DataFrame, first_length: int, last_length: float = math.inf) -> Iterator[tuple[int, DataFrame]]:
+    """Each length that has candidates, with the `repeated_places` among them.
+
+    Levels that only lead up to a last length are mere filters, so they compare short fingerprints.
+    """
+    if min(first_length, last_length) < 1:
+        raise ValueError("windows have at least one word")
+    length, rows = min(first_length, last_length), texts
     expected = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
-    while length < window:
-        found = repeated_places(rows, partial(_fingerprints, length=length, exact=False), expected, exact=False)
-        longer = min(2 * length, window)
-        extended = found.select("doc_id", _shortened(F.col("repeated"), longer - length).alias("candidates"))
+    while True:
+        exact, longer = last_length in (length, math.inf), min(2 * length, last_length)
+        found = repeated_places(rows, partial(_fingerprints, length=length, exact=exact), expected, exact)
+        extended = _shortened(F.col("repeated"), longer - length).alias("candidates")
         count = F.aggregate("candidates", F.lit(0), lambda total, run: total + run["stop"] - run["start"])
-        candidates, measured = materialize_measured(extended.where(F.size("candidates") > 0), windows=F.sum(count))
-        if not measured["windows"]:
-            return candidates.withColumnRenamed("candidates", "later")
+        kept = found.select("doc_id", extended, *(["later"] if length == last_length else []))
+        found, measured = materialize_measured(kept, windows=F.sum(count))
+        yield length, found
+        if length == last_length or not measured["windows"]:
+            return
+        candidates = found.where(F.size("candidates") > 0)
         length, rows, expected = longer, only(texts, candidates).join(candidates, "doc_id"), measured["windows"]
-    found = repeated_places(rows, partial(_fingerprints, length=window, exact=True), expected)
-    return materialize(found.select("doc_id", "later"))
 
 
 def _shortened(runs: Column, growth: int) -> Column:

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from forgelens.llm import arrays, prefix_free
-from forgelens.llm.substring_dedup import remove_repeated_windows
+from forgelens.llm.substring_dedup import longest_repeats, remove_repeated_windows
 from forgelens.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents, prose, repetitive_texts
@@ -41,6 +41,13 @@ def test_doubling_stops_when_no_candidate_survives(spark):
     assert cut_words(spark, texts) == {doc_id: (14, 0, text) for doc_id, text in texts.items()}
 
 
+def test_doubling_without_a_last_length_finds_the_longest_repeats(spark):
+    words = [f"w{number}" for number in range(40)]
+    texts = {1: words, 2: words[:33], 3: words[25:], 4: ["x", *words[:3]], 5: ["y"] * 5, 6: []}
+    docs = documents(spark, [(doc_id, " ".join(text)) for doc_id, text in texts.items()])
+    assert by_id(longest_repeats(docs), "words") == {1: 32, 2: 32, 3: 8, 4: 0, 5: 4, 6: 0}
+
+
 @pytest.mark.parametrize("seed, length, sites_per_task", [(1, 200, 4096), (2, 23, 4096), (3, 200, 3), (4, 10, 40)])
 def test_byte_strings_match_brute_force(spark, seed, length, sites_per_task):
     texts = repetitive_texts(seed)

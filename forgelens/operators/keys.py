@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from forgelens.session import materialize_measured
@@ -44,6 +44,15 @@ def counted_keys(keys: DataFrame) -> tuple[DataFrame, int]:
     return (F.broadcast(stored) if measured["keys"] <= MAX_BROADCAST_KEYS else stored), measured["keys"]
 
 
+def by_number(rows: DataFrame, column: str) -> GroupedData:
+    """Group by numbers from 0 that stand for equal shares of work, dealing them to the tasks in turn.
+
+    Hashing the numbers would leave some tasks idle and give others several times their share.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn(column, F.col(column).cast("int")).repartitionById(tasks, column).groupBy(column)
+
+
 def any_null(names: Sequence[str]) -> Column:
     """Whether any of the columns is null."""
     return F.array_max(F.array(F.lit(False), *(F.isnull(name) for name in names)))

@@ -31,6 +31,10 @@ class Ragged(NamedTuple):
     def lengths(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def part(self, rows: slice) -> Ragged:
+        bounds = self.bounds[rows.start : rows.stop + 1]
+        return Ragged(self.values[bounds[0] : bounds[-1]], bounds - bounds[0])
+
     def to_lists(self) -> pa.Array:
         return pa.ListArray.from_arrays(self.bounds.astype(np.int32), self.values)
 

@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,8 @@ from forgelens.session import freeing_shuffles, materialize, materialize_measure
 _SHINGLES_PER_PLACE = 1024
 # An estimate this many standard errors under the threshold is not worth confirming.
 _ESTIMATE_SLACK = 6
+# A tile is two blocks of a neighbourhood, or the same one twice.
+_TILE = ("pivot", "left", "right")
 
 
 @dataclass(frozen=True)
@@ -60,12 +63,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         schema = "doc_id long, n_shingles long, digest long, check long, bands array<long>"
         signatures = materialize(texts.mapInArrow(partial(_signatures, similarity=similarity), schema))
         twins = materialize(_same_sets(signatures))
-        firsts = signatures.join(twins.where(F.col("doc_id") == F.col("twin")), "doc_id", "left_semi")
-        members = materialize(_neighbourhoods(firsts))
-        schema = "doc_id long, registers binary, shingles binary"
-        wanted = only(texts, members.select("doc_id").distinct())
-        sketches = materialize(wanted.mapInArrow(partial(_sketches, similarity=similarity), schema))
-        components = _components(members, sketches, similarity, block_size)
+        firsts = without(signatures, twins.where(F.col("doc_id") != F.col("twin")))
+        components = _components(materialize(_neighbourhoods(firsts)), texts, similarity, block_size)
 
     smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
     named = lookup(components, smallest, "component").select(F.col("node").alias("twin"), "smallest")
@@ -98,11 +97,15 @@ def _neighbourhoods(signatures: DataFrame) -> DataFrame:
     return lookup(bands, shared, "band").select("pivot", "doc_id", "weight").distinct()
 
 
-def _components(members: DataFrame, sketches: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
+def _components(members: DataFrame, texts: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
     def links_in(tiles: DataFrame) -> tuple[DataFrame, int]:
-        grouped = tiles.join(sketches, "doc_id").groupBy("pivot", "left", "right")
-        with on_all_cores(members.sparkSession):
-            links = grouped.applyInArrow(lambda tile: _link_tile(tile, similarity), "a long, b long")
+        """Most tiles are tiny, so they travel in packs of about a block. Texts are half the size of their sets."""
+        tiles, measured = materialize_measured(tiles, weight=F.sum("weight"))
+        packs = int(measured["weight"] or 0) // block_size + texts.sparkSession.sparkContext.defaultParallelism
+        filled = only(texts, tiles.select("doc_id").distinct()).join(tiles, "doc_id")
+        packed = filled.withColumn("pack", F.pmod(F.xxhash64(*_TILE), F.lit(packs))).groupBy("pack")
+        with on_all_cores(texts.sparkSession):
+            links = packed.applyInArrow(lambda pack: _link_pack(pack, similarity), "a long, b long")
             links, measured = materialize_measured(links, links=F.count("*"))
         return links, measured["links"]
 
@@ -129,7 +132,7 @@ def _own_blocks(members: DataFrame) -> DataFrame:
     """Each block as a tile. The pivot joins all of its neighbourhood's, which ties a family's blocks together."""
     everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
     block = F.explode(F.when(F.col("doc_id") == F.col("pivot"), everywhere).otherwise(F.array(_drawn("blocks"))))
-    placed = members.select("pivot", "doc_id", F.col("doc_id").alias("label"), block.alias("block"))
+    placed = members.select("pivot", "doc_id", "weight", F.col("doc_id").alias("label"), block.alias("block"))
     return placed.withColumns({"left": F.col("block"), "right": F.col("block")})
 
 
@@ -148,11 +151,11 @@ def _block_pairs(members: DataFrame, components: DataFrame, block_size: int) ->
     block = F.when(stray, _drawn("strays")).otherwise(F.col("strays") + _drawn("others"))
     partners = F.sequence(F.lit(0), F.col("strays") + F.when(stray, F.col("others")).otherwise(0) - 1)
     placed = lookup(labelled, sizes.where(F.col("strays") > 0), "pivot")
-    paired = placed.select("pivot", "doc_id", "label", block.alias("block"), F.explode(partners).alias("partner"))
+    paired = placed.select(*labelled.columns, block.alias("block"), F.explode(partners).alias("partner"))
     return paired.withColumns({"left": F.least("block", "partner"), "right": F.greatest("block", "partner")})
 
 
-def _sets(chunk: pa.RecordBatch, similarity: Similarity) -> Ragged:
+def _sets(chunk: pa.RecordBatch | pa.Table, similarity: Similarity) -> Ragged:
     return hyperminhash.shingle_sets(arrays.bytes_of(pc.ascii_lower(chunk["text"])), similarity.words_per_shingle)
 
 
@@ -171,26 +174,34 @@ def _signatures(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> It
         )
 
 
-def _sketches(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
-    for chunk in arrays.chunks(batches):
-        sets = _sets(chunk, similarity)
-        registers = pa.array([row.tobytes() for row in hyperminhash.sketch(sets)], pa.binary())
-        shingles = Ragged(sets.values.view(np.uint8), sets.bounds * sets.values.itemsize).to_binary()
-        yield pa.record_batch({"doc_id": chunk["doc_id"], "registers": registers, "shingles": shingles})
-
-
-def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    """Links between a tile's two blocks, or inside its one, that connect documents not yet connected."""
-    ids, block = tile["doc_id"].to_numpy(), tile["block"].to_numpy()
-    registers = arrays.bytes_of(tile["registers"]).values.view(np.uint16).reshape(len(tile), -1)
-    packed = arrays.bytes_of(tile["shingles"])
-    codes, distinct = arrays.dense_codes(packed.values.view(np.uint64))
-    starts, sizes = packed.bounds[:-1] // 8, packed.lengths // 8
-    component, _ = arrays.dense_codes(tile["label"].to_numpy())
-    spread = _ESTIMATE_SLACK * np.sqrt(similarity.threshold * (1 - similarity.threshold))
+def _link_pack(pack: pa.Table, similarity: Similarity) -> pa.Table:
+    pack = pack.sort_by([(name, "ascending") for name in _TILE])
+    ids, label, block, *tile = (pack[name].to_numpy() for name in ("doc_id", "label", "block", *_TILE))
+    in_left, in_right = block == tile[1], block == tile[2]
+    cuts = np.array([0, *np.flatnonzero(np.diff(tile).any(axis=0)) + 1, len(pack)])
+    tile_bytes = np.diff(arrays.bounds_of(pc.binary_length(pack["text"]).to_numpy())[cuts])
+    links = []
+    for part in arrays.slices(tile_bytes, arrays.CHUNK_BYTES):
+        first = cuts[part.start]
+        sets = _sets(pack[first : cuts[part.stop]], similarity)
+        registers = hyperminhash.sketch(sets)
+        for start, stop in pairwise(cuts[part.start : part.stop + 1]):
+            rows, own = slice(start, stop), slice(start - first, stop - first)
+            found = _link_tile(sets.part(own), registers[own], label[rows], in_left[rows], in_right[rows], similarity)
+            links += [(ids[start + a], ids[start + b]) for a, b in found]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": a, "b": b})
 
-    waiting, holder, links = block == tile["right"][0].as_py(), np.full(len(distinct), -1, np.int32), []
-    for own in np.flatnonzero(block == tile["left"][0].as_py()):
+
+def _link_tile(
+    sets: Ragged, registers: np.ndarray, labels: np.ndarray, left: np.ndarray, right: np.ndarray, similarity: Similarity
+) -> Iterator[tuple[int, int]]:
+    """Links from a tile's left rows to its right ones, each of which connects documents not yet connected."""
+    codes, distinct = arrays.dense_codes(sets.values)
+    starts, sizes, component, waiting = sets.bounds, sets.lengths, labels.copy(), right.copy()
+    holder = np.full(len(distinct), -1, np.int32)
+    spread = _ESTIMATE_SLACK * np.sqrt(similarity.threshold * (1 - similarity.threshold))
+    for own in np.flatnonzero(left):
         waiting[own] = False
         others = np.flatnonzero(waiting & (component != component[own]))
         if not len(others):
@@ -203,7 +214,5 @@ def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
         linked = others[similarity.reached(shared, sizes[own] + sizes[others] - shared)]
         if len(linked):
             joined, one_each = np.unique(component[linked], return_index=True)
-            links += [(own, other) for other in linked[one_each]]
+            yield from ((own, other) for other in linked[one_each])
             component[np.isin(component, joined)] = component[own]
-    a, b = np.array(links, np.int64).reshape(-1, 2).T
-    return pa.table({"a": ids[a], "b": ids[b]})

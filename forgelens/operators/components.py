@@ -10,16 +10,17 @@ from forgelens.operators.keys import lookup
 from forgelens.session import materialize, materialize_measured
 
 
-def connected_components(edges: DataFrame, block_size: int = 2**19) -> DataFrame:
+def connected_components(edges: DataFrame, block_size: int = 2**19, edge_count: int | None = None) -> DataFrame:
     """For each ``node`` on an edge ``(a, b)``, its ``component``, named after one of its nodes.
 
     In a pass, each task collapses whatever a block of its edges connects into one root. A node that got
     different roots in different blocks links those roots, and these links are the next pass's edges.
     Roots are chosen by a fresh hash in every pass, so even a long path shrinks by a constant factor.
+    A known ``edge_count`` keeps the blocks full, where thinly spread edges would take more passes.
     """
-    levels = []
+    levels, tasks = [], None if edge_count is None else 2 * edge_count // block_size + 1
     while True:
-        roots = materialize(_local_roots(edges, len(levels), block_size))
+        roots = materialize(_local_roots(edges, len(levels), block_size, tasks))
         merged = roots.groupBy("node").agg(F.min("root").alias("component"), F.max("root").alias("other"))
         merged, measured = materialize_measured(merged, torn=F.count_if(F.col("component") != F.col("other")))
         levels.append(merged.drop("other"))
@@ -35,11 +36,12 @@ def connected_components(edges: DataFrame, block_size: int = 2**19) -> DataFrame
     return components
 
 
-def _local_roots(edges: DataFrame, seed: int, block_size: int) -> DataFrame:
+def _local_roots(edges: DataFrame, seed: int, block_size: int, tasks: int | None) -> DataFrame:
     """Bring each node's edges together, splitting those of a hub, and contract them block by block."""
     reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
     both_ways = edges.select(F.inline(F.array(F.struct("a", "b"), reverse)))
     ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("a", "b")}
-    grouped = both_ways.hint("rebalance", "a").sortWithinPartitions("a", "b").withColumns(ranks)
+    grouped = both_ways.hint("rebalance", "a")
+    grouped = (grouped.coalesce(tasks) if tasks else grouped).sortWithinPartitions("a", "b").withColumns(ranks)
     kind = edges.schema["a"].dataType.simpleString()
     return grouped.mapInArrow(kernels.edge_contractor(block_size), f"node {kind}, root {kind}")

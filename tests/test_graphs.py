@@ -101,12 +101,14 @@ def test_walks_that_merge_and_loop_stay_apart(spark):
     assert tuples(follow_links(links, starts)) == sorted(expected)
 
 
-def test_components_across_blocks(spark):
+@pytest.mark.parametrize("edge_count", [None, 700])
+def test_components_across_blocks(spark, edge_count):
     random = Random(3)
     edges = [(n, n + 1) for n in range(300)] + [(1000, n) for n in range(1000, 1200)]
     edges += [(random.randint(2000, 2300), random.randint(2000, 2300)) for _ in range(200)]
     members = defaultdict(set)
-    for node, component in tuples(connected_components(small_frame(spark, edges, "a int, b int"), block_size=40)):
+    found = connected_components(small_frame(spark, edges, "a int, b int"), block_size=40, edge_count=edge_count)
+    for node, component in tuples(found):
         members[component].add(node)
     assert set(map(frozenset, members.values())) == brute_force_components(edges)
 

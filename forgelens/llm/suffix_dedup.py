@@ -22,15 +22,19 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from forgelens.llm import arrays, prefix_free
-from forgelens.llm.arrays import RUNS, Ragged
+from forgelens.llm.arrays import RUNS
 from forgelens.llm.documents import named_texts, only
 from forgelens.llm.repeats import places, repeated_places
 from forgelens.operators.keys import counted_keys
 from forgelens.session import freeing_shuffles, materialize, materialize_measured
 
-_SITES = "doc_id long, start int, stop int, tied boolean, phrase long, lead int, context binary"
+_SITES = pa.schema(
+    {"doc_id": pa.int64(), "start": pa.int32(), "stop": pa.int32()}
+    | {"tied": pa.bool_(), "phrase": pa.int64(), "lead": pa.int32(), "context": pa.binary()}
+)
 _STARTS = "doc_id long, start int, stop int"
 
 
@@ -59,7 +63,8 @@ def _shared_sites(texts: DataFrame, depth: int) -> tuple[DataFrame, int]:
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     expected = 4 * size // prefix_free.trigger_width(depth)
     marks = materialize(repeated_places(texts, partial(_parse_fingerprints, depth=depth), expected))
-    sites = only(texts, marks).join(marks, "doc_id").mapInArrow(partial(_cut_sites, depth=depth), _SITES)
+    marked = only(texts, marks).join(marks, "doc_id")
+    sites = marked.mapInArrow(partial(_cut_sites, depth=depth), from_arrow_schema(_SITES))
     sites, measured = materialize_measured(sites, unsorted=F.count("context"))
     return sites, measured["unsorted"]
 
@@ -98,24 +103,25 @@ def _cut_sites(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[pa.Rec
         later = arrays.cover(both[-1], *arrays.run_ends(chunk["later"], both))
         phrase, stretch = arrays.ranges(both[:-1], counts), arrays.ranges(both[:-1] + counts, counts)
 
-        chosen, tied = np.flatnonzero(repeated[phrase] & ~later[stretch]), repeated[stretch]
-        start, stop, document = sites.start[chosen], sites.stop[chosen], arrays.owners(sites.bounds, chosen)
-        lengths = stop - start - 1 + depth
-        unsorted = pa.record_batch(
-            {
+        tied = repeated[stretch]
+        runs = arrays.runs_of(arrays.ranges(sites.start[tied], (sites.stop - sites.start)[tied]), texts.bounds)
+        settled = _flat_runs(chunk["doc_id"].to_numpy(), np.zeros(len(chunk), np.int32), runs)
+        yield from pa.concat_tables([_SITES.empty_table(), settled], promote_options="default").to_batches()
+
+        unsorted, data = np.flatnonzero(repeated[phrase] & ~later[stretch]), texts.values.tobytes()
+        for part in arrays.slices(np.full(len(unsorted), depth), arrays.CHUNK_BYTES):
+            chosen = unsorted[part]
+            start, stop, document = sites.start[chosen], sites.stop[chosen], arrays.owners(sites.bounds, chosen)
+            columns = {
                 "doc_id": chunk["doc_id"].take(document),
-                "start": (start - texts.bounds[document]).astype(np.int32),
-                "stop": (stop - texts.bounds[document]).astype(np.int32),
+                "start": start - texts.bounds[document],
+                "stop": stop - texts.bounds[document],
                 "tied": tied[chosen],
                 "phrase": sites.parse[sites.phrase[chosen]].view(np.int64),
-                "lead": (sites.cut[chosen] - start).astype(np.int32),
-                "context": Ragged(texts.values[arrays.ranges(start, lengths)], arrays.bounds_of(lengths)).to_binary(),
+                "lead": sites.cut[chosen] - start,
+                "context": [data[first : last + depth] for first, last in zip(start.tolist(), (stop - 1).tolist())],
             }
-        )
-        runs = arrays.runs_of(arrays.ranges(sites.start[tied], (sites.stop - sites.start)[tied]), texts.bounds)
-        settled = _flat_runs(chunk["doc_id"].to_numpy(), np.zeros(len(chunk), np.int32), runs)
-        settled = settled.append_column("tied", pa.array(np.ones(len(settled), bool)))
-        yield from pa.concat_tables([pa.table(unsorted), settled], promote_options="default").to_batches()
+            yield pa.record_batch(columns, _SITES)
 
 
 def _sort_part(sites: pa.Table, depth: int) -> pa.Table:

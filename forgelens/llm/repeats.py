@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from forgelens.llm.arrays import RUNS, dense_codes, mix, runs_of
+from forgelens.operators.keys import by_number
 
 PLACES_PER_TASK = 2**19
 
@@ -62,8 +63,8 @@ def repeated_places(rows: DataFrame, fingerprint: Fingerprinter, expected: int,
         repeated, later = (runs_of(np.sort(chosen), bounds) for chosen in (positions, positions[marks["later"]]))
         return pa.table({"doc_id": doc_ids, "repeated": repeated, "later": later})
 
-    verdicts = rows.mapInArrow(send, _CELLS).groupBy("bucket").applyInArrow(compare, _CELLS)
-    return verdicts.groupBy("bucket").applyInArrow(report, f"doc_id long, repeated {RUNS}, later {RUNS}")
+    verdicts = by_number(rows.mapInArrow(send, _CELLS), "bucket").applyInArrow(compare, _CELLS)
+    return by_number(verdicts, "bucket").applyInArrow(report, f"doc_id long, repeated {RUNS}, later {RUNS}")
 
 
 def _sift(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

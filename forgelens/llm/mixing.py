@@ -64,10 +64,11 @@ def mix_sources(docs: DataFrame, weights: DataFrame, mixture: Mixture = Mixture(
     """The mix itself: each document's row once per copy, numbered from 1 in ``copy``.
 
     A column of that name is replaced. Rows without ``doc_id`` have no place in the line and are not taken.
+    The rows are always dealt out by id, so that each part of the result holds the sources in the mix's proportions.
     """
     docs = one_row_per_id(docs)
     taken = plan_mixture(docs, weights, mixture).where(F.col("copies") > 0).select("doc_id", "copies")
-    rows = docs.drop("copy").select("doc_id", F.struct("*").alias("row")).join(taken, "doc_id")
+    rows = docs.drop("copy").select("doc_id", F.struct("*").alias("row")).join(taken.hint("merge"), "doc_id")
     return rows.select("row.*", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
 
 

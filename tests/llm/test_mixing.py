@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from forgelens.llm.mixing import Mixture, cyclic_weights, mix_sources, plan_mixture
 from forgelens.session import sql_settings
@@ -45,3 +46,11 @@ def test_copies_follow_the_targets_under_any_partitioning(spark):
         reordered = documents(spark, rows[::-1], 5)
         mixed = mix_sources(reordered, weights, Mixture(volume=0.7)).select("doc_id", "copy").collect()
     assert Counter(map(tuple, mixed)) == Counter((row.doc_id, n + 1) for row in plan for n in range(row.copies))
+
+
+def test_every_part_of_the_mix_holds_all_sources(spark):
+    docs = spark.range(0, 2000, 1, 2).selectExpr("id AS doc_id", "'w' AS text", "string(id < 1000) AS source")
+    with sql_settings(spark, MANY_RANGES):
+        mixed = mix_sources(docs, cyclic_weights(docs, [1]))
+        shares = mixed.groupBy(F.spark_partition_id()).agg(F.avg((F.col("source") == "true").cast("int"))).collect()
+    assert [share for _, share in shares] == [pytest.approx(0.5, abs=0.12)] * 7

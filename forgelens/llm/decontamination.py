@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgelens.llm import arrays, qgrams
-from forgelens.llm.documents import named_texts, whole_text
+from forgelens.llm.documents import named_texts, use_small_batches, whole_text
 from forgelens.operators.keys import counted_keys
 from forgelens.session import materialize, materialize_measured
 
@@ -87,6 +87,7 @@ def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 def _matches(texts: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
     """Rows of ``doc_id, passage, edits``. The driver and the executors hold one block's index at a time."""
+    use_small_batches(texts.sparkSession)
     distinct, measured = materialize_measured(passages.select("passage").distinct(), passages=F.count("*"))
     blocks = -(-measured["passages"] // matching.passages_per_block)
     found = [texts.select("doc_id", F.col("text").alias("passage"), F.lit(0).cast("long").alias("edits")).limit(0)]

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.operators.keys import counted_keys
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text() -> Column:
     """The ``text`` column, with null read as empty."""
@@ -22,6 +24,15 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session has made its own choice.
+
+    Spark's default batch is held several times over outside the heap. The setting stays, as results are computed later.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "4m")
+
+
 def one_row_per_id(docs: DataFrame) -> DataFrame:
     """Of rows that share a ``doc_id``, keep the one with the first text. Rows without an id all stay.
 

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgelens.llm import arrays, kneser_ney
-from forgelens.llm.documents import whole_text
+from forgelens.llm.documents import use_small_batches, whole_text
 from forgelens.llm.kneser_ney import CharacterModel
 from forgelens.session import materialize, side_by_side
 
@@ -54,6 +54,7 @@ class LanguageIdentifier(NamedTuple):
 
 def train_identifier(labelled: DataFrame, training: Training = Training()) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang`` of all rows whose language is not null."""
+    use_small_batches(labelled.sparkSession)
     text = _lettered_text()
     held_back = F.pmod(F.xxhash64(text), F.lit(_FOLDS)) == 0
     label = F.struct(F.col("lang").cast("string").alias("lang"), held_back.alias("held_back"))
@@ -75,6 +76,7 @@ def identified_language(spark: SparkSession, identifier: LanguageIdentifier) ->
 
     The score is the chance of this language among the known ones, times the chance that it is a known one at all.
     """
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast(identifier)
     schema = "lang string, bits double, rejected boolean, score double"
     return _per_chunk(lambda texts: _judge(texts, shared.value), schema)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from forgelens.llm import arrays, hyperminhash
 from forgelens.llm.arrays import Ragged
-from forgelens.llm.documents import named_texts, one_row_per_id, only, without
+from forgelens.llm.documents import named_texts, one_row_per_id, only, use_small_batches, without
 from forgelens.operators.components import connected_components
 from forgelens.operators.keys import lookup
 from forgelens.session import freeing_shuffles, materialize, materialize_measured, on_all_cores
@@ -58,6 +58,7 @@ class Similarity:
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity(), block_size: int = 1024) -> DataFrame:
     """Per document: ``n_shingles``, ``component_id``, which is the smallest id it reaches, and if it is ``kept``."""
+    use_small_batches(docs.sparkSession)
     texts = named_texts(docs)
     with freeing_shuffles(docs.sparkSession):
         schema = "doc_id long, n_shingles long, digest long, check long, bands array<long>"
@@ -112,7 +113,7 @@ def _components(members: DataFrame, texts: DataFrame, similarity: Similarity, bl
     sizes = members.groupBy("pivot").agg(_blocks(F.lit(True), block_size).alias("blocks"))
     sizes, measured = materialize_measured(sizes, split=F.count_if(F.col("blocks") > 1))
     members = members.join(sizes, "pivot")
-    links, _ = links_in(_own_blocks(members))
+    links, count = links_in(_own_blocks(members))
     components = connected_components(links)
     if not measured["split"]:
         return components

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from forgelens.llm import arrays
 from forgelens.llm.arrays import RUNS, Ragged
-from forgelens.llm.documents import named_texts, only
+from forgelens.llm.documents import named_texts, only, use_small_batches
 from forgelens.llm.repeats import places, repeated_places
 from forgelens.operators.frames import stack
 from forgelens.session import freeing_shuffles, materialize_measured
@@ -67,6 +67,7 @@ def _levels(texts: DataFrame, first_length: int, last_length: float = math.inf)
     """
     if min(first_length, last_length) < 1:
         raise ValueError("windows have at least one word")
+    use_small_batches(texts.sparkSession)
     length, rows = min(first_length, last_length), texts
     expected = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _BYTES_PER_WORD
     while True:

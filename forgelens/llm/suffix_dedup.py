@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from forgelens.llm import arrays, prefix_free
 from forgelens.llm.arrays import RUNS
-from forgelens.llm.documents import named_texts, only
+from forgelens.llm.documents import named_texts, only, use_small_batches
 from forgelens.llm.repeats import places, repeated_places
 from forgelens.operators.keys import counted_keys
 from forgelens.session import freeing_shuffles, materialize, materialize_measured
@@ -47,6 +47,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 200, sites_per_task
     """
     if min_length < prefix_free.MIN_DEPTH:
         raise ValueError(f"min_length must be at least {prefix_free.MIN_DEPTH}")
+    use_small_batches(docs.sparkSession)
     texts = named_texts(docs)
     with freeing_shuffles(docs.sparkSession):
         sites, unsorted = _shared_sites(texts, min_length)

@@ -86,7 +86,7 @@ def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
 
 
 def _matches(texts: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
-    """Rows of ``doc_id, passage, edits``. The driver and the executors hold one block's index at a time."""
+    """Rows of ``doc_id, passage, edits``. Only one block's index is in memory at a time."""
     use_small_batches(texts.sparkSession)
     distinct, measured = materialize_measured(passages.select("passage").distinct(), passages=F.count("*"))
     blocks = -(-measured["passages"] // matching.passages_per_block)

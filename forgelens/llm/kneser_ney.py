@@ -76,7 +76,7 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
 def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
     """One model for each string ``label`` of rows ``label, gram, count``.
 
-    The driver gets ``max_grams`` n-grams at most over all labels: the shortest, and then those most common for their
+    At most ``max_grams`` n-grams are collected over all labels: the shortest, and then those most common for their
     label. What the others would have had goes to their history's leftover, so each model still sums to one.
     """
     suffix = F.explode(F.array(*(F.right("gram", F.lit(length)) for length in range(2, order + 1))))

@@ -114,11 +114,11 @@ def _components(members: DataFrame, texts: DataFrame, similarity: Similarity, bl
     sizes, measured = materialize_measured(sizes, split=F.count_if(F.col("blocks") > 1))
     members = members.join(sizes, "pivot")
     links, count = links_in(_own_blocks(members))
-    components = connected_components(links)
+    components = connected_components(links, edge_count=count)
     if not measured["split"]:
         return components
     further, found = links_in(_block_pairs(members.where(F.col("blocks") > 1), components, block_size))
-    return connected_components(links.union(further)) if found else components
+    return connected_components(links.union(further), edge_count=count + found) if found else components
 
 
 def _blocks(counts: Column, block_size: int) -> Column:

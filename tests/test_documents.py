@@ -44,6 +44,14 @@ def test_members_keep_numbers_as_written(spark, number):
     assert dict(row["doc"]) == {"text": 'a " 1.50', "n": number, "nested": '{"m":2}', "none": None}
 
 
+def test_fields_keep_numbers_as_written_wherever_they_stand(spark):
+    numbers = ["1.50", "1e3", "-0", "-1E400", "12345678901234567.25"]
+    values = [form % number for number in numbers for form in ("%s", "[%s]", '{"k":[1,%s]}')]
+    lines = lines_of(spark, [f'{{"a": {{"b": {value}}}}}' for value in values])
+    parsed = documents.parse_documents(lines, documents.text_fields(["a.b", "c[]"]), verbatim=True)
+    assert sorted(row["doc"]["a"]["b"] for row in records(parsed)) == sorted(values)
+
+
 def test_a_long_text_is_read_whole(spark):
     message = 'é😀 "x"\n' * 200_000
     (row,) = records(documents.parse_members(lines_of(spark, [json.dumps({"message": message, "n": 1.5})])))

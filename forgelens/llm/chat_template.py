@@ -9,6 +9,7 @@ altered, and the change can be undone. A null role or text is an empty one.
 
 from __future__ import annotations
 
+import codecs
 import re
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +25,7 @@ _CONTROL_TAILS = "|".join(re.escape(control[1:]) for control in CONTROL_STRINGS)
 _OPENERS = "|".join(re.escape(opener) for opener, _ in MARKERS.values())
 _CLOSERS = "|".join(re.escape(closer) for closer in [*(pair[1] for pair in MARKERS.values()), END_ROLE])
 _TURN = rf"(?s)(?:({_OPENERS})|{re.escape(ROLE)}(.*?){re.escape(TEXT)})(.*?)(?:{_CLOSERS})"
+_UTF32_BYTES = 4
 
 
 def escape(text: Column) -> Column:
@@ -79,9 +81,19 @@ def parse_turns(formatted: Column) -> Column:
 
 
 def text_under_mask(formatted: Column, loss_spans: Column) -> Column:
-    """All that a model would learn to write, unescaped and with nothing between the spans."""
-    texts = F.transform(loss_spans, lambda s: unescape(F.substr(formatted, s["start"] + 1, s["end"] - s["start"])))
-    return F.array_join(texts, "")
+    """All that a model would learn to write, unescaped and with nothing between the spans.
+
+    Finding a code point in UTF-8 means counting from the beginning, so the spans are cut from a copy of fixed width.
+    """
+
+    def cut(wide: Column, span: Column) -> Column:
+        # Decoding drops a leading byte order mark, so a text that begins with one needs a second.
+        units = F.substr(wide, _UTF32_BYTES * span["start"] + 1, _UTF32_BYTES * (span["end"] - span["start"]))
+        return unescape(F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), units), "UTF-32"))
+
+    # As the element of an array, the copy is made once and not for every span.
+    texts = F.transform(F.array(F.encode(formatted, "UTF-32")), lambda w: F.transform(loss_spans, lambda s: cut(w, s)))
+    return F.array_join(texts[0], "")
 
 
 def _translated(value: Column, table: dict[str, str]) -> Column:

@@ -53,7 +53,7 @@ def test_paths_match_a_walk_from_every_leaf(spark):
 
 def test_any_turns_come_back_from_the_output(spark):
     rng = random.Random(2)
-    pieces = [*chat_template.CONTROL_STRINGS, *"\\\\<[]>/\n$😀 ", "s>", "/s>", "INST]", r"<\/s>", r"[\\INST]"]
+    pieces = [*chat_template.CONTROL_STRINGS, *"\\\\<[]>/\n$😀 ﻿￾", "s>", "/s>", "INST]", r"<\/s>", r"[\\INST]"]
     roles = ["user", "assistant", "assistant", "system", "tool", "[TEXT]", "", None]
 
     def said():
@@ -76,5 +76,13 @@ def test_any_turns_come_back_from_the_output(spark):
         assert found[conv_id] == (len(turns), sha256(lines), len(loss), sha256(loss))
 
 
+def test_a_mask_of_very_many_spans_is_read_back(spark):
+    texts = [f"réponse {turn} " * 5 for turn in range(100_000)]
+    turns = spark.createDataFrame([(1, turn, "assistant", text) for turn, text in enumerate(texts)], TURNS)
+    under_mask = chat_template.text_under_mask(F.col("formatted"), F.col("loss_spans"))
+    ((digest,),) = chat_template.format_turns(turns, ["conv_id"]).select(F.sha2(under_mask, 256)).collect()
+    assert digest == sha256("".join(texts))
+
+
 def test_no_turns_give_no_conversations(spark):
     assert chat_round_trip(spark.createDataFrame([], TURNS)).collect() == []

@@ -40,11 +40,13 @@ def site_rules(sites: DataFrame) -> DataFrame:
 def pattern_rules(patterns: DataFrame) -> DataFrame:
     """Compile rows of ``pattern`` and ``verdict``. A pattern is looked for in host, path and query, in any case.
 
-    ``*`` stands for any text, and ``^`` for either end or one character that is no letter or digit.
+    ``*`` stands for any text, and ``^`` for either end or one character that is no letter or digit. Each part between
+    stars takes its earliest place and keeps it, which loses no match and takes linear time on any URL.
     """
-    regex = F.replace(_quoted(F.col("pattern")), F.lit(r"\*"), F.lit(".*"))
-    regex = F.replace(regex, F.lit(r"\^"), F.lit(r"(?:[^a-z0-9]|\A|\z)"))
-    return _compiled(patterns, PATTERN, F.col("pattern"), F.concat(F.lit("(?is)"), regex), F.col("pattern"))
+    parts = F.replace(_quoted(F.col("pattern")), F.lit(r"\*"), F.lit(")(?>.*?"))
+    parts = F.replace(parts, F.lit(r"\^"), F.lit(r"(?:\A|[^a-z0-9]|\z)"))
+    regex = F.concat(F.lit(r"(?is)\A(?>.*?"), parts, F.lit(")"))
+    return _compiled(patterns, PATTERN, F.col("pattern"), regex, F.col("pattern"))
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> DataFrame:

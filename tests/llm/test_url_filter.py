@@ -69,3 +69,10 @@ def test_a_rule_is_filed_under_its_rarest_whole_token(spark):
     rules = patterns(spark, [(".com/shop/", "block"), (".com/cart/pay*", "block"), ("*sho*", "block")])
     index = dict(url_filter.index_rules(rules, addresses).select("rule", "token").collect())
     assert index == {".com/shop/": "shop", ".com/cart/pay*": "cart", "*sho*": ""}
+
+
+def test_stars_do_not_backtrack_through_a_long_url(spark):
+    near_miss = "http://a.com/end" + "/buy/now" * 50_000
+    pages = spark.createDataFrame([(1, near_miss), (2, f"{near_miss}/end")], PAGES)
+    judged = url_filter.judge_urls(pages, patterns(spark, [("^buy^*^now^*^end^", "block")]))
+    assert dict(judged.select("page_id", "verdict").collect()) == {1: "allow", 2: "block"}

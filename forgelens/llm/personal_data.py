@@ -29,9 +29,10 @@ SEED_FORMS = {
 KINDS = list(SEED_FORMS)
 
 _CANDIDATE = "candidate"
-# Groups of digits, or one token with a digit or an at sign in it.
+# Groups of digits, or one token with a digit or an at sign in it. A group that runs into a letter ends the groups
+# before it: if it failed them, a long table of numbers would be read again from each of its cells.
 _CANDIDATE_FORM = (
-    r"(?<![A-Za-z0-9._%+@-])(?:\+?\(?[0-9]++(?:[\x20().-]{1,2}+[0-9]++)++(?![A-Za-z@])"
+    r"(?<![A-Za-z0-9._%+@-])(?:\+?\(?[0-9]++(?:[\x20().-]{1,2}+[0-9]++(?![A-Za-z@]))++"
     r"|[A-Za-z._%+-]*+[0-9@](?:[._%+@:/-]*+[A-Za-z0-9]++)*+)"
 )
 _CONTEXT_CHARS = 48

@@ -46,3 +46,10 @@ def test_copies_of_one_seed_and_mixed_kinds_earn_no_trust(spark):
     copies = ["write to a@b.example now"] * 50 + ["write to box 4711-0815", "write to 4711-0815 now"]
     mixed = [f"see {value}" for n in range(20) for value in (f"u{n}@b.example", f"10.0.0.{n}")] + ["see 12345678"]
     assert not any(spans(spark, copies + mixed, False))
+
+
+def test_long_runs_that_almost_match_are_read_once(spark):
+    runs = ["12 " * 300_000 + "5kg", "(1) " * 200_000 + "5kg", "+1" + " ." * 300_000, "1" + ":/" * 300_000]
+    rows = [(at, f"{run} or me@mail.example") for at, run in enumerate(runs)]
+    found = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [[(s.kind, s.start) for s in row.spans] for row in found] == [[("email", len(run) + 4)] for run in runs]

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from forgelens.cli import ingestion, learning, reporting, warehousing
 from forgelens.errors import JobError
-from forgelens.session import build_session
+from forgelens.session import build_session, temporary_steps
 
 log = logging.getLogger("forgelens")
 
@@ -29,8 +29,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session(f"forgelens {args.job}")
     try:
-        args.run(SparkSession.getActiveSession() or build_session(f"forgelens {args.job}"), args)
+        with temporary_steps(spark):
+            args.run(spark, args)
     except JobError as error:
         log.error("%s", error)
         return 1

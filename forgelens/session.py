@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +18,8 @@ from forgelens.errors import JobError
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _CONCURRENT_JOBS = 8
+# The folders of the steps stored so far in the innermost `temporary_steps` block.
+_STEPS: ContextVar[list[str]] = ContextVar("steps")
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -64,7 +67,7 @@ def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
 def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run independent Spark jobs at the same time, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(_CONCURRENT_JOBS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item) for item in items]
         return [job.result() for job in running]
 
 
@@ -99,9 +102,27 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts lineage in a way that outlives executors. It also tells Spark the true size of the rows,
     on which it then decides whether a later join may broadcast them.
     """
-    folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _store_step(rows, _STEPS.get([]))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Like `materialize` for the result of a computation, whose own steps are removed once that is stored."""
+    outer_steps = _STEPS.get([])
+    with temporary_steps(spark):
+        return _store_step(compute(), outer_steps)
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Remove the folders that `materialize` makes in a block when it ends. No result that reads them may outlive it."""
+    made: list[str] = []
+    token = _STEPS.set(made)
+    try:
+        yield
+    finally:
+        _STEPS.reset(token)
+        for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
@@ -117,3 +138,11 @@ def observe(rows: DataFrame, **measures: Column) -> tuple[DataFrame, Observation
     """
     observation = Observation()
     return rows.observe(observation, *(value.alias(name) for name, value in measures.items())), observation
+
+
+def _store_step(rows: DataFrame, made: list[str]) -> DataFrame:
+    folder = scratch_folder(rows.sparkSession, "step")
+    # The write refuses a folder that exists, so only one that it has made is recorded.
+    rows.write.parquet(folder)
+    made.append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

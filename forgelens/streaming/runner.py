@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from forgelens.errors import JobError
 from forgelens.operators.frames import narrow
-from forgelens.session import sql_settings
+from forgelens.session import sql_settings, temporary_steps
 from forgelens.sources.archive import SCHEMAS
 from forgelens.sources.files import Files
 from forgelens.sources.store import Store, Transaction
@@ -92,7 +92,7 @@ def write_batches(
     apply: Callable[[Transaction, DataFrame, int], Any],
     totals: Totals | None = None,
 ) -> DataStreamWriter:
-    """Apply each micro-batch to the store exactly once.
+    """Apply each micro-batch to the store exactly once, and leave none of its intermediate tables behind.
 
     The batch's number is published with its changes. If the job dies before Spark has recorded the
     batch as done, Spark replays it, and it is recognized and skipped. With ``totals``, ``apply`` returns
@@ -109,7 +109,7 @@ def write_batches(
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            with store.transaction() as changes:
+            with store.transaction() as changes, temporary_steps(store.spark):
                 additions = apply(changes, batch, number)
                 if totals:
                     _deliver_once(additions, inbox, number)

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from forgelens.session import build_session
+from forgelens.session import CHECKPOINT_DIR, build_session, sql_settings
 from forgelens.sources.store import Store
 from tests.awkward_archive import build_awkward_archive
 
@@ -68,3 +68,11 @@ def archive(request, tmp_path_factory) -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def stored_steps(spark, tmp_path):
+    """Give the test a shared folder of its own, and a way to list the intermediate tables in it."""
+    with sql_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with sql_settings(spark, {CHECKPOINT_DIR: str(tmp_path / "shared")}):
+            yield lambda: set(tmp_path.glob("shared/*/step-*"))

@@ -60,6 +60,13 @@ def test_a_batch_reads_no_untouched_day(store, deliver, job, table):
     assert tuples(store.read(table), "day", "commits") == [(date(2024, 3, 1), 1), (date(2024, 3, 9), 2)]
 
 
+def test_batches_leave_no_intermediate_tables(store, deliver, stored_steps):
+    deliver(commits.load_commits, commit("a", by=account(1)))
+    deliver(commits.load_commits, commit("b", by=account(2)))
+    assert tuples(store.read("commits"), "sha") == [("a",), ("b",)]
+    assert not stored_steps()
+
+
 def test_the_leaderboard_grows_without_being_read_and_survives_replays(spark, store, deliver):
     load_documents(store, frame(spark, "commit_docs", [commit("a", by=account(1, "ash"))]), [USERS])
     deliver(commits.rank_committers, commit("a", by=account(1)))

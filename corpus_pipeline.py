@@ -8,6 +8,8 @@ table goes through empty.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forgelens.llm.decontamination import drop_contaminated
@@ -16,7 +18,7 @@ from forgelens.llm.language_id import drop_rejected, train_identifier
 from forgelens.llm.mixing import cyclic_weights, mix_sources
 from forgelens.llm.near_dedup import Similarity, drop_near_duplicates
 from forgelens.llm.queries import SOURCE_WEIGHTS, read_table
-from forgelens.session import materialize
+from forgelens.session import materialize_result
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,8 +56,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents."""
+    """Apply all stages to the folder's documents. A stage's working tables are removed once its result is stored."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize_result(spark, partial(stage, spark, docs, sf_dir))
     return docs

@@ -17,7 +17,7 @@ from forgelens.llm.personal_data import find_personal_data
 from forgelens.llm.reply_trees import format_reply_trees
 from forgelens.llm.substring_dedup import remove_repeated_windows
 from forgelens.llm.suffix_dedup import remove_repeated_bytes
-from forgelens.session import build_session
+from forgelens.session import build_session, temporary_steps
 
 Job = Callable[[DataFrame, Namespace], DataFrame]
 
@@ -101,7 +101,9 @@ def _parser() -> ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the operator that the arguments name."""
     args = _parser().parse_args(arguments)
-    args.job(build_session().read.parquet(args.source), args).write.parquet(args.target)
+    spark = build_session()
+    with temporary_steps(spark):
+        args.job(spark.read.parquet(args.source), args).write.parquet(args.target)
 
 
 if __name__ == "__main__":

@@ -63,7 +63,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 def gated_load(spark: SparkSession, args: Namespace) -> None:
     """Load the daily files that pass the required-key check, and hold the others back."""
     suite, transforms = Suite.load(args.suite), [TRANSFORMS[name] for name in args.transforms]
-    batches = read_feed(spark, args.folder).where(suite.covers(F.col("path")))
+    batches = read_feed(spark, args.folder, empty_files=True).where(suite.covers(F.col("path")))
     load_passing_batches(Store(spark, args.warehouse), batches, suite.required_keys, transforms)
 
 

@@ -85,6 +85,6 @@ def scan_inferred_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _all_feeds(spark: SparkSession, data_dir: str, suffix: str = "") -> DataFrame:
     return stack(
-        read_feed(spark, locate_feed(spark, data_dir, feed), suffix).withColumn("feed", F.lit(feed))
+        read_feed(spark, locate_feed(spark, data_dir, feed), suffix, empty_files=True).withColumn("feed", F.lit(feed))
         for feed in ARCHIVED_FEEDS
     )

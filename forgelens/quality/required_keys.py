@@ -91,7 +91,7 @@ def batch_verdicts(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def validate_feed(spark: SparkSession, location: str, suite: Suite, reports: Store) -> Validation:
     """Check every batch of the feed in one scan, and replace the suite's stored report."""
-    lines = read_feed(spark, location, suffix=suite.file or "data.json")
+    lines = read_feed(spark, location, suffix=suite.file or "data.json", empty_files=True)
     if suite.file:
         # The file is listed whether or not it exists, so that a missing file fails like an empty one.
         lines = lines.union(small_frame(spark, [(None, suite.file, None)], LINES))
@@ -105,7 +105,7 @@ def validate_files(
 
     ``prefix`` is the feed's folder as the list spells it. Paths that are no batch are skipped.
     """
-    lines = read_feed(spark, location, only={path.replace(prefix, "") for path in changed})
+    lines = read_feed(spark, location, only={path.replace(prefix, "") for path in changed}, empty_files=True)
     return _validate(lines, suite, reports, f"{suite.name}_changes_validation")
 
 

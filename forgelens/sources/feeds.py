@@ -42,12 +42,18 @@ def is_archived(location: str) -> bool:
 
 
 def read_feed(
-    spark: SparkSession, location: str, suffix: str = "", only: Collection[str] | None = None
+    spark: SparkSession,
+    location: str,
+    suffix: str = "",
+    only: Collection[str] | None = None,
+    *,
+    empty_files: bool = False,
 ) -> DataFrame:
     """The lines of a feed's files whose path ends in ``suffix`` and, if given, is one of ``only``.
 
     The location is a file, a folder of files at any depth, a feed that this library landed, or a
     ``.parquet`` archive of lines. The part files of a landed day read as the one file ``YYYY/MM/DD/data.json``.
+    Jobs that report on files ask for the ``empty_files`` too, which costs a row for every file of a folder.
     """
     location = str(location).rstrip("/")
     files = Files(spark, location)
@@ -57,11 +63,11 @@ def read_feed(
         lines = spark.read.schema(LINES).parquet(location)
     elif files.is_file(location):
         folder, _, name = location.rpartition("/")
-        lines = _read_files(spark, files, folder or ".", suffix, [name])
+        lines = _read_files(spark, files, folder or ".", suffix, [name], empty_files)
     elif _landed_folder(spark, location):
         lines = _as_daily_files(read_landed(spark, location))
     else:
-        lines = _read_files(spark, files, location, suffix, only)
+        lines = _read_files(spark, files, location, suffix, only, empty_files)
     lines = lines.where(F.col("path").endswith(suffix))
     if only is not None:
         lines = lines.where(F.col("path").isin(list(only)))
@@ -134,7 +140,7 @@ def _as_daily_files(landed: DataFrame) -> DataFrame:
 
 
 def _read_files(
-    spark: SparkSession, files: Files, root: str, suffix: str, only: Collection[str] | None
+    spark: SparkSession, files: Files, root: str, suffix: str, only: Collection[str] | None, empty_files: bool
 ) -> DataFrame:
     paths = [root] if only is None else [f"{root}/{p}" for p in set(only) if files.is_file(f"{root}/{p}")]
     if not paths:
@@ -143,9 +149,10 @@ def _read_files(
         recursiveFileLookup=True, pathGlobFilter="*" + suffix.rpartition("/")[2]
     )
     text = load_folders(spark, reader, paths)
-    # Spark scans no empty file, but has it in the listing that it holds for the scan.
-    listing = small_frame(spark, [(uri, None) for uri in text.inputFiles()], "uri string, data string")
-    lines = text.select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("data")).union(listing)
+    lines = text.select(F.col("_metadata.file_path").alias("uri"), F.col("value").alias("data"))
+    if empty_files:
+        # Spark scans no empty file, but has it in the listing that it holds for the scan.
+        lines = lines.union(small_frame(spark, [(uri, None) for uri in text.inputFiles()], "uri string, data string"))
     without_host = F.regexp_replace("uri", r"^[^/]*:(//[^/]*)?", "")
     absolute = F.url_decode(F.replace(without_host, F.lit("+"), F.lit("%2B")))
     prefix = files.absolute(root).rstrip("/") + "/"

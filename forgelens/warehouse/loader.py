@@ -127,7 +127,7 @@ def load_feed(
 
     All tables change together or not at all. Without ``commit`` this is a dry run that only counts.
     """
-    lines = read_feed(warehouse.spark, location, LOADED_SUFFIX)
+    lines = read_feed(warehouse.spark, location, LOADED_SUFFIX, empty_files=True)
     changes = warehouse.transaction() if commit else nullcontext(warehouse)
     with stage(lines, transforms, precedence) as staging, changes as store:
 

@@ -123,7 +123,8 @@ def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def gated_commit_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the daily commit files that pass the required-key check, and report on every file."""
     suite = Suite.load("commits")
-    batches = read_feed(spark, locate_feed(spark, data_dir, "commits")).where(suite.covers(F.col("path")))
+    feed = locate_feed(spark, data_dir, "commits")
+    batches = read_feed(spark, feed, empty_files=True).where(suite.covers(F.col("path")))
     return load_passing_batches(Store.scratch(spark), batches, suite.required_keys, [LOAD_COMMITS])
 
 

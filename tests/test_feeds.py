@@ -82,6 +82,12 @@ def test_only_listed_files_are_opened(spark, tmp_path):
     assert read_feed(spark, folder, only=["gone/data.json"]).count() == 0
 
 
+def test_files_are_listed_only_for_those_who_ask(spark, tmp_path):
+    folder = write_files(tmp_path, {"a.json": [1], "empty.json": []})
+    assert tuples(read_feed(spark, folder), "path", "data") == [("a.json", "1")]
+    assert set(tuples(read_feed(spark, folder, empty_files=True), "path")) == {("a.json",), ("empty.json",)}
+
+
 def test_a_single_file_is_a_feed(spark, tmp_path):
     write_files(tmp_path, {"data.json": [1], "other.json": [2]})
     assert tuples(read_feed(spark, str(tmp_path / "data.json")).dropna(), "path", "data") == [("data.json", "1")]

@@ -71,7 +71,7 @@ def test_a_load_quarantines_with_reasons_and_repeats_without_effect(store, feed)
 
 
 def test_a_held_batch_goes_to_the_quarantine_whole(spark, store, feed):
-    load_passing_batches(store, read_feed(spark, feed, "json"), ["committer"], [LOAD_COMMITS])
+    load_passing_batches(store, read_feed(spark, feed, "json", empty_files=True), ["committer"], [LOAD_COMMITS])
     held = store.read(QUARANTINE).where("reason LIKE 'batch held%'")
     assert tuples(held, "path", "reason") == [("b/c.ndjson", "batch held: lacks committer")] * 2
 

@@ -24,7 +24,9 @@ CONTROL_STRINGS = [BEGIN, *(marker for pair in MARKERS.values() for marker in pa
 _CONTROL_TAILS = "|".join(re.escape(control[1:]) for control in CONTROL_STRINGS)
 _OPENERS = "|".join(re.escape(opener) for opener, _ in MARKERS.values())
 _CLOSERS = "|".join(re.escape(closer) for closer in [*(pair[1] for pair in MARKERS.values()), END_ROLE])
-_TURN = rf"(?s)(?:({_OPENERS})|{re.escape(ROLE)}(.*?){re.escape(TEXT)})(.*?)(?:{_CLOSERS})"
+# All up to the next control string, which is looked for only at a bracket.
+_ESCAPED = rf"(?:[^<\[]++|[<\[](?!{_CONTROL_TAILS}))*+"
+_TURN = rf"(?:({_OPENERS})|{re.escape(ROLE)}({_ESCAPED}){re.escape(TEXT)})({_ESCAPED})(?:{_CLOSERS})"
 _UTF32_BYTES = 4
 
 

@@ -1,9 +1,9 @@
 """Benchmark decontamination: find the documents that hold a passage of a test item, even with small changes.
 
-Texts are compared on their letters and digits in lower case. Each item is cut into passages that overlap by half,
-so a document is caught by a part of an item too. The passages are indexed in blocks of bounded size, and the corpus
-is scanned once per block without being shuffled. Null and empty texts match nothing, and neither do items so short
-that finding them would prove nothing. Repeated items and null ids are searched like any others.
+Texts are compared on their letters and digits in lower case. A passage begins at every letter of an item, so a
+document is caught by any part of an item that is long enough. The items are indexed in blocks of bounded size, and the
+corpus is scanned once per block without being shuffled. Null and empty texts match nothing, and neither do items so
+short that finding them would prove nothing. Repeated items and null ids are searched like any others.
 """
 
 from __future__ import annotations
@@ -22,13 +22,15 @@ from forgelens.llm.documents import named_texts, use_small_batches, whole_text
 from forgelens.operators.keys import counted_keys
 from forgelens.session import materialize, materialize_measured
 
+_PASSAGES_PER_PIECE = 2**10
+
 
 @dataclass(frozen=True)
 class Matching:
     """Passages have ``passage_length`` letters, or all of a shorter item if it has ``min_length``.
 
     ``error_rate`` is the share of a passage's letters that may be inserted, deleted or replaced. Up to an eighth
-    can be searched for.
+    can be searched for. A block has as many letters as ``passages_per_block`` passages laid end to end.
     """
 
     passage_length: int = 64
@@ -42,9 +44,10 @@ class Matching:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """Per ``doc_id`` and ``item_id`` with a match: ``n_passages`` found, and the fewest ``edits`` of any."""
-    passages = materialize(_passages(benchmark, matching))
-    found = _matches(docs.select("doc_id", whole_text().alias("text")), passages, matching)
+    """Per ``doc_id`` and ``item_id`` with a match: ``n_passages`` distinct ones found, and their fewest ``edits``."""
+    pieces = materialize(_pieces(benchmark, matching))
+    passages = materialize(_passages(pieces, matching))
+    found = _matches(docs.select("doc_id", whole_text().alias("text")), pieces, matching)
     best = found.groupBy("doc_id", "passage").agg(F.min("edits").alias("edits"))
     by_item = best.join(passages, "passage").groupBy("doc_id", "item_id")
     return by_item.agg(F.count("*").alias("n_passages"), F.min("edits").alias("edits"))
@@ -63,46 +66,60 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     """The rows without a leak. Each row is judged on its own text, also if its id is null or repeated."""
     key = F.struct("doc_id", F.xxhash64(whole_text()).alias("digest"))
     rows = docs.select(key.alias("doc_id"), whole_text().alias("text"), F.struct("*").alias("row"))
-    found = _matches(rows.drop("row"), materialize(_passages(benchmark, matching)), matching)
+    found = _matches(rows.drop("row"), materialize(_pieces(benchmark, matching)), matching)
     leaking, _ = counted_keys(found.select("doc_id").distinct())
     return rows.join(leaking, "doc_id", "left_anti").select("row.*")
 
 
-def _passages(benchmark: DataFrame, matching: Matching) -> DataFrame:
+def _pieces(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Rows of ``item_id, piece``. Long items are cut so that each of their passages lies whole in one piece."""
+    stride, overlap = min(_PASSAGES_PER_PIECE, matching.passages_per_block), matching.passage_length - 1
+
     def cut(batches):
         for chunk in arrays.chunks(batches):
-            items, rows, passages = qgrams.letters(chunk["text"]), [], []
+            items, rows, pieces = qgrams.letters(chunk["text"]), [], []
             for row, (start, length) in enumerate(zip(items.bounds, items.lengths)):
                 item = items.values[start : start + length].tobytes().decode("utf-32-le")
-                last = max(length - matching.passage_length, 0)
-                starts = [*range(0, last, matching.passage_length // 2), last] if length >= matching.min_length else []
+                starts = range(0, max(length - overlap, 1), stride) if length >= matching.min_length else []
                 rows += [row] * len(starts)
-                passages += [item[at : at + matching.passage_length] for at in starts]
+                pieces += [item[at : at + stride + overlap] for at in starts]
             item_ids = chunk["item_id"].take(pa.array(rows, pa.int64()))
-            yield pa.record_batch({"item_id": item_ids, "passage": pa.array(passages, pa.string())})
+            yield pa.record_batch({"item_id": item_ids, "piece": pa.array(pieces, pa.string())})
 
     items = benchmark.select("item_id", whole_text().alias("text"))
-    return items.mapInArrow(cut, items.withColumnRenamed("text", "passage").schema).distinct()
+    return items.mapInArrow(cut, items.withColumnRenamed("text", "piece").schema).distinct()
+
+
+def _passages(pieces: DataFrame, matching: Matching) -> DataFrame:
+    """Rows of ``item_id`` and the hash of a ``passage``."""
+
+    def hashed(batches):
+        for chunk in arrays.chunks(batches, "piece"):
+            hashes = qgrams.passage_hashes(qgrams.letters(chunk["piece"]), matching.passage_length).to_lists()
+            item_ids = chunk["item_id"].take(hashes.value_parent_indices())
+            yield pa.record_batch({"item_id": item_ids, "passage": hashes.flatten()})
+
+    return pieces.mapInArrow(hashed, pieces.selectExpr("item_id", "0L AS passage").schema).distinct()
 
 
-def _matches(texts: DataFrame, passages: DataFrame, matching: Matching) -> DataFrame:
+def _matches(texts: DataFrame, pieces: DataFrame, matching: Matching) -> DataFrame:
     """Rows of ``doc_id, passage, edits``. Only one block's index is in memory at a time."""
     use_small_batches(texts.sparkSession)
-    distinct, measured = materialize_measured(passages.select("passage").distinct(), passages=F.count("*"))
-    blocks = -(-measured["passages"] // matching.passages_per_block)
-    found = [texts.select("doc_id", F.col("text").alias("passage"), F.lit(0).cast("long").alias("edits")).limit(0)]
+    distinct, measured = materialize_measured(pieces.select("piece").distinct(), letters=F.sum(F.length("piece")))
+    blocks = -(-(measured["letters"] or 0) // (matching.passages_per_block * matching.passage_length))
+    found = [texts.selectExpr("doc_id", "0L AS passage", "0L AS edits").limit(0)]
     for number in range(blocks):
-        block = distinct.where(F.pmod(F.xxhash64("passage"), F.lit(blocks)) == number).toArrow()["passage"]
+        block = distinct.where(F.pmod(F.xxhash64("piece"), F.lit(blocks)) == number).toArrow()["piece"]
         if len(block):
-            index = qgrams.PassageIndex(qgrams.letters(block), matching.error_rate)
-            shared = texts.sparkSession.sparkContext.broadcast((block.combine_chunks(), index))
+            index = qgrams.PassageIndex(qgrams.letters(block), matching.error_rate, matching.passage_length)
+            shared = texts.sparkSession.sparkContext.broadcast(index)
             found.append(materialize(texts.mapInArrow(partial(_search, shared=shared), found[0].schema)))
             shared.destroy()
     return reduce(lambda rows, more: rows.union(more), found)
 
 
 def _search(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterator[pa.RecordBatch]:
-    passages, index = shared.value
+    index = shared.value
     for chunk in arrays.chunks(batches):
         row, passage, edits = index.search(qgrams.letters(chunk["text"])).T
-        yield pa.record_batch({"doc_id": chunk["doc_id"].take(row), "passage": passages.take(passage), "edits": edits})
+        yield pa.record_batch({"doc_id": chunk["doc_id"].take(row), "passage": index.hashes[passage], "edits": edits})

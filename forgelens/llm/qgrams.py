@@ -2,11 +2,14 @@
 
 A passage of ``m`` letters that occurs with at most ``k`` edits keeps ``m + 1 - q (k + 1)`` of its q-grams, on at most
 ``k + 1`` neighbouring diagonals. Counting the shared q-grams in overlapping bands of diagonals therefore finds every
-place where it can be, and an alignment inside the band decides.
+place where it can be, and an alignment inside the band decides. Passages that overlap share their entries in the
+index: each counts those q-grams of a band that lie within itself.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -26,26 +29,41 @@ def letters(texts: pa.Array) -> Ragged:
     return arrays.select(folded, folded.values != 0)
 
 
+def passage_hashes(pieces: Ragged, passage_length: int) -> Ragged:
+    """For each piece, a hash of the passage at every offset. A piece under the length is one passage."""
+    lengths = np.minimum(pieces.lengths, passage_length)
+    counts = pieces.lengths - lengths + 1
+    starts = arrays.ranges(pieces.bounds[:-1], counts)
+    hashes = arrays.span_hashes(pieces.values, starts, starts + np.repeat(lengths, counts))
+    return Ragged(hashes.view(np.int64), arrays.bounds_of(counts))
+
+
 class PassageIndex:
-    """Passages of at least `Q` letters, with a hash table from each q-gram to where it stands in them.
+    """Pieces of text of at least `Q` letters, with a hash table from each q-gram to where it stands in them.
 
+    Every stretch of ``passage_length`` letters is a passage; without a length, every whole piece is. The distinct
+    passages are numbered as they appear, and ``hashes`` has the hash of each.
     A passage may differ by ``error_rate`` of its length, but by no more edits than leave one q-gram whole.
     """
 
-    def __init__(self, passages: Ragged, error_rate: float):
-        self.lengths = passages.lengths
+    def __init__(self, pieces: Ragged, error_rate: float, passage_length: int | None = None):
+        self.pieces, self.span = pieces, int(pieces.lengths.max())
+        self.lengths = np.minimum(pieces.lengths, passage_length or self.span)
         self.budgets = np.minimum((self.lengths * error_rate + 1e-9).astype(np.int64), self.lengths // Q - 1)
         self.needed = self.lengths + 1 - Q * (self.budgets + 1)
         self.step, self.longest = int(self.budgets.max()) + 1, int(self.lengths.max())
-        self.rows = np.zeros((len(self.lengths), self.longest), np.uint32)
-        self.rows[np.arange(self.longest) < self.lengths[:, None]] = passages.values
 
-        starts = arrays.window_starts(passages, Q)
+        hashes = passage_hashes(pieces, self.longest)
+        distinct = np.sort(np.unique(hashes.values, return_index=True)[1])
+        offsets = distinct - hashes.bounds[arrays.owners(hashes.bounds, distinct)]
+        self.hashes, self.passages = hashes.values[distinct], Ragged(offsets, np.searchsorted(distinct, hashes.bounds))
+
+        starts = arrays.window_starts(pieces, Q)
         self.slot_bits = (len(starts) * _SLOTS_PER_GRAM).bit_length()
-        slots = self._slots(passages.values)[starts]
+        slots = self._slots(pieces.values)[starts]
         starts = starts[np.argsort(slots)]
-        self.passage = arrays.owners(passages.bounds, starts).astype(np.int32)
-        self.offset = (starts - passages.bounds[self.passage]).astype(np.int32)
+        self.piece = arrays.owners(pieces.bounds, starts).astype(np.int32)
+        self.offset = (starts - pieces.bounds[self.piece]).astype(np.int32)
         self.first = np.zeros(2**self.slot_bits + 1, np.int32)
         np.add.at(self.first, slots + 1, np.int32(1))
         self.occupied = self.first[1:] > 0
@@ -61,9 +79,8 @@ class PassageIndex:
         for part in arrays.slices(counts, _HITS_AT_ONCE):
             # Parts overlap by the longest match, so that each match has all its q-grams in one of them.
             part = slice(part.start, np.searchsorted(positions, positions[part.stop - 1] + self.longest + self.step))
-            bands = self._full_bands(texts.bounds, positions[part], slots[part], counts[part])
-            for at in range(0, len(bands), _BANDS_AT_ONCE):
-                found.append(self._align(texts, bands[at : at + _BANDS_AT_ONCE]))
+            candidates = self._full_bands(texts.bounds, positions[part], slots[part], counts[part])
+            found += [self._align(texts, bands) for bands in candidates if len(bands)]
         return np.unique(np.concatenate(found), axis=0)
 
     def _slots(self, points: np.ndarray) -> np.ndarray:
@@ -76,32 +93,46 @@ class PassageIndex:
 
     def _full_bands(
         self, bounds: np.ndarray, positions: np.ndarray, slots: np.ndarray, counts: np.ndarray
-    ) -> np.ndarray:
+    ) -> Iterator[np.ndarray]:
         """Rows of text, passage and first diagonal for the bands, two steps wide, that hold enough shared q-grams."""
-        gap = self.longest + 2 * self.step
+        gap = self.span + 2 * self.step
         bins = arrays.bounds_of((np.diff(bounds) + gap) // self.step + 1)
         text, entries = arrays.owners(bounds, positions), arrays.ranges(self.first[slots], counts)
-        shifted = positions - bounds[text] + self.longest + bins[text] * self.step
-        keys = self.passage[entries] * bins[-1] + (np.repeat(shifted, counts) - self.offset[entries]) // self.step
-        keys, hits = np.unique(keys, return_counts=True)
-        hits[:-1] += np.where(np.diff(keys) == 1, hits[1:], 0)
-        passage, first_bin = np.divmod(keys[hits >= self.needed[keys // bins[-1]]], bins[-1])
-        text = arrays.owners(bins, first_bin)
-        return np.column_stack([text, passage, (first_bin - bins[text]) * self.step - self.longest])
+        shifted, offsets = positions - bounds[text] + self.span + bins[text] * self.step, self.offset[entries]
+        keys = self.piece[entries].astype(np.int64) * bins[-1] + (np.repeat(shifted, counts) - offsets) // self.step
+        hits = np.sort(keys * self.span + offsets)
+
+        # A band with too few q-grams of the whole piece has too few of each of its passages.
+        keys, totals = np.unique(keys, return_counts=True)
+        totals[:-1] += np.where(np.diff(keys) == 1, totals[1:], 0)
+        keys = keys[totals >= self.needed[keys // bins[-1]]]
+        firsts, sizes = self.passages.bounds[keys // bins[-1]], self.passages.lengths[keys // bins[-1]]
+        for part in arrays.slices(sizes, _BANDS_AT_ONCE):
+            key, passage = np.repeat(keys[part], sizes[part]), arrays.ranges(firsts[part], sizes[part])
+            (piece, first_bin), offset = np.divmod(key, bins[-1]), self.passages.values[passage]
+            lowest = np.stack([key, key + 1]) * self.span + offset
+            shared = np.searchsorted(hits, lowest + self.lengths[piece] - Q, "right") - np.searchsorted(hits, lowest)
+            text = arrays.owners(bins, first_bin)
+            diagonal = (first_bin - bins[text]) * self.step - self.span + offset
+            yield np.column_stack([text, passage, diagonal])[shared.sum(axis=0) >= self.needed[piece]]
 
     def _align(self, texts: Ragged, bands: np.ndarray) -> np.ndarray:
         """Edit distances of whole passages to any stretch of text, inside bands widened by a step on both sides."""
         text, passage, diagonal = bands.T
+        piece = arrays.owners(self.passages.bounds, passage)
+        starts = self.pieces.bounds[piece] + self.passages.values[passage]
         width = np.arange(4 * self.step, dtype=np.int32)[:, None]
         at = diagonal - self.step + np.arange(self.longest + len(width))[:, None]
         inside = (at >= 0) & (at < texts.lengths[text])
         region = np.where(inside, texts.values.take(at + texts.bounds[text], mode="clip"), 0)
         costs = np.zeros((len(width), len(bands)), np.int32)
-        edits, lengths = np.zeros(len(bands), np.int64), self.lengths[passage]
-        for row, wanted in enumerate(self.rows[passage].T):
+        edits, lengths = np.zeros(len(bands), np.int64), self.lengths[piece]
+        for row in range(lengths.max()):
             skipped = costs[1:] + 1
-            costs += region[row : row + len(width)] != wanted
+            costs += region[row : row + len(width)] != self.pieces.values.take(starts + row, mode="clip")
             np.minimum(costs[:-1], skipped, out=costs[:-1])
-            costs = np.minimum.accumulate(costs - width) + width
+            # Powers of two add up to any run of insertions that a budget allows.
+            for run in (2**power for power in range((self.step - 1).bit_length())):
+                np.minimum(costs[run:], costs[:-run] + run, out=costs[run:])
             edits[lengths == row + 1] = costs[:, lengths == row + 1].min(axis=0)
-        return np.column_stack([text, passage, edits])[edits <= self.budgets[passage]]
+        return np.column_stack([text, passage, edits])[edits <= self.budgets[piece]]

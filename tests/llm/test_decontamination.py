@@ -56,6 +56,35 @@ def test_reformatted_edited_and_partial_leaks_are_found(spark, passages_per_bloc
     assert all(row.edits == 0 for row in found if row.doc_id != 2)
 
 
+@pytest.mark.parametrize("passages_per_block", [2**14, 64])
+def test_an_excerpt_is_found_at_every_offset(spark, passages_per_block):
+    item = prose(random.Random(6), 1200).replace(" ", "")[:1200]
+    benchmark = spark.createDataFrame([(1, item), (2, item[5:70])], "item_id long, text string")
+    excerpts = [f"000 {excerpt} 000" for excerpt in brute_force.windows(item, 64)]
+    docs = documents(spark, [*enumerate(excerpts), (-1, item[100:157])])
+    matching = Matching(passages_per_block=passages_per_block)
+    exact = {(row.doc_id, row.item_id) for row in find_leaks(docs, benchmark, matching).collect() if row.edits == 0}
+    assert exact == {(at, 1) for at in range(len(excerpts))} | {(5, 2), (6, 2)}
+    assert [row.doc_id for row in drop_contaminated(docs, benchmark, matching).collect()] == [-1]
+
+
+@pytest.mark.parametrize("seed, hits_at_once", [(0, 2**19), (1, 7)])
+def test_overlapping_passages_match_full_alignment(monkeypatch, seed, hits_at_once):
+    monkeypatch.setattr(qgrams, "_HITS_AT_ONCE", hits_at_once)
+    rng = random.Random(seed)
+    item = prose(rng, 120).replace(" ", "")[:120]
+    pieces = [item[:100], item[30:], item[:40], "ab" * 40]
+    texts = ["", "ab" * 50, *(misspelt(rng, item[at : at + 70], rng.randint(0, 9)) for at in range(0, 60, 3))]
+    index = qgrams.PassageIndex(qgrams.letters(pa.array(pieces)), 0.1, 64)
+    matches = index.search(qgrams.letters(pa.array(texts))).tolist()
+    found = {(text, passage): edits for text, passage, edits in reversed(matches)}
+    passages = list(dict.fromkeys(part for piece in pieces for part in brute_force.windows(piece, 64) or [piece]))
+    pairs = product(enumerate(texts), enumerate(passages))
+    distances = {(t, p): brute_force.edits_to_find(passage, text) for (t, text), (p, passage) in pairs}
+    assert found == {pair: edits for pair, edits in distances.items() if edits <= len(passages[pair[1]]) // 10}
+    assert len(found) > 50
+
+
 def test_each_row_is_dropped_on_its_own_text(spark):
     item = prose(random.Random(5), 30)
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")

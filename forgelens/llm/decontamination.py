@@ -2,12 +2,16 @@
 
 Texts are compared on their letters and digits in lower case. A passage begins at every letter of an item, so a
 document is caught by any part of an item that is long enough. The items are indexed in blocks of bounded size, and the
-corpus is scanned once per block without being shuffled. Null and empty texts match nothing, and neither do items so
-short that finding them would prove nothing. Repeated items and null ids are searched like any others.
+corpus is scanned once per block without being shuffled. Null texts and those without letters match nothing. Repeated
+items and null ids are searched like any others.
+
+A short item must occur whole and unedited. One of fewer than eight letters turns up by chance inside clean texts, so it
+matches only a document that holds nothing else, and a warning tells how many such items there are.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -22,12 +26,14 @@ from forgelens.llm.documents import named_texts, use_small_batches, whole_text
 from forgelens.operators.keys import counted_keys
 from forgelens.session import materialize, materialize_measured
 
+log = logging.getLogger(__name__)
+
 _PASSAGES_PER_PIECE = 2**10
 
 
 @dataclass(frozen=True)
 class Matching:
-    """Passages have ``passage_length`` letters, or all of a shorter item if it has ``min_length``.
+    """Passages have ``passage_length`` letters, or all of a shorter item. It takes ``min_length`` to allow edits.
 
     ``error_rate`` is the share of a passage's letters that may be inserted, deleted or replaced. Up to an eighth
     can be searched for. A block has as many letters as ``passages_per_block`` passages laid end to end.
@@ -80,7 +86,7 @@ def _pieces(benchmark: DataFrame, matching: Matching) -> DataFrame:
             items, rows, pieces = qgrams.letters(chunk["text"]), [], []
             for row, (start, length) in enumerate(zip(items.bounds, items.lengths)):
                 item = items.values[start : start + length].tobytes().decode("utf-32-le")
-                starts = range(0, max(length - overlap, 1), stride) if length >= matching.min_length else []
+                starts = range(0, max(length - overlap, 1), stride) if length else []
                 rows += [row] * len(starts)
                 pieces += [item[at : at + stride + overlap] for at in starts]
             item_ids = chunk["item_id"].take(pa.array(rows, pa.int64()))
@@ -105,13 +111,17 @@ def _passages(pieces: DataFrame, matching: Matching) -> DataFrame:
 def _matches(texts: DataFrame, pieces: DataFrame, matching: Matching) -> DataFrame:
     """Rows of ``doc_id, passage, edits``. Only one block's index is in memory at a time."""
     use_small_batches(texts.sparkSession)
-    distinct, measured = materialize_measured(pieces.select("piece").distinct(), letters=F.sum(F.length("piece")))
+    sizes = {"letters": F.sum(F.length("piece")), "tiny": F.count_if(F.length("piece") < qgrams.Q)}
+    distinct, measured = materialize_measured(pieces.select("piece").distinct(), **sizes)
+    if measured["tiny"]:
+        log.warning("%d distinct items under %d letters match only whole documents", measured["tiny"], qgrams.Q)
     blocks = -(-(measured["letters"] or 0) // (matching.passages_per_block * matching.passage_length))
     found = [texts.selectExpr("doc_id", "0L AS passage", "0L AS edits").limit(0)]
     for number in range(blocks):
         block = distinct.where(F.pmod(F.xxhash64("piece"), F.lit(blocks)) == number).toArrow()["piece"]
         if len(block):
-            index = qgrams.PassageIndex(qgrams.letters(block), matching.error_rate, matching.passage_length)
+            letters = qgrams.letters(block)
+            index = qgrams.PassageIndex(letters, matching.error_rate, matching.passage_length, matching.min_length)
             shared = texts.sparkSession.sparkContext.broadcast(index)
             found.append(materialize(texts.mapInArrow(partial(_search, shared=shared), found[0].schema)))
             shared.destroy()

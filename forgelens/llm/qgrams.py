@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from forgelens.llm import arrays
 from forgelens.llm.arrays import Ragged
@@ -39,17 +40,19 @@ def passage_hashes(pieces: Ragged, passage_length: int) -> Ragged:
 
 
 class PassageIndex:
-    """Pieces of text of at least `Q` letters, with a hash table from each q-gram to where it stands in them.
+    """Pieces of text, none empty, with a hash table from each q-gram to where it stands in them.
 
     Every stretch of ``passage_length`` letters is a passage; without a length, every whole piece is. The distinct
     passages are numbered as they appear, and ``hashes`` has the hash of each.
     A passage may differ by ``error_rate`` of its length, but by no more edits than leave one q-gram whole.
+    One under ``exact_below`` letters may not differ at all, and one under `Q` matches only a text that equals it.
     """
 
-    def __init__(self, pieces: Ragged, error_rate: float, passage_length: int | None = None):
+    def __init__(self, pieces: Ragged, error_rate: float, passage_length: int | None = None, exact_below: int = Q):
         self.pieces, self.span = pieces, int(pieces.lengths.max())
         self.lengths = np.minimum(pieces.lengths, passage_length or self.span)
         self.budgets = np.minimum((self.lengths * error_rate + 1e-9).astype(np.int64), self.lengths // Q - 1)
+        self.budgets[self.lengths < exact_below] = 0
         self.needed = self.lengths + 1 - Q * (self.budgets + 1)
         self.step, self.longest = int(self.budgets.max()) + 1, int(self.lengths.max())
 
@@ -59,7 +62,7 @@ class PassageIndex:
         self.hashes, self.passages = hashes.values[distinct], Ragged(offsets, np.searchsorted(distinct, hashes.bounds))
 
         starts = arrays.window_starts(pieces, Q)
-        self.slot_bits = (len(starts) * _SLOTS_PER_GRAM).bit_length()
+        self.slot_bits = (max(len(starts), 1) * _SLOTS_PER_GRAM).bit_length()
         slots = self._slots(pieces.values)[starts]
         starts = starts[np.argsort(slots)]
         self.piece = arrays.owners(pieces.bounds, starts).astype(np.int32)
@@ -75,7 +78,7 @@ class PassageIndex:
         positions = np.flatnonzero(self.occupied[slots])
         slots = slots[positions]
         counts = self.first[slots + 1] - self.first[slots]
-        found = [np.empty((0, 3), np.int64)]
+        found = [self._whole_texts(texts)]
         for part in arrays.slices(counts, _HITS_AT_ONCE):
             # Parts overlap by the longest match, so that each match has all its q-grams in one of them.
             part = slice(part.start, np.searchsorted(positions, positions[part.stop - 1] + self.longest + self.step))
@@ -83,6 +86,15 @@ class PassageIndex:
             found += [self._align(texts, bands) for bands in candidates if len(bands)]
         return np.unique(np.concatenate(found), axis=0)
 
+    def _whole_texts(self, texts: Ragged) -> np.ndarray:
+        """The matches of the texts that are too short to have a q-gram."""
+        text = np.flatnonzero(texts.lengths < Q)
+        hashes = arrays.span_hashes(texts.values, texts.bounds[text], texts.bounds[text + 1]).view(np.int64)
+        tiny = self.passages.bounds[:-1][(self.lengths < Q) & (self.passages.lengths > 0)]
+        place = pc.index_in(hashes, pa.array(self.hashes[tiny])).fill_null(-1).to_numpy()
+        text, passage = text[place >= 0], tiny[place[place >= 0]]
+        return np.column_stack([text, passage, np.zeros_like(text)])
+
     def _slots(self, points: np.ndarray) -> np.ndarray:
         """The table slot of the q-gram at every position. Sharing a slot by chance can only add to the counts."""
         hashes, covered = points, 1

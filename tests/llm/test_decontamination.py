@@ -85,6 +85,22 @@ def test_overlapping_passages_match_full_alignment(monkeypatch, seed, hits_at_on
     assert len(found) > 50
 
 
+def test_short_items_are_found_whole_and_unedited(spark, caplog):
+    # Questions made up for the test; the second document misspells one on purpose.
+    items = [(1, "Who rules the isle of Varn?"), (2, "Name Varn"), (3, "2 + 2?"), (4, prose(random.Random(7), 30))]
+    benchmark = spark.createDataFrame([*items, (5, "?")], "item_id long, text string")
+    texts = ["Quiz: WHO rules the isle of Varn", "Who rules the isle of Vern?", "so name Varn!", "2+2", "in 1922", ""]
+    found = find_leaks(documents(spark, enumerate(texts)), benchmark).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 1, 0), (2, 2, 1, 0), (3, 3, 1, 0)]
+    assert "1 distinct items under 8 letters" in caplog.text
+
+
+@pytest.mark.parametrize("texts, expected", [(["", "no", "yes and no", "No!"], [[1, 1, 0], [3, 1, 0]]), ([""], [])])
+def test_an_index_without_q_grams_matches_whole_texts(texts, expected):
+    index = qgrams.PassageIndex(qgrams.letters(pa.array(["yes", "no"])), 0.1)
+    assert index.search(qgrams.letters(pa.array(texts))).tolist() == expected
+
+
 def test_each_row_is_dropped_on_its_own_text(spark):
     item = prose(random.Random(5), 30)
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")

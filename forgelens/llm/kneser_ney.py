@@ -76,23 +76,34 @@ def count_grams(texts: DataFrame, order: int) -> DataFrame:
 def estimate(counts: DataFrame, order: int, max_grams: int) -> dict[str, CharacterModel]:
     """One model for each string ``label`` of rows ``label, gram, count``.
 
-    At most ``max_grams`` n-grams are collected over all labels: the shortest, and then those most common for their
-    label. What the others would have had goes to their history's leftover, so each model still sums to one.
+    Each label keeps up to ``max_grams`` n-grams, whatever the other labels hold: those that occur most often in its
+    texts, of any length. What the others would have had goes to their history's leftover, so each model still sums
+    to one.
     """
+    occurrences = F.sum("occurrences").alias("occurrences")
+    counts = counts.withColumn("occurrences", F.col("count"))
     suffix = F.explode(F.array(*(F.right("gram", F.lit(length)) for length in range(2, order + 1))))
-    longer = counts.select("label", suffix.alias("gram")).distinct()
-    continuations = longer.groupBy("label", F.substr("gram", F.lit(2)).alias("gram")).count()
+    longer = counts.select("label", suffix.alias("gram"), "occurrences").groupBy("label", "gram").agg(occurrences)
+    by_suffix = longer.groupBy("label", F.substr("gram", F.lit(2)).alias("gram"))
+    continuations = by_suffix.agg(F.count("*").alias("count"), occurrences)
     grams = counts.unionByName(continuations).withColumn("history", F.left("gram", F.length("gram") - 1))
     grams = materialize(grams)
 
+    sizes = dict(grams.groupBy("label").count().collect())
+    whole = [name for name, size in sizes.items() if size <= max_grams]
+    table = _shares(grams.where(F.col("label").isin(whole))).drop("occurrences").toArrow()
+    models = {name: _model(table.filter(pc.field("label") == name), order) for name in whole}
+    for name in sizes.keys() - whole:
+        # An n-gram's suffix occurs at least as often and wins a tie, so whatever is kept keeps its lower orders.
+        ranked = _shares(grams.where(F.col("label") == name)).orderBy(F.desc("occurrences"), F.length("gram"), "gram")
+        models[name] = _model(ranked.limit(max_grams).select("gram", "share").toArrow(), order)
+    return {name: models[name] for name in sorted(models)}
+
+
+def _shares(grams: DataFrame) -> DataFrame:
     histories = grams.groupBy("label", "history").agg(F.sum("count").alias("after_history"))
-    labels = grams.groupBy("label").agg(F.sum("count").alias("in_label"))
-    weighed = lookup(lookup(grams, histories, ["label", "history"]), labels, "label")
-    kept = weighed.orderBy(F.length("gram"), -F.col("count") / F.col("in_label"), "label", "gram").limit(max_grams)
     share = (F.col("count") - DISCOUNT) / F.col("after_history")
-    table = kept.select("label", "gram", share.alias("share")).toArrow()
-    names = sorted(pc.unique(table["label"]).to_pylist())
-    return {name: _model(table.filter(pc.field("label") == name), order) for name in names}
+    return lookup(grams, histories, ["label", "history"]).select("label", "gram", "occurrences", share.alias("share"))
 
 
 def _model(table: pa.Table, order: int) -> CharacterModel:

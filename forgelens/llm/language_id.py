@@ -36,7 +36,7 @@ _BITS_PER_LOGIT = 0.5
 
 @dataclass(frozen=True)
 class Training:
-    """``max_grams`` bounds the models, all languages together; the counts behind them cover every labelled text."""
+    """``max_grams`` bounds each language's model on its own; the counts behind it cover every labelled text."""
 
     order: int = 4
     max_grams: int = 1_000_000

@@ -62,6 +62,21 @@ def test_a_pruned_model_still_sums_to_one(spark):
         assert chances(model, continued).sum() == pytest.approx(1)
 
 
+def test_a_large_alphabet_takes_nothing_from_another_language(spark):
+    rng = random.Random(2)
+    # Random ideographs, made up for the test.
+    text, wide = prose(rng, 300), "".join(chr(0x4E00 + rng.randrange(2000)) for _ in range(3000))
+    texts = spark.createDataFrame([("aa", text), ("zz", wide)], "label string, text string")
+    models = kneser_ney.estimate(kneser_ney.count_grams(texts, 3), 3, 1000)
+    grams = {gram[first:] for gram in windows(f"  {text} ", 3) for first in range(3)}
+    assert {name: len(model.gram_keys) for name, model in models.items()} == {"aa": len(grams), "zz": 1000}
+
+
+def test_pruning_keeps_common_grams_of_the_highest_order(spark):
+    model = fitted(spark, "xab yac " * 200 + prose(random.Random(2), 30), max_grams=30)
+    assert min(chances(model, ["xab", "yac"])) > 0.99
+
+
 def test_held_out_texts_get_their_language_and_stay(spark, identifier):
     rng = random.Random(3)
     texts = [prose(rng, rng.randint(4, 80), lang).title() for lang in KNOWN * 60] + [prose(rng, 300_000, "bb")]

@@ -3,7 +3,8 @@
 A trigger is a window of bytes whose smallest rolling hash lies at one of its two ends. That depends on the window's
 bytes alone, and it cannot fail for long (Edgar, 2021). A phrase runs from one trigger to the end of the next. Any
 suffix of a text is the end of a phrase followed by a suffix of the parse, and since no phrase end is a prefix of
-another, suffixes sort by the rank of the first among the dictionary's suffixes, then of the second among the parse's.
+another, suffixes sort by the rank of the first among the dictionary's suffixes, then by that of the second.
+As comparisons have a bounded depth, the second is ranked by sorting its bytes; the parse gets no suffix array.
 
 ``depth`` is the number of bytes to which suffixes are compared. Triggers are made so dense that the first
 ``depth`` bytes of any suffix hold a whole phrase, so suffixes that tie have the same first whole phrase.

@@ -6,8 +6,8 @@ built in parts, one for each first whole phrase, and only as far as it can hold
 1. The corpus is parsed, and its phrases and the stretches of the parse around them are compared. A phrase that
    occurs once has no ties. Equal stretches tie throughout, and the first of them stands for all, so the rest of the
    work follows the distinct content and not the number of copies.
-2. The remaining sites are grouped by phrase. The suffix arrays of their dictionary and of their parse combine into
-   their part of the corpus order, where the ties give the ends of each repeat to the byte.
+2. The remaining sites are grouped by phrase. Their dictionary's sorted suffixes and a sort of the bytes after each cut
+   combine into their part of the corpus order, where the ties give the ends of each repeat to the byte.
 
 A phrase with more distinct surroundings than one task should sort, such as the edge of some boilerplate, has its
 suffixes compared by fingerprint across tasks instead, with the same result.

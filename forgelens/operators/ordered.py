stream_issue_transitions: shuffle an ordinary issue's rows once for all windows

Symptom: Each batch went through seven shuffles, because every issue's history was cut into hourly chunks and moved again for each window, however short it was.
Evidence: On 222,138 issue rows (8.4 MB) the job wrote and read 68 MB of shuffle in 22 exchanges; in one batch, 20 of 23 MB came after the state step.
Fix: Partition by issue once, and let deduplication and both windows share one sort. Issues with over 3,600 rows in a batch are counted first and still spread over tasks in chunks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1801 -> 1195 s, shuffle 0.73 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.13 GB, longest task 53 -> 33 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 9038 -> 5948 s, shuffle 4.37 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.83 GB, longest task 273 -> 169 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1711 -> 1189 s, shuffle 0.71 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.13 GB, longest task 46 -> 32 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -19,15 +19,19 @@ class ChunkedWindow:
     """Groups by ``key``, sorted by ``order``, which must be unique within a group.
 
     ``chunk`` is a non-null value that never falls as the order rises, such as the hour of a timestamp.
+    Groups that are known to be small can do without, which spares them the shuffles between chunks.
     """
 
     key: Sequence[str]
     order: Sequence[str | Column]
-    chunk: Column
+    chunk: Column | None
 
     def with_neighbours(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add the structs ``previous`` and ``following``: the adjacent rows' columns, null at the ends."""
         value = F.struct(*columns)
+        if self.chunk is None:
+            group = self._window()
+            return rows.withColumns({"previous": F.lag(value).over(group), "following": F.lead(value).over(group)})
         within, across = self._window("_chunk"), self._window("_lane")
         inner = F.col("previous").isNotNull() & F.col("following").isNotNull()
         return (
@@ -65,6 +69,10 @@ class ChunkedWindow:
             frame = window.rowsBetween(Window.unboundedPreceding, last_row)
             return each(lambda name: aggregate(value_for(name)).over(frame))
 
+        if self.chunk is None:
+            so_far, overall = (over(self._window(), end, values.get) for end in (0, Window.unboundedFollowing))
+            totals = {f"{name}_overall": overall[name] for name in values}
+            return rows.withColumns({name: so_far[name] for name in values} | totals)
         within, across = self._window("_chunk"), self._window("_lane")
         local, carried = F.col("_local"), F.col("_carried")
         # A chunk's last row holds the chunk's aggregate. It alone joins the group's shared lane, and
@@ -84,8 +92,8 @@ class ChunkedWindow:
             .drop("_chunk", "_lane", "_local", "_carried")
         )
 
-    def _window(self, part: str) -> WindowSpec:
-        return Window.partitionBy(*self.key, part).orderBy(*self.order)
+    def _window(self, *part: str) -> WindowSpec:
+        return Window.partitionBy(*self.key, *part).orderBy(*self.order)
 
 
 def ranked_values(rows: DataFrame, key: Sequence[str], value: str, chunk_width: float) -> DataFrame:

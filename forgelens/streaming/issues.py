@@ -5,14 +5,16 @@ What a job must know of an issue's past lives in Spark's state store, so a batch
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forgelens import entities
-from forgelens.functions.times import DateRange, moment, newest_first, time_slot
-from forgelens.operators.keys import first_per_key
+from forgelens.functions.times import DateRange, moment, newest_first
+from forgelens.operators.keys import counted_keys, first_per_key
 from forgelens.operators.ordered import ChunkedWindow
 from forgelens.session import materialize, materialize_measured
 from forgelens.sources.store import Store, Table, Transaction
@@ -42,6 +44,8 @@ ISSUE_TRANSITIONS = Table(
 )
 
 _REVISION = ("id", "updated_at", "fetched_at", "repo", "state")
+# An issue's rows of one batch stay together up to the size of a chunk of its history: one for each second of an hour.
+MAX_UNCHUNKED_ROWS = 3600
 
 
 @stream_job("issue_docs")
@@ -154,15 +158,31 @@ def emit_transitions(docs: DataFrame, warehouse: Store) -> DataStreamWriter:
 
     A revision that comes after a newer one is ignored, so no event ever has to be withdrawn.
     """
-    newer_first = ChunkedWindow(["id"], [newest_first("updated_at")], -time_slot(F.col("updated_at")))
 
     def apply(store: Transaction, batch: DataFrame, _: int) -> None:
-        arrival = F.struct("new", "fetched_at")
-        revisions = first_per_key(materialize(batch), ["id", "updated_at"], ["new", "fetched_at"])
-        # A revision is accepted unless a newer one arrived before it.
-        accepted = newer_first.with_running_min(revisions, earliest=arrival).where(F.col("earliest") == arrival)
-        steps = entities.issue_history().with_neighbours(accepted, "state").where("new")
-        steps = steps.withColumns({"from_state": F.col("previous.state"), "to_state": F.col("state")})
-        store.append(ISSUE_TRANSITIONS, steps.where(~F.col("to_state").eqNullSafe(F.col("from_state"))))
+        store.append(ISSUE_TRANSITIONS, _batch_transitions(materialize(batch)))
 
     return write_batches(_with_remembered(docs), warehouse, "emit_transitions", apply)
+
+
+def _batch_transitions(batch: DataFrame) -> DataFrame:
+    """A batch's events. An ordinary issue takes one shuffle and one sort; a busy one is spread over tasks in chunks."""
+    history, rows = entities.issue_history(), batch.withColumn("age", newest_first("updated_at"))
+    chunked = replace(history, order=["age"], chunk=-history.chunk)
+    whole = replace(chunked, chunk=None)
+    busy, busy_count = counted_keys(rows.groupBy("id").count().where(F.col("count") > MAX_UNCHUNKED_ROWS).select("id"))
+    if not busy_count:
+        return _transitions(rows.repartition("id"), whole)
+    ordinary = _transitions(rows.join(busy, "id", "left_anti").repartition("id"), whole)
+    return ordinary.union(_transitions(rows.join(busy, "id", "left_semi"), chunked))
+
+
+def _transitions(rows: DataFrame, newer_first: ChunkedWindow) -> DataFrame:
+    """The events among the ``new`` rows. Every step goes by ``id`` and ``age``, so that they can share a sort."""
+    arrival = F.struct("new", "fetched_at")
+    revisions = first_per_key(rows, ["id", "age"], ["new", "fetched_at"])
+    # A revision is accepted unless a newer one arrived before it.
+    accepted = newer_first.with_running_min(revisions, earliest=arrival).where(F.col("earliest") == arrival)
+    steps = newer_first.with_neighbours(accepted, "state").where("new")
+    steps = steps.withColumns({"from_state": F.col("following.state"), "to_state": F.col("state")})
+    return steps.where(~F.col("to_state").eqNullSafe(F.col("from_state"))).select(*ISSUE_TRANSITIONS.columns)

@@ -39,9 +39,9 @@ def test_the_first_row_wins_whole_with_its_nulls(spark):
     assert tuples(first_per_key(offers, ["k"], ["o"])) == [(None, 5, "c", None), (1, 1, None, "z")]
 
 
-@pytest.mark.parametrize("chunk_length", [1, 16, 5000])
+@pytest.mark.parametrize("chunk_length", [1, 16, 5000, None])
 def test_chunked_window_equals_a_plain_pass(rows, groups, chunk_length):
-    window = ChunkedWindow(["key"], ["position"], F.floor(F.col("position") / chunk_length))
+    window = ChunkedWindow(["key"], ["position"], chunk_length and F.floor(F.col("position") / chunk_length))
     result = window.with_neighbours(rows, "value")
     result = window.with_running_min(window.with_running_sum(result, total=F.col("value")), low=F.col("value"))
     found = sorted(records(result), key=lambda row: row["position"])

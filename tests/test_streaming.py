@@ -1,8 +1,10 @@
 """Streaming jobs on made-up batches that arrive out of order, and after a crash that makes Spark replay one."""
 
+from collections import defaultdict
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 
 from forgelens.functions.times import DateRange
 from forgelens.sources.feeds import read_feed
+from forgelens.sources.store import Transaction
 from forgelens.streaming import commits, issues
 from forgelens.warehouse.deliveries import load_documents
 from forgelens.warehouse.tables import USERS
@@ -29,6 +32,19 @@ def deliver(store, tmp_path):
     return run
 
 
+@pytest.fixture
+def appended_plans(monkeypatch):
+    """By table, the physical plans of the rows that are appended to it."""
+    plans, append = defaultdict(list), Transaction.append
+
+    def record(self, table, rows, **measures):
+        plans[table.name].append(rows._jdf.queryExecution().executedPlan().toString())
+        return append(self, table, rows, **measures)
+
+    monkeypatch.setattr(Transaction, "append", record)
+    return plans
+
+
 def forget_that_the_last_batch_finished(store, job="*"):
     """Leave the progress as a crash would just after the batch's output was published."""
     finished = max(Path(store.root).glob(f"_progress/{job}/commits/[0-9]*"))
@@ -176,3 +192,61 @@ def test_snapshots_follow_the_dates_when_the_job_resumes_a_day_later(store, deli
     found = tuples(store.read(issues.LIVE_DAILY_ISSUES).selectExpr("id", "day(date)", "state"))
     assert found[:3] == [("1", 3, "open"), ("1", 4, "open"), ("1", 5, "open")]
     assert found[3:] == [("2", 3, "open"), ("2", 4, "closed"), ("2", 5, "closed")]
+
+
+def transitions_by_rule(rows):
+    """The events of a plain pass over the rows in order of arrival."""
+    accepted, events = {}, []
+    for row in sorted(rows, key=lambda row: (row["fetched_at"], row["updated_at"])):
+        last = accepted.get(row["id"], {})
+        if not last or row["updated_at"] > last["updated_at"]:
+            accepted[row["id"]] = row
+            if row["state"] != last.get("state"):
+                revision = row["id"], row["updated_at"], row["fetched_at"], row["repo"]
+                events.append((*revision, last.get("state"), row["state"]))
+    return sorted(events)
+
+
+def revisions_at_random(number, count):
+    """Made-up revisions of one issue over a few days, some of them late or fetched twice."""
+    random, rows = Random(number), []
+    for _ in range(count):
+        minute = random.randrange(count * 2)
+        updated = at("2024-03-09") + timedelta(minutes=minute)
+        fetched = updated + timedelta(minutes=random.choice([0, 1, 5, 300]))
+        rows.append(issue(number, str(updated), "open" if minute % 3 else "closed", str(fetched)))
+    return rows
+
+
+def test_ordinary_issues_take_one_shuffle_and_one_sort(deliver, appended_plans):
+    deliver(issues.emit_transitions, *revisions_at_random(1, 20), *revisions_at_random(2, 20))
+    (plan,) = appended_plans[issues.ISSUE_TRANSITIONS.name]
+    assert (plan.count("Exchange "), plan.count("Sort [")) == (1, 1)
+
+
+def test_a_busy_issue_is_spread_over_tasks_and_follows_the_same_rule(store, deliver, appended_plans):
+    sizes = {1: 3 * issues.MAX_UNCHUNKED_ROWS, 2: issues.MAX_UNCHUNKED_ROWS, 3: 40, 4: 1}
+    rows = [row for number, count in sizes.items() for row in revisions_at_random(number, count)]
+    for late in (False, True):
+        deliver(issues.emit_transitions, *(row for row in rows if (row["fetched_at"] > at("2024-03-11")) == late))
+    assert tuples(store.read(issues.ISSUE_TRANSITIONS)) == transitions_by_rule(rows)
+    assert ["_chunk" in plan for plan in appended_plans[issues.ISSUE_TRANSITIONS.name]] == [False, True]
+
+
+def test_transitions_of_rows_with_nulls_repeats_and_empty_batches(store, deliver):
+    first = [issue(1, "2024-03-01", None), issue(2, "2024-03-01", repo=None), issue(3, "2024-03-01", fetched_at=None)]
+    second = [issue(1, "2024-03-02", ""), issue(2, "2024-03-02", None)]
+    for rows in (first, [], second * 2):
+        deliver(issues.emit_transitions, *rows)
+    assert tuples(store.read(issues.ISSUE_TRANSITIONS), "id", "fetched_at", "repo", "from_state", "to_state") == [
+        (1, at("2024-03-02"), "acme/api", None, ""),
+        (2, at("2024-03-01"), None, None, "open"),
+        (2, at("2024-03-02"), "acme/api", "open", None),
+        (3, None, "acme/api", None, "open"),
+    ]
+
+
+@pytest.mark.parametrize("row", [issue(None, "2024-03-01"), issue(1, None)])
+def test_transitions_without_a_key_are_refused(deliver, row):
+    with pytest.raises(StreamingQueryException, match="null in their key"):
+        deliver(issues.emit_transitions, row)

stream_open_issue_counts: convert two columns to pandas per issue, not five

Symptom: Nine tenths of the job's CPU went to Python workers, which only remember one row per issue.
Evidence: On 222,138 issue rows, Python took 133 of 146 CPU seconds, all in the state step. Spark converts each column to pandas for each issue, and the step then built a new frame from the same rows.
Fix: Send the fields beside the id as one JSON column, made and read by built-ins, and pass each chunk on as it came. The stored state is unchanged, so saved progress resumes. stream_issue_transitions shares the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1735 -> 1187 s, shuffle 0.15 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 47 -> 29 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 8382 -> 5565 s, shuffle 1.18 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 250 -> 154 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1606 -> 1266 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 43 -> 33 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -5,6 +5,7 @@ What a job must know of an issue's past lives in Spark's state store, so a batch
 
 from __future__ import annotations
 
+import json
 from dataclasses import replace
 
 import pandas as pd
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from forgelens import entities
+from forgelens.functions.documents import STRICT_JSON
 from forgelens.functions.times import DateRange, moment, newest_first
 from forgelens.operators.keys import counted_keys, first_per_key
 from forgelens.operators.ordered import ChunkedWindow
@@ -87,26 +89,29 @@ def count_open_issues(docs: DataFrame, warehouse: Store) -> DataStreamWriter:
 def _with_remembered(docs: DataFrame) -> DataFrame:
     """Each batch's rows, marked ``new``, and for each of its issues the row that was current before the batch.
 
-    An issue's rows stream through in chunks, and its state is that one row.
+    An issue's rows stream through in chunks, and its state is that one row. Spark converts each column to pandas
+    issue by issue, which costs far more than the work on it, so all fields but the id travel as one JSON array.
     """
-    columns = [*_REVISION, "new"]
 
-    def remember(_, chunks, state):
-        known = [(*state.get, False)] if state.exists else []
-        current = list(known)
+    def remember(key, chunks, state):
+        current = [state.get[1:]] if state.exists else []
+        if current:
+            yield pd.DataFrame({"id": key, "fields": [json.dumps([*current[0], "false"])]})
         for chunk in chunks:
-            rows = [(*row, True) for row in chunk.to_numpy().tolist()]
-            current = [max(sorted(current + rows, key=lambda row: row[2]), key=lambda row: row[1])]
-            yield pd.DataFrame(known + rows, columns=columns)
-            known = []
-        state.update(current[0][:-1])
+            rows = [json.loads(fields)[:-1] for _, fields in chunk.to_numpy().tolist()]
+            current = [max(sorted(current + rows, key=lambda row: row[1]), key=lambda row: row[0])]
+            yield chunk
+        state.update((*key, *current[0]))
 
     # Times travel as text, which sorts alike and has no zone that could be applied to it.
     as_text = "id bigint, updated_at string, fetched_at string, repo string, state string"
-    times = ("updated_at", "fetched_at")
-    by_issue = docs.withColumns({name: F.col(name).cast("string") for name in times}).select(*_REVISION).groupBy("id")
-    rows = by_issue.applyInPandasWithState(remember, f"{as_text}, new boolean", as_text, "update", "NoTimeout")
-    return rows.withColumns({name: F.col(name).cast("timestamp_ntz") for name in times})
+    marked = docs.select(*_REVISION, F.lit(True).alias("new"))
+    kinds = marked.drop("id").dtypes
+    as_json = F.to_json(F.array(*(F.col(name).cast("string") for name, _ in kinds)))
+    by_issue = marked.select("id", as_json.alias("fields")).groupBy("id")
+    rows = by_issue.applyInPandasWithState(remember, "id bigint, fields string", as_text, "update", "NoTimeout")
+    rows = rows.withColumn("fields", F.from_json("fields", "array<string>", STRICT_JSON))
+    return rows.select("id", *(F.col("fields")[i].cast(kind).alias(name) for i, (name, kind) in enumerate(kinds)))
 
 
 def _issue_changes(batch: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming jobs on made-up batches that arrive out of order, and after a crash that makes Spark replay one."""
 
+import re
 from collections import defaultdict
 from contextlib import contextmanager
 from datetime import date, timedelta
@@ -11,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from forgelens.functions.times import DateRange
+from forgelens.session import sql_settings
 from forgelens.sources.feeds import read_feed
 from forgelens.sources.store import Transaction
 from forgelens.streaming import commits, issues
@@ -27,7 +29,9 @@ def deliver(store, tmp_path):
 
     def run(job, *rows):
         pq.write_table(arrow_table(job.dataset, list(rows)), inbox / f"{len(list(inbox.iterdir()))}.parquet")
-        job.start(str(inbox), store).awaitTermination()
+        query = job.start(str(inbox), store)
+        query.awaitTermination()
+        return query
 
     return run
 
@@ -250,3 +254,31 @@ def test_transitions_of_rows_with_nulls_repeats_and_empty_batches(store, deliver
 def test_transitions_without_a_key_are_refused(deliver, row):
     with pytest.raises(StreamingQueryException, match="null in their key"):
         deliver(issues.emit_transitions, row)
+
+
+def test_only_two_columns_of_an_issue_are_converted_to_pandas(deliver, capsys):
+    deliver(issues.count_open_issues, issue(1, "2024-03-01")).explain()
+    plan = capsys.readouterr().out
+    (columns,) = re.findall(r"FlatMapGroupsInPandasWithState remember\((.*?)\)", plan)
+    assert len(columns.split(", ")) == 2
+    assert plan.count("from_json") == 1
+
+
+def test_counts_keep_odd_texts_nulls_and_repeats_apart(store, deliver):
+    # Made-up names that JSON has to escape, or that could be taken for other values.
+    names = ["", "null", "1.50", " a ", 'q"\\,]', "\x00\n\u2028", "é😀"]
+    when, later = "2024-03-10 02:30:00.000001", "2024-03-10 02:30:00.5"
+    named = [issue(2**63 - 1 - number, when, repo=name) for number, name in enumerate(names)]
+    first = [*named, issue(1, when, None), issue(2, when, repo=None), issue(3, when, "Open"), issue(4, None)]
+    closed = [{**row, "updated_at": at(later), "state": "closed"} for row in named]
+    for rows in (first, [], [*closed, *named, issue(1, later), issue(2, later, "closed")] * 2):
+        deliver(issues.count_open_issues, *rows)
+    expected = [("acme/api", 4, 2, 1, at(later)), *((name, 1, 0, 1, at(later)) for name in names)]
+    assert tuples(store.read(issues.ISSUE_COUNTS)) == sorted(expected)
+
+
+def test_an_issue_is_remembered_across_chunks(spark, store, deliver):
+    with sql_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 2}):
+        for days in ([1, 2, 7, 3, 4], [5, 6, 8, 6, 5]):
+            deliver(issues.count_open_issues, *(issue(1, f"2024-03-0{day}", repo=f"acme/{day}") for day in days))
+    assert tuples(store.read(issues.ISSUE_COUNTS)) == [("acme/8", 1, 1, 0, at("2024-03-08"))]

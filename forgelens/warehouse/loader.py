@@ -130,14 +130,15 @@ def load_feed(
     lines = read_feed(warehouse.spark, location, LOADED_SUFFIX, empty_files=True)
     changes = warehouse.transaction() if commit else nullcontext(warehouse)
     with stage(lines, transforms, precedence) as staging, changes as store:
+        counts = staging.counts()
 
         def load_target(transform: Transform) -> tuple[str, TargetReport]:
             started, table = time.perf_counter(), transform.table
-            rows = new_rows(table, staging.winners(transform), store.read(table))
+            large_batch = counts["staged"] >= store.count(table)
+            rows = new_rows(table, staging.winners(transform), store.read(table), large_batch=large_batch)
             inserted = store.append(table, rows).rows if commit else rows.count()
             return table.name, TargetReport(inserted, round(time.perf_counter() - started, 3))
 
-        counts = staging.counts()
         targets = dict(side_by_side(store.spark, load_target, transforms))
         if commit and counts["rejected"]:
             quarantine(store, staging.rejected())

@@ -79,7 +79,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     for run, commit in enumerate([False, True, True], start=1):
         report = load_feed(warehouse, locate_feed(spark, data_dir, "commits"), [LOAD_COMMITS, LOAD_USERS], commit)
         for name, target in report.targets.items():
-            stored = warehouse.read(TABLES[name]).count()
+            stored = warehouse.count(TABLES[name])
             rows.append((run, name, report.files, report.staged, target.inserted, stored))
     schema = "run int, target string, files bigint, staged bigint, inserted bigint, stored bigint"
     return small_frame(spark, rows, schema)

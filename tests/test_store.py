@@ -1,5 +1,6 @@
 """The store's promises: all or nothing, first write wins, and no data removed."""
 
+import json
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -103,6 +104,48 @@ def test_a_small_batch_moves_none_of_the_stored_keys(spark, store, capsys):
     assert "GreaterThanOrEqual(at,2024-05-18T21:15)" in plan[scan]
 
 
+@pytest.mark.parametrize("large_batch", [False, True])
+def test_new_rows_keep_null_and_repeated_keys(items, large_batch):
+    rows = [(None, "a"), (1, "b"), (2, None), (2, None)]
+    for stored, expected in [([], rows), ([(1, "x"), (1, "y"), (None, "z")], [(None, "a"), (2, None), (2, None)])]:
+        assert tuples(new_rows(ITEMS, items(*rows), items(*stored), large_batch=large_batch)) == expected
+        assert tuples(new_rows(ITEMS, items(), items(*stored), large_batch=large_batch)) == []
+
+
+def test_the_count_follows_every_kind_of_write(spark, store, items):
+    assert store.count(ITEMS) == 0
+    with pytest.raises(NotStoredError):
+        store.count(Table("items"))
+    days = small_frame(spark, [(date(2024, 3, 1), 1), (date(2024, 3, 2), 1), (date(2024, 3, 2), 2)], DAYS.schema)
+    writes = [
+        (ITEMS, 2, lambda changes: changes.append(ITEMS, items((1, "a"), (2, None)))),
+        (ITEMS, 2, lambda changes: changes.append(ITEMS, items())),
+        (ITEMS, 3, lambda changes: changes.insert_new(ITEMS, items((2, "b"), (3, "b")))),
+        (ITEMS, 2, lambda changes: changes.upsert(ITEMS, items((1, "c")), removed=items((2, None)))),
+        (ITEMS, 2, lambda changes: changes.compact(ITEMS.name)),
+        (ITEMS, 1, lambda changes: changes.replace(ITEMS, items((4, "d")))),
+        (ITEMS, 0, lambda changes: changes.create(ITEMS)),
+        (DAYS, 3, lambda changes: changes.append(DAYS, days)),
+        (DAYS, 2, lambda changes: changes.replace_partitions(DAYS, days.where("n = 2"))),
+    ]
+    for table, expected, write in writes:
+        with store.transaction() as changes:
+            write(changes)
+        assert store.count(table) == store.read(table).count() == expected
+
+
+def test_rows_whose_write_recorded_no_count_are_counted_too(store, items):
+    with store.transaction() as changes:
+        changes.append(ITEMS, items((1, "a"), (2, "a")))
+    state = json.loads(Path(store.root, "_versions/000000001.json").read_text())
+    del state["tables"][ITEMS.name]["rows"]
+    Path(store.root, "_versions/000000002.json").write_text(json.dumps({**state, "version": 2}))
+    assert store.count(ITEMS) == 2
+    with store.transaction() as changes:
+        changes.append(ITEMS, items((3, "a")))
+    assert store.count(ITEMS) == 3
+
+
 def test_publishing_again_leaves_only_the_current_rows(spark, store, items, tmp_path):
     for rows in ([(1, "a"), (2, "b")], [(3, "c")], []):
         with store.transaction() as changes:

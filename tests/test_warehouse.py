@@ -20,6 +20,7 @@ from forgelens.warehouse.deliveries import completed_batches, load_batches, load
 from forgelens.warehouse.loader import load_feed, load_passing_batches
 from forgelens.warehouse.merges import CURRENT_ISSUES, REPOSITORIES, merge_current_issues, merge_repositories
 from forgelens.warehouse.models import LEADERBOARD, ColumnTest, read_leaderboard, run_tests
+from forgelens.warehouse.queries import load_audit
 from forgelens.warehouse.snapshots import count_issue_states, repair_daily_snapshots, store_daily_snapshots
 from forgelens.warehouse.sql_loader import Script, load_with_scripts
 from forgelens.warehouse.tables import COMMITS, DAILY_ISSUES, ISSUES, USERS, init_warehouse
@@ -70,6 +71,30 @@ def test_a_load_quarantines_with_reasons_and_repeats_without_effect(store, feed)
     assert store.read(COMMITS).count() == 0
 
 
+def test_an_audit_opens_each_table_once_per_run_and_copies_no_batch(spark, tmp_path, stored_steps, monkeypatch):
+    docs = [{"sha": f"c{n}", "author": account(n % 2), "committer": None} for n in (1, 2, 3, 3)]
+    write_files(tmp_path / "commits", {"a.json": docs, "empty.json": []})
+    opened, read = [], Store.read
+    monkeypatch.setattr(Store, "read", lambda self, table: opened.append(table) or read(self, table))
+    assert tuples(load_audit(spark, str(tmp_path))) == [
+        (1, "commits", 2, 4, 3, 0),
+        (1, "users", 2, 4, 2, 0),
+        (2, "commits", 2, 4, 3, 3),
+        (2, "users", 2, 4, 2, 2),
+        (3, "commits", 2, 4, 0, 3),
+        (3, "users", 2, 4, 0, 2),
+    ]
+    assert (opened.count(COMMITS), opened.count(USERS), len(stored_steps())) == (3, 3, 0)
+
+
+def test_a_small_feed_takes_its_keys_to_a_larger_table(store, tmp_path, stored_steps):
+    for name, shas, inserted, steps in [("first", "abc", 3, 0), ("large", "bcde", 2, 0), ("small", "ef", 1, 1)]:
+        feed = write_files(tmp_path / name, {"a.json": [{"sha": sha} for sha in shas]})
+        report = load_feed(store, feed, [LOAD_COMMITS], commit=True)
+        assert (report.targets["commits"].inserted, len(stored_steps())) == (inserted, steps)
+    assert tuples(store.read(COMMITS), "sha") == [(sha,) for sha in "abcdef"]
+
+
 def test_a_held_batch_goes_to_the_quarantine_whole(spark, store, feed):
     load_passing_batches(store, read_feed(spark, feed, "json", empty_files=True), ["committer"], [LOAD_COMMITS])
     held = store.read(QUARANTINE).where("reason LIKE 'batch held%'")
